@@ -1,0 +1,80 @@
+"""Reading one large CSV file with many tasks, although its records may span lines.
+
+Spark cannot split such a file, since a task that starts in the middle cannot know whether it is
+inside quotes. But a line opens or closes a multi-line record exactly if it has an odd number of
+quotes, and the two kinds alternate. So the file is split as plain text, those few lines are paired
+up, and only the lines from an opening one to its closing one are brought together.
+"""
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from lodgemart.operators.running import min_after, sum_before, with_running
+from lodgemart.operators.skew import spread_join
+from lodgemart.sources.scratch import materialize
+
+
+def has_odd_quotes(line: Column) -> Column:
+    return (F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))) % 2 == 1
+
+
+def read_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """Each ``line`` of some files, with its ``file`` and the offset of the ``block`` it is in."""
+    return spark.read.text(paths, lineSep="\n").select(
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.col("value").alias("line"),
+    )
+
+
+def _numbered(lines: DataFrame) -> DataFrame:
+    # Ids run without gaps within a block. They are stored so that every reader sees the same ones.
+    stored = materialize(
+        lines.withColumns(
+            {"id": F.monotonically_increasing_id(), "odd": has_odd_quotes(F.col("line"))}
+        )
+    )
+    blocks = stored.groupBy("file", "block").agg(
+        F.min("id").alias("first_id"), F.count("*").alias("lines")
+    )
+    shifts = with_running(blocks, ["file"], ["block"], earlier=sum_before(F.col("lines"))).select(
+        "file", "block", (F.col("earlier") + 1 - F.col("first_id")).alias("shift")
+    )
+    return spread_join(stored, materialize(shifts), ["file", "block"], "inner").select(
+        "file", (F.col("id") + F.col("shift")).alias("line_no"), "line", "odd"
+    )
+
+
+def _lines_of_long_records(numbered: DataFrame) -> DataFrame:
+    paired = with_running(
+        numbered.where("odd").select("file", "line_no"),
+        ["file"],
+        ["line_no"],
+        odd_before=sum_before(F.lit(1)),
+        closed_at=min_after(F.col("line_no")),
+    )
+    unclosed = F.raise_error(F.concat(F.lit("malformed record: unclosed quote in "), F.col("file")))
+    return paired.where(F.col("odd_before") % 2 == 0).select(
+        "file",
+        F.col("line_no").alias("opened_at"),
+        F.explode(F.sequence("line_no", F.coalesce("closed_at", unclosed))).alias("line_no"),
+    )
+
+
+def whole_records(lines: DataFrame) -> DataFrame:
+    """Each ``record`` of :func:`read_lines` without its line end, and the ``line_no`` it starts on."""
+    numbered = _numbered(lines)
+    marked = spread_join(
+        numbered, materialize(_lines_of_long_records(numbered)), ["file", "line_no"]
+    )
+    stands_alone = F.col("opened_at").isNull()
+    in_order = F.sort_array(F.collect_list(F.struct("line_no", "line")))
+    stitched = (
+        marked.where(~stands_alone)
+        .groupBy("file", "opened_at")
+        .agg(F.array_join(in_order["line"], "\n"))
+    )
+    records = marked.where(stands_alone).select("file", "line_no", "line").union(stitched)
+    line = F.col("line")
+    bare = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
+    return records.select("file", "line_no", bare.alias("record"))

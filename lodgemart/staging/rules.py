@@ -1,0 +1,54 @@
+"""Cleaning rules stated per column, so that a job pays only for the columns that it uses."""
+
+from collections.abc import Callable, Iterable, Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from lodgemart.operators.frames import select_once
+
+
+class Rule:
+    """A column function and the columns that it takes; by default the column that it replaces."""
+
+    def __init__(self, function: Callable[..., Column], *inputs: str) -> None:
+        self.function = function
+        self._inputs = inputs
+
+    def inputs(self, target: str) -> tuple[str, ...]:
+        return self._inputs or (target,)
+
+    def column(self, target: str) -> Column:
+        return self.function(*map(F.col, self.inputs(target)))
+
+
+# The rules of one step read the columns that earlier steps left.
+Step = Mapping[str, Rule]
+
+
+def needed_inputs(steps: Sequence[Step], columns: Iterable[str]) -> set[str]:
+    """The columns that must go into the steps for the given ones to come out."""
+    needed = set(columns)
+    for step in reversed(steps):
+        made = needed & step.keys()
+        needed = (needed - made).union(*(step[name].inputs(name) for name in made))
+    return needed
+
+
+def with_rules(rows: DataFrame, steps: Sequence[Step], columns: Sequence[str]) -> DataFrame:
+    """Apply those rules that the given columns depend on."""
+    for place, step in enumerate(steps):
+        wanted = needed_inputs(steps[place + 1 :], columns)
+        cleaned = {name: rule.column(name) for name, rule in step.items() if name in wanted}
+        if cleaned:
+            rows = rows.withColumns(cleaned)
+    return rows
+
+
+def apply_rules(
+    rows: DataFrame, steps: Sequence[Step], columns: Sequence[str], model: Sequence[str]
+) -> DataFrame:
+    """Clean just ``columns``, each exactly once; or without any, give the whole model as a view."""
+    if columns:
+        return select_once(with_rules(rows, steps, columns), columns)
+    return with_rules(rows, steps, model).select(*model)
