@@ -1,0 +1,165 @@
+"""Keeping customers current from the profile change feed, and tracking their history."""
+
+from datetime import UTC, datetime
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from lodgemart.business import GUEST, UNKNOWN
+from lodgemart.functions.keys import member_key
+from lodgemart.functions.numbers import sum_or_zero
+from lodgemart.incremental.deliveries import (
+    FEED_COLUMNS,
+    latest_changes,
+    merge_deliveries,
+    merged_rows,
+    open_table,
+)
+from lodgemart.marts.design import CUSTOMER, POS
+from lodgemart.marts.dimensions import best_profiles, customer_rows
+from lodgemart.marts.star import Star
+from lodgemart.operators.dedupe import keep_first
+from lodgemart.operators.lookups import with_audit_times
+from lodgemart.operators.running import as_of_join, max_before, min_after, sum_before, with_running
+from lodgemart.operators.skew import spread_join
+from lodgemart.sources.scratch import materialize
+from lodgemart.sources.warehouse import Warehouse
+from lodgemart.staging.customers import PROFILE_COLUMNS, stage_customers
+from lodgemart.staging.layer import Staging, is_personal_id
+
+HISTORY = "dim_customer_history"
+TRACKED = ("email", "loyalty_tier")
+
+
+def customer_changes(feed: DataFrame) -> DataFrame:
+    """The feed's rows that name a person, as dimension rows that keep the ``FEED_COLUMNS``."""
+    staged = stage_customers(feed, "customer_id", *PROFILE_COLUMNS, *FEED_COLUMNS)
+    return customer_rows(staged.where(is_personal_id()), *FEED_COLUMNS)
+
+
+def customer_scd1_upsert(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Overwrite the stored customer dimension with the latest profiles, and add new customers."""
+    warehouse, star = Warehouse(spark, warehouse_dir), Star.of(spark, data_dir)
+    open_table(warehouse, CUSTOMER.name, lambda: star.dimension(CUSTOMER))
+    feed = star.staging.read("customer_changes")
+    merge_deliveries(warehouse, CUSTOMER.name, "customer_id", feed, customer_changes)
+    return merged_rows(warehouse, CUSTOMER.name)
+
+
+def customer_timeline(staging: Staging) -> DataFrame:
+    """Each customer's tracked values by ``valid_from``, which is null for the opening profile.
+
+    Changes are placed by when they were made, however late they were delivered.
+    """
+    opening = best_profiles(staging.customers().where(is_personal_id()))
+    changes = latest_changes(
+        customer_changes(staging.read("customer_changes")), "customer_id", "changed_at"
+    )
+    return changes.select(
+        "customer_id", *TRACKED, F.col("changed_at").alias("valid_from")
+    ).unionByName(opening.select("customer_id", *TRACKED), allowMissingColumns=True)
+
+
+def versions_of(timeline: DataFrame, key: str, tracked: tuple[str, ...]) -> DataFrame:
+    """Number the entries that change a tracked value, each valid until the next one starts."""
+    state, since = F.struct(*tracked), F.col("valid_from")
+    entries = with_running(
+        timeline, [key], ["valid_from"], previous=max_before(F.struct(since, state.alias("state")))
+    )
+    starts = entries.where(~state.eqNullSafe(F.col("previous.state"))).drop("previous")
+    return with_running(
+        starts, [key], ["valid_from"], earlier=sum_before(F.lit(1)), valid_to=min_after(since)
+    ).select(
+        key,
+        (F.col("earlier") + 1).alias("version"),
+        *tracked,
+        "valid_from",
+        "valid_to",
+        F.isnull("valid_to").alias("is_current"),
+    )
+
+
+def customer_scd2_history(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Store every version of each customer's e-mail address and tier, with when it was valid."""
+    warehouse = Warehouse(spark, warehouse_dir)
+    timeline = customer_timeline(Staging.of(spark, data_dir))
+    warehouse.replace(HISTORY, versions_of(timeline, "customer_id", TRACKED))
+    return warehouse.read(HISTORY)
+
+
+def revenue_by_tier_at_booking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Room revenue by the tier that the customer held when booking and the tier they hold now."""
+    staging = Staging.of(spark, data_dir)
+    tiers = materialize(customer_timeline(staging).drop("email"))
+    current = keep_first(tiers, ["customer_id"], [F.desc("valid_from")]).select(
+        "customer_id", F.col("loyalty_tier").alias("tier_now")
+    )
+    # One row per customer and day, so even a tour operator's account is short.
+    booked = (
+        staging.bookings("customer_id", "booking_created_at", "net_revenue_idr")
+        .groupBy("customer_id", F.col("booking_created_at").cast("timestamp_ntz").alias("booked_at"))
+        .agg(F.count("*").alias("bookings"), F.sum("net_revenue_idr").alias("net_revenue"))
+    )
+    return (
+        as_of_join(booked, tiers, ["customer_id"], "booked_at", "valid_from")
+        .join(current, "customer_id", "left")
+        .groupBy(
+            F.coalesce("loyalty_tier", F.lit(UNKNOWN)).alias("tier_then"),
+            F.coalesce("tier_now", F.lit(UNKNOWN)).alias("tier_now"),
+        )
+        .agg(F.sum("bookings").alias("bookings"), sum_or_zero("net_revenue").alias("net_revenue"))
+    )
+
+
+def add_late_customers(warehouse: Warehouse, feed: DataFrame) -> DataFrame:
+    """Add the feed's customers that the stored dimension lacks, each by their latest profile.
+
+    Gives every customer in the feed with their key and the day ``known_since`` of first delivery.
+    """
+    changes = customer_changes(feed)
+    first_seen = changes.groupBy("customer_id").agg(F.min("delivered_on").alias("known_since"))
+    profiles = materialize(latest_changes(changes, "customer_id").join(first_seen, "customer_id"))
+    dimension = warehouse.read(CUSTOMER.name)
+    late = profiles.join(dimension.select("customer_id"), "customer_id", "left_anti")
+    stamped = with_audit_times(late)
+    warehouse.upsert(CUSTOMER.name, stamped.select(dimension.columns), ["customer_id"])
+    return profiles.select("customer_id", "customer_key", "known_since")
+
+
+def rekey_guest_lines(warehouse: Warehouse, customers: DataFrame) -> None:
+    """Move stored lines from the guest member to the given customers, writing only those lines."""
+    fact = warehouse.read(POS.name)
+    of_guest = fact.where(F.col("customer_key") == member_key(GUEST))
+    moved = spread_join(
+        of_guest.drop("customer_key", "known_since"), customers, ["customer_id"], "inner"
+    ).withColumn("updated_at", F.lit(datetime.now(UTC)))
+    warehouse.upsert(POS.name, moved.select(fact.columns), ["raw_id"])
+
+
+def late_customer_rekey(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Give restaurant lines to their real customer once the missing profile has arrived.
+
+    The stored fact must tell whom a guest line was rung up for and which line it is, so it is
+    built with the source's ``customer_id`` and ``raw_id`` unless it has them. Gives the lines that
+    have been moved.
+    """
+    warehouse, star = Warehouse(spark, warehouse_dir), Star.of(spark, data_dir)
+    open_table(warehouse, CUSTOMER.name, lambda: star.dimension(CUSTOMER))
+    if not warehouse.exists(POS.name) or "raw_id" not in warehouse.read(POS.name).columns:
+        traceable = star.fact(POS, *POS.columns, "raw_id", "customer_id")
+        unmoved = traceable.withColumn("known_since", F.lit(None).cast("date"))
+        warehouse.replace(POS.name, with_audit_times(unmoved))
+    rekey_guest_lines(
+        warehouse, add_late_customers(warehouse, star.staging.read("customer_changes"))
+    )
+    return (
+        warehouse.read(POS.name)
+        .where(F.isnotnull("known_since"))
+        .select("pos_transaction_id", "customer_id", "customer_key", "known_since", "total_amount")
+    )

@@ -2,7 +2,6 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
-from datetime import UTC, datetime
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
@@ -108,7 +107,7 @@ def _rebuild(
     """Replace one stored table, and read it back without its audit times."""
     warehouse = Warehouse(spark, warehouse_dir)
     rows = Star.of(spark, data_dir).table(model)
-    warehouse.replace(model.name, with_audit_times(rows, datetime.now(UTC)))
+    warehouse.replace(model.name, with_audit_times(rows))
     return warehouse.read(model.name).drop(*AUDIT_COLUMNS)
 
 

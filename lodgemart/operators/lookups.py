@@ -1,7 +1,7 @@
 """Many-to-one lookups, and the small tables that dimensions are made of."""
 
 from collections.abc import Iterable, Mapping
-from datetime import datetime
+from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -54,6 +54,6 @@ def date_spine(spark: SparkSession, period: Period) -> DataFrame:
     return spark.range(period.days, numPartitions=1).select(day.alias("date_day"))
 
 
-def with_audit_times(rows: DataFrame, built_at: datetime) -> DataFrame:
-    """Stamp rows as created and last updated at the given time."""
-    return rows.withColumns({name: F.lit(built_at) for name in AUDIT_COLUMNS})
+def with_audit_times(rows: DataFrame, built_at: datetime | None = None) -> DataFrame:
+    """Stamp rows as created and last updated at the given time; by default now."""
+    return rows.withColumns(dict.fromkeys(AUDIT_COLUMNS, F.lit(built_at or datetime.now(UTC))))

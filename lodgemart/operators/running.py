@@ -121,7 +121,7 @@ def _scan_in_pieces(
 def ranked_values(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """Each group's distinct values with the places that they take in its sort order.
 
-    A value fills the places after ``below``, up to and including ``through``, out of ``size``.
+    A value's ``copies`` fill the places up to and including ``through``, out of ``size``.
     Any exact quantile can be read from this with :func:`value_at`.
     """
     copies = F.col("copies")
@@ -129,7 +129,7 @@ def ranked_values(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame
     placed = with_running(counts, keys, [value], below=sum_before(copies), above=sum_after(copies))
     through = F.col("below") + copies
     return placed.select(
-        *keys, value, "below", through.alias("through"), (through + F.col("above")).alias("size")
+        *keys, value, copies, through.alias("through"), (through + F.col("above")).alias("size")
     )
 
 
@@ -138,8 +138,11 @@ def value_at(value: str, place: Column) -> Column:
     return F.min(F.when(F.col("through") >= place, F.col(value)))
 
 
-def middle_values(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """Each group's ``size`` and its ``lower`` and ``upper`` middle, whose mean is the median."""
+def middle_values(rows: DataFrame, keys: Sequence[str], value: str, *also: Column) -> DataFrame:
+    """Each group's ``size`` and its ``lower`` and ``upper`` middle, whose mean is the median.
+
+    ``also`` are further aggregates over :func:`ranked_values`.
+    """
     size = F.col("size")
     return (
         ranked_values(rows, keys, value)
@@ -148,6 +151,7 @@ def middle_values(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame
             F.max(size).alias("size"),
             value_at(value, size / 2).alias("lower"),
             value_at(value, (size + 1) / 2).alias("upper"),
+            *also,
         )
     )
 

@@ -8,13 +8,15 @@ from datetime import UTC, datetime
 from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lodgemart.marts.star import Star
+from lodgemart.operators.frames import union_all
 from lodgemart.plans.build import MARTS, BuildReport, build_star
 from lodgemart.sources.extracts import extract_files, load_extracts
 from lodgemart.sources.schemas import LOOKUP_SCHEMAS, RAW_SCHEMAS
 from lodgemart.sources.tables import local_table
-from lodgemart.sources.warehouse import Batch, Warehouse
+from lodgemart.sources.warehouse import Warehouse
 from lodgemart.staging.layer import STAGING_MODELS, Staging
 
 log = logging.getLogger(__name__)
@@ -86,37 +88,35 @@ def refresh(
 
 def table_attempts(warehouse: Warehouse) -> DataFrame:
     """Each raw and mart table with the attempt of its refresh that wrote it, and its size."""
-    receipts = {table: warehouse.receipt(table) for table in (*RAW_SCHEMAS, *MART_TABLES)}
-    return local_table(
-        warehouse.spark,
-        [(table, r.notes.get("attempt"), r.row_count) for table, r in receipts.items() if r],
-        "table_name string, attempt int, row_count bigint",
+    return union_all(
+        warehouse.read(table).select(
+            F.lit(table).alias("table_name"),
+            F.lit(warehouse.receipt(table).notes.get("attempt")).cast("int").alias("attempt"),
+            F.count("*").alias("row_count"),
+        )
+        for table in (*RAW_SCHEMAS, *MART_TABLES)
     )
 
 
 def _run_of(warehouse: Warehouse, table: str) -> int | None:
-    receipt = warehouse.receipt(table)
-    return receipt.notes.get("run") if receipt else None
+    return warehouse.receipt(table).notes.get("run")
 
 
 def _begin_attempt(warehouse: Warehouse, input_dir: str) -> dict[str, int]:
     """Log a further attempt at an unfinished run, or the first attempt at a new one."""
     listing = [extract_files(warehouse.spark, input_dir, table) for table in EXTRACTS]
     extracts = hashlib.sha256(repr(listing).encode()).hexdigest()
-    run, attempt = 1, 1
-    if last := warehouse.receipt(REFRESH_LOG):
-        run = last.notes["run"]
-        if last.notes["extracts"] == extracts and _run_of(warehouse, TEST_RESULTS) != run:
-            attempt = last.notes["attempt"] + 1
-        else:
-            run += 1
+    last = warehouse.receipt(REFRESH_LOG).notes
+    if last.get("extracts") == extracts and _run_of(warehouse, TEST_RESULTS) != last["run"]:
+        run, attempt = last["run"], last["attempt"] + 1
+    else:
+        run, attempt = last.get("run", 0) + 1, 1
     entry = local_table(
         warehouse.spark,
         [(run, attempt, input_dir, datetime.now(UTC))],
         "run int, attempt int, input_dir string, started_at timestamp",
     )
-    batch = Batch("refresh", last.version + 1 if last else 1)
-    warehouse.append(REFRESH_LOG, entry, batch, run=run, attempt=attempt, extracts=extracts)
+    warehouse.append(REFRESH_LOG, entry, run=run, attempt=attempt, extracts=extracts)
     return {"run": run, "attempt": attempt}
 
 

@@ -7,13 +7,13 @@ tables, making only the columns that each one needs.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodgemart.business import STAYED
 from lodgemart.functions.numbers import safe_ratio, sum_or_zero
 from lodgemart.marts.design import BOOKINGS, CAMPAIGN, DATE, MARKETING, POS
 from lodgemart.marts.dimensions import hotel_dimension
 from lodgemart.marts.facts import fact_rows
 from lodgemart.marts.star import Star
 from lodgemart.operators.skew import spread_join
+from lodgemart.staging.bookings import has_stayed
 
 
 def monthly_revenue(bookings: DataFrame, hotels: DataFrame, dates: DataFrame) -> DataFrame:
@@ -43,7 +43,7 @@ def paired_spend(bookings: DataFrame, lines: DataFrame) -> DataFrame:
     totals = lines.groupBy(*keys).agg(
         F.count("*").alias("lines"), F.sum("total_amount").alias("spend")
     )
-    stays = bookings.where(F.col("booking_status").isin(*STAYED))
+    stays = bookings.where(has_stayed())
     return (
         spread_join(stays, totals, keys, "inner")
         .agg(
@@ -57,7 +57,7 @@ def paired_spend(bookings: DataFrame, lines: DataFrame) -> DataFrame:
 
 def channel_completion(bookings: DataFrame) -> DataFrame:
     """Bookings per sales channel and the percentage of them that became stays, busiest first."""
-    total, stays = F.count("*"), F.count_if(F.col("booking_status").isin(*STAYED))
+    total, stays = F.count("*"), F.count_if(has_stayed())
     percentage = F.round((100 * stays).cast("decimal(20,0)") / total, 1)
     return (
         bookings.groupBy("channel")

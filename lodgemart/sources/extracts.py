@@ -123,6 +123,7 @@ def load_extracts(
         extract_files(spark, folder, table)
 
     def load(table: str) -> int:
-        return warehouse.replace(table, read_extract(spark, folder, table), **notes).row_count
+        warehouse.replace(table, read_extract(spark, folder, table), **notes)
+        return warehouse.row_count(table)
 
     return run_together(spark, load, tables)

@@ -12,7 +12,8 @@ Nothing is deleted: superseded folders are left to the storage's retention rules
 """
 
 import json
-from dataclasses import asdict, dataclass
+from collections.abc import Iterable, Sequence
+from dataclasses import asdict, dataclass, field, replace
 from typing import Any, NamedTuple
 from uuid import uuid4
 
@@ -20,9 +21,15 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from lodgemart.operators.dedupe import keep_first
+from lodgemart.operators.merge import overlay, with_keys_of
 from lodgemart.sources import files
 from lodgemart.sources.scratch import scratch_folder
 
+# Upserts are folded together once a table has this many folders.
+MAX_FOLDERS = 24
+_REVISION = "_revision"
+
 
 class Batch(NamedTuple):
     """Identifies one input of a table, so that it is applied once: a delivery or a micro-batch."""
@@ -33,14 +40,25 @@ class Batch(NamedTuple):
 
 @dataclass(frozen=True)
 class Receipt:
-    """A table's state after one write."""
+    """A table's state after one write.
+
+    ``folders`` gives the rows in each current folder, oldest first, and ``batches`` the last batch
+    taken from each source. If there are ``keys``, later folders revise the rows of earlier ones.
+    """
+
+    version: int = 0
+    folders: dict[str, int] = field(default_factory=dict)
+    batches: dict[str, int] = field(default_factory=dict)
+    keys: list[str] = field(default_factory=list)
+    schema: dict[str, Any] = field(default_factory=dict)
+    notes: dict[str, Any] = field(default_factory=dict)
+
+    @property
+    def stored_rows(self) -> int:
+        return sum(self.folders.values())
 
-    version: int
-    folders: list[str]
-    schema: dict[str, Any]
-    row_count: int
-    batches: dict[str, int]
-    notes: dict[str, Any]
+    def holds(self, batch: Batch | None) -> bool:
+        return batch is not None and self.batches.get(batch.source, -1) >= batch.number
 
 
 class Warehouse:
@@ -52,58 +70,99 @@ class Warehouse:
         self.root = root or scratch_folder(spark, "warehouse")
         self._latest: dict[str, Receipt] = {}
 
-    def receipt(self, table: str) -> Receipt | None:
-        """The receipt of the last finished write; None if there has been none."""
-        known = self._latest.get(table)
-        version = seen = known.version if known else 0
+    def receipt(self, table: str) -> Receipt:
+        """The receipt of the last finished write; an empty one if there has been none."""
+        latest = self._latest.get(table, Receipt())
         # Versions have no gaps, so the last is found in a few probes instead of a long listing.
-        step = 1
+        version, step = latest.version, 1
         while step:
             if files.exists(self.spark, self._receipt_path(table, version + step)):
                 version, step = version + step, step * 2
             else:
                 step //= 2
-        if version > seen:
-            self._latest[table] = self._load_receipt(table, version)
-        return self._latest.get(table)
+        if version > latest.version:
+            latest = self._latest[table] = self._load_receipt(table, version)
+        return latest
 
     def history(self, table: str) -> list[Receipt]:
-        """The receipts since the table was last replaced, oldest first."""
-        receipts = [self._require(table)]
+        """The receipt from before the table took its first batch, and every one since."""
+        receipts = [self.receipt(table)]
         while receipts[-1].batches and receipts[-1].version > 1:
             receipts.append(self._load_receipt(table, receipts[-1].version - 1))
         return receipts[::-1]
 
     def exists(self, table: str) -> bool:
-        return self.receipt(table) is not None
+        return self.receipt(table).version > 0
 
     def row_count(self, table: str) -> int:
-        return self._require(table).row_count
+        receipt = self.receipt(table)
+        return self.read(table).count() if receipt.keys else receipt.stored_rows
 
-    def has_batch(self, table: str, batch: Batch) -> bool:
+    def read(self, table: str) -> DataFrame:
+        """The table's current rows."""
         receipt = self.receipt(table)
-        return receipt is not None and receipt.batches.get(batch.source, -1) >= batch.number
+        if not receipt.folders:
+            raise FileNotFoundError(f"no table {table} has been published under {self.root}")
+        base, *later = receipt.folders
+        if receipt.keys and later:
+            rows = overlay(
+                self.scan(table, [base]), self.scan(table, later), receipt.keys, _REVISION
+            )
+        else:
+            rows = self.scan(table, receipt.folders)
+        return rows.drop(_REVISION)
+
+    def read_keys(self, table: str, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """One current row for each key of ``wanted`` that the table has, in the same columns."""
+        if not self.exists(table):
+            return wanted.where(F.lit(False))
+        schema = StructType(list(wanted.schema)).add(_REVISION, "integer")
+        stored = self.scan(table, self.receipt(table).folders, schema)
+        found = with_keys_of(stored, wanted, keys)
+        return keep_first(found, keys, [F.desc(_REVISION)]).drop(_REVISION)
+
+    def scan(
+        self, table: str, folders: Iterable[str], schema: StructType | None = None
+    ) -> DataFrame:
+        """The rows as they lie in some of a table's folders; columns that one lacks are null."""
+        layout = schema or StructType.fromJson(self.receipt(table).schema)
+        return self.spark.read.schema(layout).parquet(*self.paths(table, folders))
+
+    def paths(self, table: str, folders: Iterable[str] = ()) -> list[str]:
+        """Where some folders of a table lie; by default its current ones."""
+        return [f"{self.root}/{table}/{name}" for name in folders or self.receipt(table).folders]
+
+    def replace(self, table: str, rows: DataFrame, **notes: Any) -> None:
+        """Start the table afresh with these rows, forgetting which batches it held."""
+        self._write(table, rows, Receipt(self.receipt(table).version, notes=notes))
 
-    def paths(self, table: str, folders: list[str] | None = None) -> list[str]:
-        """Where the table's current files lie, for tools that read Parquet directly."""
-        return [f"{self.root}/{table}/{name}" for name in folders or self._require(table).folders]
+    def append(self, table: str, rows: DataFrame, batch: Batch | None = None, **notes: Any) -> None:
+        """Add rows, unless the table already holds the batch."""
+        before = self.receipt(table)
+        if before.keys:
+            raise ValueError(f"{table} is kept by key, so rows must be upserted into it")
+        self._write(table, rows, replace(before, notes=notes), batch)
 
-    def read(self, table: str, folders: list[str] | None = None) -> DataFrame:
-        """The table's current rows, or the rows in some of the folders that its receipts name."""
-        schema = StructType.fromJson(self._require(table).schema)
-        return self.spark.read.schema(schema).parquet(*self.paths(table, folders))
+    def rewrite(self, table: str, rows: DataFrame, batch: Batch | None = None) -> None:
+        """Store what the whole table becomes after a batch, unless it already holds the batch."""
+        self._write(table, rows, replace(self.receipt(table), folders={}, keys=[]), batch)
 
-    def replace(self, table: str, rows: DataFrame, **notes: Any) -> Receipt:
-        """Start the table afresh with these rows, forgetting which batches it held."""
-        return self._write(table, rows, [], {}, notes)
+    def upsert(
+        self, table: str, rows: DataFrame, keys: Sequence[str], batch: Batch | None = None
+    ) -> None:
+        """Let each row replace all rows of its key, unless the table already holds the batch.
 
-    def append(self, table: str, rows: DataFrame, batch: Batch, **notes: Any) -> Receipt:
-        """Add a batch's rows, unless the table already holds that batch."""
-        return self._apply(table, rows, batch, notes, keep_rows=True)
+        Only the new rows are written, so the cost follows the size of the change, not the table.
+        """
+        before = self.receipt(table)
+        revised = rows.withColumn(_REVISION, F.lit(before.version + 1))
+        self._write(table, revised, replace(before, keys=list(keys)), batch)
+        if len(self.receipt(table).folders) >= MAX_FOLDERS:
+            self._fold_revisions(table)
 
-    def rewrite(self, table: str, rows: DataFrame, batch: Batch, **notes: Any) -> Receipt:
-        """Store what the whole table becomes after a batch, unless it already holds that batch."""
-        return self._apply(table, rows, batch, notes, keep_rows=False)
+    def compact(self, table: str) -> None:
+        """Store the current rows as one plain Parquet folder, which any tool can read."""
+        self.rewrite(table, self.read(table))
 
     def publish(self, table: str, receipt: Receipt) -> None:
         """Make written files visible. This is the single step at which a write takes effect."""
@@ -111,40 +170,30 @@ class Warehouse:
         files.create_text(self.spark, path, json.dumps(asdict(receipt)))
         self._latest[table] = receipt
 
-    def _apply(
-        self, table: str, rows: DataFrame, batch: Batch, notes: dict, keep_rows: bool
-    ) -> Receipt:
-        if self.has_batch(table, batch):
-            return self._latest[table]
-        before = self._latest.get(table)
-        kept = before.folders if before and keep_rows else []
-        batches = {**(before.batches if before else {}), batch.source: batch.number}
-        return self._write(table, rows, kept, batches, notes)
-
-    def _write(
-        self, table: str, rows: DataFrame, kept: list[str], batches: dict[str, int], notes: dict
-    ) -> Receipt:
-        before = self.receipt(table)
-        folder = f"data-{uuid4().hex}"
-        written = Observation()
+    def _fold_revisions(self, table: str) -> None:
+        """Reduce the revisions to one folder; rewrite the base too only once they outweigh it."""
+        receipt = self.receipt(table)
+        base, *later = receipt.folders
+        if 2 * receipt.folders[base] <= receipt.stored_rows:
+            self.compact(table)
+        else:
+            latest = keep_first(self.scan(table, later), receipt.keys, [F.desc(_REVISION)])
+            self._write(table, latest, replace(receipt, folders={base: receipt.folders[base]}))
+
+    def _write(self, table: str, rows: DataFrame, onto: Receipt, batch: Batch | None = None) -> None:
+        if onto.holds(batch):
+            return
+        folder, written = f"data-{uuid4().hex}", Observation()
         counted = rows.observe(written, F.count("*").alias("rows"))
         counted.write.parquet(f"{self.root}/{table}/{folder}")
-        receipt = Receipt(
-            version=before.version + 1 if before else 1,
-            folders=[*kept, folder],
+        receipt = replace(
+            onto,
+            version=onto.version + 1,
+            folders={**onto.folders, folder: written.get["rows"]},
+            batches=onto.batches | dict([batch] if batch else []),
             schema=rows.schema.jsonValue(),
-            row_count=written.get["rows"] + (before.row_count if kept else 0),
-            batches=batches,
-            notes=notes,
         )
         self.publish(table, receipt)
-        return receipt
-
-    def _require(self, table: str) -> Receipt:
-        receipt = self.receipt(table)
-        if receipt is None:
-            raise FileNotFoundError(f"no table {table} has been published under {self.root}")
-        return receipt
 
     def _load_receipt(self, table: str, version: int) -> Receipt:
         text = files.read_text(self.spark, self._receipt_path(table, version))

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lodgemart.business import BOOKING_STATUSES, FIXED_RATES, UNKNOWN
+from lodgemart.business import BOOKING_STATUSES, CANCELLED, FIXED_RATES, STAYED, UNKNOWN
 from lodgemart.functions.codes import map_codes, map_values, parse_bool
 from lodgemart.functions.dates import repair_end_date, safe_date
 from lodgemart.functions.numbers import safe_decimal
@@ -38,6 +38,16 @@ def status_label(trimmed: Column) -> Column:
     return F.coalesce(map_codes(trimmed, BOOKING_STATUSES), F.lit(UNKNOWN))
 
 
+def has_stayed() -> Column:
+    """Whether a staged booking's guest did arrive."""
+    return F.col("booking_status").isin(*STAYED)
+
+
+def is_cancelled() -> Column:
+    """Whether a staged booking is cancelled."""
+    return F.col("booking_status") == CANCELLED
+
+
 def fixed_rate(currency: Column) -> Column:
     """Rupiah per unit of a currency at the fixed rates; 1 for any other currency."""
     return F.coalesce(map_values(currency, FIXED_RATES), F.lit(1.0))

@@ -72,6 +72,7 @@ def _price(stated_total: Column, stated_price: Column, quantity: Column) -> Colu
 
 _STEPS = (
     {
+        "raw_id": Rule(lambda untrimmed: untrimmed, "pos_transaction_id"),
         "pos_transaction_id": Rule(trim_ws),
         "outlet_name": Rule(trim_ws),
         "hotel_name": Rule(trim_ws),
@@ -118,7 +119,8 @@ def clean_lines(lines: DataFrame, read: Callable[[str], DataFrame], *columns: st
 
     ``read`` supplies the lists ``outlet_hotels`` and ``menu_categories`` by name; it is called only
     if the hotel or the category is wanted. Name ``columns`` to clean only those. They may include
-    ``stated_amount`` and ``stated_price``, the values before each is filled in from the other.
+    ``stated_amount`` and ``stated_price``, the values before each is filled in from the other,
+    and ``raw_id``, the untrimmed id by which lines are deduplicated.
     """
     wanted = columns or POS_COLUMNS
     lines = with_rules(lines, _STEPS, _with_list_keys(wanted))
