@@ -3,7 +3,7 @@
 import math
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodgemart.sources.tables import local_table
@@ -34,6 +34,10 @@ def is_small(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= max(limit, ALWAYS_SMALL_BYTES)
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     """The keys that would fill over half a shuffle partition alone; None if there are none.
 
@@ -43,7 +47,7 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     if is_small(rows):
         return None
     spark = rows.sparkSession
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    partitions = shuffle_partitions(spark)
     probed = rows.sample(PROBE_FRACTION, seed=0).select(F.xxhash64(*keys).alias(_KEY_HASH))
     commonest = probed.rollup(_KEY_HASH).count().orderBy(F.desc("count"))
     counts = dict(commonest.take(2 * partitions + 1))

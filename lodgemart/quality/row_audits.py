@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from lodgemart.business import FIXED_RATES, HOME_CURRENCY, PAYMENT_METHODS, UNKNOWN
 from lodgemart.marts.dimensions import profile_order
+from lodgemart.operators.dedupe import repeated_values
 from lodgemart.operators.frames import rows_of, union_all
 from lodgemart.operators.lookups import look_up
 from lodgemart.operators.running import min_before, sum_before, with_running
@@ -33,12 +34,6 @@ _CRITERIA = {
 }
 
 
-def repeated_values(rows: DataFrame, column: str) -> DataFrame:
-    """The non-null values that occur in several rows, each with its ``count``."""
-    counts = rows.where(F.col(column).isNotNull()).groupBy(column).count()
-    return counts.where(F.col("count") > 1)
-
-
 def pos_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw line that is kept for each id, with the number of copies that it stands for."""
     raw, key = read_table(spark, data_dir, "raw_pos_transactions"), "pos_transaction_id"

@@ -17,12 +17,13 @@ from dataclasses import asdict, dataclass, field, replace
 from typing import Any, NamedTuple
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lodgemart.operators.dedupe import keep_first
 from lodgemart.operators.merge import overlay, with_keys_of
+from lodgemart.operators.skew import estimated_bytes
 from lodgemart.sources import files
 from lodgemart.sources.scratch import scratch_folder
 
@@ -42,21 +43,17 @@ class Batch(NamedTuple):
 class Receipt:
     """A table's state after one write.
 
-    ``folders`` gives the rows in each current folder, oldest first, and ``batches`` the last batch
-    taken from each source. If there are ``keys``, later folders revise the rows of earlier ones.
+    ``folders`` are its current ones, oldest first, and ``batches`` gives the last batch taken from
+    each source. If there are ``keys``, later folders revise the rows of earlier ones.
     """
 
     version: int = 0
-    folders: dict[str, int] = field(default_factory=dict)
+    folders: list[str] = field(default_factory=list)
     batches: dict[str, int] = field(default_factory=dict)
     keys: list[str] = field(default_factory=list)
     schema: dict[str, Any] = field(default_factory=dict)
     notes: dict[str, Any] = field(default_factory=dict)
 
-    @property
-    def stored_rows(self) -> int:
-        return sum(self.folders.values())
-
     def holds(self, batch: Batch | None) -> bool:
         return batch is not None and self.batches.get(batch.source, -1) >= batch.number
 
@@ -95,8 +92,8 @@ class Warehouse:
         return self.receipt(table).version > 0
 
     def row_count(self, table: str) -> int:
-        receipt = self.receipt(table)
-        return self.read(table).count() if receipt.keys else receipt.stored_rows
+        """The table's rows. Unless it has revisions, only the files' footers are read."""
+        return self.read(table).count()
 
     def read(self, table: str) -> DataFrame:
         """The table's current rows."""
@@ -145,7 +142,7 @@ class Warehouse:
 
     def rewrite(self, table: str, rows: DataFrame, batch: Batch | None = None) -> None:
         """Store what the whole table becomes after a batch, unless it already holds the batch."""
-        self._write(table, rows, replace(self.receipt(table), folders={}, keys=[]), batch)
+        self._write(table, rows, replace(self.receipt(table), folders=[], keys=[]), batch)
 
     def upsert(
         self, table: str, rows: DataFrame, keys: Sequence[str], batch: Batch | None = None
@@ -174,22 +171,22 @@ class Warehouse:
         """Reduce the revisions to one folder; rewrite the base too only once they outweigh it."""
         receipt = self.receipt(table)
         base, *later = receipt.folders
-        if 2 * receipt.folders[base] <= receipt.stored_rows:
+        revisions = self.scan(table, later)
+        if estimated_bytes(revisions) >= estimated_bytes(self.scan(table, [base])):
             self.compact(table)
         else:
-            latest = keep_first(self.scan(table, later), receipt.keys, [F.desc(_REVISION)])
-            self._write(table, latest, replace(receipt, folders={base: receipt.folders[base]}))
+            latest = keep_first(revisions, receipt.keys, [F.desc(_REVISION)])
+            self._write(table, latest, replace(receipt, folders=[base]))
 
     def _write(self, table: str, rows: DataFrame, onto: Receipt, batch: Batch | None = None) -> None:
         if onto.holds(batch):
             return
-        folder, written = f"data-{uuid4().hex}", Observation()
-        counted = rows.observe(written, F.count("*").alias("rows"))
-        counted.write.parquet(f"{self.root}/{table}/{folder}")
+        folder = f"data-{uuid4().hex}"
+        rows.write.parquet(f"{self.root}/{table}/{folder}")
         receipt = replace(
             onto,
             version=onto.version + 1,
-            folders={**onto.folders, folder: written.get["rows"]},
+            folders=[*onto.folders, folder],
             batches=onto.batches | dict([batch] if batch else []),
             schema=rows.schema.jsonValue(),
         )
