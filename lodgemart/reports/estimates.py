@@ -85,7 +85,8 @@ def approx_heavy_customers(spark: SparkSession, data_dir: str) -> DataFrame:
             F.call_function("approx_top_k_accumulate", "customer_id", counters).alias("sketch"),
         )
     )
-    merged = partial.agg(
+    # Grouped by a constant, because combining no sketches at all is an error.
+    merged = partial.groupBy(F.lit(True)).agg(
         F.sum("lines").alias("total_lines"),
         F.call_function("approx_top_k_combine", "sketch", counters).alias("sketch"),
     )
