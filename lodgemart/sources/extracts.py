@@ -18,7 +18,7 @@ from lodgemart.sources.records import (
     split_fields,
     typed_value,
 )
-from lodgemart.sources.schemas import SCHEMAS, TEXT
+from lodgemart.sources.schemas import REAL, SCHEMAS, TEXT
 from lodgemart.sources.warehouse import Warehouse
 
 # A file up to this size is parsed by one task. A larger one is split, at the cost of extra passes.
@@ -48,7 +48,12 @@ def extract_files(spark: SparkSession, folder: str, table: str) -> list[FileInfo
 
 def write_extract(rows: DataFrame, folder: str, table: str) -> None:
     """Export rows so that :func:`read_extract` gives them back exactly."""
-    rows.write.options(
+    doubles = {
+        column.name: F.replace(F.col(column.name).cast(TEXT), F.lit("Infinity"), F.lit("Inf"))
+        for column in rows.schema
+        if column.dataType == REAL
+    }
+    rows.withColumns(doubles).write.options(
         **_DIALECT, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False, lineSep="\n"
     ).csv(extract_path(folder, table))
 
