@@ -4,6 +4,7 @@ Texts are rearranged and cast rather than given to a date formatter, which is fa
 depend on the session's time zone or parser policy.
 """
 
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from lodgemart.functions.codes import map_values
 
 MONTHS = ("jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct", "nov", "dec")
-ISO_DATE_START = r"^(?!0000)[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}(?:[ T]|\z)"
+ISO_DATE_START = r"^(?!0000)\d{4}-\d\d?-\d\d?(?:[ T]|\z)"
 
 
 def date_literal(day: date) -> Column:
@@ -44,8 +45,9 @@ def safe_date(text: Column) -> Column:
 
 
 def _has_layout(text: Column, layout: str) -> Column:
-    pieces = ["".join("[0-9]" if c in "YMD" else rf"\Q{c}\E" for c in p) for p in layout.split("Mon")]
-    shape = "[A-Za-z]{3}".join(pieces)
+    shape = "[A-Za-z]{3}".join(
+        re.sub("[YMD]", r"\\d", re.escape(piece)) for piece in layout.split("Mon")
+    )
     return (F.octet_length(text) == len(layout)) & text.rlike(f"^{shape}")
 
 

@@ -7,8 +7,8 @@ from lodgemart.functions.text import trim_ws
 
 MONEY = "decimal(38,9)"
 
-PLAIN_NUMBER = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)"
-EXPONENT = "[eE][+-]?[0-9]++"
+PLAIN_NUMBER = r"[+-]?(?:\d++\.?\d*+|\.\d++)"
+EXPONENT = r"[eE][+-]?\d++"
 
 
 def safe_decimal(value: Column) -> Column:

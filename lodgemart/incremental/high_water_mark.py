@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from lodgemart.functions.codes import map_values
 from lodgemart.functions.dates import safe_date
 from lodgemart.incremental.deliveries import delivered_on, delivery, pending_deliveries
+from lodgemart.operators.frames import local_table
 from lodgemart.sources.scratch import materialize
-from lodgemart.sources.tables import local_table, read_table
+from lodgemart.sources.tables import read_table
 from lodgemart.sources.warehouse import Warehouse
 
 TARGET = "raw_bookings"

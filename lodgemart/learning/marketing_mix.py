@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 from lodgemart.business import CALENDAR, UNKNOWN
 from lodgemart.functions.codes import map_values
 from lodgemart.functions.text import has_text
+from lodgemart.operators.frames import local_table
 from lodgemart.sources.scratch import materialize
-from lodgemart.sources.tables import local_table
 from lodgemart.staging.bookings import is_cancelled
 from lodgemart.staging.layer import Staging
 

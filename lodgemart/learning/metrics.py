@@ -2,7 +2,7 @@
 
 import logging
 
-from lodgemart.sources.tables import local_table
+from lodgemart.operators.frames import local_table
 from lodgemart.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)

@@ -7,9 +7,9 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lodgemart.operators.frames import local_table
 from lodgemart.reports.customers import customer_activity
 from lodgemart.sources.scratch import materialize
-from lodgemart.sources.tables import local_table
 from lodgemart.staging.layer import Staging
 
 SEGMENTS = 5

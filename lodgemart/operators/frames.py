@@ -1,10 +1,28 @@
 """Small building blocks for composing DataFrames."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+# Sets of columns to add one after another, each of which may read those before it.
+Steps = Iterable[dict[str, Column]]
+
+
+def with_steps(rows: DataFrame, steps: Steps) -> DataFrame:
+    """Add or replace columns step by step. Catalyst drops those that nothing goes on to read."""
+    for columns in steps:
+        rows = rows.withColumns(columns)
+    return rows
+
+
+def named(columns: Mapping[str, Column]) -> list[Column]:
+    """The columns under their names, to select or aggregate."""
+    return [column.alias(name) for name, column in columns.items()]
 
 
 def union_all(frames: Iterable[DataFrame], fill_missing: bool = False) -> DataFrame:
@@ -12,12 +30,9 @@ def union_all(frames: Iterable[DataFrame], fill_missing: bool = False) -> DataFr
     return reduce(lambda left, right: left.unionByName(right, fill_missing), frames)
 
 
-def rows_of(*records: dict[str, Column]) -> Column:
+def rows_of(*records: Mapping[str, Column]) -> Column:
     """A generator that turns each input row into one row per record, in a single scan."""
-    structs = [
-        F.struct(*[value.alias(name) for name, value in record.items()]) for record in records
-    ]
-    return F.inline(F.array(*structs))
+    return F.inline(F.array(*[F.struct(*named(record)) for record in records]))
 
 
 def select_once(rows: DataFrame, columns: Iterable[str]) -> DataFrame:
@@ -27,3 +42,10 @@ def select_once(rows: DataFrame, columns: Iterable[str]) -> DataFrame:
     it mentions, which parses a date once per comparison. It pushes nothing below a generator.
     """
     return rows.select(F.inline(F.array(F.struct(*columns))))
+
+
+def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+    """A few rows, such as declarations or a job's summary, as a table that takes no task to read."""
+    layout = StructType.fromDDL(schema)
+    records = [dict(zip(layout.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(layout)), layout)

@@ -6,7 +6,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodgemart.sources.tables import local_table
+from lodgemart.operators.frames import local_table
 
 # Tables up to this size are broadcast even where the session has automatic broadcasts off.
 ALWAYS_SMALL_BYTES = 128 * 1024

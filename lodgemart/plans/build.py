@@ -12,12 +12,11 @@ from lodgemart.business import UNKNOWN
 from lodgemart.functions.keys import member_key
 from lodgemart.marts.design import BOOKINGS, DIMENSIONS, FACTS, MARKETING, POS, Dimension, Fact
 from lodgemart.marts.star import Star
-from lodgemart.operators.frames import rows_of, union_all
+from lodgemart.operators.frames import local_table, rows_of, union_all
 from lodgemart.operators.lookups import with_audit_times
 from lodgemart.quality.checks import Check, run_checks
 from lodgemart.quality.suite import DATA_TESTS
 from lodgemart.session import run_together
-from lodgemart.sources.tables import local_table
 from lodgemart.sources.warehouse import Warehouse
 from lodgemart.staging.layer import STAGING_MODELS, Staging
 

@@ -11,11 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodgemart.marts.star import Star
-from lodgemart.operators.frames import union_all
+from lodgemart.operators.frames import local_table, union_all
 from lodgemart.plans.build import MARTS, BuildReport, build_star
 from lodgemart.sources.extracts import extract_files, load_extracts
 from lodgemart.sources.schemas import LOOKUP_SCHEMAS, RAW_SCHEMAS
-from lodgemart.sources.tables import local_table
 from lodgemart.sources.warehouse import Warehouse
 from lodgemart.staging.layer import STAGING_MODELS, Staging
 

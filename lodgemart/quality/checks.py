@@ -6,8 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lodgemart.operators.frames import rows_of, union_all
-from lodgemart.sources.tables import local_table
+from lodgemart.operators.frames import local_table, rows_of, union_all
 
 UNIQUE, NOT_NULL, RELATIONSHIPS = "unique", "not_null", "relationships"
 

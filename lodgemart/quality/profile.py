@@ -6,9 +6,9 @@ from pyspark.sql.types import StructField
 
 from lodgemart.functions.numbers import sum_or_zero
 from lodgemart.functions.text import trim_ws
-from lodgemart.operators.frames import rows_of, union_all
+from lodgemart.operators.frames import local_table, rows_of, union_all
 from lodgemart.sources.schemas import RAW_SCHEMAS, REAL, TEXT, WHOLE
-from lodgemart.sources.tables import local_table, read_table
+from lodgemart.sources.tables import read_table
 
 _SLOTS = {"text": TEXT, "whole": WHOLE, "real": REAL}
 

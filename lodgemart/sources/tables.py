@@ -1,27 +1,28 @@
-"""Source tables kept as Parquet, and small tables stated in code."""
+"""Reading the source tables from a folder."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
+from lodgemart.sources import files
 from lodgemart.sources.schemas import SCHEMAS
+from lodgemart.sources.warehouse import Warehouse
+
+# Gives a source table by its name.
+TableReader = Callable[[str], DataFrame]
 
 
 def table_path(data_dir: str, table: str) -> str:
-    """Where a source table lies: one file, or a folder of files."""
+    """Where a source table lies as plain Parquet: one file, or a folder of files."""
     return f"{data_dir}/{table}.parquet"
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """Scan a source table by its declared schema."""
-    return spark.read.schema(SCHEMAS[table]).parquet(table_path(data_dir, table))
-
-
-def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
-    """A few rows, such as declarations or a job's summary, as a table that needs no task to read."""
-    layout = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    records = [dict(zip(layout.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(layout)), layout)
+    """Scan a source table by its declared schema.
+
+    The folder may hold it as ``<table>.parquet``, or be a warehouse into which it has been loaded.
+    """
+    schema, path = SCHEMAS[table], table_path(data_dir, table)
+    if files.exists(spark, path):
+        return spark.read.schema(schema).parquet(path)
+    return Warehouse(spark, data_dir).read(table).select(schema.names)

@@ -1,5 +1,7 @@
 """Cleaning room bookings."""
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -8,7 +10,7 @@ from lodgemart.functions.codes import map_codes, map_values, parse_bool
 from lodgemart.functions.dates import repair_end_date, safe_date
 from lodgemart.functions.numbers import safe_decimal
 from lodgemart.functions.text import as_label, clean_email, empty_to_null, trim_ws
-from lodgemart.staging.rules import Rule, apply_rules
+from lodgemart.operators.frames import Steps, select_once, with_steps
 
 BOOKING_COLUMNS = (
     "booking_id",
@@ -68,46 +70,49 @@ def net_of_discount(gross: Column, discount: Column) -> Column:
     return gross * (1.0 - F.coalesce(discount.cast("double"), F.lit(0.0)))
 
 
-_STEPS = (
-    {
-        "booking_id": Rule(trim_ws, "bookingid"),
-        "hotel_name": Rule(trim_ws),
-        "room_type": Rule(trim_ws, "roomtype"),
-        "customer_id": Rule(trim_ws),
-        "customer_name": Rule(trim_ws, "customername"),
-        "customer_email": Rule(clean_email),
-        "booking_status": Rule(trim_ws),
-        "channel": Rule(trim_ws),
-        "booking_source": Rule(trim_ws, "bookingsource"),
-        "currency": Rule(lambda text: F.upper(trim_ws(text))),
-        "is_loyalty_member": Rule(trim_ws),
-        "check_in_date": Rule(safe_date, "checkindate"),
-        "stated_check_out": Rule(safe_date, "check_out_date"),
-        "booking_created_at": Rule(safe_date, "created_at"),
-        "rate_per_night": Rule(safe_decimal, "ratepernight"),
-        "stated_amount": Rule(safe_decimal, "totalrevenue_idr"),
-        "discount_pct": Rule(safe_decimal),
-    },
-    {
-        "room_type": Rule(as_label),
-        "customer_name": Rule(empty_to_null),
-        "booking_status": Rule(status_label),
-        "channel": Rule(as_label),
-        "booking_source": Rule(as_label),
-        "is_loyalty_member": Rule(parse_bool),
-        "check_out_date": Rule(repair_end_date, "stated_check_out", "check_in_date", "nights"),
-        "fixed_rate": Rule(fixed_rate, "currency"),
-    },
-    {"room_charge": Rule(room_charge, "rate_per_night", "nights", "fixed_rate")},
-    {"gross_revenue_idr": Rule(gross_revenue, "stated_amount", "room_charge")},
-    {"net_revenue_idr": Rule(net_of_discount, "gross_revenue_idr", "discount_pct")},
-)
+@cache
+def _cleaning() -> Steps:
+    typed = {
+        "booking_id": trim_ws("bookingid"),
+        "hotel_name": trim_ws("hotel_name"),
+        "room_type": trim_ws("roomtype"),
+        "customer_id": trim_ws("customer_id"),
+        "customer_name": trim_ws("customername"),
+        "customer_email": clean_email("customer_email"),
+        "booking_status": trim_ws("booking_status"),
+        "channel": trim_ws("channel"),
+        "booking_source": trim_ws("bookingsource"),
+        "currency": F.upper(trim_ws("currency")),
+        "is_loyalty_member": trim_ws("is_loyalty_member"),
+        "check_in_date": safe_date(F.col("checkindate")),
+        "stated_check_out": safe_date(F.col("check_out_date")),
+        "booking_created_at": safe_date(F.col("created_at")),
+        "rate_per_night": safe_decimal(F.col("ratepernight")),
+        "stated_amount": safe_decimal(F.col("totalrevenue_idr")),
+        "discount_pct": safe_decimal(F.col("discount_pct")),
+    }
+    nights, exchange_rate = F.col("nights"), fixed_rate(F.col("currency"))
+    charge = room_charge(F.col("rate_per_night"), nights, exchange_rate)
+    standardised = {
+        **{name: as_label(F.col(name)) for name in ("room_type", "channel", "booking_source")},
+        "customer_name": empty_to_null(F.col("customer_name")),
+        "booking_status": status_label(F.col("booking_status")),
+        "is_loyalty_member": parse_bool(F.col("is_loyalty_member")),
+        "check_out_date": repair_end_date(
+            F.col("stated_check_out"), F.col("check_in_date"), nights
+        ),
+        "fixed_rate": exchange_rate,
+        "gross_revenue_idr": gross_revenue(F.col("stated_amount"), charge),
+    }
+    net = {"net_revenue_idr": net_of_discount(F.col("gross_revenue_idr"), F.col("discount_pct"))}
+    return typed, standardised, net
 
 
 def stage_bookings(raw: DataFrame, *columns: str) -> DataFrame:
     """Clean bookings row by row: standard codes, repaired check-outs and revenue in rupiah.
 
-    Name ``columns`` to clean only those. They may also be other columns of ``raw``, or
-    ``stated_amount`` and ``stated_check_out``, the values before back-filling and repair.
+    Name ``columns`` to get only those. They may also be other columns of ``raw``, ``fixed_rate``,
+    or ``stated_amount`` and ``stated_check_out``, the values before back-filling and repair.
     """
-    return apply_rules(raw, _STEPS, columns, BOOKING_COLUMNS)
+    cleaned = with_steps(raw, _cleaning())
+    return select_once(cleaned, columns) if columns else cleaned.select(*BOOKING_COLUMNS)

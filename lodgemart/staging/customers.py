@@ -1,10 +1,13 @@
 """Cleaning customer profiles."""
 
+from functools import cache
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from lodgemart.functions.dates import safe_date
 from lodgemart.functions.text import as_label, clean_email, empty_to_null, is_valid_email, trim_ws
-from lodgemart.staging.rules import Rule, apply_rules
+from lodgemart.operators.frames import Steps, select_once, with_steps
 
 PROFILE_COLUMNS = (
     "full_name",
@@ -17,30 +20,27 @@ PROFILE_COLUMNS = (
 )
 CUSTOMER_COLUMNS = ("customer_id", *PROFILE_COLUMNS, "is_email_valid")
 
-_STEPS = (
-    {
-        "customer_id": Rule(trim_ws),
-        "full_name": Rule(trim_ws),
-        "email": Rule(clean_email),
-        "phone": Rule(trim_ws),
-        "city": Rule(trim_ws),
-        "nationality": Rule(trim_ws),
-        "loyalty_tier": Rule(trim_ws),
-        "joined_date": Rule(safe_date),
-    },
-    {
-        "phone": Rule(empty_to_null),
-        "city": Rule(empty_to_null),
-        "nationality": Rule(empty_to_null),
-        "loyalty_tier": Rule(as_label),
-        "is_email_valid": Rule(is_valid_email, "email"),
-    },
-)
+
+@cache
+def _cleaning() -> Steps:
+    optional = ("phone", "city", "nationality")
+    typed = {
+        **{name: trim_ws(name) for name in ("customer_id", "full_name", "loyalty_tier", *optional)},
+        "email": clean_email("email"),
+        "joined_date": safe_date(F.col("joined_date")),
+    }
+    standardised = {
+        **{name: empty_to_null(F.col(name)) for name in optional},
+        "loyalty_tier": as_label(F.col("loyalty_tier")),
+        "is_email_valid": is_valid_email(F.col("email")),
+    }
+    return typed, standardised
 
 
 def stage_customers(raw: DataFrame, *columns: str) -> DataFrame:
     """Clean profiles row by row. Invalid addresses are flagged and rival profiles are all kept.
 
-    Name ``columns`` to clean only those. They may also be other columns of ``raw``.
+    Name ``columns`` to get only those. They may also be other columns of ``raw``.
     """
-    return apply_rules(raw, _STEPS, columns, CUSTOMER_COLUMNS)
+    cleaned = with_steps(raw, _cleaning())
+    return select_once(cleaned, columns) if columns else cleaned.select(*CUSTOMER_COLUMNS)

@@ -1,12 +1,14 @@
 """Cleaning daily advertising reports."""
 
+from functools import cache
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lodgemart.functions.dates import safe_date
 from lodgemart.functions.numbers import safe_decimal
 from lodgemart.functions.text import as_label, empty_to_null, trim_ws
-from lodgemart.staging.rules import Rule, apply_rules
+from lodgemart.operators.frames import Steps, select_once, with_steps
 
 MARKETING_COLUMNS = (
     "row_id",
@@ -24,32 +26,32 @@ MARKETING_COLUMNS = (
     "target_audience",
 )
 
-_STEPS = (
-    {
-        "campaign_name": Rule(trim_ws),
-        "platform": Rule(trim_ws),
-        "hotel_name": Rule(trim_ws, "hotel"),
-        "ad_creative_id": Rule(trim_ws),
-        "target_audience": Rule(trim_ws),
-        "campaign_date": Rule(safe_date, "report_date"),
-        "stated_amount": Rule(safe_decimal, "spend_idr"),
-        "revenue_generated_idr": Rule(safe_decimal),
-    },
-    {
-        "campaign_name": Rule(F.upper),
-        "platform": Rule(as_label),
-        "ad_creative_id": Rule(empty_to_null),
-        "target_audience": Rule(as_label),
-        "spend_idr": Rule(F.zeroifnull, "stated_amount"),
-    },
-)
+
+@cache
+def _cleaning() -> Steps:
+    typed = {
+        **{name: trim_ws(name) for name in ("platform", "ad_creative_id", "target_audience")},
+        "campaign_name": F.upper(trim_ws("campaign_name")),
+        "hotel_name": trim_ws("hotel"),
+        "campaign_date": safe_date(F.col("report_date")),
+        "clicks": F.col("ad_clicks"),
+        "stated_amount": safe_decimal(F.col("spend_idr")),
+        "revenue_generated_idr": safe_decimal(F.col("revenue_generated_idr")),
+    }
+    standardised = {
+        "platform": as_label(F.col("platform")),
+        "target_audience": as_label(F.col("target_audience")),
+        "ad_creative_id": empty_to_null(F.col("ad_creative_id")),
+        "spend_idr": F.zeroifnull("stated_amount"),
+    }
+    return typed, standardised
 
 
 def stage_marketing(raw: DataFrame, *columns: str) -> DataFrame:
     """Clean report lines row by row: uniform campaign names, typed dates, missing spend as zero.
 
-    Name ``columns`` to clean only those. They may include ``stated_amount``, the spend before
-    zero is filled in.
+    Name ``columns`` to get only those. They may include ``stated_amount``, the spend before zero
+    is filled in.
     """
-    renamed = raw.withColumnRenamed("ad_clicks", "clicks")
-    return apply_rules(renamed, _STEPS, columns, MARKETING_COLUMNS)
+    cleaned = with_steps(raw, _cleaning())
+    return select_once(cleaned, columns) if columns else cleaned.select(*MARKETING_COLUMNS)

@@ -1,17 +1,12 @@
 """Deduplicating and cleaning the restaurant and bar lines of the point-of-sale system."""
 
-from collections.abc import Callable
+from collections.abc import Iterable
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lodgemart.business import (
-    DEFAULT_CATEGORY,
-    HOME_CURRENCY,
-    MENU_ITEMS,
-    PAYMENT_METHODS,
-    UNKNOWN,
-)
+from lodgemart.business import DEFAULT_CATEGORY, HOME_CURRENCY, MENU_ITEMS, PAYMENT_METHODS, UNKNOWN
 from lodgemart.functions.codes import map_codes
 from lodgemart.functions.dates import parse_date
 from lodgemart.functions.numbers import (
@@ -23,10 +18,10 @@ from lodgemart.functions.numbers import (
 )
 from lodgemart.functions.text import empty_to_null, title_case, trim_ws
 from lodgemart.operators.dedupe import keep_first
-from lodgemart.operators.frames import select_once
+from lodgemart.operators.frames import Steps, select_once, with_steps
 from lodgemart.operators.lookups import look_up
 from lodgemart.sources.schemas import RAW_POS_TRANSACTIONS
-from lodgemart.staging.rules import Rule, needed_inputs, with_rules
+from lodgemart.sources.tables import TableReader
 
 POS_COLUMNS = (
     "pos_transaction_id",
@@ -50,6 +45,8 @@ _LISTED = {
     "hotel_name": ("outlet_hotels", "outlet_name", UNKNOWN),
     "category": ("menu_categories", "item_name", DEFAULT_CATEGORY),
 }
+# Each of these is worked out from quantity, unit price and total together.
+_AMOUNTS = ("unit_price", "total_amount", "stated_price", "stated_amount")
 
 
 def item_label(trimmed: Column) -> Column:
@@ -62,80 +59,64 @@ def payment_label(trimmed: Column) -> Column:
     return F.coalesce(map_codes(trimmed, PAYMENT_METHODS), title_case(trimmed), F.lit(UNKNOWN))
 
 
-def _total(stated_total: Column, stated_price: Column, quantity: Column) -> Column:
-    return F.coalesce(stated_total, money_times(stated_price, quantity))
-
-
-def _price(stated_total: Column, stated_price: Column, quantity: Column) -> Column:
-    return F.coalesce(stated_price, money_per(stated_total, quantity))
-
-
-_STEPS = (
-    {
-        "raw_id": Rule(lambda untrimmed: untrimmed, "pos_transaction_id"),
-        "pos_transaction_id": Rule(trim_ws),
-        "outlet_name": Rule(trim_ws),
-        "hotel_name": Rule(trim_ws),
-        "transaction_date": Rule(trim_ws),
-        "customer_id": Rule(trim_ws),
-        "item_name": Rule(trim_ws),
-        "category": Rule(trim_ws),
-        "payment_method": Rule(trim_ws),
-        "staff_id": Rule(trim_ws),
-        "total_amount": Rule(lambda text: strip_money(text, HOME_CURRENCY)),
-    },
-    {
-        "transaction_date": Rule(lambda text: parse_date(text, DATE_LAYOUTS)),
-        "item_name": Rule(item_label),
-        "payment_method": Rule(payment_label),
-        "stated_amount": Rule(parse_decimal, "total_amount"),
-        "stated_price": Rule(safe_decimal, "unit_price"),
-    },
-    {
-        "total_amount": Rule(_total, "stated_amount", "stated_price", "quantity"),
-        "unit_price": Rule(_price, "stated_amount", "stated_price", "quantity"),
-    },
-)
+@cache
+def _cleaning() -> Steps:
+    texts = [name for name in POS_COLUMNS if name not in ("quantity", *_AMOUNTS)]
+    trimmed = {
+        **{name: trim_ws(name) for name in texts},
+        "raw_id": F.col("pos_transaction_id"),
+        "total_amount": strip_money("total_amount", HOME_CURRENCY),
+    }
+    typed = {
+        "transaction_date": parse_date(F.col("transaction_date"), DATE_LAYOUTS),
+        "item_name": item_label(F.col("item_name")),
+        "payment_method": payment_label(F.col("payment_method")),
+        "stated_amount": parse_decimal(F.col("total_amount")),
+        "stated_price": safe_decimal(F.col("unit_price")),
+    }
+    total, price, quantity = F.col("stated_amount"), F.col("stated_price"), F.col("quantity")
+    filled_in = {
+        "total_amount": F.coalesce(total, money_times(price, quantity)),
+        "unit_price": F.coalesce(price, money_per(total, quantity)),
+    }
+    return trimmed, typed, filled_in
+
+
+def _tie_breakers(columns: Iterable[str]) -> list[str]:
+    """The raw columns in table order, as far as the last that the staged ``columns`` depend on."""
+    layout = RAW_POS_TRANSACTIONS.names
+    sources = {"total_amount" if name in _AMOUNTS else name for name in columns}
+    last = max((place for place, name in enumerate(layout) if name in sources), default=0)
+    return [name for name in layout[1 : last + 1] if name != "transaction_date"]
 
 
-def latest_lines(raw: DataFrame) -> DataFrame:
+def latest_lines(raw: DataFrame, columns: Iterable[str] = POS_COLUMNS) -> DataFrame:
     """Keep one line per raw id: the one whose date is greatest as text.
 
     Ties go to the line that is least in the other raw columns, in table order, so the choice does
-    not depend on the order in which lines arrive.
+    not depend on the order in which lines arrive. Ties that would make no difference to the staged
+    ``columns`` are left unsettled, so the raw columns after those need not be read or shuffled.
     """
-    key, dated = "pos_transaction_id", "transaction_date"
-    present = set(raw.columns) - {key, dated}
-    tie_breakers = [name for name in RAW_POS_TRANSACTIONS.names if name in present]
-    return keep_first(raw, [key], [F.desc(dated), *tie_breakers])
+    order = [F.desc("transaction_date"), *_tie_breakers(columns)]
+    return keep_first(raw, ["pos_transaction_id"], order)
 
 
-def _with_list_keys(columns: tuple[str, ...]) -> list[str]:
-    return [*columns, *(key for name, (_, key, _) in _LISTED.items() if name in columns)]
-
-
-def clean_lines(lines: DataFrame, read: Callable[[str], DataFrame], *columns: str) -> DataFrame:
+def clean_lines(lines: DataFrame, read: TableReader, *columns: str) -> DataFrame:
     """Clean lines row by row, without deduplication.
 
-    ``read`` supplies the lists ``outlet_hotels`` and ``menu_categories`` by name; it is called only
-    if the hotel or the category is wanted. Name ``columns`` to clean only those. They may include
+    ``read`` supplies the lists ``outlet_hotels`` and ``menu_categories``; it is called only if the
+    hotel or the category is wanted. Name ``columns`` to get only those. They may include
     ``stated_amount`` and ``stated_price``, the values before each is filled in from the other,
     and ``raw_id``, the untrimmed id by which lines are deduplicated.
     """
-    wanted = columns or POS_COLUMNS
-    lines = with_rules(lines, _STEPS, _with_list_keys(wanted))
+    lines = with_steps(lines, _cleaning())
     for name, (table, key, last_resort) in _LISTED.items():
-        if name in wanted:
+        if name in (columns or POS_COLUMNS):
             own = F.coalesce(empty_to_null(F.col(name)), F.lit(last_resort))
             lines = look_up(lines, key, read(table).select(key, name), name, default=own)
-    return select_once(lines, columns) if columns else lines.select(*wanted)
+    return select_once(lines, columns) if columns else lines.select(*POS_COLUMNS)
 
 
-def stage_pos(raw: DataFrame, read: Callable[[str], DataFrame], *columns: str) -> DataFrame:
+def stage_pos(raw: DataFrame, read: TableReader, *columns: str) -> DataFrame:
     """Deduplicate lines, then clean them as in :func:`clean_lines`."""
-    # Tie-breakers after the last column in use cannot change the result, so they are neither read
-    # nor shuffled.
-    layout = RAW_POS_TRANSACTIONS.names
-    used = needed_inputs(_STEPS, _with_list_keys(columns or POS_COLUMNS))
-    last = max(layout.index(name) for name in (*used, "transaction_date"))
-    return clean_lines(latest_lines(raw.select(*layout[: last + 1])), read, *columns)
+    return clean_lines(latest_lines(raw, columns or POS_COLUMNS), read, *columns)
