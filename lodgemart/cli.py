@@ -1,83 +1,139 @@
-"""The command line: ``python -m lodgemart refresh | run | jobs``."""
+"""The command line: ``python -m lodgemart refresh | run | jobs | sql | tables | compact``."""
 
 import argparse
 import inspect
 import logging
 import sys
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from lodgemart.jobs import JOBS
+from pyspark.sql import DataFrame, SparkSession
+
+from lodgemart.jobs import JOB_GROUPS, JOBS
 from lodgemart.plans.refresh import DataTestsFailed, refresh_warehouse
-from lodgemart.session import build_session
+from lodgemart.plans.views import create_views, table_listing
+from lodgemart.session import build_session, size_shuffles
+from lodgemart.sources.extracts import MalformedExtract
+from lodgemart.sources.files import total_bytes
+from lodgemart.sources.warehouse import Warehouse
 
 SHOWN_ROWS = 60
+SHOWN_CHARACTERS = 40
 
 
-def _refresh(arguments: argparse.Namespace) -> int:
-    try:
-        summary = refresh_warehouse(
-            build_session(),
-            arguments.extracts,
-            arguments.warehouse,
-            arguments.gate,
-            arguments.retry_delay,
-        )
-    except DataTestsFailed as failure:
-        print(failure, file=sys.stderr)
-        return 1
-    summary.show(SHOWN_ROWS, truncate=False)
-    return 0
+def _session_for(folder: str) -> SparkSession:
+    spark = build_session()
+    size_shuffles(spark, total_bytes(spark, folder))
+    return spark
 
 
-def _run(arguments: argparse.Namespace) -> int:
-    job = JOBS[arguments.job]
-    stores_tables = "warehouse_dir" in inspect.signature(job).parameters
-    options = {"warehouse_dir": arguments.warehouse} if stores_tables else {}
-    result = job(build_session(), arguments.tables, **options)
-    if arguments.output:
-        result.write.parquet(arguments.output)
+def _deliver(result: DataFrame, output: str | None = None) -> None:
+    if output:
+        result.write.parquet(output)
     else:
-        result.show(SHOWN_ROWS)
-    return 0
+        result.show(SHOWN_ROWS, SHOWN_CHARACTERS)
 
 
-def _list_jobs(arguments: argparse.Namespace) -> int:
-    for name, job in JOBS.items():
-        print(f"{name:30}{inspect.getdoc(job).splitlines()[0]}")
-    return 0
+def _refresh(given: argparse.Namespace) -> None:
+    summary = refresh_warehouse(
+        _session_for(given.extracts),
+        given.extracts,
+        given.warehouse,
+        gate=given.gate,
+        retry_delay=given.retry_delay,
+        unknown_members=given.unknown_members,
+    )
+    _deliver(summary)
+
+
+def _run(given: argparse.Namespace) -> None:
+    job = JOBS[given.job]
+    stores_tables = "warehouse_dir" in inspect.signature(job).parameters
+    options = {"warehouse_dir": given.warehouse} if stores_tables else {}
+    _deliver(job(_session_for(given.tables), given.tables, **options), given.output)
+
+
+def _list_jobs(given: argparse.Namespace) -> None:
+    for group, jobs in JOB_GROUPS.items():
+        print(group)
+        for job in jobs:
+            print(f"  {job.__name__:30}{inspect.getdoc(job).splitlines()[0]}")
+
+
+def _sql(given: argparse.Namespace) -> None:
+    spark = _session_for(given.warehouse)
+    create_views(spark, given.warehouse)
+    _deliver(spark.sql(given.statement), given.output)
+
+
+def _list_tables(given: argparse.Namespace) -> None:
+    _deliver(table_listing(_session_for(given.warehouse), given.warehouse))
+
+
+def _compact(given: argparse.Namespace) -> None:
+    warehouse = Warehouse(_session_for(given.warehouse), given.warehouse)
+    warehouse.compact(given.table)
+    print(*warehouse.current_paths(given.table))
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="lodgemart", description="A hotel group's warehouse.")
     commands = parser.add_subparsers(required=True)
+    warehouse_help = "folder of the warehouse"
+    output_help = "new folder for the result as Parquet; without it the first rows are shown"
+
+    def command(name: str, action: Callable, summary: str) -> argparse.ArgumentParser:
+        added = commands.add_parser(name, help=summary, description=summary)
+        added.set_defaults(action=action)
+        return added
 
-    refresh = commands.add_parser("refresh", help="rebuild the warehouse from CSV extracts")
+    refresh = command("refresh", _refresh, "rebuild the warehouse from CSV extracts")
     refresh.add_argument("extracts", help="folder that holds <table>.csv for each extract")
-    refresh.add_argument("warehouse", help="folder of the warehouse")
+    refresh.add_argument("warehouse", help=warehouse_help)
     refresh.add_argument(
         "--gate",
         action=argparse.BooleanOptionalAction,
         default=True,
-        help="let failing data tests block dependent tables and fail the run",
+        help="let failing data tests block dependent tables and fail the run (the default)",
+    )
+    refresh.add_argument(
+        "--unknown-members",
+        action="store_true",
+        help="give every dimension a row for the facts whose value is missing",
     )
     refresh.add_argument(
         "--retry-delay", type=float, default=120, help="seconds before a failed stage is retried"
     )
-    refresh.set_defaults(command=_refresh)
 
-    run = commands.add_parser("run", help="run one job on a folder of Parquet tables")
-    run.add_argument("job", choices=JOBS, metavar="job")
-    run.add_argument("tables", help="folder that holds <table>.parquet for each source table")
+    run = command("run", _run, "run one job")
+    run.add_argument("job", choices=JOBS, metavar="job", help="a name that 'jobs' lists")
+    run.add_argument("tables", help="a warehouse, or a folder that holds each <table>.parquet")
     run.add_argument("--warehouse", help="where the job keeps its tables; scratch space if omitted")
-    run.add_argument("--output", help="new folder for the result; its first rows are shown if omitted")
-    run.set_defaults(command=_run)
+    run.add_argument("--output", help=output_help)
+
+    command("jobs", _list_jobs, "list the jobs")
+
+    sql = command("sql", _sql, "run a Spark SQL statement on the warehouse's tables")
+    sql.add_argument("warehouse", help=warehouse_help)
+    sql.add_argument("statement")
+    sql.add_argument("--output", help=output_help)
+
+    tables = command("tables", _list_tables, "list the warehouse's tables")
+    tables.add_argument("warehouse", help=warehouse_help)
 
-    commands.add_parser("jobs", help="list the jobs").set_defaults(command=_list_jobs)
+    compact = command("compact", _compact, "store a table as one plain Parquet folder")
+    compact.add_argument("warehouse", help=warehouse_help)
+    compact.add_argument("table")
     return parser
 
 
 def main(argv: Sequence[str] | None = None) -> int:
+    """Run a command. The exit status is 1 if its input is missing, malformed or fails a test."""
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("lodgemart").setLevel(logging.INFO)
-    arguments = _parser().parse_args(argv)
-    return arguments.command(arguments)
+    given = _parser().parse_args(argv)
+    try:
+        given.action(given)
+    except (DataTestsFailed, FileNotFoundError, MalformedExtract) as failure:
+        print(f"lodgemart: {failure}", file=sys.stderr)
+        return 1
+    return 0

@@ -14,10 +14,10 @@ EXPONENT = r"[eE][+-]?\d++"
 def safe_decimal(value: Column) -> Column:
     """A double as money, by its shortest decimal form; null for NaN, infinity or overflow."""
     # Before version 19, Java prints some large doubles with needless digits: 2e23 as 1.99...98e23.
-    renderings = [F.format_string(f"%.{places}e", value) for places in (14, 15, 16)]
-    shortest = F.coalesce(*[F.when(text.cast("double") == value, text) for text in renderings])
-    is_large = F.abs(value).between(1e16, 1e29)
-    return F.when(is_large, shortest.try_cast(MONEY)).otherwise(value.try_cast(MONEY))
+    *shorter, exact = [F.format_string(f"%.{places}e", value) for places in (14, 15, 16)]
+    shortest = F.coalesce(*[F.when(text.cast("double") == value, text) for text in shorter], exact)
+    size = F.abs(value)
+    return F.when(size < 1e16, value.cast(MONEY)).when(size <= 1e29, shortest.try_cast(MONEY))
 
 
 def strip_money(text: Column | str, currency: str) -> Column:

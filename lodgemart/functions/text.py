@@ -4,26 +4,26 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Every character with the Unicode White_Space property. Spark's trim removes only U+0020.
-ASCII_WHITE_SPACE = "\t\n\v\f\r "
 WHITE_SPACE = (
-    f"{ASCII_WHITE_SPACE}\x85\xa0\u1680"
+    " \t\n\v\f\r\x85\xa0\u1680"
     "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
     "\u2028\u2029\u202f\u205f\u3000"
 )
-# The characters after which title case starts a new word.
-WORD_BREAK = r"""[\p{IsWhite_Space}\[\](){}/|\\<>!?@"^#$&~_,.:;*%+\-]"""
+# The punctuation after which title case starts a new word, as it does after white space.
+WORD_MARKS = r"""\[\](){}/|\\<>!?@"^#$&~_,.:;*%+\-"""
 # The shape of a usable address: name@host.domain, without ASCII white space.
 EMAIL_SHAPE = r"^[^@ \t\n\f\r]+@[^@ \t\n\f\r]+\.[^@ \t\n\f\r]+\z"
 
-
-def _is_ascii(text: Column | str) -> Column:
-    return F.length(text) == F.octet_length(text)
+_ALREADY_TITLED = r"^[A-Z][a-z]*+(?:[ -][A-Z][a-z]*+)*+\z"
 
 
 def trim_ws(text: Column | str) -> Column:
     """Remove white space of every kind from both ends."""
-    # Trimming takes time in proportion to the set, and most texts can do with the short one.
-    return F.btrim(text, F.when(_is_ascii(text), ASCII_WHITE_SPACE).otherwise(WHITE_SPACE))
+    text = F.col(text) if isinstance(text, str) else text
+    # Trimming by a set is slow, and a text with a printable ASCII byte at each end needs none.
+    last_byte = F.substring(text.cast("binary"), -1, 1)
+    is_bare = text.between("!", "~") & last_byte.between(b"!", b"~")
+    return F.when(is_bare, text).otherwise(F.btrim(text, F.lit(WHITE_SPACE)))
 
 
 def empty_to_null(text: Column) -> Column:
@@ -39,14 +39,17 @@ def has_text(name: str) -> Column:
 def title_case(text: Column) -> Column:
     """Capitalise each word, where punctuation starts a word too: 'walk-in' gives 'Walk-In'."""
     words = F.transform(
-        F.split(text, f"(?<={WORD_BREAK})"),
+        F.split(text, rf"(?<=[\p{{IsWhite_Space}}{WORD_MARKS}])"),
         lambda word: F.concat(F.upper(F.substring(word, 1, 1)), F.lower(F.substr(word, F.lit(2)))),
     )
     # For ASCII, initcap does the same in half the time, but it breaks words at spaces only. So each
     # other break is lent "_ ", which cannot occur otherwise, since "_" is itself such a break.
-    spaced = F.regexp_replace(text, f"[{WORD_BREAK}&&[^ ]]", "$0_ ")
-    quickly = F.replace(F.initcap(spaced), F.lit("_ "))
-    return F.when(_is_ascii(text), quickly).otherwise(F.array_join(words, ""))
+    spaced = F.regexp_replace(text, rf"[\t-\r{WORD_MARKS}]", "$0_ ")
+    return (
+        F.when(text.rlike(_ALREADY_TITLED), text)
+        .when(F.length(text) == F.octet_length(text), F.replace(F.initcap(spaced), F.lit("_ ")))
+        .otherwise(F.array_join(words, ""))
+    )
 
 
 def as_label(trimmed: Column) -> Column:

@@ -15,7 +15,7 @@ MAX_IDS_PER_CONTACT = 5
 
 
 def profile_contacts(profiles: DataFrame) -> DataFrame:
-    """Each valid address and usable phone number of staged profiles, as ``kind`` and ``contact``."""
+    """The valid addresses and usable phones of staged profiles, as ``kind`` and ``contact``."""
     digits = F.col("digits")
     contacts = {
         "email": F.when(F.col("is_email_valid"), F.col("email")),

@@ -42,15 +42,17 @@ class MatchModel:
     if_different: Mapping[str, float]
 
     def probability(self) -> Column:
+        """How likely a pair is one person, from its ``same_<field>`` columns."""
         odds = F.lit(self.prior)
         for field in FIELDS:
             same = F.col(f"same_{field}")
-            odds += F.when(same, self.if_same[field]).when(~same, self.if_different[field]).otherwise(0)
+            weight = F.when(same, self.if_same[field]).when(~same, self.if_different[field])
+            odds += weight.otherwise(0)
         return 1 / (1 + F.exp(-odds))
 
 
 def fit_match_model(patterns: Sequence[Row], agreeing: Mapping[str, float], ids: int) -> MatchModel:
-    """Fit to the candidates' pattern counts and the number of all pairs that agree in each field."""
+    """Fit to the candidates' pattern counts and to how many of all pairs agree in each field."""
     count = np.array([row["count"] for row in patterns], float)
     cells = np.array([[row[f"same_{f}"] for f in FIELDS] for row in patterns], float)
     same, different = (cells.reshape(-1, len(FIELDS)) == value for value in (1, 0))
@@ -79,10 +81,9 @@ def _contact_holders(staging: Staging, profiles: DataFrame) -> DataFrame:
         .where(is_valid_email(F.col("customer_email")))
         .select("customer_id", F.lit("email"), "customer_email")
     )
-    contacts = profile_contacts(registered).union(typed).distinct()
-    return personal_contacts(
-        spread_join(materialize(contacts), profiles.select("customer_id"), ["customer_id"], "left_semi")
-    )
+    contacts = materialize(profile_contacts(registered).union(typed).distinct())
+    known = profiles.select("customer_id")
+    return personal_contacts(spread_join(contacts, known, ["customer_id"], "left_semi"))
 
 
 def _candidates(profiles: DataFrame, holders: DataFrame) -> DataFrame:
@@ -91,10 +92,7 @@ def _candidates(profiles: DataFrame, holders: DataFrame) -> DataFrame:
     Namesakes are paired with their group's leader rather than with each other, which connects the
     same customers by far fewer pairs.
     """
-    by_contact = (
-        holders.select("kind", "ids", F.explode("ids").alias("a"))
-        .select("kind", "a", F.explode("ids").alias("b"))
-    )
+    by_contact = holders.withColumn("a", F.explode("ids")).withColumn("b", F.explode("ids"))
     members, near = namesakes(profiles)
     return (
         union_all([by_contact, members.toDF("a", "b"), near], fill_missing=True)

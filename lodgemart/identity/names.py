@@ -35,7 +35,7 @@ def namesakes(profiles: DataFrame) -> tuple[DataFrame, DataFrame]:
     named = profiles.dropna(subset=list(_SPELLING))
     spellings = materialize(named.groupBy(*_SPELLING).agg(F.min("customer_id").alias("leader")))
     members = spread_join(named, spellings, _SPELLING, "inner").select("leader", "customer_id")
-    return members, one_edit_apart(spellings, "leader", ["city"], "name")
+    return materialize(members), one_edit_apart(spellings, "leader", ["city"], "name")
 
 
 def similar_customer_names(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,10 +44,11 @@ def similar_customer_names(spark: SparkSession, data_dir: str) -> DataFrame:
     leader = F.col("leader")
     same = members.where(leader != F.col("customer_id")).select(leader, leader).distinct()
     groups = near.withColumn("distance", F.lit(1)).union(same.withColumn("distance", F.lit(0)))
+    halves = spread_join(members.toDF("a", "one"), materialize(groups), ["a"], "inner")
     # A large group's members are dealt out over the tasks before each is paired with the others.
-    halves = groups.join(members.toDF("a", "one"), "a").repartition(shuffle_partitions(spark), "one")
+    dealt = materialize(halves.repartition(shuffle_partitions(spark), "one"))
     return (
-        spread_join(materialize(halves), members.toDF("b", "other"), ["b"], "inner")
+        spread_join(dealt, members.toDF("b", "other"), ["b"], "inner")
         .where((F.col("distance") == 1) | (F.col("one") < F.col("other")))
         .select(
             F.least("one", "other").alias("customer_a"),

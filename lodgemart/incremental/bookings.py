@@ -9,14 +9,14 @@ from lodgemart.incremental.deliveries import (
     latest_changes,
     merge_deliveries,
     merged_rows,
-    open_table,
 )
-from lodgemart.marts.design import BOOKINGS
+from lodgemart.marts.design import BOOKINGS, HOTEL
+from lodgemart.marts.dimensions import hotel_dimension
 from lodgemart.marts.facts import fact_rows
 from lodgemart.marts.star import Star
+from lodgemart.operators.lookups import with_audit_times
 from lodgemart.operators.skew import spread_join
 from lodgemart.sources.scratch import materialize
-from lodgemart.sources.tables import read_table
 from lodgemart.sources.warehouse import Warehouse
 from lodgemart.staging.bookings import stage_bookings
 from lodgemart.staging.layer import Staging
@@ -38,6 +38,15 @@ def booking_changes(feed: DataFrame, *columns: str) -> DataFrame:
     return stage_bookings(feed, *wanted).where(has_text("booking_id"))
 
 
+def add_new_hotels(warehouse: Warehouse, feed: DataFrame) -> None:
+    """Give the hotels that only the feed names a row in the stored dimension, if there is one."""
+    if warehouse.exists(HOTEL.name):
+        named = hotel_dimension(booking_changes(feed, HOTEL.natural))
+        new = materialize(named.join(warehouse.read(HOTEL.name), HOTEL.key, "left_anti"))
+        if not new.isEmpty():
+            warehouse.append(HOTEL.name, with_audit_times(new))
+
+
 def merge_fact_bookings(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
@@ -45,23 +54,30 @@ def merge_fact_bookings(
     warehouse, star = Warehouse(spark, warehouse_dir), Star.of(spark, data_dir)
 
     def as_facts(feed: DataFrame) -> DataFrame:
-        staged = booking_changes(feed, *BOOKINGS.staged_columns())
-        return fact_rows(staged, BOOKINGS, star.key_pairs, *BOOKINGS.columns, *FEED_COLUMNS)
+        return fact_rows(
+            booking_changes(feed, *BOOKINGS.staged_columns()),
+            BOOKINGS,
+            star.key_pairs,
+            *BOOKINGS.columns,
+            *FEED_COLUMNS,
+            unknown_members=warehouse.receipt(BOOKINGS.name).notes.get("unknown_members", False),
+        )
 
-    open_table(warehouse, BOOKINGS.name, lambda: star.fact(BOOKINGS))
-    feed = read_table(spark, data_dir, "booking_changes")
-    merge_deliveries(warehouse, BOOKINGS.name, "booking_id", feed, as_facts)
+    feed = star.staging.read("booking_changes")
+    add_new_hotels(warehouse, feed)
+    merge_deliveries(warehouse, star, BOOKINGS, feed, as_facts)
     return merged_rows(warehouse, BOOKINGS.name)
 
 
 def booking_snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell of each booking in the feed whether it is new, really altered or merely repeated."""
-    feed = read_table(spark, data_dir, "booking_changes")
-    latest = latest_changes(booking_changes(feed, *COMPARED_COLUMNS), "booking_id").select(
-        "booking_id", "change_id", F.struct(*COMPARED_COLUMNS).alias("new")
-    )
-    latest = materialize(latest)
     staging = Staging.of(spark, data_dir)
+    changes = booking_changes(staging.read("booking_changes"), *COMPARED_COLUMNS)
+    latest = materialize(
+        latest_changes(changes, "booking_id").select(
+            "booking_id", "change_id", F.struct(*COMPARED_COLUMNS).alias("new")
+        )
+    )
     snapshot = staging.bookings("booking_id", *COMPARED_COLUMNS)
     altered = [
         F.when(F.bool_or(~F.col(name).eqNullSafe(F.col("new")[name])), name)

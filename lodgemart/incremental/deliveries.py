@@ -6,13 +6,17 @@ which the source made it, and the day ``delivered_on`` of the delivery that brou
 
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lodgemart.functions.dates import date_literal
+from lodgemart.marts.design import Dimension, Fact
+from lodgemart.marts.star import Star
 from lodgemart.operators.dedupe import keep_first
-from lodgemart.operators.lookups import AUDIT_COLUMNS, with_audit_times
+from lodgemart.operators.lookups import AUDIT_COLUMNS
+from lodgemart.parallel import together
 from lodgemart.sources.scratch import materialize
 from lodgemart.sources.warehouse import Batch, Warehouse
 
@@ -25,6 +29,7 @@ def delivery(day: date) -> Batch:
 
 
 def delivered_on(*days: date) -> Column:
+    """Whether a feed row came with the delivery of one of the days."""
     return F.col("delivered_on").isin(*map(date_literal, days))
 
 
@@ -62,29 +67,42 @@ def effective_changes(changes: DataFrame, key: str, days: Sequence[date]) -> Dat
     )
 
 
-def open_table(warehouse: Warehouse, table: str, opening: Callable[[], DataFrame]) -> None:
-    """Store a mart table's opening rows, unless the table is there already."""
-    if not warehouse.exists(table):
-        warehouse.replace(table, with_audit_times(opening()))
+def open_table(warehouse: Warehouse, star: Star, model: Dimension | Fact) -> None:
+    """Store a mart table as the snapshot gives it, unless the table is there already."""
+    if not warehouse.exists(model.name):
+        star.store(model, warehouse)
 
 
 def merge_deliveries(
     warehouse: Warehouse,
-    table: str,
-    key: str,
+    star: Star,
+    model: Dimension | Fact,
     feed: DataFrame,
     as_rows: Callable[[DataFrame], DataFrame],
 ) -> None:
-    """Upsert each delivery that the table lacks, oldest first and each wholly or not at all.
+    """Upsert each delivery that a mart table lacks, oldest first and each wholly or not at all.
 
     ``as_rows`` turns feed rows into rows of the table that keep the ``FEED_COLUMNS``. A change
-    never overwrites a newer one, and a replaced row keeps its ``created_at``. The stored table is
-    consulted once for the whole backlog, and then only rows that take effect are written.
+    never overwrites a newer one, and a replaced row keeps its ``created_at``.
     """
-    days = pending_deliveries(warehouse, table, feed)
+    opening = partial(open_table, warehouse, star, model)
+    days = pending_deliveries(warehouse, model.name, feed)
     if not days:
+        opening()
         return
-    changes = materialize(effective_changes(as_rows(feed.where(delivered_on(*days))), key, days))
+
+    def backlog() -> DataFrame:
+        rows = as_rows(feed.where(delivered_on(*days)))
+        return materialize(effective_changes(rows, model.natural, days))
+
+    _, changes = together(warehouse.spark, opening, backlog)
+    _upsert_backlog(warehouse, model.name, model.natural, changes, days)
+
+
+def _upsert_backlog(
+    warehouse: Warehouse, table: str, key: str, changes: DataFrame, days: Sequence[date]
+) -> None:
+    """Consult the stored table once for all deliveries, then write only what takes effect."""
     now = F.lit(datetime.now(UTC))
     asked = changes.select(key, "changed_at", "change_id", now.alias("created_at"))
     stored = warehouse.read_keys(table, asked, [key]).select(

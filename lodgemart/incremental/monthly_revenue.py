@@ -3,17 +3,23 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lodgemart.business import CALENDAR
 from lodgemart.functions.dates import date_literal, year_month
 from lodgemart.functions.numbers import MONEY
 from lodgemart.incremental.bookings import booking_changes
-from lodgemart.incremental.deliveries import delivery, effective_changes, pending_deliveries
-from lodgemart.operators.frames import union_all
+from lodgemart.incremental.deliveries import (
+    delivered_on,
+    delivery,
+    effective_changes,
+    pending_deliveries,
+)
+from lodgemart.operators.frames import named, union_all
 from lodgemart.operators.merge import add_up
 from lodgemart.operators.skew import spread_join
+from lodgemart.parallel import together
 from lodgemart.sources.scratch import materialize
 from lodgemart.sources.warehouse import Warehouse
 from lodgemart.staging.layer import Staging
@@ -61,41 +67,45 @@ def revenue_movements(snapshot: DataFrame, changes: DataFrame, days: Sequence[da
 
 
 def update_monthly_revenue(warehouse: Warehouse, snapshot: DataFrame, feed: DataFrame) -> None:
-    """Store the snapshot's report if there is none, then update it by each delivery it lacks.
+    """Store the snapshot's report if there is none, then an edition for each delivery it lacks.
 
     The feed must still hold the earlier deliveries, since they tell what a booking stood at.
     """
-    if not warehouse.exists(REPORT):
-        opening = _totals(snapshot.withColumn("sign", F.lit(1)))
-        warehouse.replace(REPORT, opening.withColumn("delivered_on", F.lit(None).cast("date")))
     applied = [date.fromisoformat(day) for day in warehouse.receipt(REPORT).batches]
     pending = pending_deliveries(warehouse, REPORT, feed)
+
+    def open_report() -> None:
+        if not warehouse.exists(REPORT):
+            opening = _totals(snapshot.withColumn("sign", F.lit(1)))
+            warehouse.replace(REPORT, _edition(opening, 0, F.lit(None).cast("date")))
+
+    def pending_movements() -> DataFrame:
+        changes = booking_changes(feed, *_BOOKING)
+        if applied:
+            touched = changes.where(delivered_on(*pending)).select("booking_id").distinct()
+            changes = spread_join(changes, materialize(touched), ["booking_id"], "left_semi")
+        return materialize(revenue_movements(snapshot, changes, [*applied, *pending]))
+
     if not pending:
+        open_report()
         return
-    movements = materialize(
-        revenue_movements(snapshot, booking_changes(feed, *_BOOKING), [*applied, *pending])
-    )
+    _, movements = together(warehouse.spark, open_report, pending_movements)
     for turn, day in enumerate(pending, start=len(applied) + 1):
-        before = warehouse.read(REPORT).drop("delivered_on")
-        moved = movements.where(F.col("turn") == turn).drop("turn")
-        after = add_up([before, moved], _GROUP, "bookings")
-        warehouse.rewrite(REPORT, after.withColumn("delivered_on", date_literal(day)), delivery(day))
+        before = warehouse.read_last_write(REPORT).where(F.col("turn") == turn - 1)
+        parts = (before, movements.where(F.col("turn") == turn))
+        after = add_up([part.drop("turn", "delivered_on") for part in parts], _GROUP, "bookings")
+        warehouse.append(REPORT, _edition(after, turn, date_literal(day)), delivery(day))
+
+
+def _edition(totals: DataFrame, turn: int, day: Column) -> DataFrame:
+    return totals.withColumns({"turn": F.lit(turn), "delivered_on": day})
 
 
 def monthly_revenue_history(warehouse: Warehouse) -> DataFrame:
     """The stored report as it stood after each delivery."""
-    after_delivery = {len(receipt.batches): receipt for receipt in warehouse.history(REPORT)}
-    folders = [folder for receipt in after_delivery.values() for folder in receipt.folders]
-    return (
-        warehouse.scan(REPORT, folders)
-        .where(F.isnotnull("delivered_on"))
-        .select(
-            "delivered_on",
-            *_GROUP,
-            "bookings",
-            *[F.when(F.col("valued") > 0, F.col(n).cast("double")).alias(n) for n in _AMOUNTS],
-        )
-    )
+    amounts = {name: F.when(F.col("valued") > 0, F.col(name).cast("double")) for name in _AMOUNTS}
+    editions = warehouse.read(REPORT).where(F.col("turn") > 0)
+    return editions.select("delivered_on", *_GROUP, "bookings", *named(amounts))
 
 
 def incremental_monthly_revenue(

@@ -22,6 +22,7 @@ from lodgemart.operators.dedupe import keep_first
 from lodgemart.operators.lookups import with_audit_times
 from lodgemart.operators.running import as_of_join, max_before, min_after, sum_before, with_running
 from lodgemart.operators.skew import spread_join
+from lodgemart.parallel import together
 from lodgemart.sources.scratch import materialize
 from lodgemart.sources.warehouse import Warehouse
 from lodgemart.staging.customers import PROFILE_COLUMNS, stage_customers
@@ -42,9 +43,8 @@ def customer_scd1_upsert(
 ) -> DataFrame:
     """Overwrite the stored customer dimension with the latest profiles, and add new customers."""
     warehouse, star = Warehouse(spark, warehouse_dir), Star.of(spark, data_dir)
-    open_table(warehouse, CUSTOMER.name, lambda: star.dimension(CUSTOMER))
     feed = star.staging.read("customer_changes")
-    merge_deliveries(warehouse, CUSTOMER.name, "customer_id", feed, customer_changes)
+    merge_deliveries(warehouse, star, CUSTOMER, feed, customer_changes)
     return merged_rows(warehouse, CUSTOMER.name)
 
 
@@ -101,7 +101,8 @@ def revenue_by_tier_at_booking(spark: SparkSession, data_dir: str) -> DataFrame:
     # One row per customer and day, so even a tour operator's account is short.
     booked = (
         staging.bookings("customer_id", "booking_created_at", "net_revenue_idr")
-        .groupBy("customer_id", F.col("booking_created_at").cast("timestamp_ntz").alias("booked_at"))
+        .withColumn("booked_at", F.col("booking_created_at").cast("timestamp_ntz"))
+        .groupBy("customer_id", "booked_at")
         .agg(F.count("*").alias("bookings"), F.sum("net_revenue_idr").alias("net_revenue"))
     )
     return (
@@ -140,24 +141,34 @@ def rekey_guest_lines(warehouse: Warehouse, customers: DataFrame) -> None:
     warehouse.upsert(POS.name, moved.select(fact.columns), ["raw_id"])
 
 
+def open_traceable_lines(warehouse: Warehouse, star: Star) -> None:
+    """Store the point-of-sale fact with what rekeying needs, unless the stored one has that.
+
+    It must tell whom a guest line was rung up for, ``customer_id``, and which line it is,
+    ``raw_id``. ``known_since`` stays null until a line is moved.
+    """
+    if warehouse.exists(POS.name) and "raw_id" in warehouse.read(POS.name).columns:
+        return
+    traceable = star.fact(POS, *POS.columns, "raw_id", "customer_id")
+    unmoved = traceable.withColumn("known_since", F.lit(None).cast("date"))
+    warehouse.replace(POS.name, with_audit_times(unmoved), star.partition_column(POS))
+
+
 def late_customer_rekey(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Give restaurant lines to their real customer once the missing profile has arrived.
 
-    The stored fact must tell whom a guest line was rung up for and which line it is, so it is
-    built with the source's ``customer_id`` and ``raw_id`` unless it has them. Gives the lines that
-    have been moved.
+    Updates the stored dimension and fact, and gives the lines that have been moved.
     """
     warehouse, star = Warehouse(spark, warehouse_dir), Star.of(spark, data_dir)
-    open_table(warehouse, CUSTOMER.name, lambda: star.dimension(CUSTOMER))
-    if not warehouse.exists(POS.name) or "raw_id" not in warehouse.read(POS.name).columns:
-        traceable = star.fact(POS, *POS.columns, "raw_id", "customer_id")
-        unmoved = traceable.withColumn("known_since", F.lit(None).cast("date"))
-        warehouse.replace(POS.name, with_audit_times(unmoved))
-    rekey_guest_lines(
-        warehouse, add_late_customers(warehouse, star.staging.read("customer_changes"))
-    )
+
+    def update_dimension() -> DataFrame:
+        open_table(warehouse, star, CUSTOMER)
+        return add_late_customers(warehouse, star.staging.read("customer_changes"))
+
+    customers, _ = together(spark, update_dimension, lambda: open_traceable_lines(warehouse, star))
+    rekey_guest_lines(warehouse, customers)
     return (
         warehouse.read(POS.name)
         .where(F.isnotnull("known_since"))

@@ -1,195 +1,136 @@
-"""Every job, by name. A job takes a session and the folder of source tables, and gives a DataFrame.
+"""Every job, by name. Each takes a session and the folder of source tables, and gives a DataFrame.
 
 Jobs that store tables also take ``warehouse_dir``; without it they store to scratch space.
 """
 
-from lodgemart.identity.contacts import customer_identity_clusters
-from lodgemart.identity.matching import customer_match_model
-from lodgemart.identity.names import similar_customer_names
-from lodgemart.incremental.bookings import booking_snapshot_diff, merge_fact_bookings
-from lodgemart.incremental.customers import (
-    customer_scd1_upsert,
-    customer_scd2_history,
-    late_customer_rekey,
-    revenue_by_tier_at_booking,
+from lodgemart.identity import contacts, matching, names
+from lodgemart.incremental import bookings, high_water_mark, monthly_revenue, profiles
+from lodgemart.learning import arrivals, cancellations, marketing_mix, recommendations, segments
+from lodgemart.marts import star
+from lodgemart.plans import build
+from lodgemart.quality import cleaning_audits, feed_audits, key_audits, profile, row_audits, suite
+from lodgemart.reports import (
+    baskets,
+    customers,
+    estimates,
+    exchange,
+    headline,
+    hotels,
+    marketing,
+    restaurants,
+    rooms,
 )
-from lodgemart.incremental.high_water_mark import watermark_append
-from lodgemart.incremental.monthly_revenue import incremental_monthly_revenue
-from lodgemart.learning.arrivals import arrivals_forecast
-from lodgemart.learning.cancellations import cancellation_model
-from lodgemart.learning.marketing_mix import marketing_mix_attribution
-from lodgemart.learning.recommendations import product_recommendations
-from lodgemart.learning.segments import guest_segments
-from lodgemart.marts.star import (
-    dim_campaign,
-    dim_customer,
-    dim_hotel,
-    dim_product,
-    fact_bookings,
-    fact_marketing_daily,
-    fact_pos_transactions,
-)
-from lodgemart.plans.build import gated_build, star_schema_build, unknown_member_star
-from lodgemart.quality.cleaning_audits import (
-    booking_code_audit,
-    date_order_evidence,
-    implied_fx_rates,
-    pos_code_audit,
-    pos_date_audit,
-    safe_cast_audit,
-    text_cleanup_audit,
-)
-from lodgemart.quality.key_audits import (
-    duplicate_key_report,
-    fallback_key_report,
-    layer_reconciliation,
-    surrogate_keys,
-)
-from lodgemart.quality.profile import raw_column_profile
-from lodgemart.quality.row_audits import (
-    accepted_values_report,
-    booking_quality_flags,
-    discarded_customer_profiles,
-    pos_amount_backfill,
-    pos_dedupe,
-)
-from lodgemart.quality.suite import data_test_failures, data_test_suite
-from lodgemart.reports.baskets import frequent_item_sets, product_pairs
-from lodgemart.reports.customers import (
-    cohort_retention,
-    customer_value,
-    overlapping_stays,
-    rfm_scores,
-)
-from lodgemart.reports.estimates import (
-    approx_distinct_diners,
-    approx_heavy_customers,
-    approx_spend_quantiles,
-)
-from lodgemart.reports.exchange import daily_fx_revenue
-from lodgemart.reports.headline import (
-    completion_by_channel,
-    fb_spend_per_booking,
-    revenue_by_hotel_month,
-    roas_by_campaign,
-)
-from lodgemart.reports.marketing import marketing_funnel, spend_elasticity
-from lodgemart.reports.restaurants import (
-    in_stay_spend,
-    pos_sales_trend,
-    price_outliers,
-    top_products,
-)
-from lodgemart.reports.rooms import (
-    booking_pace,
-    hotel_daily_scorecard,
-    nightly_rooms_sold,
-    revenue_cube,
-)
-from lodgemart.sources.landing import (
-    ingest_booking_records,
-    ingest_landing_files,
-    ingest_quarantine,
-)
-from lodgemart.staging.layer import (
-    stg_bookings,
-    stg_customers,
-    stg_marketing_performance,
-    stg_pos_transactions,
-)
-from lodgemart.streaming.appends import stream_fact_bookings, stream_landing_ingest
-from lodgemart.streaming.states import (
-    stream_best_profile,
-    stream_booking_state,
-    stream_marketing_daily,
-)
-from lodgemart.streaming.totals import stream_cancellation_windows, stream_pos_daily_sales
+from lodgemart.sources import landing
+from lodgemart.staging import layer
+from lodgemart.streaming import appends, states, totals
 
-JOBS = {
-    job.__name__: job
-    for job in (
-        ingest_landing_files,
-        ingest_quarantine,
-        ingest_booking_records,
-        stg_bookings,
-        stg_customers,
-        stg_pos_transactions,
-        stg_marketing_performance,
-        dim_customer,
-        dim_hotel,
-        dim_product,
-        dim_campaign,
-        fact_bookings,
-        fact_pos_transactions,
-        fact_marketing_daily,
-        star_schema_build,
-        gated_build,
-        unknown_member_star,
-        text_cleanup_audit,
-        booking_code_audit,
-        pos_code_audit,
-        safe_cast_audit,
-        pos_date_audit,
-        date_order_evidence,
-        implied_fx_rates,
-        surrogate_keys,
-        duplicate_key_report,
-        fallback_key_report,
-        layer_reconciliation,
-        raw_column_profile,
-        pos_dedupe,
-        pos_amount_backfill,
-        booking_quality_flags,
-        discarded_customer_profiles,
-        accepted_values_report,
-        data_test_suite,
-        data_test_failures,
-        merge_fact_bookings,
-        booking_snapshot_diff,
-        customer_scd1_upsert,
-        customer_scd2_history,
-        revenue_by_tier_at_booking,
-        late_customer_rekey,
-        watermark_append,
-        incremental_monthly_revenue,
-        stream_landing_ingest,
-        stream_fact_bookings,
-        stream_booking_state,
-        stream_best_profile,
-        stream_marketing_daily,
-        stream_pos_daily_sales,
-        stream_cancellation_windows,
-        product_pairs,
-        frequent_item_sets,
-        customer_value,
-        rfm_scores,
-        cohort_retention,
-        overlapping_stays,
-        approx_distinct_diners,
-        approx_spend_quantiles,
-        approx_heavy_customers,
-        daily_fx_revenue,
-        revenue_by_hotel_month,
-        fb_spend_per_booking,
-        completion_by_channel,
-        roas_by_campaign,
-        marketing_funnel,
-        spend_elasticity,
-        in_stay_spend,
-        pos_sales_trend,
-        top_products,
-        price_outliers,
-        nightly_rooms_sold,
-        revenue_cube,
-        booking_pace,
-        hotel_daily_scorecard,
-        customer_identity_clusters,
-        customer_match_model,
-        similar_customer_names,
-        arrivals_forecast,
-        cancellation_model,
-        marketing_mix_attribution,
-        product_recommendations,
-        guest_segments,
-    )
+JOB_GROUPS = {
+    "Loading": (
+        landing.ingest_landing_files,
+        landing.ingest_quarantine,
+        landing.ingest_booking_records,
+    ),
+    "Staging": (
+        layer.stg_bookings,
+        layer.stg_customers,
+        layer.stg_pos_transactions,
+        layer.stg_marketing_performance,
+    ),
+    "Star schema": (
+        star.dim_customer,
+        star.dim_hotel,
+        star.dim_product,
+        star.dim_campaign,
+        star.fact_bookings,
+        star.fact_pos_transactions,
+        star.fact_marketing_daily,
+        build.star_schema_build,
+        build.gated_build,
+        build.unknown_member_star,
+    ),
+    "Data tests and audits": (
+        suite.data_test_suite,
+        suite.data_test_failures,
+        profile.raw_column_profile,
+        cleaning_audits.text_cleanup_audit,
+        cleaning_audits.booking_code_audit,
+        cleaning_audits.pos_code_audit,
+        cleaning_audits.pos_list_audit,
+        cleaning_audits.email_audit,
+        cleaning_audits.safe_cast_audit,
+        cleaning_audits.pos_date_audit,
+        cleaning_audits.date_order_evidence,
+        cleaning_audits.implied_fx_rates,
+        row_audits.pos_dedupe,
+        row_audits.pos_amount_backfill,
+        row_audits.booking_quality_flags,
+        row_audits.discarded_customer_profiles,
+        row_audits.accepted_values_report,
+        key_audits.surrogate_keys,
+        key_audits.duplicate_key_report,
+        key_audits.fallback_key_report,
+        key_audits.layer_reconciliation,
+        feed_audits.feed_delivery_report,
+    ),
+    "Change feeds": (
+        high_water_mark.watermark_append,
+        bookings.merge_fact_bookings,
+        bookings.booking_snapshot_diff,
+        monthly_revenue.incremental_monthly_revenue,
+        profiles.customer_scd1_upsert,
+        profiles.customer_scd2_history,
+        profiles.revenue_by_tier_at_booking,
+        profiles.late_customer_rekey,
+    ),
+    "Streams": (
+        appends.stream_landing_ingest,
+        appends.stream_fact_bookings,
+        states.stream_booking_state,
+        states.stream_best_profile,
+        states.stream_marketing_daily,
+        totals.stream_pos_daily_sales,
+        totals.stream_cancellation_windows,
+    ),
+    "Reports": (
+        headline.revenue_by_hotel_month,
+        headline.fb_spend_per_booking,
+        headline.fb_spend_by_hotel,
+        headline.completion_by_channel,
+        headline.roas_by_campaign,
+        hotels.hotel_daily_scorecard,
+        hotels.hotel_profile,
+        rooms.nightly_rooms_sold,
+        rooms.revenue_cube,
+        rooms.booking_pace,
+        rooms.weekday_stay_pattern,
+        exchange.daily_fx_revenue,
+        restaurants.in_stay_spend,
+        restaurants.pos_sales_trend,
+        restaurants.top_products,
+        restaurants.price_outliers,
+        baskets.product_pairs,
+        baskets.frequent_item_sets,
+        customers.customer_value,
+        customers.rfm_scores,
+        customers.cohort_retention,
+        customers.overlapping_stays,
+        marketing.marketing_funnel,
+        marketing.spend_elasticity,
+        estimates.approx_distinct_diners,
+        estimates.approx_spend_quantiles,
+        estimates.approx_heavy_customers,
+    ),
+    "Duplicate customers": (
+        contacts.customer_identity_clusters,
+        names.similar_customer_names,
+        matching.customer_match_model,
+    ),
+    "Models": (
+        arrivals.arrivals_forecast,
+        cancellations.cancellation_model,
+        segments.guest_segments,
+        recommendations.product_recommendations,
+        marketing_mix.marketing_mix_attribution,
+    ),
 }
+JOBS = {job.__name__: job for jobs in JOB_GROUPS.values() for job in jobs}

@@ -23,7 +23,7 @@ from lodgemart.staging.layer import Staging
 
 SCORES = "cancellation_scores"
 SCORED_FROM = date(2024, 4, 1)
-# The weight of the ridge penalty, in bookings: it steadies rare categories and fades with more data.
+# The ridge penalty's weight in bookings. It steadies rare categories and fades with more data.
 PRIOR_STRENGTH = 4.0
 HASHED_FEATURES = 4096
 
@@ -51,7 +51,7 @@ def _predictors() -> dict[str, Column]:
 
 
 def labelled_bookings(staging: Staging) -> DataFrame:
-    """Dated bookings whose id is their own, with predictors and ``cancelled``, null if still open."""
+    """Dated bookings with an id of their own, their predictors, and ``cancelled`` once settled."""
     bookings = staging.bookings(
         "booking_id", "booking_created_at", "booking_status", *_CATEGORIES, *_MEASURED
     ).where(has_text("booking_id") & F.isnotnull("booking_created_at"))

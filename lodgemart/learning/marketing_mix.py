@@ -86,7 +86,7 @@ def _hotel_summariser(
 
 
 def _attribute(sums: np.ndarray) -> tuple[np.ndarray, list[int]]:
-    """Choose each platform's best-fitting shape in turn; give the revenue explained and the shapes."""
+    """Choose each platform's best shape in turn, and give the revenue explained and the shapes."""
     products, totals = sums[:-1], sums[-1]
     platforms = len(totals) // len(SHAPES)
 

@@ -16,6 +16,7 @@ from lodgemart.learning.metrics import report_metrics
 from lodgemart.operators.dedupe import keep_top
 from lodgemart.operators.running import sum_before, with_running
 from lodgemart.operators.skew import spread_join
+from lodgemart.parallel import together
 from lodgemart.reports.baskets import purchases
 from lodgemart.sources.scratch import materialize
 from lodgemart.sources.warehouse import Warehouse
@@ -33,19 +34,25 @@ PRIOR_CUSTOMERS = 5
 _PURCHASE = ["customer_id", "item_name"]
 
 
-def assign_tastes(tried: DataFrame) -> DataFrame:
-    """Each customer's ``taste``, and how many items they have ``tried``."""
-    customers = materialize(
+def _customer_slots(tried: DataFrame) -> DataFrame:
+    """How many items each customer has ``tried``, and the ``slots`` into which those fall."""
+    return materialize(
         tried.groupBy("customer_id").agg(
             F.count("*").alias("tried"),
             F.collect_set(F.pmod(F.hash("item_name"), F.lit(ITEM_SLOTS))).alias("slots"),
         )
     )
+
+
+def assign_tastes(customers: DataFrame) -> DataFrame:
+    """Replace each customer's ``slots`` by the ``taste`` whose typical purchases are nearest."""
     if customers.isEmpty():
         return customers.select("customer_id", "tried", F.lit(0).alias("taste"))
     hashing = HashingTF(inputCol="slots", outputCol="features", numFeatures=4 * ITEM_SLOTS)
     vectors = hashing.transform(customers)
-    clustering = KMeans(k=TASTES, distanceMeasure="cosine", seed=1, maxIter=12, predictionCol="taste")
+    clustering = KMeans(
+        k=TASTES, distanceMeasure="cosine", seed=1, maxIter=12, predictionCol="taste"
+    )
     return materialize(
         clustering.fit(vectors).transform(vectors).select("customer_id", "tried", "taste")
     )
@@ -109,17 +116,19 @@ def product_recommendations(
         .agg(F.bool_or(is_earlier).alias("earlier"), F.bool_or(~is_earlier).alias("later"))
     )
     tried, bought_later = (history.where(when).select(_PURCHASE) for when in ("earlier", "later"))
-    customers = assign_tastes(tried)
-    warehouse.replace(RECOMMENDATIONS, best_untried(customers, taste_scores(tried, customers), tried))
-    recommended = warehouse.read(RECOMMENDATIONS)
-
-    one_taste = F.lit(0).alias("taste")
-    popularity = tried.groupBy("item_name").agg(one_taste, F.count("*").alias("score"))
-    bestsellers = best_untried(customers.withColumn("taste", one_taste), popularity, tried)
-    report_metrics(
-        warehouse,
-        RECOMMENDATIONS,
-        model_hits=recommended.join(bought_later, _PURCHASE).count(),
-        baseline_hits=bestsellers.join(bought_later, _PURCHASE).count(),
-    )
-    return recommended
+    customers = _customer_slots(tried)
+
+    def model_hits() -> int:
+        tastes = assign_tastes(customers)
+        warehouse.replace(RECOMMENDATIONS, best_untried(tastes, taste_scores(tried, tastes), tried))
+        return warehouse.read(RECOMMENDATIONS).join(bought_later, _PURCHASE).count()
+
+    def baseline_hits() -> int:
+        one_taste = F.lit(0).alias("taste")
+        popularity = tried.groupBy("item_name").agg(one_taste, F.count("*").alias("score"))
+        alike = customers.select("customer_id", "tried", one_taste)
+        return best_untried(alike, popularity, tried).join(bought_later, _PURCHASE).count()
+
+    of_model, of_baseline = together(spark, model_hits, baseline_hits)
+    report_metrics(warehouse, RECOMMENDATIONS, model_hits=of_model, baseline_hits=of_baseline)
+    return warehouse.read(RECOMMENDATIONS)

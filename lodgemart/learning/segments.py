@@ -7,7 +7,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodgemart.operators.frames import local_table
+from lodgemart.operators.frames import local_table, named
 from lodgemart.reports.customers import customer_activity
 from lodgemart.sources.scratch import materialize
 from lodgemart.staging.layer import Staging
@@ -20,11 +20,8 @@ _SAME_POINT = 1e-9
 
 def standardised_points(rows: DataFrame, key: str, measures: Sequence[str]) -> DataFrame:
     """Each row as a ``point`` of log measures, scaled to mean 0 and deviation 1."""
-    logs = materialize(
-        rows.select(
-            key, *[F.log1p(F.greatest(F.col(m).cast("double"), F.lit(0))).alias(m) for m in measures]
-        )
-    )
+    logged = {name: F.log1p(F.greatest(F.col(name).cast("double"), F.lit(0))) for name in measures}
+    logs = materialize(rows.select(key, *named(logged)))
     spreads = logs.select(
         [F.struct(F.avg(m), F.stddev_pop(m), F.min(m) < F.max(m)) for m in measures]
     ).first()

@@ -42,10 +42,17 @@ class Fact:
 
     @property
     def columns(self) -> tuple[str, ...]:
+        """The table's columns in order, without the audit times."""
         return (self.key, self.natural, *(link.key for link in self.links), *self.attributes)
 
+    @property
+    def main_date_key(self) -> str:
+        """The key of the date by which the fact is usually filtered."""
+        return next(link.key for link in self.links if link.dimension == DATE)
+
     @property
     def inputs(self) -> tuple[str, ...]:
+        """The models that must be sound before this one is built."""
         return (self.staging, *dict.fromkeys(link.dimension.name for link in self.links))
 
     def staged_columns(self, *columns: str) -> list[str]:

@@ -16,6 +16,8 @@ from lodgemart.staging.customers import PROFILE_COLUMNS
 
 GUEST_JOINED = date(2024, 1, 1)
 SUNDAY, SATURDAY = 1, 7
+# The staged columns that the product dimension is made from.
+PRODUCT_INPUTS = ("item_name", "category", "unit_price")
 
 
 def _keyed(rows: DataFrame, dimension: Dimension, *attributes: Column | str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Turning staged rows into facts by giving them dimension keys."""
 
 from collections.abc import Callable
+from functools import cache
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -29,7 +30,7 @@ def fact_rows(
     """
     wanted = columns or fact.columns
     computed = {fact.key: surrogate_key(F.col(fact.natural))}
-    rows = staged
+    rows, key_pairs = staged, cache(key_pairs)
     for link in fact.links:
         if link.key not in wanted:
             continue
@@ -41,4 +42,6 @@ def fact_rows(
         else:
             like = keys_like or staged.select
             rows = look_up(rows, link.source, key_pairs(link.dimension), link.key, fallback, like)
-    return rows.select([computed[name].alias(name) if name in computed else name for name in wanted])
+    return rows.select(
+        [computed[name].alias(name) if name in computed else name for name in wanted]
+    )

@@ -2,7 +2,9 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
-from functools import cache
+from datetime import datetime
+from functools import partial
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,9 +27,13 @@ from lodgemart.marts.design import (
 )
 from lodgemart.marts.facts import fact_rows
 from lodgemart.operators.lookups import AUDIT_COLUMNS, with_audit_times
+from lodgemart.operators.skew import KeySource, estimated_bytes
 from lodgemart.sources.warehouse import Warehouse
 from lodgemart.staging.layer import Staging
 
+# From this size of its raw table on, a fact has enough rows per day to be stored by day.
+PARTITION_FROM_BYTES = 64 * 1024**3
+
 
 @dataclass(frozen=True)
 class Star:
@@ -44,13 +50,35 @@ class Star:
 
     @classmethod
     def of(cls, spark: SparkSession, data_dir: str) -> "Star":
-        """The star over the Parquet tables in a folder."""
+        """The star over the source tables in a folder."""
         return cls(Staging.of(spark, data_dir))
 
-    def table(self, model: Dimension | Fact) -> DataFrame:
-        return self.fact(model) if isinstance(model, Fact) else self.dimension(model)
+    def store(
+        self,
+        model: Dimension | Fact,
+        warehouse: Warehouse,
+        built_at: datetime | None = None,
+        **notes: Any,
+    ) -> None:
+        """Replace a stored table in full, stamped with the build time.
+
+        A large fact is partitioned by its main date key, so that a filter on the date dimension
+        lets Spark skip the other days' files.
+        """
+        rows = self.fact(model) if isinstance(model, Fact) else self.dimension(model)
+        stamped = with_audit_times(rows, built_at)
+        notes |= {"unknown_members": self.unknown_members}
+        warehouse.replace(model.name, stamped, self.partition_column(model), **notes)
+
+    def partition_column(self, model: Dimension | Fact) -> str | None:
+        """The column by which a table is best stored, if any."""
+        if not isinstance(model, Fact):
+            return None
+        is_large = estimated_bytes(self.staging.read(model.raw)) >= PARTITION_FROM_BYTES
+        return model.main_date_key if is_large else None
 
     def dimension(self, dimension: Dimension) -> DataFrame:
+        """A dimension with all its attributes."""
         rows = self._members(dimension)
         if self.unknown_members and dimension != CUSTOMER:
             return dimensions.with_unknown_member(rows, dimension)
@@ -58,15 +86,22 @@ class Star:
 
     def fact(self, fact: Fact, *columns: str) -> DataFrame:
         """A fact; name ``columns`` to clean and look up only what those need."""
+        sources = fact.staged_columns(*columns) if columns else ()
         return fact_rows(
-            self.staging.model(fact.staging, *fact.staged_columns(*columns)),
+            self.staging.model(fact.staging, *sources),
             fact,
-            cache(self.key_pairs),
+            self.key_pairs,
             *columns,
             unknown_members=self.unknown_members,
-            keys_like=self.staging.pos_with_repeats if fact == POS else None,
+            keys_like=self.keys_like(fact),
         )
 
+    def keys_like(self, fact: Fact) -> KeySource:
+        """Where a fact's hot keys are found with one narrow scan and no shuffle."""
+        if fact == POS:
+            return self.staging.pos_with_repeats
+        return partial(self.staging.model, fact.staging)
+
     def key_pairs(self, dimension: Dimension) -> DataFrame:
         """A dimension's natural values, each once, with their keys."""
         natural = F.col(dimension.natural)
@@ -93,7 +128,7 @@ class Star:
                 staging.marketing("hotel_name"),
             )
         if dimension == PRODUCT:
-            return dimensions.product_dimension(staging.pos("item_name", "category", "unit_price"))
+            return dimensions.product_dimension(staging.pos(*dimensions.PRODUCT_INPUTS))
         if dimension == CAMPAIGN:
             return dimensions.campaign_dimension(staging.marketing("campaign_name"))
         if dimension == DATE:
@@ -106,8 +141,7 @@ def _rebuild(
 ) -> DataFrame:
     """Replace one stored table, and read it back without its audit times."""
     warehouse = Warehouse(spark, warehouse_dir)
-    rows = Star.of(spark, data_dir).table(model)
-    warehouse.replace(model.name, with_audit_times(rows))
+    Star.of(spark, data_dir).store(model, warehouse)
     return warehouse.read(model.name).drop(*AUDIT_COLUMNS)
 
 

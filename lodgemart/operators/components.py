@@ -16,7 +16,7 @@ from lodgemart.sources.scratch import materialize
 
 def _picks(edges: DataFrame, seed: int) -> DataFrame:
     a, b = F.col("a"), F.col("b")
-    draws = [F.struct(F.xxhash64(F.lit(seed), end).alias("draw"), end.alias("id")) for end in (a, b)]
+    draws = [F.struct(F.xxhash64(F.lit(seed), end), end.alias("id")) for end in (a, b)]
     return (
         edges.select(F.least(*draws).alias("best"), rows_of({"node": a}, {"node": b}))
         .groupBy("node")
@@ -36,7 +36,7 @@ def _contract(edges: DataFrame, picks: DataFrame) -> DataFrame:
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """Each ``node`` of a two-column edge list with its ``component``, the least node, and ``size``."""
+    """Each ``node`` of an edge list with its ``component``'s least node and ``size``."""
     edges = materialize(edges.toDF("a", "b"))
     passes = []
     while not passes or not edges.isEmpty():

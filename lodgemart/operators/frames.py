@@ -45,7 +45,7 @@ def select_once(rows: DataFrame, columns: Iterable[str]) -> DataFrame:
 
 
 def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
-    """A few rows, such as declarations or a job's summary, as a table that takes no task to read."""
+    """A few rows, such as a job's summary, as a table that needs no Python worker to read."""
     layout = StructType.fromDDL(schema)
     records = [dict(zip(layout.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(layout)), layout)

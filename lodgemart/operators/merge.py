@@ -10,21 +10,20 @@ from lodgemart.operators.frames import union_all
 from lodgemart.operators.skew import spread_join
 
 
-def _join_on_identity(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+def _filter_by_key(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     # Structs compare null to null as equal, which makes null a key like any other.
-    identity = F.struct(*keys).alias("_identity")
-    listed = other.select(identity).distinct()
-    return spread_join(rows.select("*", identity), listed, ["_identity"], how).drop("_identity")
+    key = F.struct(*keys).alias("_key")
+    return spread_join(rows.select("*", key), other.select(key), ["_key"], how).drop("_key")
 
 
 def with_keys_of(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows whose key occurs in ``other``."""
-    return _join_on_identity(rows, other, keys, "left_semi")
+    """The rows whose key occurs in ``other``, which should hold each key only a few times."""
+    return _filter_by_key(rows, other, keys, "left_semi")
 
 
 def overlay(base: DataFrame, revisions: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
     """Let each key's last revision replace all its rows in ``base``, or be added to them."""
-    untouched = _join_on_identity(base, revisions, keys, "left_anti")
+    untouched = _filter_by_key(base, revisions, keys, "left_anti")
     return untouched.unionByName(keep_first(revisions, keys, [F.desc(order)]))
 
 

@@ -2,9 +2,14 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lodgemart.operators.frames import rows_of
+
+# A long text is varied in pieces of this many code points. What lies around a piece is hashed once.
+PIECE_LENGTH = 256
+
 
 def one_edit_apart(texts: DataFrame, key: str, block: Sequence[str], text: str) -> DataFrame:
     """The keys ``a`` < ``b`` of distinct texts in one block that differ by a single code point.
@@ -13,11 +18,7 @@ def one_edit_apart(texts: DataFrame, key: str, block: Sequence[str], text: str)
     texts meet with the same place left out; after an insertion one meets the other whole. So only
     true pairs are formed, apart from hash collisions, which a last comparison removes.
     """
-    gap = F.col("gap")
-    variant = F.when(gap == 0, F.col(text)).otherwise(F.overlay(text, F.lit(""), gap, 1))
-    variants = texts.withColumn("gap", F.explode(F.sequence(F.lit(0), F.length(text)))).select(
-        F.xxhash64(*block, variant), key, gap
-    )
+    variants = _variants(texts, key, block, text)
     left, right = variants.toDF("variant", "a", "gap_a"), variants.toDF("variant", "b", "gap_b")
     # The optimiser does not know how much the variants multiply, and might broadcast them.
     met = left.join(right.hint("merge"), "variant").where(F.col("a") < F.col("b"))
@@ -29,3 +30,24 @@ def one_edit_apart(texts: DataFrame, key: str, block: Sequence[str], text: str)
     for end in ("a", "b"):
         pairs = pairs.join(texts.select(key, text).toDF(end, f"text_{end}"), end)
     return pairs.where(F.levenshtein("text_a", "text_b", 1) == 1).select("a", "b")
+
+
+def _variants(texts: DataFrame, key: str, block: Sequence[str], text: str) -> DataFrame:
+    """Each variant's hash, with the key and the place left out of its piece, or 0 for none."""
+    start, gap, piece = F.col("start"), F.col("gap"), F.col("piece")
+
+    def cut(length: int, gaps: Column) -> dict[str, Column]:
+        around = F.xxhash64(*block, F.left(text, start), F.substr(text, start + length + 1))
+        return {"around": around, "piece": F.substr(text, start + 1, F.lit(length)), "gaps": gaps}
+
+    places = F.least(F.length(text) - start, F.lit(PIECE_LENGTH))
+    whole = cut(PIECE_LENGTH, F.array(F.lit(0)))
+    gapped = cut(PIECE_LENGTH + 1, F.when(places > 0, F.sequence(F.lit(1), places)))
+    starts = F.sequence(F.lit(0), F.length(text), F.lit(PIECE_LENGTH))
+    varied = F.when(gap == 0, piece).otherwise(F.overlay(piece, F.lit(""), gap, 1))
+    return (
+        texts.withColumn("start", F.explode(starts))
+        .select(key, rows_of(whole, gapped))
+        .withColumn("gap", F.explode("gaps"))
+        .select(F.xxhash64("around", varied), key, gap)
+    )

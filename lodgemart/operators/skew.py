@@ -35,6 +35,7 @@ def is_small(rows: DataFrame) -> bool:
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions into which the session shuffles."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
@@ -62,7 +63,8 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
 
 def with_ways(rows: DataFrame, keys: Sequence[str], hot: DataFrame) -> DataFrame:
     """Add the column ``WAYS`` from :func:`hot_keys`; it is null for ordinary keys."""
-    return rows.join(F.broadcast(hot), F.xxhash64(*keys) == F.col(_KEY_HASH), "left").drop(_KEY_HASH)
+    is_listed = F.xxhash64(*keys) == F.col(_KEY_HASH)
+    return rows.join(F.broadcast(hot), is_listed, "left").drop(_KEY_HASH)
 
 
 def spread_join(

@@ -1,22 +1,22 @@
 """Building the star schema layer by layer, with data tests between the layers."""
 
+from collections import Counter
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from datetime import UTC, datetime
 from typing import Any
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodgemart.business import UNKNOWN
 from lodgemart.functions.keys import member_key
 from lodgemart.marts.design import BOOKINGS, DIMENSIONS, FACTS, MARKETING, POS, Dimension, Fact
 from lodgemart.marts.star import Star
-from lodgemart.operators.frames import local_table, rows_of, union_all
-from lodgemart.operators.lookups import with_audit_times
-from lodgemart.quality.checks import Check, run_checks
-from lodgemart.quality.suite import DATA_TESTS
-from lodgemart.session import run_together
+from lodgemart.operators.frames import local_table
+from lodgemart.parallel import for_each, together
+from lodgemart.quality.checks import Check, CheckResult, run_checks
+from lodgemart.quality.suite import DATA_TESTS, KEY_TESTS
 from lodgemart.sources.warehouse import Warehouse
 from lodgemart.staging.layer import STAGING_MODELS, Staging
 
@@ -28,24 +28,28 @@ CONTROL_AMOUNTS = {BOOKINGS: "net_revenue_idr", POS: "total_amount", MARKETING:
 
 @dataclass
 class BuildReport:
-    """What a build did. ``results`` has one row of :func:`run_checks` per test that ran."""
+    """What a build did: the result of each test that ran, and the models that it left out."""
 
-    results: list[Row] = field(default_factory=list)
+    results: list[CheckResult] = field(default_factory=list)
     skipped: set[str] = field(default_factory=set)
 
     @property
     def failed(self) -> set[str]:
+        """The models with a failing test."""
         return {result.model for result in self.results if not result.passed}
 
     def status(self, model: str) -> str:
+        """'passed', 'failed' or 'skipped'."""
         if model in self.skipped:
             return "skipped"
         return "failed" if model in self.failed else "passed"
 
     def tests_run(self, model: str) -> int:
+        """How many of the model's tests ran."""
         return sum(result.model == model for result in self.results)
 
     def tests_failed(self, model: str) -> int:
+        """How many of the model's tests failed."""
         return sum(result.model == model and not result.passed for result in self.results)
 
     def row_count(self, model: str) -> int | None:
@@ -77,27 +81,24 @@ def build_star(
         return warehouse.read(model)
 
     def test(models: Collection[str]) -> None:
-        if due := [check for check in checks if check.model in models]:
-            report.results += run_checks(due, read).collect()
+        due = [check for check in checks if check.model in models]
+        report.results += run_checks(spark, due, read)
 
     def store(model: Dimension | Fact) -> DataFrame:
         if model.name not in keep:
-            rows = with_audit_times(star.table(model), built_at)
-            warehouse.replace(model.name, rows, **(notes or {}))
+            star.store(model, warehouse, built_at, **(notes or {}))
         return warehouse.read(model.name)
 
-    for name in STAGING_MODELS:
-        star.staging.model(name).createOrReplaceTempView(name)
+    star.staging.create_views()
     if gate:
         test(STAGING_MODELS)
-    if POS.staging not in report.failed and POS.name not in keep:
-        star = replace(star, staging=star.staging.sharing_pos())
+    star = replace(star, staging=star.staging.sharing_pos())
 
     for layer in (DIMENSIONS, FACTS):
         blocked = report.failed | report.skipped
         due = [model for model in layer if blocked.isdisjoint(model.inputs)]
         report.skipped.update(model.name for model in layer if model not in due)
-        stored = {model.name: rows for model, rows in run_together(spark, store, due).items()}
+        stored = {model.name: rows for model, rows in for_each(spark, store, due).items()}
         star = replace(star, stored=stored)
         if gate:
             test(stored)
@@ -113,24 +114,17 @@ def star_schema_build(
     warehouse = Warehouse(spark, warehouse_dir)
     build_star(Star.of(spark, data_dir), warehouse, checks=())
 
-    def cells(model: Dimension | Fact) -> DataFrame:
+    def totals(model: Dimension | Fact) -> tuple:
         amount = F.col(CONTROL_AMOUNTS[model]) if model in CONTROL_AMOUNTS else F.lit(None)
-        return warehouse.read(model.name).select(
-            F.lit(model.name).alias("table_name"),
-            F.col(model.key).alias("key"),
-            amount.cast("double").alias("amount"),
+        figures = warehouse.read(model.name).agg(
+            F.count("*"), F.count_distinct(model.key), F.sum(amount.cast("double"))
         )
+        return model.name, *figures.first()
 
-    # A keyless row for each table keeps an empty one in the result.
-    listed = local_table(spark, [(model.name,) for model in MARTS], "table_name string")
-    return (
-        union_all([listed, *map(cells, MARTS)], fill_missing=True)
-        .groupBy("table_name")
-        .agg(
-            F.count("key").alias("row_count"),
-            F.count_distinct("key").alias("distinct_keys"),
-            F.sum("amount").alias("total_idr"),
-        )
+    return local_table(
+        spark,
+        for_each(spark, totals, MARTS).values(),
+        "table_name string, row_count bigint, distinct_keys bigint, total_idr double",
     )
 
 
@@ -158,31 +152,37 @@ def unknown_member_star(
     warehouse = Warehouse(spark, warehouse_dir)
     build_star(Star(Staging.of(spark, data_dir), unknown_members=True), warehouse, checks=())
 
-    def fallback_use(fact: Fact) -> DataFrame:
-        counts = warehouse.read(fact.name).agg(
-            F.count("*").alias("fact_rows"),
-            *[
-                F.count_if(F.col(link.key) == member_key(link.fallback or UNKNOWN)).alias(link.key)
-                for link in fact.links
-            ],
-        )
-        per_key = [
-            {
-                "fact": F.lit(fact.name),
-                "key_column": F.lit(link.key),
-                "dimension_rows": F.lit(warehouse.row_count(link.dimension.name)).cast("long"),
-                "fact_rows": F.col("fact_rows"),
-                "fallback_rows": F.col(link.key),
-            }
-            for link in fact.links
+    def counts(model: Dimension | Fact) -> dict[str, int]:
+        fallbacks = [
+            F.count_if(F.col(link.key) == member_key(link.fallback or UNKNOWN)).alias(link.key)
+            for link in (model.links if isinstance(model, Fact) else ())
         ]
-        return counts.select(rows_of(*per_key))
-
-    links = {(fact.name, link.key) for fact in FACTS for link in fact.links}
-    key_tests = [check for check in DATA_TESTS if (check.model, check.column) in links]
-    orphans = (
-        run_checks(key_tests, lambda model, *columns: warehouse.read(model))
-        .groupBy(F.col("model").alias("fact"), F.col("column_name").alias("key_column"))
-        .agg(F.sum("failures").alias("orphan_rows"))
+        rows = warehouse.read(model.name)
+        return rows.agg(F.count("*").alias("rows"), *fallbacks).first().asDict()
+
+    counted, results = together(
+        spark,
+        lambda: for_each(spark, counts, MARTS),
+        lambda: run_checks(spark, KEY_TESTS, lambda model, *_: warehouse.read(model)),
+    )
+    orphans = Counter()
+    for result in results:
+        orphans[result.model, result.column_name] += result.failures
+    per_key = [
+        (
+            fact.name,
+            link.key,
+            counted[link.dimension]["rows"],
+            counted[fact]["rows"],
+            counted[fact][link.key],
+            orphans[fact.name, link.key],
+        )
+        for fact in FACTS
+        for link in fact.links
+    ]
+    return local_table(
+        spark,
+        per_key,
+        "fact string, key_column string, dimension_rows bigint, fact_rows bigint, "
+        "fallback_rows bigint, orphan_rows bigint",
     )
-    return union_all(map(fallback_use, FACTS)).join(orphans, ["fact", "key_column"])

@@ -1,6 +1,5 @@
 """The whole job: CSV extracts to raw tables, staging views, star schema and data tests."""
 
-import hashlib
 import logging
 import time
 from collections.abc import Callable
@@ -8,12 +7,14 @@ from datetime import UTC, datetime
 from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from lodgemart.marts.star import Star
-from lodgemart.operators.frames import local_table, union_all
+from lodgemart.operators.frames import local_table
+from lodgemart.parallel import for_each
 from lodgemart.plans.build import MARTS, BuildReport, build_star
+from lodgemart.quality.checks import results_table
 from lodgemart.sources.extracts import extract_files, load_extracts
+from lodgemart.sources.files import fingerprint
 from lodgemart.sources.schemas import LOOKUP_SCHEMAS, RAW_SCHEMAS
 from lodgemart.sources.warehouse import Warehouse
 from lodgemart.staging.layer import STAGING_MODELS, Staging
@@ -39,24 +40,35 @@ class DataTestsFailed(RuntimeError):
 
 
 def refresh_warehouse(
-    spark: SparkSession, input_dir: str, output_dir: str, gate: bool = True, retry_delay: float = 0
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str,
+    gate: bool = True,
+    retry_delay: float = 0,
+    unknown_members: bool = False,
 ) -> DataFrame:
     """Load the extracts in ``input_dir`` and rebuild the warehouse in ``output_dir`` from them.
 
     Loading and building are each tried once more, ``retry_delay`` seconds after a failure. If the
     last refresh stopped part way and the extracts are still the same, its finished tables are kept.
     With the ``gate`` on, a failing test keeps dependent tables from being published and raises
-    :class:`DataTestsFailed`. Gives one row per table with its size and test counts.
+    :class:`DataTestsFailed`. With ``unknown_members`` the dimensions get a row for the 'Unknown'
+    key, so that an unreadable date or a missing hotel fails no test. Gives one row per table with
+    its size and test counts.
     """
-    return refresh(Warehouse(spark, output_dir), input_dir, gate, retry_delay)
+    return refresh(Warehouse(spark, output_dir), input_dir, gate, retry_delay, unknown_members)
 
 
 def refresh(
-    warehouse: Warehouse, input_dir: str, gate: bool = True, retry_delay: float = 0
+    warehouse: Warehouse,
+    input_dir: str,
+    gate: bool = True,
+    retry_delay: float = 0,
+    unknown_members: bool = False,
 ) -> DataFrame:
     """:func:`refresh_warehouse` for a warehouse that is already open."""
     spark = warehouse.spark
-    notes = _begin_attempt(warehouse, input_dir)
+    notes = _begin_attempt(warehouse, input_dir, unknown_members)
 
     def finished(tables: tuple[str, ...]) -> set[str]:
         return {table for table in tables if _run_of(warehouse, table) == notes["run"]}
@@ -67,19 +79,13 @@ def refresh(
         return load_extracts(warehouse, input_dir, due, **notes)
 
     def build() -> BuildReport:
-        star = Star(Staging(spark, warehouse.read))
+        star = Star(Staging.kept_in(warehouse), unknown_members)
         return build_star(star, warehouse, gate=gate, keep=finished(MART_TABLES), notes=notes)
 
     log.info("loaded rows: %s", _retry_once(load, retry_delay))
     report = _retry_once(build, retry_delay)
-    results = local_table(
-        spark,
-        report.results,
-        "model string, column_name string, test string, failures bigint, passed boolean, "
-        "row_count bigint",
-    )
     # Written last, so its receipt also marks the run as finished.
-    warehouse.replace(TEST_RESULTS, results.coalesce(1), **notes)
+    warehouse.replace(TEST_RESULTS, results_table(spark, report.results).coalesce(1), **notes)
     if gate and report.failed:
         raise DataTestsFailed(report)
     return _summary(warehouse, report)
@@ -87,26 +93,24 @@ def refresh(
 
 def table_attempts(warehouse: Warehouse) -> DataFrame:
     """Each raw and mart table with the attempt of its refresh that wrote it, and its size."""
-    return union_all(
-        warehouse.read(table).select(
-            F.lit(table).alias("table_name"),
-            F.lit(warehouse.receipt(table).notes.get("attempt")).cast("int").alias("attempt"),
-            F.count("*").alias("row_count"),
-        )
-        for table in (*RAW_SCHEMAS, *MART_TABLES)
-    )
+    sizes = for_each(warehouse.spark, warehouse.row_count, (*RAW_SCHEMAS, *MART_TABLES))
+    rows = [
+        (table, warehouse.receipt(table).notes.get("attempt"), size)
+        for table, size in sizes.items()
+    ]
+    return local_table(warehouse.spark, rows, "table_name string, attempt int, row_count bigint")
 
 
 def _run_of(warehouse: Warehouse, table: str) -> int | None:
     return warehouse.receipt(table).notes.get("run")
 
 
-def _begin_attempt(warehouse: Warehouse, input_dir: str) -> dict[str, int]:
+def _begin_attempt(warehouse: Warehouse, input_dir: str, unknown_members: bool) -> dict[str, int]:
     """Log a further attempt at an unfinished run, or the first attempt at a new one."""
-    listing = [extract_files(warehouse.spark, input_dir, table) for table in EXTRACTS]
-    extracts = hashlib.sha256(repr(listing).encode()).hexdigest()
+    found = (file for name in EXTRACTS for file in extract_files(warehouse.spark, input_dir, name))
+    request = {"extracts": fingerprint(found), "unknown_members": unknown_members}
     last = warehouse.receipt(REFRESH_LOG).notes
-    if last.get("extracts") == extracts and _run_of(warehouse, TEST_RESULTS) != last["run"]:
+    if last.get("request") == request and _run_of(warehouse, TEST_RESULTS) != last["run"]:
         run, attempt = last["run"], last["attempt"] + 1
     else:
         run, attempt = last.get("run", 0) + 1, 1
@@ -115,7 +119,7 @@ def _begin_attempt(warehouse: Warehouse, input_dir: str) -> dict[str, int]:
         [(run, attempt, input_dir, datetime.now(UTC))],
         "run int, attempt int, input_dir string, started_at timestamp",
     )
-    warehouse.append(REFRESH_LOG, entry, run=run, attempt=attempt, extracts=extracts)
+    warehouse.append(REFRESH_LOG, entry, run=run, attempt=attempt, request=request)
     return {"run": run, "attempt": attempt}
 
 
@@ -130,11 +134,12 @@ def _retry_once(stage: Callable[[], Result], delay: float) -> Result:
 
 def _summary(warehouse: Warehouse, report: BuildReport) -> DataFrame:
     layers = {"raw": RAW_SCHEMAS, "staging": STAGING_MODELS, "mart": MART_TABLES}
+    raw_sizes = for_each(warehouse.spark, warehouse.row_count, RAW_SCHEMAS)
     rows = [
         (
             table,
             layer,
-            report.row_count(table) if layer == "staging" else warehouse.row_count(table),
+            raw_sizes[table] if layer == "raw" else report.row_count(table),
             report.tests_run(table),
             report.tests_failed(table),
         )

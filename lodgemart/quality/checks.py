@@ -1,12 +1,15 @@
 """Declarative data tests: unique, not null and relationships."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodgemart.operators.frames import local_table, rows_of, union_all
+from lodgemart.functions.numbers import sum_or_zero
+from lodgemart.operators.frames import local_table, named, rows_of, union_all
+from lodgemart.parallel import for_each
 
 UNIQUE, NOT_NULL, RELATIONSHIPS = "unique", "not_null", "relationships"
 
@@ -24,6 +27,17 @@ class Check:
     parent: tuple[str, str] | None = None
 
 
+class CheckResult(NamedTuple):
+    """How a check went. ``row_count`` is the number of rows in its model."""
+
+    model: str
+    column_name: str
+    test: str
+    failures: int
+    passed: bool
+    row_count: int
+
+
 def unique(model: str, column: str) -> Check:
     """Fails once for each non-null value that occurs in several rows."""
     return Check(model, column, UNIQUE)
@@ -39,86 +53,87 @@ def relationship(model: str, column: str, parent: str, parent_column: str) -> Ch
     return Check(model, column, RELATIONSHIPS, (parent, parent_column))
 
 
-def _assign_tallies(checks: Sequence[Check]) -> dict[Check, int]:
-    """Number the value counts that the checks need. The checks of a column share one."""
-    tallies: dict[Check, int] = {}
-    of_column: dict[tuple[str, str], int] = {}
-    for number, check in enumerate(sorted(checks, key=lambda check: check.parent is None)):
-        shared = of_column.setdefault((check.model, check.column), number)
-        tallies[check] = number if check.parent else shared
-    return tallies
+def run_checks(
+    spark: SparkSession, checks: Iterable[Check], read: ModelReader
+) -> list[CheckResult]:
+    """Run all checks, whichever of them fail. Those of one model share one scan and one shuffle."""
+
+    def run(group: Sequence[Check]) -> list[CheckResult]:
+        values, failures = _judged_values(group, read)
+        rows = F.when(F.col("column_name") == group[0].column, F.col("row_count"))
+        row_count, *counts = values.agg(*map(sum_or_zero, [rows, *failures])).first()
+        return [
+            CheckResult(check.model, check.column, check.test, count, count == 0, row_count)
+            for check, count in zip(group, counts)
+        ]
 
+    return [result for ran in for_each(spark, run, _by_model(checks)).values() for result in ran]
 
-def _failures_by_value(tallies: dict[Check, int], read: ModelReader) -> DataFrame:
-    """Per tally and value, the failures that it would cause under each kind of test.
 
-    Parent keys are counted alongside their children with a weight of zero, which replaces a join.
-    Tasks count their own rows first, so a hot value crosses the shuffle once per task.
-    """
-    cells: dict[str, set[tuple[int, str, int]]] = {}
-    for check, tally in tallies.items():
-        cells.setdefault(check.model, set()).add((tally, check.column, 1))
-        if check.parent:
-            cells.setdefault(check.parent[0], set()).add((tally, check.parent[1], 0))
-
-    def values(model: str) -> DataFrame:
-        records = [
-            {"tally": F.lit(tally), "value": F.col(column).cast("string"), "weight": F.lit(weight)}
-            for tally, column, weight in sorted(cells[model])
-        ]
-        columns = sorted({column for _, column, _ in cells[model]})
-        return read(model, *columns).select(rows_of(*records))
-
-    rows, filled = F.sum("weight"), F.col("value").isNotNull()
-    return (
-        union_all(map(values, cells))
-        .groupBy("tally", "value")
-        .agg(
-            rows.alias("row_count"),
-            (filled & (rows > 1)).cast("long").alias(UNIQUE),
-            F.when(filled, 0).otherwise(rows).alias(NOT_NULL),
-            F.when(filled & (F.min("weight") > 0), rows).otherwise(0).alias(RELATIONSHIPS),
-        )
+def results_table(spark: SparkSession, results: Iterable[CheckResult]) -> DataFrame:
+    """The results of checks as rows, to store or to show."""
+    return local_table(
+        spark,
+        results,
+        "model string, column_name string, test string, failures bigint, passed boolean, "
+        "row_count bigint",
     )
 
 
-def _per_check(tallied: DataFrame, tallies: dict[Check, int], how: str) -> DataFrame:
-    declared = local_table(
-        tallied.sparkSession,
-        [(tally, check.model, check.column, check.test) for check, tally in tallies.items()],
-        "tally int, model string, column_name string, test string",
-    )
-    of_its_kind = [F.when(F.col("test") == kind, F.col(kind)) for kind in (UNIQUE, NOT_NULL)]
-    failures = F.coalesce(*of_its_kind, F.col(RELATIONSHIPS), F.lit(0))
-    return declared.join(tallied, "tally", how).withColumn("failures", failures)
+def failing_values(spark: SparkSession, checks: Iterable[Check], read: ModelReader) -> DataFrame:
+    """The values that fail each check, with the number of rows that hold them."""
+
+    def failing(group: Sequence[Check]) -> DataFrame:
+        values, failures = _judged_values(group, read)
+        failed = [F.when(count > 0, check.test) for check, count in zip(group, failures)]
+        return (
+            values.where(F.coalesce(*failed).isNotNull())
+            .withColumns({"model": F.lit(group[0].model), "test": F.explode(F.array(*failed))})
+            .where(F.isnotnull("test"))
+            .select("model", "column_name", "test", "value", "row_count")
+        )
+
+    return union_all(for_each(spark, failing, _by_model(checks)).values())
+
+
+def _by_model(checks: Iterable[Check]) -> list[tuple[Check, ...]]:
+    groups: dict[str, list[Check]] = {}
+    for check in checks:
+        groups.setdefault(check.model, []).append(check)
+    return [tuple(group) for group in groups.values()]
 
 
-def run_checks(checks: Sequence[Check], read: ModelReader) -> DataFrame:
-    """One row per check with its ``failures``, whether it ``passed`` and its model's ``row_count``.
+def _judged_values(checks: Sequence[Check], read: ModelReader) -> tuple[DataFrame, list[Column]]:
+    """One model's ``row_count`` per ``column_name`` and ``value``, and each check's failures there.
 
-    All checks run as one job that scans each model once, so no failure can stop another check.
+    A parent's keys are grouped together with the values that point to them, which replaces a join.
+    Tasks count their own rows first, so a hot value crosses the shuffle once per task.
     """
-    tallies = _assign_tallies(checks)
-    totals = (
-        _failures_by_value(tallies, read)
-        .groupBy("tally")
-        .agg(*[F.sum(name).alias(name) for name in ("row_count", UNIQUE, NOT_NULL, RELATIONSHIPS)])
-    )
-    return _per_check(F.broadcast(totals), tallies, "left").select(
-        "model",
-        "column_name",
-        "test",
-        "failures",
-        (F.col("failures") == 0).alias("passed"),
-        F.zeroifnull("row_count").alias("row_count"),
+
+    def cell(tested: str, column: str, parent_bit: int) -> dict[str, Column]:
+        value = F.col(column).cast("string")
+        return {"column_name": F.lit(tested), "value": value, "parents": F.lit(parent_bit)}
+
+    columns = list(dict.fromkeys(check.column for check in checks))
+    bits = {check: 1 << place for place, check in enumerate(c for c in checks if c.parent)}
+    own = read(checks[0].model, *columns).select(rows_of(*[cell(c, c, 0) for c in columns]))
+    keys = [
+        read(*check.parent).select(named(cell(check.column, check.parent[1], bit)))
+        for check, bit in bits.items()
+    ]
+    parents, rows, filled = F.col("parents"), F.col("row_count"), F.isnotnull("value")
+    values = (
+        union_all([own, *keys])
+        .groupBy("column_name", "value")
+        .agg(F.count_if(parents == 0).alias("row_count"), F.bit_or(parents).alias("parents"))
     )
 
+    def failures(check: Check) -> Column:
+        tested = F.col("column_name") == check.column
+        if check.test == UNIQUE:
+            return F.when(tested & filled & (rows > 1), 1)
+        if check.test == NOT_NULL:
+            return F.when(tested & ~filled, rows)
+        return F.when(tested & filled & (parents.bitwiseAND(bits[check]) == 0), rows)
 
-def failing_values(checks: Sequence[Check], read: ModelReader) -> DataFrame:
-    """The values that fail each check, with the number of rows that hold them."""
-    tallies = _assign_tallies(checks)
-    return (
-        _per_check(_failures_by_value(tallies, read), tallies, "inner")
-        .where(F.col("failures") > 0)
-        .select("model", "column_name", "test", "value", "row_count")
-    )
+    return values, [failures(check) for check in checks]

@@ -12,20 +12,22 @@ from lodgemart.business import BOOKING_STATUSES, MENU_ITEMS, PAYMENT_METHODS
 from lodgemart.functions.codes import BOOLEANS, map_codes, parse_bool
 from lodgemart.functions.dates import date_layout, parse_date, safe_date
 from lodgemart.functions.numbers import MONEY, safe_decimal, sum_or_zero
-from lodgemart.functions.text import as_label, trim_ws
-from lodgemart.operators.frames import rows_of, union_all
+from lodgemart.functions.text import as_label, clean_email, empty_to_null, is_valid_email, trim_ws
+from lodgemart.operators.frames import select_once, union_all
+from lodgemart.operators.lookups import look_up
 from lodgemart.operators.running import middle_values
 from lodgemart.sources.schemas import RAW_SCHEMAS, REAL
 from lodgemart.sources.tables import read_table
 from lodgemart.staging.bookings import fixed_rate, status_label
 from lodgemart.staging.layer import Staging
-from lodgemart.staging.pos import DATE_LAYOUTS, item_label, payment_label
+from lodgemart.staging.pos import DATE_LAYOUTS, LISTED_COLUMNS, item_label, payment_label
 
 LABEL_COLUMNS = {
     "raw_bookings": ("roomtype", "channel", "bookingsource"),
     "raw_customers": ("loyalty_tier",),
     "raw_marketing_performance": ("platform", "target_audience"),
 }
+EMAIL_COLUMNS = {"raw_customers": "email", "raw_bookings": "customer_email"}
 DATE_COLUMNS = ("checkindate", "check_out_date", "created_at", "joined_date", "report_date")
 # How far, as a fraction, an implied exchange rate may lie from the fixed one and still agree.
 RATE_TOLERANCE = 0.001
@@ -96,6 +98,65 @@ def pos_code_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return code_audit(read_table(spark, data_dir, "raw_pos_transactions"), rules)
 
 
+def pos_list_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show which outlets and items the hand-kept lists lack, and how often they overrule a line.
+
+    An ``entry`` without a ``listed_value`` is missing from its list. Filled lines name no hotel or
+    category of their own, so they get the listed one or else the last resort.
+    """
+    raw = read_table(spark, data_dir, "raw_pos_transactions")
+    entry, own, lines = F.col("entry"), empty_to_null(F.col("own")), F.col("count")
+
+    def audit(column: str) -> DataFrame:
+        table, key, _ = LISTED_COLUMNS[column]
+        counts = (
+            raw.groupBy(key, column)
+            .count()
+            .select(trim_ws(key).alias("entry"), trim_ws(column).alias("own"), lines)
+            .withColumn("entry", item_label(entry) if key == "item_name" else entry)
+        )
+        listed = read_table(spark, data_dir, table).select(key, column)
+        return (
+            look_up(counts, "entry", listed, "listed_value")
+            .groupBy(F.lit(table).alias("list_name"), entry, "listed_value")
+            .agg(
+                F.sum(lines).alias("line_count"),
+                sum_or_zero(F.when(own.isNull(), lines)).alias("filled_lines"),
+                sum_or_zero(F.when(own != F.col("listed_value"), lines)).alias("overruled_lines"),
+            )
+        )
+
+    return union_all(map(audit, LISTED_COLUMNS))
+
+
+def email_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the e-mail addresses of profiles and bookings by what, if anything, is wrong."""
+    address, rows = F.col("address"), F.col("row_count")
+    at_signs = F.regexp_count(address, F.lit("@"))
+    verdict = (
+        F.when(is_valid_email(address), "valid")
+        .when(empty_to_null(address).isNull(), "missing")
+        .when(at_signs == 0, "no_at_sign")
+        .when(at_signs > 1, "several_at_signs")
+        .when(address.startswith("@"), "no_name")
+        .when(address.rlike(r"[\t\n\f\r]"), "white_space")
+        .otherwise("no_domain")
+    )
+    spellings = union_all(
+        value_counts(read_table(spark, data_dir, raw), column).withColumn("table_name", F.lit(raw))
+        for raw, column in EMAIL_COLUMNS.items()
+    )
+    return (
+        spellings.withColumn("address", clean_email("raw_value"))
+        .groupBy("table_name", verdict.alias("verdict"))
+        .agg(
+            F.sum(rows).alias("row_count"),
+            sum_or_zero(F.when(address != F.col("raw_value"), rows)).alias("tidied_rows"),
+            F.count_distinct(empty_to_null(address)).alias("addresses"),
+        )
+    )
+
+
 def cast_losses(raw: DataFrame) -> DataFrame:
     """For each date text and double of a raw table, what survives the cast. It takes one scan."""
     doubles = [column.name for column in raw.schema if column.dataType == REAL]
@@ -163,15 +224,16 @@ def date_order_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
         .when(month_first, "month_first")
         .otherwise("undecided")
     )
-    return (
+    counts = (
         read_table(spark, data_dir, "raw_pos_transactions")
         .groupBy("outlet_name", "transaction_date")
         .count()
-        .select(
-            rows_of({"outlet": trim_ws("outlet_name"), "text": trim_ws("transaction_date")}), "count"
-        )
+        .withColumns({"outlet_name": trim_ws("outlet_name"), "text": trim_ws("transaction_date")})
+    )
+    return (
+        select_once(counts, ["outlet_name", "text", "count"])
         .where(text.rlike(r"^[0-9]{2}([/-])[0-9]{2}\1[0-9]{4}\z"))
-        .groupBy(F.col("outlet").alias("outlet_name"), F.substring(text, 3, 1).alias("separator"))
+        .groupBy("outlet_name", F.substring(text, 3, 1).alias("separator"))
         .agg(*[sum_or_zero(F.when(fits, F.col("count"))).alias(n) for n, fits in readings.items()])
         .withColumn("verdict", verdict)
     )

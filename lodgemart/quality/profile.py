@@ -1,42 +1,40 @@
 """Column profiles of the raw tables."""
 
+import itertools
+from collections.abc import Iterator
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
 from lodgemart.functions.numbers import sum_or_zero
 from lodgemart.functions.text import trim_ws
-from lodgemart.operators.frames import local_table, rows_of, union_all
+from lodgemart.operators.frames import local_table, named, rows_of, union_all
 from lodgemart.sources.schemas import RAW_SCHEMAS, REAL, TEXT, WHOLE
 from lodgemart.sources.tables import read_table
 
 _SLOTS = {"text": TEXT, "whole": WHOLE, "real": REAL}
 
 
-def profile_columns(tables: dict[str, DataFrame]) -> DataFrame:
-    """Nulls, exact cardinality, the commonest value, blanks and padding for every column.
+def _cells(rows: DataFrame, numbers: Iterator[int]) -> DataFrame:
+    """Every cell as a row, with its column's ``number`` and its value in the slot for its type."""
 
-    Each table is scanned once, and all cells share one shuffle that counts them by value.
-    """
-    listed = [(table, column) for table, rows in tables.items() for column in rows.schema]
-
-    def cell(number: int, column: StructField) -> dict[str, Column]:
+    def cell(column: StructField) -> dict[str, Column]:
         slots = {
             slot: F.col(column.name) if column.dataType == kind else F.lit(None).cast(kind)
             for slot, kind in _SLOTS.items()
         }
-        return {"number": F.lit(number), **slots}
+        return {"number": F.lit(next(numbers)), **slots}
 
-    cells = union_all(
-        rows.select(rows_of(*[cell(n, column) for n, (of, column) in enumerate(listed) if of == table]))
-        for table, rows in tables.items()
-    )
+    return rows.select(rows_of(*map(cell, rows.schema)))
+
+
+def _profiles(cells: DataFrame) -> DataFrame:
     text, trimmed, count, filled = F.col("text"), F.col("trimmed"), F.col("count"), F.col("filled")
-    profiles = (
+    return (
         cells.groupBy("number", *_SLOTS)
         .count()
-        .withColumn("filled", F.greatest(*[F.col(slot).isNotNull() for slot in _SLOTS]))
-        .withColumn("trimmed", trim_ws(text))
+        .withColumns({"filled": F.greatest(*map(F.isnotnull, _SLOTS)), "trimmed": trim_ws(text)})
         .groupBy("number")
         .agg(
             F.sum(F.when(~filled, count)).alias("null_rows"),
@@ -48,18 +46,32 @@ def profile_columns(tables: dict[str, DataFrame]) -> DataFrame:
             F.max(F.length(text)).cast("long").alias("max_length"),
         )
     )
-    names = local_table(
+
+
+def profile_columns(tables: dict[str, DataFrame]) -> DataFrame:
+    """Nulls, exact cardinality, the commonest value, blanks and padding for every column.
+
+    Each table is scanned once, and all cells share one shuffle that counts them by value.
+    """
+    numbers = itertools.count()
+    cells = union_all(_cells(rows, numbers) for rows in tables.values())
+    listed = [
+        (table, column.name, column.dataType == TEXT)
+        for table, rows in tables.items()
+        for column in rows.schema
+    ]
+    columns = local_table(
         cells.sparkSession,
-        [(n, table, c.name, c.dataType == TEXT) for n, (table, c) in enumerate(listed)],
+        [(number, *column) for number, column in enumerate(listed)],
         "number int, table_name string, column_name string, is_text boolean",
     )
-    return names.join(F.broadcast(profiles), "number", "left").select(
-        "table_name",
-        "column_name",
-        *[F.zeroifnull(name).alias(name) for name in ("null_rows", "distinct_values", "top_rows")],
-        "top_value",
-        *[F.when(F.col("is_text"), F.zeroifnull(n)).alias(n) for n in ("blank_rows", "padded_rows")],
-        "max_length",
+    counts = {name: F.zeroifnull(name) for name in ("null_rows", "distinct_values", "top_rows")}
+    text_counts = {
+        name: F.when(F.col("is_text"), F.zeroifnull(name)) for name in ("blank_rows", "padded_rows")
+    }
+    # There is at most one profile per column, so they are always small enough to broadcast.
+    return columns.join(F.broadcast(_profiles(cells)), "number", "left").select(
+        "table_name", "column_name", *named(counts), "top_value", *named(text_counts), "max_length"
     )
 
 

@@ -72,8 +72,9 @@ def booking_quality_flags(spark: SparkSession, data_dir: str) -> DataFrame:
         "gross_revenue_idr",
         "booking_status",
     )
+    repeated = repeated_values(staging.bookings("booking_id"), "booking_id")
     listed = {
-        "is_repeated": ("booking_id", repeated_values(staging.bookings("booking_id"), "booking_id")),
+        "is_repeated": ("booking_id", repeated),
         "is_known": ("customer_id", staging.known_customers()),
     }
     for flag, (column, values) in listed.items():
@@ -142,9 +143,11 @@ def accepted_values_report(spark: SparkSession, data_dir: str) -> DataFrame:
             for model, code_sets in ACCEPTED_VALUES.items()
         )
     )
+    # One row per checked column, so always small enough to broadcast.
     totals = counts.groupBy(column).agg(F.sum("row_count").alias("total"))
     return (
         counts.where(F.isnotnull("bad_value"))
         .join(F.broadcast(totals), column)
-        .select(*column, "bad_value", "row_count", (F.col("row_count") / F.col("total")).alias("share"))
+        .withColumn("share", F.col("row_count") / F.col("total"))
+        .drop("total")
     )

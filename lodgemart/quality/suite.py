@@ -1,17 +1,23 @@
 """The warehouse's declared data tests."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
-from lodgemart.marts.design import DIMENSIONS, FACTS, POS
+from lodgemart.marts.design import DATE, DIMENSIONS, FACTS, POS, Dimension
+from lodgemart.marts.dimensions import PRODUCT_INPUTS
 from lodgemart.marts.star import Star
+from lodgemart.parallel import once
 from lodgemart.quality.checks import (
     ModelReader,
     failing_values,
     not_null,
     relationship,
+    results_table,
     run_checks,
     unique,
 )
+from lodgemart.sources.scratch import materialize
 from lodgemart.staging.layer import Staging
 
 _IDENTIFIERS = (
@@ -20,29 +26,39 @@ _IDENTIFIERS = (
 )
 _LINKS = [(fact.name, link) for fact in FACTS for link in fact.links]
 
-DATA_TESTS = (
-    # Staged customers still hold rival profiles, so their id need not be unique.
-    not_null("stg_customers", "customer_id"),
-    *(unique(model, column) for model, column in _IDENTIFIERS),
-    *(not_null(model, column) for model, column in _IDENTIFIERS),
+# Every dimension key of a fact is filled in and has a row in its dimension.
+KEY_TESTS = (
     *(not_null(fact, link.key) for fact, link in _LINKS),
     *(
         relationship(fact, link.key, link.dimension.name, link.dimension.key)
         for fact, link in _LINKS
     ),
 )
+DATA_TESTS = (
+    # Staged customers still hold rival profiles, so their id need not be unique.
+    not_null("stg_customers", "customer_id"),
+    *(unique(model, column) for model, column in _IDENTIFIERS),
+    *(not_null(model, column) for model, column in _IDENTIFIERS),
+    *KEY_TESTS,
+)
+
+
+def _unpublished_models(spark: SparkSession, data_dir: str) -> ModelReader:
+    """The models with only the columns under test. What several tests read is computed once."""
+    tested = POS.staged_columns(POS.key, *(link.key for link in POS.links), *PRODUCT_INPUTS)
+    star = Star(Staging.of(spark, data_dir).sharing_pos(*tested))
 
+    def keys_of(dimension: Dimension) -> Callable[[], DataFrame]:
+        if dimension == DATE:
+            return once(lambda: star.dimension(DATE))
+        return once(lambda: materialize(star.dimension(dimension).select(dimension.key)))
 
-def _unstored_models(spark: SparkSession, data_dir: str) -> ModelReader:
-    """The models as views that compute only the columns under test."""
-    tested = POS.staged_columns(POS.key, *(link.key for link in POS.links))
-    star = Star(Staging.of(spark, data_dir).sharing_pos(*tested, "category", "unit_price"))
-    dimensions = {dimension.name: dimension for dimension in DIMENSIONS}
+    dimensions = {dimension.name: keys_of(dimension) for dimension in DIMENSIONS}
     facts = {fact.name: fact for fact in FACTS}
 
     def read(model: str, *columns: str) -> DataFrame:
         if model in dimensions:
-            return star.dimension(dimensions[model])
+            return dimensions[model]()
         if model in facts:
             return star.fact(facts[model], *columns)
         return star.staging.model(model, *columns)
@@ -52,9 +68,10 @@ def _unstored_models(spark: SparkSession, data_dir: str) -> ModelReader:
 
 def data_test_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run every declared test on the models as they would be built now, publishing nothing."""
-    return run_checks(DATA_TESTS, _unstored_models(spark, data_dir)).drop("row_count")
+    results = run_checks(spark, DATA_TESTS, _unpublished_models(spark, data_dir))
+    return results_table(spark, results).drop("row_count")
 
 
 def data_test_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the values behind each failing test, as the starting point for fixing them."""
-    return failing_values(DATA_TESTS, _unstored_models(spark, data_dir))
+    return failing_values(spark, DATA_TESTS, _unpublished_models(spark, data_dir))

@@ -3,12 +3,15 @@
 A basket is the set of items that one known customer bought at one outlet on one day.
 """
 
+import math
+from dataclasses import dataclass
+
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lodgemart.functions.text import has_text
-from lodgemart.operators.skew import spread_join
+from lodgemart.operators.skew import shuffle_partitions, spread_join
 from lodgemart.sources.scratch import materialize
 from lodgemart.staging.layer import Staging
 
@@ -21,6 +24,18 @@ MIN_SET_BASKETS = 3
 FREQUENT_ONE_IN = 500
 
 
+@dataclass(frozen=True)
+class Baskets:
+    """``count`` stored baskets, of which some are wide if they take more than one slice.
+
+    ``slices`` holds each one's sorted ``items`` in slices numbered from 0 to ``last_slice``.
+    """
+
+    slices: DataFrame
+    count: int
+    some_are_wide: bool
+
+
 def purchases(staging: Staging, *also: str) -> DataFrame:
     """The dated lines on which a known customer bought a named item."""
     lines = staging.pos("customer_id", "transaction_date", "item_name", "quantity", *also).where(
@@ -35,94 +50,100 @@ def purchases(staging: Staging, *also: str) -> DataFrame:
     )
 
 
-def basket_slices(bought: DataFrame) -> DataFrame:
-    """Each basket's sorted ``items``, cut into slices numbered from 0 to ``last_slice``."""
-    basket = Window.partitionBy(*BASKET)
-    place = F.row_number().over(basket.orderBy("item_name")) - 1
-    return (
-        bought.select(*BASKET, "item_name")
+def fill_baskets(bought: DataFrame) -> Baskets:
+    """Gather purchases into baskets. A basket's repeats of an item are dropped before they meet."""
+    basket = Window.partitionBy(*BASKET).orderBy("item_name")
+    whole = basket.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    places = {"slice": F.row_number().over(basket), "last_slice": F.count("*").over(whole)}
+    slices = materialize(
+        bought.where(has_text("outlet_name"))
+        .select(*BASKET, "item_name")
         .distinct()
-        .withColumn("slice", F.floor(place / SLICE_ITEMS))
-        .groupBy(*BASKET, "slice")
+        .withColumns({name: F.floor((place - 1) / SLICE_ITEMS) for name, place in places.items()})
+        .groupBy(*BASKET, *places)
         .agg(F.sort_array(F.collect_list("item_name")).alias("items"))
-        .withColumn("last_slice", F.max("slice").over(basket))
     )
+    count, last_slice = slices.agg(F.count_if(F.col("slice") == 0), F.max("last_slice")).first()
+    return Baskets(slices, count, some_are_wide=bool(last_slice))
 
 
-def _stored_slices(spark: SparkSession, data_dir: str) -> DataFrame:
-    bought = purchases(Staging.of(spark, data_dir), "outlet_name").where(has_text("outlet_name"))
-    return materialize(basket_slices(bought))
-
-
-def _co_occurrences(slices: DataFrame) -> DataFrame:
-    """Count item pairs tile by tile. A tile is two slices, so its work has a fixed bound."""
-    within = slices.select(F.col("items").alias("left"), F.col("items").alias("right"))
+def _tiles_across_slices(slices: DataFrame) -> DataFrame:
+    """Every two slices of a wide basket, dealt out over all tasks."""
     wide = slices.where(F.col("last_slice") > 0)
     earlier = wide.where(F.col("slice") < F.col("last_slice")).select(
         *BASKET,
         F.col("items").alias("left"),
         F.explode(F.sequence(F.col("slice") + 1, "last_slice")).alias("slice"),
     )
-    across = (
-        earlier.repartition(*BASKET, "slice")
-        .join(wide, [*BASKET, "slice"])
-        .select("left", F.col("items").alias("right"))
-    )
     return (
-        within.unionByName(across)
-        .select(F.explode("left").alias("item_a"), "right")
-        .select("item_a", F.explode("right").alias("item_b"))
-        .where(F.col("item_a") < F.col("item_b"))
-        .groupBy("item_a", "item_b")
-        .count()
+        earlier.repartition(shuffle_partitions(slices.sparkSession), *BASKET, "slice")
+        .join(wide.hint("merge"), [*BASKET, "slice"])
+        .select("left", F.col("items").alias("right"))
     )
 
 
-def pair_lifts(slices: DataFrame) -> DataFrame:
+def pair_lifts(baskets: Baskets) -> DataFrame:
     """The item pairs that share at least two baskets, with how much more often than by chance.
 
-    Such a pair is also in some basket other than the widest. So the widest one, which would make
-    the most pairs, makes none: it is credited afterwards to those pairs whose items it holds.
+    Pairs are counted tile by tile. A tile is two slices, so its work has a fixed bound. A pair in
+    two baskets is also in one other than the widest. So the widest, which would make the most
+    pairs, makes none: it is credited afterwards to those pairs whose items it holds.
     """
-    basket = F.struct("last_slice", *BASKET)
-    widest = slices.agg(F.max(basket)).scalar()
-    all_baskets = slices.agg(F.count_if(F.col("slice") == 0)).scalar()
-    marked = slices.withColumn("is_widest", basket == widest)
+    basket, is_widest = F.struct("last_slice", *BASKET), F.lit(False)
+    if baskets.some_are_wide:
+        is_widest = basket == baskets.slices.agg(F.max(basket)).scalar()
+    marked = baskets.slices.withColumn("is_widest", is_widest)
     items = materialize(
         marked.select(F.explode("items").alias("item"), "is_widest")
         .groupBy("item")
         .agg(F.count("*").alias("baskets"), F.bool_or("is_widest").alias("in_widest"))
         .where(F.col("baskets") >= MIN_PAIR_BASKETS)
     )
-    pairs = _co_occurrences(marked.where(~F.col("is_widest")))
+
+    others = marked.where(~F.col("is_widest"))
+    tiles = others.select(F.col("items").alias("left"), F.col("items").alias("right"))
+    if baskets.some_are_wide:
+        tiles = tiles.unionByName(_tiles_across_slices(others))
+    pairs = (
+        tiles.select(F.explode("left").alias("item_a"), "right")
+        .select("item_a", F.explode("right").alias("item_b"))
+        .where(F.col("item_a") < F.col("item_b"))
+        .groupBy("item_a", "item_b")
+        .count()
+    )
     for side in "ab":
         of_side = items.toDF(*[f"{name}_{side}" for name in items.columns])
         pairs = pairs.join(of_side, f"item_{side}")
-    together = F.col("count") + (F.col("in_widest_a") & F.col("in_widest_b")).cast("long")
-    lift = together / F.col("baskets_a") * all_baskets / F.col("baskets_b")
-    return pairs.where(together >= MIN_PAIR_BASKETS).select(
-        "item_a", "item_b", together.alias("baskets"), "baskets_a", "baskets_b", lift.alias("lift")
+    shared = F.col("count") + (F.col("in_widest_a") & F.col("in_widest_b")).cast("long")
+    lift = shared / F.col("baskets_a") * baskets.count / F.col("baskets_b")
+    return pairs.where(shared >= MIN_PAIR_BASKETS).select(
+        "item_a", "item_b", shared.alias("baskets"), "baskets_a", "baskets_b", lift.alias("lift")
     )
 
 
-def frequent_sets(slices: DataFrame) -> DataFrame:
-    """Every item set, of any size, that enough baskets contain, found by parallel FP-growth."""
-    baskets = slices.where(F.col("slice") == 0).count()
-    needed = max(MIN_SET_BASKETS, -(-baskets // FREQUENT_ONE_IN))
+def _wide_baskets_of_frequent_items(slices: DataFrame, needed: int) -> DataFrame:
+    """Each wide basket put together again from its frequent items only, of which there are few."""
     listed = slices.withColumn("item", F.explode("items"))
-    frequent = listed.groupBy("item").count().where(F.col("count") >= needed)
-    # A wide basket is put together again from its frequent items only, of which there are few.
-    rejoined = (
-        listed.where(F.col("last_slice") > 0)
-        .join(frequent, "item")
+    frequent = materialize(listed.groupBy("item").count().where(F.col("count") >= needed))
+    return (
+        spread_join(listed.where(F.col("last_slice") > 0), frequent, ["item"])
         .groupBy(*BASKET)
-        .agg(F.collect_list("item").alias("items"))
+        .agg(F.collect_list(F.when(F.isnotnull("count"), F.col("item"))).alias("items"))
+        .select("items")
+    )
+
+
+def frequent_sets(baskets: Baskets) -> DataFrame:
+    """Every item set, of any size, that enough baskets contain, found by parallel FP-growth."""
+    needed = max(MIN_SET_BASKETS, math.ceil(baskets.count / FREQUENT_ONE_IN))
+    whole = baskets.slices.where(F.col("last_slice") == 0).select("items")
+    if baskets.some_are_wide:
+        whole = whole.union(_wide_baskets_of_frequent_items(baskets.slices, needed))
+    miner = FPGrowth(
+        # It rounds support times baskets up, so half a basket less gives exactly the count.
+        minSupport=min(1.0, (needed - 0.5) / max(baskets.count, 1)),
+        numPartitions=shuffle_partitions(whole.sparkSession),
     )
-    whole = slices.where(F.col("last_slice") == 0).select("items").union(rejoined.select("items"))
-    # FP-growth rounds support times baskets up, so half a basket less gives exactly the count.
-    whole = materialize(whole)
-    mined = whole.count()
-    miner = FPGrowth(minSupport=min(1.0, (needed - 0.5) / max(mined, 1)))
     return (
         miner.fit(whole)
         .freqItemsets.where(F.col("freq") >= needed)
@@ -130,16 +151,16 @@ def frequent_sets(slices: DataFrame) -> DataFrame:
             F.sort_array("items").alias("item_names"),
             F.size("items").alias("set_size"),
             F.col("freq").alias("baskets"),
-            (F.col("freq") / baskets).alias("support"),
+            (F.col("freq") / baskets.count).alias("support"),
         )
     )
 
 
 def product_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of products that are bought together more often than chance, for menu bundles."""
-    return pair_lifts(_stored_slices(spark, data_dir))
+    return pair_lifts(fill_baskets(purchases(Staging.of(spark, data_dir), "outlet_name")))
 
 
 def frequent_item_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """All product combinations that are often ordered together."""
-    return frequent_sets(_stored_slices(spark, data_dir))
+    return frequent_sets(fill_baskets(purchases(Staging.of(spark, data_dir), "outlet_name")))

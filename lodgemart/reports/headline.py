@@ -4,17 +4,25 @@ The report functions take mart tables, stored or not. The jobs feed them straigh
 tables, making only the columns that each one needs.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lodgemart.business import GUEST
+from lodgemart.functions.keys import member_key
 from lodgemart.functions.numbers import safe_ratio, sum_or_zero
-from lodgemart.marts.design import BOOKINGS, CAMPAIGN, DATE, MARKETING, POS
+from lodgemart.marts.design import BOOKINGS, CAMPAIGN, DATE, MARKETING, POS, Fact
 from lodgemart.marts.dimensions import hotel_dimension
 from lodgemart.marts.facts import fact_rows
 from lodgemart.marts.star import Star
+from lodgemart.operators.merge import add_up
 from lodgemart.operators.skew import spread_join
 from lodgemart.staging.bookings import has_stayed
 
+# The keys that the booking and point-of-sale facts share.
+PATRON = ("customer_key", "hotel_key")
+
 
 def monthly_revenue(bookings: DataFrame, hotels: DataFrame, dates: DataFrame) -> DataFrame:
     """Gross and net room revenue per hotel and month of check-in, cancelled bookings included."""
@@ -32,20 +40,22 @@ def monthly_revenue(bookings: DataFrame, hotels: DataFrame, dates: DataFrame) ->
     )
 
 
-def paired_spend(bookings: DataFrame, lines: DataFrame) -> DataFrame:
+def line_totals(lines: DataFrame, keys: Sequence[str] = PATRON) -> DataFrame:
+    """The number of point-of-sale ``lines`` and their ``spend``, per customer and hotel."""
+    return lines.groupBy(*keys).agg(
+        F.count("*").alias("lines"), F.sum("total_amount").alias("spend")
+    )
+
+
+def paired_spend(bookings: DataFrame, totals: DataFrame) -> DataFrame:
     """Food and drink spend per stay, pairing each stay with all its guest's lines at that hotel.
 
     A line counts once for every stay that it pairs with, which overstates the spend of regulars;
-    :func:`lodgemart.reports.restaurants.spend_by_stay` counts each line once. The pairs are never
-    formed: each stay is given the total of the lines that it would pair with.
+    :func:`spend_per_stay` counts each line once. The pairs are never formed: each stay is given
+    its row of :func:`line_totals`.
     """
-    keys = ["customer_key", "hotel_key"]
-    totals = lines.groupBy(*keys).agg(
-        F.count("*").alias("lines"), F.sum("total_amount").alias("spend")
-    )
-    stays = bookings.where(has_stayed())
     return (
-        spread_join(stays, totals, keys, "inner")
+        spread_join(bookings.where(has_stayed()), totals, PATRON, "inner")
         .agg(
             sum_or_zero("lines").alias("pair_count"),
             F.sum("spend").alias("paired_spend"),
@@ -55,6 +65,28 @@ def paired_spend(bookings: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
+def spend_per_stay(bookings: DataFrame, totals: DataFrame, hotels: DataFrame) -> DataFrame:
+    """Per hotel, the :func:`line_totals` of the customers who stayed there, over their stays.
+
+    The guest member is left out, since its lines and its stays are not one person's.
+    """
+    return (
+        bookings.where(has_stayed() & (F.col("customer_key") != member_key(GUEST)))
+        .groupBy(*PATRON)
+        .count()
+        .join(totals, list(PATRON), "left")
+        .groupBy("hotel_key")
+        .agg(
+            F.count("*").alias("customers"),
+            F.sum("count").alias("stays"),
+            sum_or_zero("spend").alias("fb_amount"),
+        )
+        .join(hotels, "hotel_key")
+        .select("hotel_name", "customers", "stays", "fb_amount")
+        .withColumn("fb_per_stay", safe_ratio(F.col("fb_amount"), F.col("stays")))
+    )
+
+
 def channel_completion(bookings: DataFrame) -> DataFrame:
     """Bookings per sales channel and the percentage of them that became stays, busiest first."""
     total, stays = F.count("*"), F.count_if(has_stayed())
@@ -78,31 +110,48 @@ def campaign_returns(marketing: DataFrame, campaigns: DataFrame) -> DataFrame:
     )
 
 
+def _keyed_sums(
+    star: Star, fact: Fact, staged: DataFrame, keys: Sequence[str], amounts: Sequence[str]
+) -> DataFrame:
+    """A fact's amounts by some of its keys. They are summed first, so each group is keyed once."""
+    sums = [F.sum(name).alias(name) for name in amounts]
+    grouped = staged.groupBy(fact.staged_columns(*keys)).agg(*sums)
+    return fact_rows(grouped, fact, star.key_pairs, *keys, *amounts, keys_like=star.keys_like(fact))
+
+
+def _booked_hotels(star: Star) -> DataFrame:
+    """The hotels that a booking can point to, which are found without reading the largest table."""
+    sources = (star.staging.bookings, star.staging.marketing)
+    return hotel_dimension(*(source("hotel_name") for source in sources))
+
+
+def _patron_totals(star: Star) -> DataFrame:
+    ids, amounts = POS.staged_columns(*PATRON), ("lines", "spend")
+    by_id = line_totals(star.staging.pos(*ids, "total_amount"), ids)
+    return add_up([_keyed_sums(star, POS, by_id, PATRON, amounts)], PATRON, "lines")
+
+
 def revenue_by_hotel_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gross and net room revenue per hotel and month of check-in."""
     star = Star.of(spark, data_dir)
-    amounts = ("gross_revenue_idr", "net_revenue_idr")
-    # Summed before keying, so that each hotel and day is hashed once rather than each booking.
-    daily = (
-        star.staging.bookings("hotel_name", "check_in_date", *amounts)
-        .groupBy("hotel_name", "check_in_date")
-        .agg(*[F.sum(name).alias(name) for name in amounts])
-    )
-    keyed = fact_rows(daily, BOOKINGS, star.key_pairs, "hotel_key", "check_in_date_key", *amounts)
-    # A hotel known only from its outlets has no bookings, so the largest table need not be read.
-    hotels = hotel_dimension(
-        star.staging.bookings("hotel_name"), star.staging.marketing("hotel_name")
-    )
-    return monthly_revenue(keyed, hotels, star.dimension(DATE))
+    keys, amounts = ("hotel_key", "check_in_date_key"), ("gross_revenue_idr", "net_revenue_idr")
+    staged = star.staging.bookings(*BOOKINGS.staged_columns(*keys, *amounts))
+    bookings = _keyed_sums(star, BOOKINGS, staged, keys, amounts)
+    return monthly_revenue(bookings, _booked_hotels(star), star.dimension(DATE))
 
 
 def fb_spend_per_booking(spark: SparkSession, data_dir: str) -> DataFrame:
     """The published figure of food and drink spend per completed booking."""
     star = Star.of(spark, data_dir)
-    return paired_spend(
-        star.fact(BOOKINGS, "booking_id", "customer_key", "hotel_key", "booking_status"),
-        star.fact(POS, "customer_key", "hotel_key", "total_amount"),
-    )
+    bookings = star.fact(BOOKINGS, "booking_id", *PATRON, "booking_status")
+    return paired_spend(bookings, _patron_totals(star))
+
+
+def fb_spend_by_hotel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Food and drink spend per stay at each hotel, with every line counted only once."""
+    star = Star.of(spark, data_dir)
+    bookings = star.fact(BOOKINGS, *PATRON, "booking_status")
+    return spend_per_stay(bookings, _patron_totals(star), _booked_hotels(star))
 
 
 def completion_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,5 +162,7 @@ def completion_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
 def roas_by_campaign(spark: SparkSession, data_dir: str) -> DataFrame:
     """Return on advertising spend per campaign."""
     star = Star.of(spark, data_dir)
-    marketing = star.fact(MARKETING, "campaign_key", "spend_idr", "revenue_generated_idr")
+    amounts = ("spend_idr", "revenue_generated_idr")
+    staged = star.staging.marketing("campaign_name", *amounts)
+    marketing = _keyed_sums(star, MARKETING, staged, ["campaign_key"], amounts)
     return campaign_returns(marketing, star.dimension(CAMPAIGN))

@@ -53,30 +53,21 @@ def in_stay_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def pos_sales_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each hotel's daily sales without gaps, with trailing-week, month-to-date and prior-year sums.
+def sales_trend(lines: DataFrame) -> DataFrame:
+    """Total staged lines per hotel and day, fill the days without any, and add running sums.
 
     The windows run over daily totals, so a hotel has no more rows than the calendar has days.
     """
-    sold = (
-        Staging.of(spark, data_dir)
-        .pos("hotel_name", "transaction_date", "total_amount")
-        .where(CALENDAR.covers("transaction_date"))
-        .groupBy("hotel_name", "transaction_date")
-        .agg(F.sum("total_amount").alias("amount"))
-    )
     hotel, sale_day = Window.partitionBy("hotel_name"), F.col("transaction_date")
     gap_end = F.coalesce(F.date_sub(F.lead(sale_day).over(hotel.orderBy(sale_day)), 1), sale_day)
+    sales = F.zeroifnull(F.when(F.col("date_day") == sale_day, F.col("amount")))
     series = (
-        sold.withColumn("gap_end", gap_end)
+        lines.where(CALENDAR.covers("transaction_date"))
+        .groupBy("hotel_name", sale_day)
+        .agg(F.sum("total_amount").alias("amount"))
+        .withColumn("gap_end", gap_end)
         .withColumn("date_day", F.explode(F.sequence(sale_day, "gap_end")))
-        .select(
-            "hotel_name",
-            "date_day",
-            F.zeroifnull(F.when(F.col("date_day") == sale_day, F.col("amount"))).alias(
-                "sales_amount"
-            ),
-        )
+        .select("hotel_name", "date_day", sales.alias("sales_amount"))
     )
     days = hotel.orderBy("date_day")
     month = Window.partitionBy("hotel_name", F.trunc("date_day", "month")).orderBy("date_day")
@@ -89,31 +80,37 @@ def pos_sales_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def top_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five best-selling products of each hotel and month, with their share of its sales."""
-    period = ["hotel_name", "year_month"]
+def pos_sales_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each hotel's daily sales without gaps, beside the week, the month so far and a year ago."""
+    staging = Staging.of(spark, data_dir)
+    return sales_trend(staging.pos("hotel_name", "transaction_date", "total_amount"))
+
+
+def best_sellers(lines: DataFrame, count: int = TOP_PRODUCTS) -> DataFrame:
+    """The items with the greatest sales among each hotel's staged lines of each month."""
+    period, amount = ["hotel_name", "year_month"], F.col("sales_amount")
     sales = materialize(
-        Staging.of(spark, data_dir)
-        .pos("hotel_name", "transaction_date", "item_name", "quantity", "total_amount")
-        .where(CALENDAR.covers("transaction_date") & has_text("item_name"))
+        lines.where(CALENDAR.covers("transaction_date") & has_text("item_name"))
         .groupBy("hotel_name", year_month("transaction_date").alias("year_month"), "item_name")
         .agg(
             sum_or_zero("quantity").alias("units"),
             sum_or_zero("total_amount").alias("sales_amount"),
         )
     )
-    best = keep_top(sales, period, [F.desc("sales_amount"), "item_name"], TOP_PRODUCTS, "sales_rank")
-    totals = sales.groupBy(period).agg(F.sum("sales_amount").alias("total"))
+    best = keep_top(sales, period, [amount.desc(), "item_name"], count, "sales_rank")
+    totals = sales.groupBy(period).agg(F.sum(amount).alias("total"))
+    share = safe_ratio(amount, F.col("total"))
     return best.join(totals, period).select(
-        *period,
-        "sales_rank",
-        "item_name",
-        "units",
-        "sales_amount",
-        safe_ratio(F.col("sales_amount"), F.col("total")).alias("sales_share"),
+        *period, "sales_rank", "item_name", "units", amount, share.alias("sales_share")
     )
 
 
+def top_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five best-selling products of each hotel and month, with their share of its sales."""
+    columns = ("hotel_name", "transaction_date", "item_name", "quantity", "total_amount")
+    return best_sellers(Staging.of(spark, data_dir).pos(*columns))
+
+
 def _direction(kind: str) -> Column:
     price, lower, upper = (F.col(name).cast(kind) for name in ("unit_price", "lower", "upper"))
     twice_median = lower + upper
@@ -122,20 +119,12 @@ def _direction(kind: str) -> Column:
     )
 
 
-def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lines priced far from the exact median price of their product at their hotel."""
+def outlying_prices(lines: DataFrame) -> DataFrame:
+    """The staged lines far from their item's ``median_price`` at their hotel, and the direction."""
     product = ["hotel_name", "item_name"]
-    shown = ["pos_transaction_id", *product, "staff_id", "unit_price"]
-    lines = materialize(
-        Staging.of(spark, data_dir)
-        .pos(*shown)
-        .where(has_text("item_name") & (F.col("unit_price") > 0))
-    )
-    usual = materialize(
-        middle_values(lines, product, "unit_price").where(
-            F.col("size") >= MIN_LINES_FOR_USUAL_PRICE
-        )
-    )
+    priced = materialize(lines.where(has_text("item_name") & (F.col("unit_price") > 0)))
+    middles = middle_values(priced, product, "unit_price")
+    usual = materialize(middles.where(F.col("size") >= MIN_LINES_FOR_USUAL_PRICE))
     # At full width the products would be rounded, and a price one digit from a bound misjudged.
     direction = F.when(
         F.greatest("unit_price", "upper").try_cast("decimal(33,9)").isNotNull(),
@@ -143,7 +132,13 @@ def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     ).otherwise(_direction("double"))
     median = (F.col("lower").cast("double") + F.col("upper").cast("double")) / 2
     return (
-        spread_join(lines, usual, product, "inner")
-        .select(*shown, median.alias("median_price"), direction.alias("direction"))
+        spread_join(priced, usual, product, "inner")
+        .select(*lines.columns, median.alias("median_price"), direction.alias("direction"))
         .where(F.isnotnull("direction"))
     )
+
+
+def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines priced far from the exact median price of their product at their hotel."""
+    columns = ("pos_transaction_id", "hotel_name", "item_name", "staff_id", "unit_price")
+    return outlying_prices(Staging.of(spark, data_dir).pos(*columns))

@@ -1,19 +1,29 @@
 """Reports on room sales."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodgemart.business import CALENDAR, UNKNOWN
+from lodgemart.business import CALENDAR
 from lodgemart.functions.dates import year_month
 from lodgemart.functions.numbers import sum_or_zero
 from lodgemart.functions.text import empty_to_null, has_text
-from lodgemart.operators.frames import rows_of, union_all
+from lodgemart.marts.design import BOOKINGS, DATE
+from lodgemart.marts.star import Star
+from lodgemart.operators.frames import named
+from lodgemart.operators.lookups import look_up
 from lodgemart.operators.skew import spread_join
 from lodgemart.staging.bookings import has_stayed, is_cancelled
 from lodgemart.staging.layer import Staging
 
 STAY = ("hotel_name", "check_in_date", "check_out_date")
 PACE_DAYS = (0, 7, 14, 30, 60, 90)
+DATE_ROLES = {
+    "arrival": "check_in_date_key",
+    "departure": "check_out_date_key",
+    "booked": "booking_created_date_key",
+}
 
 
 def stays(staging: Staging, *also: str) -> DataFrame:
@@ -38,117 +48,117 @@ def known_stays(staging: Staging, *also: str) -> DataFrame:
     )
 
 
-def nightly_rooms_sold(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rooms sold, room revenue and average rate per hotel and night.
+def rooms_per_night(stayed: DataFrame) -> DataFrame:
+    """Spread :func:`stays` and their net revenue evenly over their nights, and total each night.
 
-    Stays with the same dates are added up before they are spread over their nights.
+    Stays with the same dates are added up before they are spread.
     """
-    alike = (
-        stays(Staging.of(spark, data_dir), "net_revenue_idr")
-        .groupBy(*STAY)
-        .agg(F.count("*").alias("rooms"), sum_or_zero("net_revenue_idr").alias("revenue"))
-    )
     nights = F.sequence("check_in_date", F.date_sub("check_out_date", 1))
     per_night = F.col("revenue") / F.datediff("check_out_date", "check_in_date")
     return (
-        alike.withColumn("night", F.explode(nights))
+        stayed.groupBy(*STAY)
+        .agg(F.count("*").alias("rooms"), sum_or_zero("net_revenue_idr").alias("revenue"))
+        .withColumn("night", F.explode(nights))
         .groupBy("hotel_name", "night")
         .agg(F.sum("rooms").alias("rooms_sold"), F.sum(per_night).alias("room_revenue"))
         .withColumn("average_rate", F.col("room_revenue") / F.col("rooms_sold"))
     )
 
 
-def revenue_cube(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Booking totals for every combination of hotel, channel and quarter of check-in.
+def nightly_rooms_sold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rooms sold, room revenue and average rate per hotel and night."""
+    return rooms_per_night(stays(Staging.of(spark, data_dir), "net_revenue_idr"))
+
+
+def booking_cube(bookings: DataFrame, axes: Sequence[str]) -> DataFrame:
+    """Totals of staged bookings for every subset of the axes.
 
-    ``rolled_up`` tells a total from a null value: it adds 4 for all hotels, 2 for all channels and
-    1 for all quarters.
+    ``rolled_up`` tells a total from a null value: it has a bit set for each axis that is summed
+    over, the last axis being the lowest bit.
     """
-    day = "check_in_date"
-    bookings = Staging.of(spark, data_dir).bookings(
-        "hotel_name", "channel", day, "customer_id", "booking_status", "net_revenue_idr"
-    )
-    quarter = F.when(CALENDAR.covers(day), F.concat_ws("-Q", F.year(day), F.quarter(day)))
-    axes = ("hotel_name", "channel", "year_quarter")
     measures = {
         "bookings": F.count("*"),
         "cancelled": F.count_if("is_cancelled"),
-        "customers": F.count_distinct("customer_id"),
+        "customers": F.count_distinct("customer"),
         "net_revenue": sum_or_zero("net_revenue_idr"),
     }
+    inputs = {"is_cancelled": is_cancelled(), "customer": empty_to_null(F.col("customer_id"))}
     return (
-        bookings.withColumns(
-            {
-                "year_quarter": quarter,
-                "is_cancelled": is_cancelled(),
-                "customer_id": empty_to_null(F.col("customer_id")),
-            }
-        )
+        bookings.withColumns(inputs)
         .cube(*axes)
-        .agg(
-            F.grouping_id().cast("int").alias("rolled_up"),
-            *[measure.alias(name) for name, measure in measures.items()],
-        )
+        .agg(F.grouping_id().cast("int").alias("rolled_up"), *named(measures))
         .select("rolled_up", *axes, *measures)
     )
 
 
-def booking_pace(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many of each hotel's bookings for a month were in by so many days before arrival."""
+def revenue_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Booking totals for every combination of hotel, channel and quarter of check-in."""
+    day = "check_in_date"
+    bookings = Staging.of(spark, data_dir).bookings(
+        "hotel_name", "channel", day, "customer_id", "booking_status", "net_revenue_idr"
+    )
+    quarter = F.when(CALENDAR.covers(day), F.concat_ws("-Q", F.year(day), F.quarter(day)))
+    return booking_cube(
+        bookings.withColumn("year_quarter", quarter), ("hotel_name", "channel", "year_quarter")
+    )
+
+
+def pace(bookings: DataFrame, days_before: Sequence[int] = PACE_DAYS) -> DataFrame:
+    """Per hotel and month of arrival, the staged bookings made at least so many days ahead."""
     lead = F.datediff("check_in_date", "booking_created_at")
-    counters = {}
-    for days in PACE_DAYS:
-        counters[f"bookings_{days}"] = lead >= days
-        counters[f"cancelled_{days}"] = (lead >= days) & is_cancelled()
-    marks = [
-        {
-            "days_before": F.lit(days),
-            "bookings": F.col(f"bookings_{days}"),
-            "cancelled": F.col(f"cancelled_{days}"),
-            "booked_share": F.col(f"bookings_{days}") / F.col("bookings_0"),
-        }
-        for days in PACE_DAYS
-    ]
+
+    def mark(days: int) -> Column:
+        booked = F.count_if(lead >= days)
+        return F.struct(
+            F.lit(days).alias("days_before"),
+            booked.alias("bookings"),
+            F.count_if((lead >= days) & is_cancelled()).alias("cancelled"),
+            (booked / F.count("*")).alias("booked_share"),
+        )
+
     return (
-        Staging.of(spark, data_dir)
-        .bookings("hotel_name", "check_in_date", "booking_created_at", "booking_status")
-        .where(CALENDAR.covers("check_in_date") & CALENDAR.covers("booking_created_at"))
+        bookings.where(CALENDAR.covers("check_in_date") & CALENDAR.covers("booking_created_at"))
         .where(has_text("hotel_name") & (lead >= 0))
         .groupBy("hotel_name", year_month("check_in_date").alias("year_month"))
-        .agg(*[F.count_if(counted).alias(name) for name, counted in counters.items()])
-        .select("hotel_name", "year_month", rows_of(*marks))
+        .agg(F.array(*map(mark, days_before)).alias("marks"))
+        .select("hotel_name", "year_month", F.inline("marks"))
     )
 
 
-def hotel_daily_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Arrivals, room revenue, restaurant sales and advertising spend per hotel and day.
+def booking_pace(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each hotel's bookings for a month were in by so many days before arrival."""
+    columns = ("hotel_name", "check_in_date", "booking_created_at", "booking_status")
+    return pace(Staging.of(spark, data_dir).bookings(*columns))
+
 
-    Each source is totalled on its own and the totals are stacked, so none multiplies another.
+def stays_by_weekday(bookings: DataFrame, dates: DataFrame) -> DataFrame:
+    """The booking fact's stays per quarter and per weekday of arrival and of departure.
+
+    The date dimension plays three roles: the day of arrival, of departure and of booking.
     """
-    staging = Staging.of(spark, data_dir)
-    hotel = F.coalesce("hotel_name", F.lit(UNKNOWN)).alias("hotel_name")
-
-    def daily(rows: DataFrame, day: str, **measures: Column) -> DataFrame:
-        return (
-            rows.where(CALENDAR.covers(day))
-            .groupBy(hotel, F.col(day).alias("date_day"))
-            .agg(*[measure.alias(name) for name, measure in measures.items()])
+    days = dates.select("date_key", F.struct("year", "quarter", "day_name", "is_weekend"))
+    rows = bookings.where(has_stayed())
+    for role, key in DATE_ROLES.items():
+        rows = look_up(rows, key, days, role)
+    return (
+        rows.where(F.isnotnull("arrival") & F.isnotnull("departure"))
+        .groupBy(
+            "arrival.year",
+            "arrival.quarter",
+            F.col("arrival.day_name").alias("arrival_day"),
+            F.col("departure.day_name").alias("departure_day"),
+        )
+        .agg(
+            F.count("*").alias("stays"),
+            F.count_if("booked.is_weekend").alias("booked_at_weekend"),
+            F.avg("nights").alias("average_nights"),
+            sum_or_zero("net_revenue_idr").alias("net_revenue"),
         )
-
-    bookings = staging.bookings("hotel_name", "check_in_date", "booking_status", "net_revenue_idr")
-    lines = staging.pos("hotel_name", "transaction_date", "total_amount")
-    reports = staging.marketing("hotel_name", "campaign_date", "spend_idr")
-    sources = [
-        daily(
-            bookings.where(has_stayed()),
-            "check_in_date",
-            arrivals=F.count("*"),
-            room_revenue=F.sum("net_revenue_idr"),
-        ),
-        daily(lines, "transaction_date", pos_lines=F.count("*"), fb_amount=F.sum("total_amount")),
-        daily(reports, "campaign_date", ad_spend=F.sum("spend_idr")),
-    ]
-    stacked, keys = union_all(sources, fill_missing=True), ("hotel_name", "date_day")
-    return stacked.groupBy(*keys).agg(
-        *[sum_or_zero(name).alias(name) for name in stacked.columns if name not in keys]
     )
+
+
+def weekday_stay_pattern(spark: SparkSession, data_dir: str) -> DataFrame:
+    """On which weekdays guests arrive and leave in each quarter, for planning the desk's shifts."""
+    star = Star.of(spark, data_dir)
+    columns = (*DATE_ROLES.values(), "booking_status", "nights", "net_revenue_idr")
+    return stays_by_weekday(star.fact(BOOKINGS, *columns), star.dimension(DATE))

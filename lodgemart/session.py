@@ -1,16 +1,14 @@
-"""The Spark session that the command line uses, and running independent jobs side by side."""
+"""The Spark session that the command line uses. The jobs themselves run in any session."""
 
-from collections.abc import Callable, Iterable, Mapping
-from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
+from collections.abc import Mapping
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-Item = TypeVar("Item")
-Result = TypeVar("Result")
-
-CONCURRENT_JOBS = 6
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+# Compressed input grows several times over in a shuffle, so this gives tasks a few hundred MB each.
+INPUT_BYTES_PER_PARTITION = 64 * 1024 * 1024
+# Beyond this the bookkeeping of a shuffle costs more than letting larger partitions spill.
+MAX_SHUFFLE_PARTITIONS = 100_000
 
 # Results do not depend on any of these settings.
 SETTINGS = {
@@ -20,7 +18,6 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    "spark.sql.codegen.cache.maxEntries": "1000",
     # The streams keep one state row per booking or customer, which outgrows the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -38,15 +35,13 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     )
 
 
-def run_together(
-    spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
-) -> dict[Item, Result]:
-    """Submit one Spark action per item at the same time, so that small ones fill idle cores.
+def partitions_for(input_bytes: int, cores: int) -> int:
+    """How many shuffle partitions keep every core busy and each task within its memory."""
+    return min(max(cores, input_bytes // INPUT_BYTES_PER_PARTITION), MAX_SHUFFLE_PARTITIONS)
+
 
-    Every action runs to its end before the first error, if any, is raised.
-    """
-    with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
-        started = {
-            item: pool.submit(inheritable_thread_target(spark)(action), item) for item in items
-        }
-    return {item: future.result() for item, future in started.items()}
+def size_shuffles(spark: SparkSession, input_bytes: int) -> None:
+    """Fit the number of shuffle partitions to the input, unless it has been set."""
+    if spark.conf.get(SHUFFLE_PARTITIONS, None) is None:
+        cores = spark.sparkContext.defaultParallelism
+        spark.conf.set(SHUFFLE_PARTITIONS, partitions_for(input_bytes, cores))

@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from lodgemart.operators.frames import union_all
-from lodgemart.session import run_together
+from lodgemart.parallel import for_each
 from lodgemart.sources.files import FileInfo, data_files
 from lodgemart.sources.large_csv import has_odd_quotes, read_lines, whole_records
 from lodgemart.sources.records import (
-    field_text,
+    field_texts,
     is_misquoted,
     is_mistyped,
     split_fields,
@@ -23,6 +23,7 @@ from lodgemart.sources.warehouse import Warehouse
 
 # A file up to this size is parsed by one task. A larger one is split, at the cost of extra passes.
 SINGLE_TASK_BYTES = 512 * 1024 * 1024
+ROWS_PER_FILE = 1_000_000
 
 _DIALECT = {"header": True, "escape": '"', "encoding": "UTF-8"}
 # Spark always reads one text as null, by default the quoted empty one. With a text that no file
@@ -35,6 +36,7 @@ class MalformedExtract(ValueError):
 
 
 def extract_path(folder: str, table: str) -> str:
+    """Where a table's extract lies."""
     return f"{folder}/{table}.csv"
 
 
@@ -46,16 +48,21 @@ def extract_files(spark: SparkSession, folder: str, table: str) -> list[FileInfo
     return found
 
 
-def write_extract(rows: DataFrame, folder: str, table: str) -> None:
+def write_extract(
+    rows: DataFrame, folder: str, table: str, rows_per_file: int = ROWS_PER_FILE
+) -> None:
     """Export rows so that :func:`read_extract` gives them back exactly."""
     doubles = {
         column.name: F.replace(F.col(column.name).cast(TEXT), F.lit("Infinity"), F.lit("Inf"))
         for column in rows.schema
         if column.dataType == REAL
     }
-    rows.withColumns(doubles).write.options(
-        **_DIALECT, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False, lineSep="\n"
-    ).csv(extract_path(folder, table))
+    (
+        rows.withColumns(doubles)
+        .write.options(**_DIALECT, lineSep="\n", maxRecordsPerFile=rows_per_file)
+        .options(ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+        .csv(extract_path(folder, table))
+    )
 
 
 def read_extract(
@@ -106,13 +113,13 @@ def _texts_by_file(spark: SparkSession, paths: list[str], schema: StructType) ->
 def _texts_by_split(spark: SparkSession, paths: list[str], schema: StructType) -> DataFrame:
     record, fields = F.col("record"), F.col("fields")
     malformed = is_misquoted(record, fields) | (F.size(fields) != len(schema))
-    complaint = F.concat(F.lit("malformed record: "), record)
+    complaint = F.raise_error(F.concat(F.lit("malformed record: "), record))
     return (
         whole_records(read_lines(spark, paths))
         .where((F.col("line_no") > 1) & (record != ""))
         .withColumn("fields", split_fields(record))
-        .select(F.when(malformed, F.raise_error(complaint)).otherwise(fields).alias("fields"))
-        .select(*[field_text(fields, place).alias(name) for place, name in enumerate(schema.names)])
+        .select(F.when(malformed, complaint).otherwise(field_texts(fields)).alias("texts"))
+        .select(*[F.get("texts", place).alias(name) for place, name in enumerate(schema.names)])
     )
 
 
@@ -131,4 +138,4 @@ def load_extracts(
         warehouse.replace(table, read_extract(spark, folder, table), **notes)
         return warehouse.row_count(table)
 
-    return run_together(spark, load, tables)
+    return for_each(spark, load, tables)

@@ -1,6 +1,8 @@
 """The few file operations that DataFrames lack, on whichever file system a path names."""
 
-from dataclasses import dataclass
+import hashlib
+from collections.abc import Iterable
+from dataclasses import astuple, dataclass
 from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
@@ -9,6 +11,8 @@ from pyspark.sql import SparkSession
 
 @dataclass(frozen=True)
 class FileInfo:
+    """A file with its size in bytes and the time of its last change."""
+
     path: str
     size: int
     modified: int
@@ -20,6 +24,7 @@ def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
 
 
 def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``."""
     system, location = _locate(spark, path)
     return system.exists(location)
 
@@ -38,7 +43,26 @@ def data_files(spark: SparkSession, path: str) -> list[FileInfo]:
     return sorted(visible, key=lambda file: file.path)
 
 
+def fingerprint(found: Iterable[FileInfo]) -> str:
+    """A short text that changes whenever one of some files is added, removed or rewritten."""
+    return hashlib.sha256(repr([astuple(file) for file in found]).encode()).hexdigest()
+
+
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """The names of the folders in a folder."""
+    system, location = _locate(spark, path)
+    listed = system.listStatus(location) if system.exists(location) else ()
+    return sorted(status.getPath().getName() for status in listed if status.isDirectory())
+
+
+def total_bytes(spark: SparkSession, path: str) -> int:
+    """The size of everything under ``path``."""
+    system, location = _locate(spark, path)
+    return system.getContentSummary(location).getLength() if system.exists(location) else 0
+
+
 def read_text(spark: SparkSession, path: str) -> str:
+    """The contents of a small file."""
     system, location = _locate(spark, path)
     stream = system.open(location)
     try:

@@ -1,12 +1,20 @@
 """Loading delivered CSV records into the raw tables: by whole file, or with a quarantine."""
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodgemart.operators.frames import select_once
+from lodgemart.operators.frames import Steps, select_once, with_steps
 from lodgemart.operators.skew import spread_join
-from lodgemart.session import run_together
-from lodgemart.sources.records import is_misquoted, layout_fault, split_fields, typed_columns
+from lodgemart.parallel import for_each
+from lodgemart.sources.records import (
+    field_texts,
+    is_misquoted,
+    layout_fault,
+    split_fields,
+    typed_columns,
+)
 from lodgemart.sources.schemas import RAW_SCHEMAS, SCHEMAS
 from lodgemart.sources.scratch import materialize
 from lodgemart.sources.tables import read_table
@@ -18,29 +26,43 @@ _FILE = ("target_table", "file_name")
 
 
 def is_header() -> Column:
+    """Whether a record is the first of its file."""
     return F.col("record_no") == 1
 
 
+@cache
+def _judging() -> Steps:
+    record, fields, texts = F.col("record_text"), F.col("fields"), F.col("texts")
+    fault = F.when(is_header(), None).when(is_misquoted(record, fields), "quoting")
+    for table, schema in RAW_SCHEMAS.items():
+        fault = fault.when(F.col("target_table") == table, layout_fault(texts, schema))
+    return (
+        {"fields": split_fields(record)},
+        {"texts": field_texts(fields)},
+        {"fault": fault.otherwise("field_count")},
+        {"record_text": F.when(F.isnotnull("fault"), record)},
+    )
+
+
 def judge_records(records: DataFrame) -> DataFrame:
-    """Add each record's ``fields`` and its ``fault``: 'quoting', 'field_count', 'type' or null.
+    """Add each record's field ``texts`` and ``fault``: 'quoting', 'field_count', 'type' or null.
 
     Every record is judged alone, so an unclosed quote never swallows the next one. Headers are
-    not judged, and a record for an unknown table has no right number of fields.
+    not judged, and a record for an unknown table has no right number of fields. Only a faulty
+    record keeps its ``record_text``.
     """
-    text, fields = F.col("record_text"), F.col("fields")
-    fault = F.when(is_header(), None).when(is_misquoted(text, fields), "quoting")
-    for table, schema in RAW_SCHEMAS.items():
-        fault = fault.when(F.col("target_table") == table, layout_fault(fields, schema))
-    judged = records.withColumn("fields", split_fields(text)).withColumn(
-        "fault", fault.otherwise("field_count")
-    )
-    return select_once(judged, judged.columns)
+    return select_once(with_steps(records, _judging()), [*records.columns, "texts", "fault"])
+
+
+@cache
+def _raw_columns(table: str) -> list[Column]:
+    return typed_columns(F.col("texts"), RAW_SCHEMAS[table])
 
 
 def sound_rows(judged: DataFrame, table: str, *also: str) -> DataFrame:
     """The faultless records for one raw table as its typed rows."""
-    sound = (F.col("target_table") == table) & ~is_header() & F.col("fault").isNull()
-    return judged.where(sound).select(*also, *typed_columns(F.col("fields"), RAW_SCHEMAS[table]))
+    sound = (F.col("target_table") == table) & ~is_header() & F.isnull("fault")
+    return judged.where(sound).select(*also, *_raw_columns(table))
 
 
 def routed_rows(judged: DataFrame, table: str) -> DataFrame:
@@ -84,9 +106,7 @@ def ingest_landing_files(
     verdicts = warehouse.read(FILE_VERDICTS)
     rejected = verdicts.where(F.col("status") == "rejected").select(*_FILE)
     accepted = spread_join(judged, rejected, _FILE, "left_anti")
-    run_together(
-        spark, lambda table: warehouse.replace(table, sound_rows(accepted, table)), RAW_SCHEMAS
-    )
+    for_each(spark, lambda name: warehouse.replace(name, sound_rows(accepted, name)), RAW_SCHEMAS)
     return verdicts
 
 
@@ -96,7 +116,7 @@ def ingest_quarantine(
     """Load every sound record, and give the quarantine in which the others are set aside."""
     warehouse = Warehouse(spark, warehouse_dir)
     judged = _judged_once(spark, data_dir)
-    run_together(
+    for_each(
         spark,
         lambda table: warehouse.replace(table, routed_rows(judged, table)),
         [*RAW_SCHEMAS, QUARANTINE],

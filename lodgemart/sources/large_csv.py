@@ -13,8 +13,12 @@ from lodgemart.operators.running import min_after, sum_before, with_running
 from lodgemart.operators.skew import spread_join
 from lodgemart.sources.scratch import materialize
 
+# A quote that stays open for longer is taken for a stray one, and fails the load.
+MAX_RECORD_LINES = 1_000_000
+
 
 def has_odd_quotes(line: Column) -> Column:
+    """Whether a line opens a quote that it does not close, or closes an earlier line's."""
     return (F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))) % 2 == 1
 
 
@@ -54,15 +58,17 @@ def _lines_of_long_records(numbered: DataFrame) -> DataFrame:
         closed_at=min_after(F.col("line_no")),
     )
     unclosed = F.raise_error(F.concat(F.lit("malformed record: unclosed quote in "), F.col("file")))
+    is_closed = F.col("closed_at") - F.col("line_no") < MAX_RECORD_LINES
+    last_line = F.when(is_closed, F.col("closed_at")).otherwise(unclosed)
     return paired.where(F.col("odd_before") % 2 == 0).select(
         "file",
         F.col("line_no").alias("opened_at"),
-        F.explode(F.sequence("line_no", F.coalesce("closed_at", unclosed))).alias("line_no"),
+        F.explode(F.sequence("line_no", last_line)).alias("line_no"),
     )
 
 
 def whole_records(lines: DataFrame) -> DataFrame:
-    """Each ``record`` of :func:`read_lines` without its line end, and the ``line_no`` it starts on."""
+    """Each ``record`` of :func:`read_lines` without its line end, with its first ``line_no``."""
     numbered = _numbered(lines)
     marked = spread_join(
         numbered, materialize(_lines_of_long_records(numbered)), ["file", "line_no"]

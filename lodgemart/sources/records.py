@@ -29,12 +29,15 @@ def is_misquoted(record: Column, fields: Column) -> Column:
     return F.array_join(fields, ",") != record
 
 
-def field_text(fields: Column, place: int) -> Column:
-    """The text of one field. Only an unquoted empty field is null."""
-    field = F.get(fields, place)
-    inner = F.substr(field, F.lit(2), F.length(field) - 2)
-    unquoted = F.replace(inner, F.lit('""'), F.lit('"'))
-    return F.when(field.startswith('"'), unquoted).when(field != "", field)
+def field_texts(fields: Column) -> Column:
+    """What the fields say, without their quoting. Only an unquoted empty field is null."""
+
+    def unquote(field: Column) -> Column:
+        inner = F.substr(field, F.lit(2), F.length(field) - 2)
+        unquoted = F.replace(inner, F.lit('""'), F.lit('"'))
+        return F.when(field.startswith('"'), unquoted).when(field != "", field)
+
+    return F.transform(fields, unquote)
 
 
 def typed_value(text: Column, column: StructField) -> Column:
@@ -49,18 +52,18 @@ def is_mistyped(text: Column, column: StructField) -> Column:
     return (text != "") & typed_value(text, column).isNull()
 
 
-def layout_fault(fields: Column, schema: StructType) -> Column:
-    """'field_count' or 'type' if well-quoted fields do not fit the schema; otherwise null."""
-    fault = F.when(~F.array_size(fields).eqNullSafe(len(schema)), "field_count")
+def layout_fault(texts: Column, schema: StructType) -> Column:
+    """'field_count' or 'type' if a record's field texts do not fit the schema; otherwise null."""
+    fault = F.when(~F.array_size(texts).eqNullSafe(len(schema)), "field_count")
     for place, column in enumerate(schema):
         if column.dataType != TEXT:
-            fault = fault.when(is_mistyped(field_text(fields, place), column), "type")
+            fault = fault.when(is_mistyped(F.get(texts, place), column), "type")
     return fault
 
 
-def typed_columns(fields: Column, schema: StructType) -> list[Column]:
-    """The schema's columns, taken from a sound record's fields by position."""
+def typed_columns(texts: Column, schema: StructType) -> list[Column]:
+    """The schema's columns, taken from a sound record's field texts by position."""
     return [
-        typed_value(field_text(fields, place), column).alias(column.name)
+        typed_value(F.get(texts, place), column).alias(column.name)
         for place, column in enumerate(schema)
     ]

@@ -8,7 +8,7 @@ names the table's current folders::
     <root>/<table>/receipts/<version>.json
 
 Readers follow the latest receipt, so they never see the output of a write that did not finish.
-Nothing is deleted: superseded folders are left to the storage's retention rules.
+Nothing is deleted, since a reader may still be at work on an earlier version.
 """
 
 import json
@@ -22,14 +22,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lodgemart.operators.dedupe import keep_first
+from lodgemart.operators.frames import union_all
 from lodgemart.operators.merge import overlay, with_keys_of
-from lodgemart.operators.skew import estimated_bytes
 from lodgemart.sources import files
 from lodgemart.sources.scratch import scratch_folder
 
-# Upserts are folded together once a table has this many folders.
+# A table's newest folders are merged once it has this many.
 MAX_FOLDERS = 24
 _REVISION = "_revision"
+_RECEIPTS = "receipts"
 
 
 class Batch(NamedTuple):
@@ -43,18 +44,22 @@ class Batch(NamedTuple):
 class Receipt:
     """A table's state after one write.
 
-    ``folders`` are its current ones, oldest first, and ``batches`` gives the last batch taken from
-    each source. If there are ``keys``, later folders revise the rows of earlier ones.
+    ``folders`` are its current ones, oldest first. The last ``revisions`` of them replace earlier
+    rows with the same ``keys``. The first has a subfolder for each value of the column
+    ``partition_by``, if there is one. ``batches`` gives the last batch taken from each source.
     """
 
     version: int = 0
     folders: list[str] = field(default_factory=list)
-    batches: dict[str, int] = field(default_factory=dict)
+    revisions: int = 0
     keys: list[str] = field(default_factory=list)
+    partition_by: str | None = None
+    batches: dict[str, int] = field(default_factory=dict)
     schema: dict[str, Any] = field(default_factory=dict)
     notes: dict[str, Any] = field(default_factory=dict)
 
     def holds(self, batch: Batch | None) -> bool:
+        """Whether the batch has been applied."""
         return batch is not None and self.batches.get(batch.source, -1) >= batch.number
 
 
@@ -89,8 +94,13 @@ class Warehouse:
         return receipts[::-1]
 
     def exists(self, table: str) -> bool:
+        """Whether a write to the table has ever finished."""
         return self.receipt(table).version > 0
 
+    def tables(self) -> list[str]:
+        """The names of all published tables."""
+        return [name for name in files.folder_names(self.spark, self.root) if self.exists(name)]
+
     def row_count(self, table: str) -> int:
         """The table's rows. Unless it has revisions, only the files' footers are read."""
         return self.read(table).count()
@@ -100,49 +110,50 @@ class Warehouse:
         receipt = self.receipt(table)
         if not receipt.folders:
             raise FileNotFoundError(f"no table {table} has been published under {self.root}")
-        base, *later = receipt.folders
-        if receipt.keys and later:
-            rows = overlay(
-                self.scan(table, [base]), self.scan(table, later), receipt.keys, _REVISION
-            )
-        else:
-            rows = self.scan(table, receipt.folders)
+        plain = len(receipt.folders) - receipt.revisions
+        rows = self._scan(table, receipt.folders[:plain])
+        if receipt.revisions:
+            revised = self._scan(table, receipt.folders[plain:])
+            rows = overlay(rows, revised, receipt.keys, _REVISION)
         return rows.drop(_REVISION)
 
+    def read_last_write(self, table: str) -> DataFrame:
+        """The rows of the last write, and of any earlier ones that have been merged with it."""
+        return self._scan(table, self.receipt(table).folders[-1:]).drop(_REVISION)
+
     def read_keys(self, table: str, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
         """One current row for each key of ``wanted`` that the table has, in the same columns."""
-        if not self.exists(table):
-            return wanted.where(F.lit(False))
         schema = StructType(list(wanted.schema)).add(_REVISION, "integer")
-        stored = self.scan(table, self.receipt(table).folders, schema)
-        found = with_keys_of(stored, wanted, keys)
+        found = with_keys_of(self._scan(table, self.receipt(table).folders, schema), wanted, keys)
         return keep_first(found, keys, [F.desc(_REVISION)]).drop(_REVISION)
 
-    def scan(
-        self, table: str, folders: Iterable[str], schema: StructType | None = None
-    ) -> DataFrame:
-        """The rows as they lie in some of a table's folders; columns that one lacks are null."""
-        layout = schema or StructType.fromJson(self.receipt(table).schema)
-        return self.spark.read.schema(layout).parquet(*self.paths(table, folders))
+    def current_paths(self, table: str) -> list[str]:
+        """Where the table's current folders lie."""
+        return self._paths(table, self.receipt(table).folders)
 
-    def paths(self, table: str, folders: Iterable[str] = ()) -> list[str]:
-        """Where some folders of a table lie; by default its current ones."""
-        return [f"{self.root}/{table}/{name}" for name in folders or self.receipt(table).folders]
+    def superseded_paths(self, table: str) -> list[str]:
+        """The folders of earlier versions and of unfinished writes, for whoever clears storage."""
+        found = files.folder_names(self.spark, f"{self.root}/{table}")
+        needed = {_RECEIPTS, *self.receipt(table).folders}
+        return self._paths(table, [name for name in found if name not in needed])
 
-    def replace(self, table: str, rows: DataFrame, **notes: Any) -> None:
+    def replace(
+        self, table: str, rows: DataFrame, partition_by: str | None = None, **notes: Any
+    ) -> None:
         """Start the table afresh with these rows, forgetting which batches it held."""
-        self._write(table, rows, Receipt(self.receipt(table).version, notes=notes))
+        fresh = Receipt(self.receipt(table).version, partition_by=partition_by, notes=notes)
+        self._write(table, rows, fresh)
 
     def append(self, table: str, rows: DataFrame, batch: Batch | None = None, **notes: Any) -> None:
-        """Add rows, unless the table already holds the batch."""
+        """Add rows, unless the table already holds the batch. Earlier files are not touched."""
         before = self.receipt(table)
-        if before.keys:
-            raise ValueError(f"{table} is kept by key, so rows must be upserted into it")
+        if before.revisions:
+            raise ValueError(f"{table} has been upserted into, so compact it before appending")
         self._write(table, rows, replace(before, notes=notes), batch)
 
     def rewrite(self, table: str, rows: DataFrame, batch: Batch | None = None) -> None:
         """Store what the whole table becomes after a batch, unless it already holds the batch."""
-        self._write(table, rows, replace(self.receipt(table), folders=[], keys=[]), batch)
+        self._write(table, rows, replace(self.receipt(table), folders=[], revisions=0), batch)
 
     def upsert(
         self, table: str, rows: DataFrame, keys: Sequence[str], batch: Batch | None = None
@@ -152,10 +163,31 @@ class Warehouse:
         Only the new rows are written, so the cost follows the size of the change, not the table.
         """
         before = self.receipt(table)
+        revisions = before.revisions + 1 if before.folders else 0
         revised = rows.withColumn(_REVISION, F.lit(before.version + 1))
-        self._write(table, revised, replace(before, keys=list(keys)), batch)
-        if len(self.receipt(table).folders) >= MAX_FOLDERS:
-            self._fold_revisions(table)
+        self._write(table, revised, replace(before, keys=list(keys), revisions=revisions), batch)
+        self.tidy(table)
+
+    def tidy(self, table: str) -> None:
+        """Merge the newest folders of a table that has come to have many.
+
+        A folder is taken only once the newer ones outweigh it, so no row is rewritten often.
+        """
+        receipt = self.receipt(table)
+        if len(receipt.folders) < MAX_FOLDERS:
+            return
+        sizes = [files.total_bytes(self.spark, path) for path in self.current_paths(table)]
+        outweighed = (place for place, size in enumerate(sizes) if 2 * size <= sum(sizes[place:]))
+        kept = next(outweighed, len(sizes) - 2)
+        merged = receipt.folders[kept:]
+        rows, onto = self._scan(table, merged), replace(receipt, folders=receipt.folders[:kept])
+        if not receipt.revisions:
+            self._write(table, rows, onto)
+        elif len(merged) <= receipt.revisions:
+            latest = keep_first(rows, receipt.keys, [F.desc(_REVISION)])
+            self._write(table, latest, replace(onto, revisions=receipt.revisions - len(merged) + 1))
+        else:
+            self.compact(table)
 
     def compact(self, table: str) -> None:
         """Store the current rows as one plain Parquet folder, which any tool can read."""
@@ -167,22 +199,30 @@ class Warehouse:
         files.create_text(self.spark, path, json.dumps(asdict(receipt)))
         self._latest[table] = receipt
 
-    def _fold_revisions(self, table: str) -> None:
-        """Reduce the revisions to one folder; rewrite the base too only once they outweigh it."""
-        receipt = self.receipt(table)
-        base, *later = receipt.folders
-        revisions = self.scan(table, later)
-        if estimated_bytes(revisions) >= estimated_bytes(self.scan(table, [base])):
-            self.compact(table)
-        else:
-            latest = keep_first(revisions, receipt.keys, [F.desc(_REVISION)])
-            self._write(table, latest, replace(receipt, folders=[base]))
-
-    def _write(self, table: str, rows: DataFrame, onto: Receipt, batch: Batch | None = None) -> None:
+    def _scan(
+        self, table: str, folders: Iterable[str], schema: StructType | None = None
+    ) -> DataFrame:
+        """The rows as they lie in some of a table's folders; columns that one lacks are null."""
+        receipt, paths = self._latest[table], self._paths(table, folders)
+        layout = schema or StructType.fromJson(receipt.schema)
+        reader = self.spark.read.schema(layout)
+        if not receipt.partition_by:
+            return reader.parquet(*paths)
+        # Spark cannot read a partitioned folder and plain ones in one scan.
+        parts = [reader.parquet(*part) for part in (paths[:1], paths[1:]) if part]
+        return union_all(parts).select(layout.names)
+
+    def _write(
+        self, table: str, rows: DataFrame, onto: Receipt, batch: Batch | None = None
+    ) -> None:
         if onto.holds(batch):
             return
         folder = f"data-{uuid4().hex}"
-        rows.write.parquet(f"{self.root}/{table}/{folder}")
+        partition_by = None if onto.folders else onto.partition_by
+        if partition_by:
+            # Gathers each value's rows into few files, but splits a hot value over many tasks.
+            rows = rows.hint("rebalance", partition_by)
+        rows.write.parquet(f"{self.root}/{table}/{folder}", partitionBy=partition_by)
         receipt = replace(
             onto,
             version=onto.version + 1,
@@ -192,9 +232,12 @@ class Warehouse:
         )
         self.publish(table, receipt)
 
+    def _paths(self, table: str, folders: Iterable[str]) -> list[str]:
+        return [f"{self.root}/{table}/{name}" for name in folders]
+
     def _load_receipt(self, table: str, version: int) -> Receipt:
         text = files.read_text(self.spark, self._receipt_path(table, version))
         return Receipt(**json.loads(text))
 
     def _receipt_path(self, table: str, version: int) -> str:
-        return f"{self.root}/{table}/receipts/{version:08d}.json"
+        return f"{self.root}/{table}/{_RECEIPTS}/{version:08d}.json"

@@ -1,8 +1,8 @@
 """Plain DuckDB statements of what the jobs return, against which the tests hold them.
 
 A statement lies in the ``sql`` folder beside its job, under the job's name. It is written to be
-obviously right rather than fast. It may select from other statements by name, and use the shorthands
-below as ``$name(column)``.
+obviously right rather than fast. It may select from other statements by name, and use the
+shorthands below as ``$name(column)``.
 """
 
 import re

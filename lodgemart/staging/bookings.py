@@ -34,6 +34,30 @@ BOOKING_COLUMNS = (
     "net_revenue_idr",
 )
 
+# Staged columns, by kind, with the raw column that each is read from.
+_RAW_TEXTS = {
+    "booking_id": "bookingid",
+    "hotel_name": "hotel_name",
+    "room_type": "roomtype",
+    "customer_id": "customer_id",
+    "customer_name": "customername",
+    "booking_status": "booking_status",
+    "channel": "channel",
+    "booking_source": "bookingsource",
+    "currency": "currency",
+    "is_loyalty_member": "is_loyalty_member",
+}
+_RAW_DATES = {
+    "check_in_date": "checkindate",
+    "stated_check_out": "check_out_date",
+    "booking_created_at": "created_at",
+}
+_RAW_AMOUNTS = {
+    "rate_per_night": "ratepernight",
+    "stated_amount": "totalrevenue_idr",
+    "discount_pct": "discount_pct",
+}
+
 
 def status_label(trimmed: Column) -> Column:
     """The standard booking status, or 'Unknown'."""
@@ -72,32 +96,21 @@ def net_of_discount(gross: Column, discount: Column) -> Column:
 
 @cache
 def _cleaning() -> Steps:
+    # Trimming and casting in one step would generate a method too long for the JVM to compile.
+    trimmed = {name: trim_ws(raw_name) for name, raw_name in _RAW_TEXTS.items()}
     typed = {
-        "booking_id": trim_ws("bookingid"),
-        "hotel_name": trim_ws("hotel_name"),
-        "room_type": trim_ws("roomtype"),
-        "customer_id": trim_ws("customer_id"),
-        "customer_name": trim_ws("customername"),
-        "customer_email": clean_email("customer_email"),
-        "booking_status": trim_ws("booking_status"),
-        "channel": trim_ws("channel"),
-        "booking_source": trim_ws("bookingsource"),
-        "currency": F.upper(trim_ws("currency")),
-        "is_loyalty_member": trim_ws("is_loyalty_member"),
-        "check_in_date": safe_date(F.col("checkindate")),
-        "stated_check_out": safe_date(F.col("check_out_date")),
-        "booking_created_at": safe_date(F.col("created_at")),
-        "rate_per_night": safe_decimal(F.col("ratepernight")),
-        "stated_amount": safe_decimal(F.col("totalrevenue_idr")),
-        "discount_pct": safe_decimal(F.col("discount_pct")),
-    }
-    nights, exchange_rate = F.col("nights"), fixed_rate(F.col("currency"))
-    charge = room_charge(F.col("rate_per_night"), nights, exchange_rate)
-    standardised = {
         **{name: as_label(F.col(name)) for name in ("room_type", "channel", "booking_source")},
+        **{name: safe_date(F.col(raw_name)) for name, raw_name in _RAW_DATES.items()},
+        **{name: safe_decimal(F.col(raw_name)) for name, raw_name in _RAW_AMOUNTS.items()},
         "customer_name": empty_to_null(F.col("customer_name")),
+        "customer_email": clean_email("customer_email"),
         "booking_status": status_label(F.col("booking_status")),
+        "currency": F.upper("currency"),
         "is_loyalty_member": parse_bool(F.col("is_loyalty_member")),
+    }
+    nights, exchange_rate = F.col("nights"), fixed_rate(F.col("currency"))
+    charge = room_charge(F.col("rate_per_night"), nights, exchange_rate)
+    repaired = {
         "check_out_date": repair_end_date(
             F.col("stated_check_out"), F.col("check_in_date"), nights
         ),
@@ -105,7 +118,7 @@ def _cleaning() -> Steps:
         "gross_revenue_idr": gross_revenue(F.col("stated_amount"), charge),
     }
     net = {"net_revenue_idr": net_of_discount(F.col("gross_revenue_idr"), F.col("discount_pct"))}
-    return typed, standardised, net
+    return trimmed, typed, repaired, net
 
 
 def stage_bookings(raw: DataFrame, *columns: str) -> DataFrame:

@@ -8,19 +8,35 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodgemart.business import GUEST
+from lodgemart.parallel import for_each, once
+from lodgemart.sources.schemas import LOOKUP_SCHEMAS
 from lodgemart.sources.scratch import materialize
-from lodgemart.sources.tables import read_table
+from lodgemart.sources.tables import TableReader, read_table
+from lodgemart.sources.warehouse import Warehouse
 from lodgemart.staging.bookings import stage_bookings
 from lodgemart.staging.customers import stage_customers
 from lodgemart.staging.marketing import stage_marketing
 from lodgemart.staging.pos import POS_COLUMNS, clean_lines, stage_pos
 
+# The warehouse's copy of the staged point-of-sale lines. Theirs is the only staging that needs a
+# shuffle, and most reports start from them.
+STAGED_LINES = "staged_pos_lines"
+
 
 def is_personal_id() -> Column:
     """Whether ``customer_id`` can stand for a person: it is not null, empty or the guest id."""
     return ~F.col("customer_id").isin("", GUEST)
 
 
+def _line_source_versions(warehouse: Warehouse) -> list[int]:
+    return [warehouse.receipt(table).version for table in ("raw_pos_transactions", *LOOKUP_SCHEMAS)]
+
+
+def _has_current_lines(warehouse: Warehouse) -> bool:
+    made_from = warehouse.receipt(STAGED_LINES).notes.get("made_from")
+    return made_from is not None and made_from == _line_source_versions(warehouse)
+
+
 @dataclass(frozen=True)
 class Staging:
     """Lazy, cleaned views of the tables that ``read`` supplies by name.
@@ -29,32 +45,55 @@ class Staging:
     """
 
     spark: SparkSession
-    read: Callable[[str], DataFrame]
-    stored_pos: DataFrame | None = None
+    read: TableReader
+    shared_pos: Callable[[], DataFrame] | None = None
 
     @classmethod
     def of(cls, spark: SparkSession, data_dir: str) -> "Staging":
-        """Staging over the Parquet tables in a folder."""
+        """Staging over the source tables in a folder, which may be a warehouse."""
+        warehouse = Warehouse(spark, data_dir)
+        if _has_current_lines(warehouse):
+            return cls.kept_in(warehouse)
         return cls(spark, cache(partial(read_table, spark, data_dir)))
 
+    @classmethod
+    def kept_in(cls, warehouse: Warehouse) -> "Staging":
+        """Staging over a warehouse's raw tables that stores its lines there for later jobs."""
+        staging = cls(warehouse.spark, cache(partial(read_table, warehouse.spark, warehouse.root)))
+
+        def lines() -> DataFrame:
+            if not _has_current_lines(warehouse):
+                versions = _line_source_versions(warehouse)
+                warehouse.replace(STAGED_LINES, staging.pos(), made_from=versions)
+            return warehouse.read(STAGED_LINES)
+
+        return replace(staging, shared_pos=once(lines))
+
+    def sharing_pos(self, *columns: str) -> "Staging":
+        """Staging whose readers share one copy of these columns of the lines, made on first use."""
+        if self.shared_pos:
+            return self
+        return replace(self, shared_pos=once(lambda: materialize(self.pos(*columns))))
+
     def bookings(self, *columns: str) -> DataFrame:
+        """One row per raw booking; see :func:`stage_bookings`."""
         return stage_bookings(self.read("raw_bookings"), *columns)
 
     def customers(self, *columns: str) -> DataFrame:
+        """One row per raw profile; see :func:`stage_customers`."""
         return stage_customers(self.read("raw_customers"), *columns)
 
     def marketing(self, *columns: str) -> DataFrame:
+        """One row per raw report line; see :func:`stage_marketing`."""
         return stage_marketing(self.read("raw_marketing_performance"), *columns)
 
     def pos(self, *columns: str) -> DataFrame:
-        if self.stored_pos is not None:
-            return self.stored_pos.select(*columns or POS_COLUMNS)
+        """One line per raw transaction id; see :func:`stage_pos`."""
+        wanted = columns or POS_COLUMNS
+        if self.shared_pos and set(wanted) <= set(self.shared_pos().columns):
+            return self.shared_pos().select(*wanted)
         return stage_pos(self.read("raw_pos_transactions"), self.read, *columns)
 
-    def sharing_pos(self, *columns: str) -> "Staging":
-        """Stage the lines now, so that several readers share the one shuffle that staging has."""
-        return replace(self, stored_pos=materialize(self.pos(*columns)))
-
     def pos_with_repeats(self, *columns: str) -> DataFrame:
         """Every raw line cleaned, re-sent ones included. It needs no shuffle."""
         return clean_lines(self.read("raw_pos_transactions"), self.read, *columns)
@@ -63,6 +102,12 @@ class Staging:
         """A staging model by its name in the warehouse."""
         return STAGING_MODELS[name](self, *columns)
 
+    def create_views(self) -> None:
+        """Offer the four models to SQL as temporary views."""
+        for_each(
+            self.spark, lambda name: self.model(name).createOrReplaceTempView(name), STAGING_MODELS
+        )
+
     def known_customers(self) -> DataFrame:
         """The distinct ids of the people who have a profile."""
         return self.customers("customer_id").where(is_personal_id()).distinct()

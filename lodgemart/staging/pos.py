@@ -41,7 +41,7 @@ POS_COLUMNS = (
 DATE_LAYOUTS = ("YYYY-MM-DD", "YYYYMMDD", "DD Mon YYYY", "DD/MM/YYYY", "MM-DD-YYYY")
 
 # Columns in which a hand-kept list overrules the line: the list, its key and the last resort.
-_LISTED = {
+LISTED_COLUMNS = {
     "hotel_name": ("outlet_hotels", "outlet_name", UNKNOWN),
     "category": ("menu_categories", "item_name", DEFAULT_CATEGORY),
 }
@@ -110,7 +110,7 @@ def clean_lines(lines: DataFrame, read: TableReader, *columns: str) -> DataFrame
     and ``raw_id``, the untrimmed id by which lines are deduplicated.
     """
     lines = with_steps(lines, _cleaning())
-    for name, (table, key, last_resort) in _LISTED.items():
+    for name, (table, key, last_resort) in LISTED_COLUMNS.items():
         if name in (columns or POS_COLUMNS):
             own = F.coalesce(empty_to_null(F.col(name)), F.lit(last_resort))
             lines = look_up(lines, key, read(table).select(key, name), name, default=own)

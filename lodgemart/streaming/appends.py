@@ -1,5 +1,7 @@
 """Streams that append each arriving row to a table, with no state of their own."""
 
+from functools import cache
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -9,7 +11,7 @@ from lodgemart.marts.facts import fact_rows
 from lodgemart.marts.star import Star
 from lodgemart.operators.frames import union_all
 from lodgemart.operators.lookups import AUDIT_COLUMNS, with_audit_times
-from lodgemart.session import run_together
+from lodgemart.parallel import for_each, together
 from lodgemart.sources.landing import QUARANTINE, is_header, judge_records, routed_rows
 from lodgemart.sources.schemas import RAW_SCHEMAS
 from lodgemart.sources.scratch import materialize
@@ -29,18 +31,21 @@ def start_landing_ingest(
     Each table records the batch for itself, so after a stop only those that lack it are written.
     """
 
-    def route(arrived: DataFrame, batch: Batch) -> None:
-        judged = judge_records(arrived).persist()
-        outputs = {table: routed_rows(judged, table) for table in (*RAW_SCHEMAS, QUARANTINE)}
-        outputs[HEADERS] = judged.where(is_header()).select("target_table", "file_name")
+    def route(judged: DataFrame, batch: Batch) -> None:
+        headers = judged.where(is_header()).select("target_table", "file_name")
+
+        def append(table: str) -> None:
+            rows = headers if table == HEADERS else routed_rows(judged, table)
+            warehouse.append(table, rows, batch)
+            warehouse.tidy(table)
+
+        judged.persist()
         try:
-            run_together(
-                warehouse.spark, lambda table: warehouse.append(table, outputs[table], batch), outputs
-            )
+            for_each(warehouse.spark, append, (*RAW_SCHEMAS, QUARANTINE, HEADERS))
         finally:
             judged.unpersist()
 
-    return start_stream(records, warehouse, "landing_records", route, every)
+    return start_stream(judge_records(records), warehouse, "landing_records", route, every)
 
 
 def landing_totals(warehouse: Warehouse) -> DataFrame:
@@ -75,13 +80,14 @@ def start_fact_bookings(
     bookings: DataFrame, warehouse: Warehouse, star: Star, every: str | None = None
 ) -> StreamingQuery:
     """Clean arriving bookings, key them by the star's dimensions and append them to the fact."""
+    key_pairs = cache(star.key_pairs)
 
-    def append(arrived: DataFrame, batch: Batch) -> None:
-        staged = stage_bookings(arrived, *BOOKINGS.staged_columns())
-        facts = fact_rows(staged, BOOKINGS, star.key_pairs, unknown_members=star.unknown_members)
+    def append(staged: DataFrame, batch: Batch) -> None:
+        facts = fact_rows(staged, BOOKINGS, key_pairs, unknown_members=star.unknown_members)
         warehouse.append(BOOKINGS.name, with_audit_times(facts), batch)
+        warehouse.tidy(BOOKINGS.name)
 
-    return start_stream(bookings, warehouse, BOOKINGS.name, append, every)
+    return start_stream(stage_bookings(bookings), warehouse, BOOKINGS.name, append, every)
 
 
 def stream_fact_bookings(
@@ -89,7 +95,11 @@ def stream_fact_bookings(
 ) -> DataFrame:
     """Build the booking fact by streaming the raw bookings past fixed customers and dates."""
     warehouse, staging = Warehouse(spark, warehouse_dir), Staging.of(spark, data_dir)
-    star = Star(staging, stored={CUSTOMER.name: materialize(Star(staging).key_pairs(CUSTOMER))})
-    bookings = backfill_stream(warehouse, data_dir, BOOKINGS.raw)
+    customers, bookings = together(
+        spark,
+        lambda: materialize(Star(staging).key_pairs(CUSTOMER)),
+        lambda: backfill_stream(warehouse, data_dir, BOOKINGS.raw),
+    )
+    star = Star(staging, stored={CUSTOMER.name: customers})
     start_fact_bookings(bookings, warehouse, star).awaitTermination()
     return warehouse.read(BOOKINGS.name).drop(*AUDIT_COLUMNS)

@@ -25,7 +25,7 @@ MARKETING_DAILY = "marketing_daily"
 def start_booking_state(
     changes: DataFrame, warehouse: Warehouse, every: str | None = None
 ) -> StreamingQuery:
-    """Keep each booking's latest change, its number of changes and whether it ever was cancelled."""
+    """Keep each booking's latest change, how many it has had and whether any cancelled it."""
     held = ("hotel_name", "check_in_date", "booking_status", "net_revenue_idr")
     states = (
         booking_changes(changes, *held)

@@ -14,19 +14,20 @@ NO_BREAK, WIDE_SPACE = "\N{NO-BREAK SPACE}", "\N{IDEOGRAPHIC SPACE}"
 BLANKS = [None, "", " ", f"\t{NO_BREAK}"]
 CUSTOMERS = [*["C1"] * 14, *(f"C{n}" for n in range(2, 22)), " C2\n", "c1", "GUEST", *BLANKS]
 LATE_CUSTOMERS = ["L1", "L1", "L2", " L2", "L3"]
+LINE_IDS = [*[None] * 200, *(f"T{n}" for n in range(600)), *[" T1", "", " "] * 3]
 HOTELS = [*["Cove"] * 8, *["Ridge"] * 4, f"{WIDE_SPACE}Cove ", "COVE", "Éze", *BLANKS]
 LABELS = ["walk-in GUEST", " o'neil 2nd", "éTÉ/été", "a\tb(c)d\\e", "Direct", "DIRECT", *BLANKS]
 DAYS = [str(date(2024, 2, 25) + timedelta(n)) for n in (0, 1, 2, 3, 4, 5, 7, 9, 40, 190, 200, -364)]
 DATES = [
     *DAYS * 5,
-    *["2024-3-1", "2024-03-02T10:00", "2024-03-02 junk\n", "2023-02-29", "0000-01-01", "0001-01-01"],
-    *["9999-12-31", "2019-12-31", "2020-01-01", "2024-12-31", "2025-01-01", " 2024-03-01", "2024"],
-    *["2024-03-01\n", "1582-10-10", "01/03/2024", *BLANKS],
+    *["2024-3-1", "2024-03-02T10:00", "2024-03-02 junk\n", "2023-02-29", "0000-01-01"],
+    *["0001-01-01", "9999-12-31", "2019-12-31", "2020-01-01", "2024-12-31", "2025-01-01"],
+    *[" 2024-03-01", "2024", "2024-03-01\n", "1582-10-10", "01/03/2024", *BLANKS],
 ]
 TILL_DATES = [
     *["2024-02-29", "20240301", "01 mar 2024", "02/03/2024", "02-27-2024", " 2024-02-26\t"] * 6,
-    *["2023-03-03", "29 FEB 2023", "31/04/2024", "13-13-2024", "01 Foo 2024", "00000101", "2024-3-1"],
-    *["03/25/2024", "19700101", "01/02-2024", "00/01/2024", *BLANKS],
+    *["2023-03-03", "29 FEB 2023", "31/04/2024", "13-13-2024", "01 Foo 2024", "00000101"],
+    *["2024-3-1", "03/25/2024", "19700101", "01/02-2024", "00/01/2024", *BLANKS],
 ]
 DOUBLES = [
     *[100.0, 100.0, 250.5, 1_580_000.0, 1_581_580.0, 33.333333333] * 3,
@@ -37,12 +38,19 @@ MONEY_TEXTS = [
     *["Rp 5", "idr 5", "1e40", "1 000", "NaN", "ID,R5", "(5)", *BLANKS],
 ]
 STATUSES = [*["checked in", "COMPLETED ", "Checked_Out"] * 3, "cnx", "Cancel", "no-show", "confirm"]
-ITEMS = [*["kopi", "Coffee (HOT)", "taco", "TACO ", "duck bowl", "nasi_goreng", "Açaí"] * 3, *BLANKS]
-NAMES = ["Ana Lim", "ana lim", "Ana Lin", "Anna Lim", "Ana Lmi", "Ána Lim", "Ana Lim🌴", "A", "B", "Ab"]
+ITEMS = [
+    *["kopi", "Coffee (HOT)", "taco", "TACO ", "duck bowl", "nasi_goreng", "Açaí"] * 3,
+    *BLANKS,
+]
+NAMES = [
+    *["Ana Lim", "ana lim", "Ana Lin", "Anna Lim", "Ana Lmi", "Ána Lim", "Ana Lim🌴"],
+    *["A", "B", "Ab"],
+]
 EMAILS = [
     *(f"guest{n}@mail.test" for n in range(90)),
     *["none@desk.test"] * 15,
-    *[" A B@Mail.test", "a@b", "a@.b", "a@b.", "a@@b.c", "a\t@b.c", "a\v@b.c", "a@b..", *BLANKS] * 3,
+    *[" A B@Mail.test", "a@b", "a@.b", "a@b.", "a@@b.c", "a\t@b.c", "a\v@b.c", "a@b.."] * 3,
+    *BLANKS * 3,
 ]
 PHONES = [*(f"+999 {n:07d}" for n in range(120)), "(999)0000001", "123456", "n/a", *BLANKS * 10]
 
@@ -78,7 +86,7 @@ POOLS = {
         "joined_date": ["2020-01-01", "2021-1-1", "junk", None],
     },
     "raw_pos_transactions": {
-        "pos_transaction_id": [*[None] * 200, *(f"T{n}" for n in range(600)), *[" T1", "", " "] * 3],
+        "pos_transaction_id": LINE_IDS,
         "outlet_name": [*["Cove Bar"] * 8, " Ridge Grill", "cove bar", "Stall", *BLANKS],
         "hotel_name": [*HOTELS, "Unknown", "Only Here"],
         "transaction_date": TILL_DATES,
@@ -109,7 +117,10 @@ POOLS = {
 }
 ROWS = dict(zip(RAW_SCHEMAS, (500, 200, 1200, 250)))
 MOMENTS = [datetime(2024, 2, 26) + timedelta(hours=h) for h in (0, 0, 6, 5.999, 24, 47, 72, 100)]
-BROKEN_FIELDS = ['a"b', '"open', '"a"b', '""', '"5"', " 5", "five", "9" * 19, "+7", "-Inf", "1e3", "a,b"]
+BROKEN_FIELDS = [
+    *['a"b', '"open', '"a"b', '""', '"5"'],
+    *[" 5", "five", "9" * 19, "+7", "-Inf", "1e3", "a,b"],
+]
 
 
 def _draw(rng: random.Random, table: str, **pools: list) -> dict:
