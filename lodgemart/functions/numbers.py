@@ -1,5 +1,7 @@
 """Money and ratios."""
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -10,14 +12,29 @@ MONEY = "decimal(38,9)"
 PLAIN_NUMBER = r"[+-]?(?:\d++\.?\d*+|\.\d++)"
 EXPONENT = r"[eE][+-]?\d++"
 
+# Splits any amount into two parts that each fit a long.
+_WORD = 2**40
+
 
 def safe_decimal(value: Column) -> Column:
     """A double as money, by its shortest decimal form; null for NaN, infinity or overflow."""
-    # Before version 19, Java prints some large doubles with needless digits: 2e23 as 1.99...98e23.
-    *shorter, exact = [F.format_string(f"%.{places}e", value) for places in (14, 15, 16)]
-    shortest = F.coalesce(*[F.when(text.cast("double") == value, text) for text in shorter], exact)
     size = F.abs(value)
-    return F.when(size < 1e16, value.cast(MONEY)).when(size <= 1e29, shortest.try_cast(MONEY))
+    return F.when(size < 1e16, value.cast(MONEY)).when(
+        size <= 1e29, _shortest_form(value).try_cast(MONEY)
+    )
+
+
+def _shortest_form(value: Column) -> Column:
+    """The fewest digits that identify a large whole double. Java 17 prints 2e23 as 1.99...98e23."""
+    high, low = (value / _WORD).cast("long"), (value % _WORD).cast("long")
+    exact = F.lit(Decimal(_WORD)) * high + low
+    fifteen, sixteen, seventeen = (F.lit(f"0.{'#' * (digits - 1)}E0") for digits in (15, 16, 17))
+    pattern = (
+        F.when(F.format_string("%.14e", value).cast("double") == value, fifteen)
+        .when(F.call_function("format_number", exact, sixteen).cast("double") == value, sixteen)
+        .otherwise(seventeen)
+    )
+    return F.call_function("format_number", exact, pattern)
 
 
 def strip_money(text: Column | str, currency: str) -> Column:

@@ -19,8 +19,10 @@ from pyspark.sql import functions as F
 
 from lodgemart.business import CALENDAR, UNKNOWN
 from lodgemart.functions.codes import map_values
+from lodgemart.functions.numbers import sum_or_zero
 from lodgemart.functions.text import has_text
 from lodgemart.operators.frames import local_table
+from lodgemart.parallel import together
 from lodgemart.sources.scratch import materialize
 from lodgemart.staging.bookings import is_cancelled
 from lodgemart.staging.layer import Staging
@@ -85,16 +87,24 @@ def _hotel_summariser(
     return summarise
 
 
-def _attribute(sums: np.ndarray) -> tuple[np.ndarray, list[int]]:
+def _non_negative_effects(square: np.ndarray, towards: np.ndarray) -> np.ndarray:
+    """Solve the normal equations, holding at zero each effect that would come out below it."""
+    free = np.ones(len(towards))
+    while True:
+        effects = free * np.linalg.lstsq(square * np.outer(free, free), towards, rcond=None)[0]
+        if effects.min() >= 0:
+            return effects
+        free[effects.argmin()] = 0
+
+
+def _attribute(products: np.ndarray, totals: np.ndarray) -> tuple[np.ndarray, list[int]]:
     """Choose each platform's best shape in turn, and give the revenue explained and the shapes."""
-    products, totals = sums[:-1], sums[-1]
     platforms = len(totals) // len(SHAPES)
 
     def fit(shapes: list[int]) -> tuple[float, np.ndarray]:
         chosen = np.arange(platforms) * len(SHAPES) + shapes
         square, towards = products[np.ix_(chosen, chosen)], products[chosen, _REVENUE]
-        steadied = square + RIDGE * np.diag(np.diag(square))
-        effects = np.linalg.lstsq(steadied, towards, rcond=None)[0]
+        effects = _non_negative_effects(square + RIDGE * np.diag(np.diag(square)), towards)
         return effects @ towards, effects * totals[chosen]
 
     shapes = [len(SHAPES) // 2] * platforms
@@ -104,12 +114,21 @@ def _attribute(sums: np.ndarray) -> tuple[np.ndarray, list[int]]:
     return fit(shapes)[1], shapes
 
 
-def _standard_errors(folds: Sequence[np.ndarray]) -> list[float] | None:
-    """The jackknife estimate, which includes the uncertainty of choosing shapes."""
-    if len(folds) < 2:
-        return None
-    estimates = np.array([_attribute(sum(folds) - fold)[0] for fold in folds])
-    return np.sqrt((len(folds) - 1) * estimates.var(axis=0)).tolist()
+def _estimates(folds: Sequence[np.ndarray]) -> list[tuple]:
+    """Each platform's attributed revenue, the jackknife's standard error for that, and its shape.
+
+    A fit that leaves a fold out is still applied to the spend of all hotels.
+    """
+    products, totals = sum(folds)[:-1], sum(folds)[-1]
+    attributed, shapes = _attribute(products, totals)
+    errors = [None] * len(shapes)
+    if len(folds) > 1:
+        refits = np.array([_attribute(products - fold[:-1], totals)[0] for fold in folds])
+        errors = np.sqrt((len(folds) - 1) * refits.var(axis=0)).tolist()
+    return [
+        (revenue, error, *SHAPES[shape])
+        for revenue, error, shape in zip(attributed.tolist(), errors, shapes)
+    ]
 
 
 def _fold_sums(revenue: DataFrame, spend: DataFrame, totals: Sequence[float]) -> list[np.ndarray]:
@@ -136,48 +155,52 @@ def _fold_sums(revenue: DataFrame, spend: DataFrame, totals: Sequence[float]) ->
     return list(cells["amount"].to_numpy().reshape(-1, width + 1, width))
 
 
-def marketing_mix_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per platform, the booked revenue that its spend explains, beside the revenue that it reports.
+def attribute_revenue(revenue: DataFrame, adverts: DataFrame) -> DataFrame:
+    """Fit the model to an ``amount`` of revenue, and of spend per platform, by hotel and day.
 
-    An estimate within about two standard errors of zero is no evidence of any effect.
+    Advertising is taken never to lose revenue. An estimate within about two standard errors of
+    zero is no evidence of any effect.
     """
-    staging = Staging.of(spark, data_dir)
-
-    def daily(rows: DataFrame, day: str, *by: str, **amounts: str) -> DataFrame:
-        return materialize(
-            rows.where(has_text("hotel_name") & CALENDAR.covers(day))
-            .groupBy(F.upper("hotel_name").alias("hotel"), F.unix_date(day).alias("day"), *by)
-            .agg(*[F.zeroifnull(F.sum(of)).cast("double").alias(n) for n, of in amounts.items()])
-        )
-
-    bookings = staging.bookings(
-        "hotel_name", "booking_created_at", "booking_status", "net_revenue_idr"
-    ).where(~is_cancelled() & (F.col("net_revenue_idr") > 0))
-    revenue = daily(bookings, "booking_created_at", amount="net_revenue_idr")
-    reports = staging.marketing(
-        "hotel_name", "campaign_date", "platform", "spend_idr", "revenue_generated_idr"
-    ).fillna(UNKNOWN, ["platform"])
-    adverts = daily(
-        reports, "campaign_date", "platform", amount="spend_idr", claimed="revenue_generated_idr"
-    )
-
     by_spend = adverts.groupBy("platform").agg(F.sum("amount").alias("spend"))
     largest = by_spend.orderBy(F.desc("spend"), "platform").take(OWN_RESPONSES)
-    names = [row.platform for row in largest]
-    own = map_values(F.col("platform"), {name: n for n, name in enumerate([*names, POOLED])})
-    adverts = adverts.withColumn("series", F.coalesce(own, F.lit(len(names))))
+    names = [*(row.platform for row in largest), POOLED]
+    own = map_values(F.col("platform"), {name: number for number, name in enumerate(names)})
+    adverts = adverts.withColumn("series", F.coalesce(own, F.lit(len(largest))))
     totals = sorted(adverts.groupBy("series").agg(F.sum("amount"), F.sum("claimed")).collect())
     spend = adverts.groupBy("hotel", "day", "series").agg(F.sum("amount").alias("amount"))
 
-    estimates = [(None,) * 4] * len(totals)
-    if folds := _fold_sums(revenue, spend, [spent for _, spent, _ in totals]):
-        attributed, shapes = _attribute(sum(folds))
-        errors = _standard_errors(folds) or [None] * len(totals)
-        estimates = [(a, e, *SHAPES[s]) for a, e, s in zip(attributed.tolist(), errors, shapes)]
+    folds = _fold_sums(revenue, spend, [spent for _, spent, _ in totals])
+    estimates = _estimates(folds) if folds else [(None,) * 4] * len(totals)
     rows = [
-        (name, spent, claimed, *estimate)
-        for name, (_, spent, claimed), estimate in zip([*names, POOLED], totals, estimates)
+        (names[series], spent, claimed, *estimate)
+        for (series, spent, claimed), estimate in zip(totals, estimates)
     ]
-    return local_table(spark, rows, _RESULT).withColumn(
+    return local_table(revenue.sparkSession, rows, _RESULT).withColumn(
         "incremental_roas", F.try_divide("attributed_revenue", "spend")
     )
+
+
+def _daily(rows: DataFrame, day: str, *by: str, **amounts: str) -> DataFrame:
+    return materialize(
+        rows.where(has_text("hotel_name") & CALENDAR.covers(day))
+        .groupBy(F.upper("hotel_name").alias("hotel"), F.unix_date(day).alias("day"), *by)
+        .agg(*[sum_or_zero(of).cast("double").alias(name) for name, of in amounts.items()])
+    )
+
+
+def marketing_mix_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per platform, the booked revenue that its spend explains, beside what it reports itself."""
+    staging = Staging.of(spark, data_dir)
+    bookings = staging.bookings(
+        "hotel_name", "booking_created_at", "booking_status", "net_revenue_idr"
+    ).where(~is_cancelled() & (F.col("net_revenue_idr") > 0))
+    reports = staging.marketing(
+        "hotel_name", "campaign_date", "platform", "spend_idr", "revenue_generated_idr"
+    ).fillna(UNKNOWN, ["platform"])
+    advertised = {"amount": "spend_idr", "claimed": "revenue_generated_idr"}
+    revenue, adverts = together(
+        spark,
+        lambda: _daily(bookings, "booking_created_at", amount="net_revenue_idr"),
+        lambda: _daily(reports, "campaign_date", "platform", **advertised),
+    )
+    return attribute_revenue(revenue, adverts)

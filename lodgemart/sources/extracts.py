@@ -1,6 +1,8 @@
 """CSV extracts: one file, or one folder of files, per table, each file with a header record."""
 
 from collections.abc import Iterable
+from posixpath import basename
+from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -71,11 +73,12 @@ def read_extract(
     """Read an extract by position into its declared schema. Any malformed record fails the job."""
     schema = SCHEMAS[table]
     found = extract_files(spark, folder, table)
-    ordinary = [file.path for file in found if file.size <= single_task_bytes]
-    large = [file.path for file in found if file.size > single_task_bytes]
+    small = [file.path for file in found if file.size <= single_task_bytes]
+    ordinary = _fit_for_sparks_parser(spark, small) if small else []
+    others = sorted({file.path for file in found} - set(ordinary))
     texts = union_all(
         read(spark, paths, schema)
-        for read, paths in ((_texts_by_file, ordinary), (_texts_by_split, large))
+        for read, paths in ((_texts_by_file, ordinary), (_texts_by_split, others))
         if paths
     )
     return texts.select(*[_typed_or_fail(column) for column in schema])
@@ -90,18 +93,32 @@ def _typed_or_fail(column: StructField) -> Column:
     return checked.otherwise(typed_value(text, column)).alias(column.name)
 
 
-def _texts_by_file(spark: SparkSession, paths: list[str], schema: StructType) -> DataFrame:
-    # Spark's parser would let an unclosed quote in a last field swallow the rest of its file.
-    unbalanced = (
+def _fit_for_sparks_parser(spark: SparkSession, paths: list[str]) -> list[str]:
+    """The files that Spark's parser reads faithfully; an error if one has an unclosed quote.
+
+    It would let an unclosed quote in a last field swallow the rest of its file, and in a file with
+    Windows line ends it would alter the line breaks inside quotes.
+    """
+    line, odd_lines = F.col("line"), F.col("odd_lines")
+    ends_in_return = F.when(F.col("block") == 0, line.endswith("\r"))
+    unfit = (
         read_lines(spark, paths)
-        .where(has_odd_quotes(F.col("line")))
         .groupBy("file")
-        .count()
-        .where(F.col("count") % 2 == 1)
-        .first()
+        .agg(
+            F.count_if(has_odd_quotes(line)).alias("odd_lines"),
+            F.first(ends_in_return, ignorenulls=True).alias("from_windows"),
+        )
+        .where((odd_lines % 2 == 1) | ((odd_lines > 0) & F.col("from_windows")))
+        .collect()
     )
-    if unbalanced:
-        raise MalformedExtract(f"malformed record: {unbalanced.file} has an unclosed quote")
+    for row in unfit:
+        if row.odd_lines % 2:
+            raise MalformedExtract(f"malformed record: {row.file} has an unclosed quote")
+    names = {basename(unquote(row.file)) for row in unfit}
+    return [path for path in paths if basename(path) not in names]
+
+
+def _texts_by_file(spark: SparkSession, paths: list[str], schema: StructType) -> DataFrame:
     return (
         spark.read.schema(StructType([StructField(name, TEXT) for name in schema.names]))
         .options(**_DIALECT, multiLine=True, nullValue=_NO_NULL_TEXT)

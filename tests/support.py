@@ -1,5 +1,6 @@
 """Helpers for comparing results and for writing small source tables."""
 
+import hashlib
 import math
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
@@ -10,11 +11,14 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from lodgemart.operators import skew
+from lodgemart.operators.frames import local_table
 from lodgemart.sources.schemas import SCHEMAS
+from lodgemart.sources.warehouse import Receipt, Warehouse
 from lodgemart.sql_specs import standalone_sql
 
 DUCKDB_TYPES = {
@@ -30,26 +34,51 @@ DUCKDB_TYPES = {
 }
 
 
-def write_rows(path: Path, table: str, rows: Iterable[Mapping]) -> None:
+def md5(text: str) -> str:
+    return hashlib.md5(text.encode()).hexdigest()
+
+
+def table(spark: SparkSession, schema: str, rows: Iterable[Sequence]) -> DataFrame:
+    """Rows spread over several partitions, as those of a real table are."""
+    return local_table(spark, rows, schema).repartition(4)
+
+
+def evaluate(
+    spark: SparkSession, function: Callable[..., Column], schema: str, rows: Iterable[Sequence]
+) -> list:
+    """What a column function gives for each row of arguments, in generated code."""
+    arguments = local_table(spark, rows, schema).coalesce(1)
+    return [row[0] for row in arguments.select(function(*map(F.col, arguments.columns))).collect()]
+
+
+def assert_maps(
+    spark: SparkSession, function: Callable[[Column], Column], cases: Mapping, kind: str = "string"
+) -> None:
+    """A function of one column turns each key of ``cases`` into its value."""
+    results = evaluate(spark, function, f"value {kind}", [(value,) for value in cases])
+    assert dict(zip(cases, results)) == cases
+
+
+def write_rows(path: Path, layout: str, rows: Iterable[Mapping]) -> None:
     """Write rows in a source table's layout; columns that a row leaves out are null."""
     path.parent.mkdir(parents=True, exist_ok=True)
-    pq.write_table(pa.Table.from_pylist(list(rows), to_arrow_schema(SCHEMAS[table])), path)
+    pq.write_table(pa.Table.from_pylist(list(rows), to_arrow_schema(SCHEMAS[layout])), path)
 
 
 def write_tables(folder: Path, **tables: Iterable[Mapping]) -> str:
     """Write a full set of source tables, empty unless rows are given."""
     assert tables.keys() <= SCHEMAS.keys()
-    for table in SCHEMAS:
-        write_rows(folder / f"{table}.parquet", table, tables.get(table, ()))
+    for name in SCHEMAS:
+        write_rows(folder / f"{name}.parquet", name, tables.get(name, ()))
     return str(folder)
 
 
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect()
-    for table in SCHEMAS:
-        path = Path(data_dir, f"{table}.parquet")
+    for name in SCHEMAS:
+        path = Path(data_dir, f"{name}.parquet")
         source = path / "*.parquet" if path.is_dir() else path
-        connection.execute(f"CREATE VIEW {table} AS FROM '{source}'")
+        connection.execute(f"CREATE VIEW {name} AS FROM '{source}'")
     return connection
 
 
@@ -107,6 +136,31 @@ def large_table_plans(spark: SparkSession) -> Iterator[None]:
             spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
 
+class Stopped(BaseException):
+    """Stands for the job being killed, so it is not an error that a job retries."""
+
+
+@contextmanager
+def stopping(
+    when: Callable[[str, Receipt], bool],
+    error: type[BaseException] = Stopped,
+    published: bool = False,
+) -> Iterator[None]:
+    """Raise an error at a write whose files are on disk, just before or after it is published."""
+    publish = Warehouse.publish
+
+    def stop_or_publish(warehouse: Warehouse, name: str, receipt: Receipt) -> None:
+        stops = when(name, receipt)
+        if published or not stops:
+            publish(warehouse, name, receipt)
+        if stops:
+            raise error("stopped by the test")
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(Warehouse, "publish", stop_or_publish)
+        yield
+
+
 def try_all(check: Callable[[str], None], names: Iterable[str]) -> dict[str, Future]:
     """Run a check for many jobs side by side, since each alone leaves most cores idle."""
     with ThreadPoolExecutor(6) as pool:
