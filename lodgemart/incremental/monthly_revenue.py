@@ -25,7 +25,9 @@ from lodgemart.sources.warehouse import Warehouse
 from lodgemart.staging.layer import Staging
 
 REPORT = "monthly_revenue"
-_GROUP = ("hotel_name", "year_month")
+# Larger amounts can only be typing errors, but they count too, and might overflow a decimal sum.
+LARGEST_SUMMED = 1e18
+_GROUP = ("hotel_name", "year_month", "outsize")
 _AMOUNTS = {"gross_revenue": "gross_revenue_idr", "net_revenue": "net_revenue_idr"}
 _BOOKING = ("booking_id", "hotel_name", "check_in_date", *_AMOUNTS.values())
 
@@ -33,17 +35,26 @@ _BOOKING = ("booking_id", "hotel_name", "check_in_date", *_AMOUNTS.values())
 def _totals(bookings: DataFrame, *by: str) -> DataFrame:
     """Totals of bookings that each count with a ``sign`` of 1 or -1.
 
-    Amounts are summed as decimals, so taking a booking back leaves no residue. ``valued`` counts
-    the bookings that have amounts, which tells a sum of zero from no sum at all.
+    Taking a booking back must leave no residue. So amounts are summed as decimals, and ``outsize``
+    ones are counted in rows of their own. ``valued`` counts the bookings that have amounts, which
+    tells a sum of zero from no sum at all.
     """
-    sign = F.col("sign")
+    sign, is_outsize = F.col("sign"), F.greatest(*map(F.abs, _AMOUNTS.values())) > LARGEST_SUMMED
+    groups = {
+        "year_month": year_month("check_in_date"),
+        "outsize": F.when(is_outsize, F.struct(*_AMOUNTS.values())),
+    }
+    sums = {
+        name: F.sum(F.when(~is_outsize, sign * F.col(amount)).cast(MONEY))
+        for name, amount in _AMOUNTS.items()
+    }
     return (
         bookings.where(F.isnotnull("hotel_name") & CALENDAR.covers("check_in_date"))
-        .groupBy(*by, "hotel_name", year_month("check_in_date").alias("year_month"))
+        .groupBy(*by, "hotel_name", *named(groups))
         .agg(
             F.sum(sign).alias("bookings"),
             F.sum(F.when(F.isnotnull("gross_revenue_idr"), sign)).alias("valued"),
-            *[F.sum((sign * F.col(of)).cast(MONEY)).alias(name) for name, of in _AMOUNTS.items()],
+            *named(sums),
         )
     )
 
@@ -103,9 +114,18 @@ def _edition(totals: DataFrame, turn: int, day: Column) -> DataFrame:
 
 def monthly_revenue_history(warehouse: Warehouse) -> DataFrame:
     """The stored report as it stood after each delivery."""
-    amounts = {name: F.when(F.col("valued") > 0, F.col(name).cast("double")) for name in _AMOUNTS}
-    editions = warehouse.read(REPORT).where(F.col("turn") > 0)
-    return editions.select("delivered_on", *_GROUP, "bookings", *named(amounts))
+
+    def total(name: str) -> Column:
+        outsize = F.col("outsize")[_AMOUNTS[name]] * F.col("bookings")
+        amount = F.sum(F.coalesce(outsize, F.col(name).cast("double")))
+        return F.when(F.sum("valued") > 0, amount).alias(name)
+
+    return (
+        warehouse.read(REPORT)
+        .where(F.col("turn") > 0)
+        .groupBy("delivered_on", "hotel_name", "year_month")
+        .agg(F.sum("bookings").alias("bookings"), *map(total, _AMOUNTS))
+    )
 
 
 def incremental_monthly_revenue(

@@ -20,6 +20,9 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
             "spark.driver.memory": "6g",
             # Tables this small are done before the JVM's optimising compiler would pay off.
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
+            # Together these let later tests reuse the code generated for earlier ones.
+            "spark.sql.codegen.cache.maxEntries": "10000",
+            "spark.sql.artifact.isolation.enabled": "false",
             "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         }

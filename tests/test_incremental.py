@@ -96,3 +96,16 @@ def test_rekeying_stores_the_new_customer_and_moves_only_their_lines(spark, tmp_
     assert lines.select("customer_key", F.col("updated_at") > F.col("created_at")).collect() == [
         (md5(customer), customer == "C8") for customer in ("C1", "GUEST", "C1", "C8", "C1")
     ]
+
+
+def test_correcting_an_absurd_amount_leaves_no_trace_in_monthly_revenue(spark, tmp_path):
+    booking = {"hotel_name": "Cove", "checkindate": "2024-05-01", "nights": 1000}
+    snapshot = [
+        booking | {"bookingid": "B1", "ratepernight": 1e28},
+        booking | {"bookingid": "B2", "totalrevenue_idr": 0.25},
+    ]
+    corrected = {"bookingid": "B1", "ratepernight": 1.0, "delivered_on": date(2024, 4, 15)}
+    changes = feed({"bookingid": "B3"}, booking | corrected)
+    data = write_tables(tmp_path, raw_bookings=snapshot, booking_changes=changes)
+    editions = sorted(JOBS["incremental_monthly_revenue"](spark, data).collect())
+    assert [edition.net_revenue for edition in editions] == [pytest.approx(1e31), 1000.25]

@@ -3,8 +3,10 @@
 import pytest
 
 from lodgemart.jobs import JOBS
+from lodgemart.reports import baskets
 from lodgemart.sql_specs import spec_files
-from tests.support import assert_matches_spec, large_table_plans, try_all
+from tests.awkward_rows import awkward_tables
+from tests.support import assert_matches_spec, large_table_plans, try_all, write_tables
 
 SPECIFIED = [name for name in JOBS if name in spec_files()]
 
@@ -64,3 +66,23 @@ def test_job_accepts_empty_tables(on_empty, name):
         "raw_column_profile": 51,
     }
     assert on_empty[name].result() == rows_without_input.get(name, 0)
+
+
+def test_the_fallback_key_joins_where_a_member_is_really_called_unknown(spark, tmp_path):
+    names = (
+        "dim_hotel",
+        "fallback_key_report",
+        "layer_reconciliation",
+        "revenue_by_hotel_month",
+        "unknown_member_star",
+        "hotel_profile",
+    )
+    data = write_tables(tmp_path, **awkward_tables(seed=2))
+    for comparison in compare_all(spark, names, data).values():
+        comparison.result()
+
+
+@pytest.mark.parametrize("name", ["product_pairs", "frequent_item_sets"])
+def test_baskets_of_many_slices_give_the_same_sets(spark, awkward_data, monkeypatch, name):
+    monkeypatch.setattr(baskets, "SLICE_ITEMS", 2)
+    assert_matches_spec(JOBS[name](spark, awkward_data), name, awkward_data)
