@@ -12,7 +12,6 @@ from lodgemart.incremental.deliveries import (
 )
 from lodgemart.marts.design import BOOKINGS, HOTEL
 from lodgemart.marts.dimensions import hotel_dimension
-from lodgemart.marts.facts import fact_rows
 from lodgemart.marts.star import Star
 from lodgemart.operators.lookups import with_audit_times
 from lodgemart.operators.skew import spread_join
@@ -51,17 +50,12 @@ def merge_fact_bookings(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Merge the deliveries of new and changed bookings into the stored booking fact."""
-    warehouse, star = Warehouse(spark, warehouse_dir), Star.of(spark, data_dir)
+    warehouse = Warehouse(spark, warehouse_dir)
+    star = Star.of(spark, data_dir).continuing(BOOKINGS, warehouse)
 
     def as_facts(feed: DataFrame) -> DataFrame:
-        return fact_rows(
-            booking_changes(feed, *BOOKINGS.staged_columns()),
-            BOOKINGS,
-            star.key_pairs,
-            *BOOKINGS.columns,
-            *FEED_COLUMNS,
-            unknown_members=warehouse.receipt(BOOKINGS.name).notes.get("unknown_members", False),
-        )
+        staged = booking_changes(feed, *BOOKINGS.staged_columns())
+        return star.keyed(staged, BOOKINGS, *BOOKINGS.columns, *FEED_COLUMNS)
 
     feed = star.staging.read("booking_changes")
     add_new_hotels(warehouse, feed)

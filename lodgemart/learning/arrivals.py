@@ -62,6 +62,7 @@ def forecast_arrivals(arrivals: DataFrame, training: Period, horizon_days: int)
     days = Period(training.first, training.last + timedelta(horizon_days))
     is_training = training.covers("date_day")
     every_day = F.explode(F.sequence(date_literal(days.first), date_literal(days.last)))
+    # The outlook has one row per day, so it is always small enough to broadcast.
     panel = (
         arrivals.where(is_training)
         .groupBy("hotel_name")

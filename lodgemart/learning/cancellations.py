@@ -55,7 +55,7 @@ def labelled_bookings(staging: Staging) -> DataFrame:
     bookings = staging.bookings(
         "booking_id", "booking_created_at", "booking_status", *_CATEGORIES, *_MEASURED
     ).where(has_text("booking_id") & F.isnotnull("booking_created_at"))
-    repeated = repeated_values(staging.bookings("booking_id"), "booking_id")
+    repeated = materialize(repeated_values(staging.bookings("booking_id"), "booking_id"))
     is_settled = F.col("booking_status").isin(CANCELLED, NO_SHOW, *STAYED)
     return spread_join(bookings, repeated, ["booking_id"], "left_anti", staging.bookings).select(
         "booking_id",

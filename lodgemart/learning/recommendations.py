@@ -44,7 +44,7 @@ def _customer_slots(tried: DataFrame) -> DataFrame:
     )
 
 
-def assign_tastes(customers: DataFrame) -> DataFrame:
+def _assign_tastes(customers: DataFrame) -> DataFrame:
     """Replace each customer's ``slots`` by the ``taste`` whose typical purchases are nearest."""
     if customers.isEmpty():
         return customers.select("customer_id", "tried", F.lit(0).alias("taste"))
@@ -119,7 +119,7 @@ def product_recommendations(
     customers = _customer_slots(tried)
 
     def model_hits() -> int:
-        tastes = assign_tastes(customers)
+        tastes = _assign_tastes(customers)
         warehouse.replace(RECOMMENDATIONS, best_untried(tastes, taste_scores(tried, tastes), tried))
         return warehouse.read(RECOMMENDATIONS).join(bought_later, _PURCHASE).count()
 

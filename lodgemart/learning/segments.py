@@ -36,6 +36,7 @@ def _with_distances(assigned: DataFrame, width: int) -> tuple[DataFrame, set[int
     """Add each point's ``distance`` to its segment's mean; also give the segments in use."""
     point = F.col("point")
     means = assigned.groupBy("segment").agg(F.array(*[F.avg(point[i]) for i in range(width)]))
+    # One row per segment.
     found = means.collect()
     centres = local_table(assigned.sparkSession, found, "segment int, centre array<double>")
     squares = [(point[i] - F.col("centre")[i]) ** 2 for i in range(width)]

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from lodgemart.business import UNKNOWN
 from lodgemart.functions.keys import member_key, surrogate_key
-from lodgemart.marts.design import Dimension, Fact
-from lodgemart.operators.lookups import look_up
+from lodgemart.marts.design import DATE, Dimension, Fact
+from lodgemart.operators.lookups import flag_members, look_up
 from lodgemart.operators.skew import KeySource
 
 
@@ -23,10 +23,11 @@ def fact_rows(
 ) -> DataFrame:
     """Key staged rows as ``fact`` declares, never dropping or multiplying one.
 
-    ``key_pairs`` gives a dimension's natural values with their keys. A dimension that is drawn from
-    these very rows holds every value in them, so its key is computed rather than joined: only
-    customers and dates need a lookup. Name ``columns`` to make only those keys; other columns of
-    ``staged`` may be named too. With ``unknown_members`` no key is left null.
+    ``key_pairs`` gives a dimension's natural values with their keys. A key is the hash of its
+    value, so all that matters is whether the dimension has that value, and one that is drawn from
+    these very rows has them all. Only customers and dates need a join. Name ``columns`` to make
+    only those keys; other columns of ``staged`` may be named too. With ``unknown_members`` no key
+    is left null.
     """
     wanted = columns or fact.columns
     computed = {fact.key: surrogate_key(F.col(fact.natural))}
@@ -36,12 +37,18 @@ def fact_rows(
             continue
         member = link.fallback or (UNKNOWN if unknown_members else None)
         fallback = member_key(member) if member else None
+        if link.dimension == DATE:
+            # The calendar is short, and finding a day in it is quicker than hashing it.
+            rows = look_up(rows, link.source, key_pairs(DATE), link.key, fallback, keys_like)
+            continue
         if fact.staging in link.dimension.inputs:
-            value = F.col(link.source)
-            computed[link.key] = F.when(value.isNull(), fallback).otherwise(surrogate_key(value))
+            is_member = F.isnotnull(link.source)
         else:
-            like = keys_like or staged.select
-            rows = look_up(rows, link.source, key_pairs(link.dimension), link.key, fallback, like)
+            members = key_pairs(link.dimension).select(link.dimension.natural)
+            rows = flag_members(rows, link.source, members, f"_in_{link.dimension.name}", keys_like)
+            is_member = F.col(f"_in_{link.dimension.name}")
+        own_key = surrogate_key(F.col(link.source))
+        computed[link.key] = F.when(is_member, own_key).otherwise(fallback)
     return rows.select(
         [computed[name].alias(name) if name in computed else name for name in wanted]
     )

@@ -1,7 +1,7 @@
 """The star schema over a staging layer, and the jobs that rebuild one of its tables."""
 
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from datetime import datetime
 from functools import partial
 from typing import Any
@@ -53,6 +53,11 @@ class Star:
         """The star over the source tables in a folder."""
         return cls(Staging.of(spark, data_dir))
 
+    def continuing(self, fact: Fact, warehouse: Warehouse) -> "Star":
+        """This star, keying missing values in the same way as the stored fact that it adds to."""
+        notes = warehouse.receipt(fact.name).notes
+        return replace(self, unknown_members=notes.get("unknown_members", self.unknown_members))
+
     def store(
         self,
         model: Dimension | Fact,
@@ -87,13 +92,20 @@ class Star:
     def fact(self, fact: Fact, *columns: str) -> DataFrame:
         """A fact; name ``columns`` to clean and look up only what those need."""
         sources = fact.staged_columns(*columns) if columns else ()
+        staged = self.staging.model(fact.staging, *sources)
+        return self.keyed(staged, fact, *columns, keys_like=self.keys_like(fact))
+
+    def keyed(
+        self, staged: DataFrame, fact: Fact, *columns: str, keys_like: KeySource | None = None
+    ) -> DataFrame:
+        """Any staged rows as rows of a fact of this star; see :func:`fact_rows`."""
         return fact_rows(
-            self.staging.model(fact.staging, *sources),
+            staged,
             fact,
             self.key_pairs,
             *columns,
             unknown_members=self.unknown_members,
-            keys_like=self.keys_like(fact),
+            keys_like=keys_like,
         )
 
     def keys_like(self, fact: Fact) -> KeySource:

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from lodgemart.functions.dates import Period, date_literal
 from lodgemart.operators.frames import union_all
-from lodgemart.operators.skew import KeySource, spread_join
+from lodgemart.operators.skew import KeySource, is_small, spread_join
+from lodgemart.sources.scratch import materialize
 
 AUDIT_COLUMNS = ("created_at", "updated_at")
 
@@ -33,6 +34,22 @@ def look_up(
     return joined.withColumn(target, value).drop("_found")
 
 
+def flag_members(
+    rows: DataFrame, key: str, members: DataFrame, flag: str, keys_like: KeySource | None = None
+) -> DataFrame:
+    """Set ``flag`` to whether ``key`` is in ``members``, one column of distinct values.
+
+    Members too many to broadcast usually leave few strangers. Given ``keys_like``, those are found
+    first by shuffling keys alone, and if they can be broadcast the rows are not shuffled at all.
+    """
+    members = members.toDF(key)
+    if keys_like is None or is_small(members):
+        return look_up(rows, key, members.select(key, F.lit(True)), flag, F.lit(False))
+    strangers = materialize(keys_like(key).select(key).distinct().join(members, key, "left_anti"))
+    listed = strangers.select(key, F.lit(False))
+    return look_up(rows, key, listed, flag, F.isnotnull(key), keys_like)
+
+
 def conformed_values(sources: Iterable[DataFrame], column: str) -> DataFrame:
     """The distinct non-null values that a column takes in any of the sources."""
     values = union_all(source.select(column) for source in sources)

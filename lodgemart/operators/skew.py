@@ -15,7 +15,8 @@ PROBE_FRACTION = 0.01
 MIN_PROBED_ROWS = 8
 PIECES_PER_PARTITION = 4
 
-# Takes the names of key columns and gives a frame that has them.
+# Stands in for rows that are costly to compute. It takes the names of key columns, and gives a
+# cheaper frame that has every key of those rows, in much the same proportions.
 KeySource = Callable[..., DataFrame]
 
 WAYS = "_ways"
@@ -78,8 +79,7 @@ def spread_join(
 
     A small ``lookup`` is broadcast. Otherwise both sides are shuffled, and the rows of each hot
     key are salted across several tasks, each of which gets a copy of that key's lookup rows.
-    Where ``rows`` is costly to compute, ``keys_like`` gives a cheaper frame with much the same
-    keys in which to find the hot ones.
+    The hot keys are sought in ``keys_like`` if that is given.
     """
     keys = list(keys)
     if is_small(lookup):

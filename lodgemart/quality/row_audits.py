@@ -9,7 +9,7 @@ from lodgemart.business import FIXED_RATES, HOME_CURRENCY, PAYMENT_METHODS, UNKN
 from lodgemart.marts.dimensions import profile_order
 from lodgemart.operators.dedupe import repeated_values
 from lodgemart.operators.frames import rows_of, union_all
-from lodgemart.operators.lookups import look_up
+from lodgemart.operators.lookups import flag_members
 from lodgemart.operators.running import min_before, sum_before, with_running
 from lodgemart.sources.scratch import materialize
 from lodgemart.sources.tables import read_table
@@ -72,14 +72,10 @@ def booking_quality_flags(spark: SparkSession, data_dir: str) -> DataFrame:
         "gross_revenue_idr",
         "booking_status",
     )
-    repeated = repeated_values(staging.bookings("booking_id"), "booking_id")
-    listed = {
-        "is_repeated": ("booking_id", repeated),
-        "is_known": ("customer_id", staging.known_customers()),
-    }
-    for flag, (column, values) in listed.items():
-        pairs = values.select(column, F.lit(True))
-        bookings = look_up(bookings, column, pairs, flag, F.lit(False), staging.bookings)
+    repeated = materialize(repeated_values(staging.bookings("booking_id"), "booking_id"))
+    bookings = flag_members(bookings, "booking_id", repeated.select("booking_id"), "is_repeated")
+    known = staging.known_customers()
+    bookings = flag_members(bookings, "customer_id", known, "is_known", staging.bookings)
     flags = {
         "id_repeated": F.col("is_repeated"),
         "date_missing": F.greatest(*map(F.isnull, dates)),

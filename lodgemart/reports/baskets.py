@@ -41,13 +41,7 @@ def purchases(staging: Staging, *also: str) -> DataFrame:
     lines = staging.pos("customer_id", "transaction_date", "item_name", "quantity", *also).where(
         F.isnotnull("transaction_date") & has_text("item_name") & (F.col("quantity") > 0)
     )
-    return spread_join(
-        lines.drop("quantity"),
-        staging.known_customers(),
-        ["customer_id"],
-        "left_semi",
-        keys_like=staging.pos_with_repeats,
-    )
+    return staging.of_known_customers(lines.drop("quantity"), staging.pos_with_repeats)
 
 
 def fill_baskets(bought: DataFrame) -> Baskets:

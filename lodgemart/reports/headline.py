@@ -1,4 +1,4 @@
-"""The four figures that management reads: revenue, restaurant spend, conversion and ad return.
+"""The figures that management reads: revenue, restaurant spend, conversion and ad return.
 
 The report functions take mart tables, stored or not. The jobs feed them straight from the raw
 tables, making only the columns that each one needs.
@@ -14,7 +14,6 @@ from lodgemart.functions.keys import member_key
 from lodgemart.functions.numbers import safe_ratio, sum_or_zero
 from lodgemart.marts.design import BOOKINGS, CAMPAIGN, DATE, MARKETING, POS, Fact
 from lodgemart.marts.dimensions import hotel_dimension
-from lodgemart.marts.facts import fact_rows
 from lodgemart.marts.star import Star
 from lodgemart.operators.merge import add_up
 from lodgemart.operators.skew import spread_join
@@ -116,7 +115,7 @@ def _keyed_sums(
     """A fact's amounts by some of its keys. They are summed first, so each group is keyed once."""
     sums = [F.sum(name).alias(name) for name in amounts]
     grouped = staged.groupBy(fact.staged_columns(*keys)).agg(*sums)
-    return fact_rows(grouped, fact, star.key_pairs, *keys, *amounts, keys_like=star.keys_like(fact))
+    return star.keyed(grouped, fact, *keys, *amounts, keys_like=star.keys_like(fact))
 
 
 def _booked_hotels(star: Star) -> DataFrame:

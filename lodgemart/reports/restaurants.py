@@ -36,8 +36,10 @@ def spend_by_stay(stays: DataFrame, lines: DataFrame) -> DataFrame:
     spent = lines.groupBy(visit).agg(
         F.count("*").alias("lines"), F.sum("total_amount").alias("amount")
     )
+    # Both sides are already partitioned by visit. The optimiser, which does not know how much the
+    # days multiply, might broadcast them instead.
     return (
-        owners.join(spent, visit)
+        owners.join(spent.hint("merge"), visit)
         .unionByName(stays, allowMissingColumns=True)
         .groupBy("booking_id")
         .agg(sum_or_zero("lines").alias("line_count"), sum_or_zero("amount").alias("fb_amount"))

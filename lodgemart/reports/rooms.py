@@ -13,7 +13,6 @@ from lodgemart.marts.design import BOOKINGS, DATE
 from lodgemart.marts.star import Star
 from lodgemart.operators.frames import named
 from lodgemart.operators.lookups import look_up
-from lodgemart.operators.skew import spread_join
 from lodgemart.staging.bookings import has_stayed, is_cancelled
 from lodgemart.staging.layer import Staging
 
@@ -39,13 +38,7 @@ def stays(staging: Staging, *also: str) -> DataFrame:
 
 def known_stays(staging: Staging, *also: str) -> DataFrame:
     """The stays of customers who have a profile."""
-    return spread_join(
-        stays(staging, "customer_id", *also),
-        staging.known_customers(),
-        ["customer_id"],
-        "left_semi",
-        keys_like=staging.bookings,
-    )
+    return staging.of_known_customers(stays(staging, "customer_id", *also), staging.bookings)
 
 
 def rooms_per_night(stayed: DataFrame) -> DataFrame:

@@ -8,6 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodgemart.business import GUEST
+from lodgemart.operators.lookups import flag_members
+from lodgemart.operators.skew import KeySource
 from lodgemart.parallel import for_each, once
 from lodgemart.sources.schemas import LOOKUP_SCHEMAS
 from lodgemart.sources.scratch import materialize
@@ -112,6 +114,11 @@ class Staging:
         """The distinct ids of the people who have a profile."""
         return self.customers("customer_id").where(is_personal_id()).distinct()
 
+    def of_known_customers(self, rows: DataFrame, keys_like: KeySource) -> DataFrame:
+        """The rows whose ``customer_id`` is that of a person with a profile."""
+        flagged = flag_members(rows, "customer_id", self.known_customers(), "_known", keys_like)
+        return flagged.where("_known").drop("_known")
+
 
 STAGING_MODELS = {
     "stg_bookings": Staging.bookings,

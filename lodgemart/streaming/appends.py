@@ -1,13 +1,10 @@
 """Streams that append each arriving row to a table, with no state of their own."""
 
-from functools import cache
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lodgemart.marts.design import BOOKINGS, CUSTOMER
-from lodgemart.marts.facts import fact_rows
 from lodgemart.marts.star import Star
 from lodgemart.operators.frames import union_all
 from lodgemart.operators.lookups import AUDIT_COLUMNS, with_audit_times
@@ -80,11 +77,10 @@ def start_fact_bookings(
     bookings: DataFrame, warehouse: Warehouse, star: Star, every: str | None = None
 ) -> StreamingQuery:
     """Clean arriving bookings, key them by the star's dimensions and append them to the fact."""
-    key_pairs = cache(star.key_pairs)
 
     def append(staged: DataFrame, batch: Batch) -> None:
-        facts = fact_rows(staged, BOOKINGS, key_pairs, unknown_members=star.unknown_members)
-        warehouse.append(BOOKINGS.name, with_audit_times(facts), batch)
+        facts = with_audit_times(star.keyed(staged, BOOKINGS))
+        warehouse.append(BOOKINGS.name, facts, batch, unknown_members=star.unknown_members)
         warehouse.tidy(BOOKINGS.name)
 
     return start_stream(stage_bookings(bookings), warehouse, BOOKINGS.name, append, every)
@@ -100,6 +96,6 @@ def stream_fact_bookings(
         lambda: materialize(Star(staging).key_pairs(CUSTOMER)),
         lambda: backfill_stream(warehouse, data_dir, BOOKINGS.raw),
     )
-    star = Star(staging, stored={CUSTOMER.name: customers})
+    star = Star(staging, stored={CUSTOMER.name: customers}).continuing(BOOKINGS, warehouse)
     start_fact_bookings(bookings, warehouse, star).awaitTermination()
     return warehouse.read(BOOKINGS.name).drop(*AUDIT_COLUMNS)

@@ -2,7 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lodgemart.operators.dedupe import keep_first
-from lodgemart.operators.lookups import look_up
+from lodgemart.operators.lookups import flag_members, look_up
 from lodgemart.operators.running import sum_before, with_running
 from lodgemart.operators.skew import hot_keys, spread_join
 from tests.support import assert_same_rows, physical_plan, table
@@ -75,3 +75,16 @@ def test_a_lookup_never_matches_null_and_falls_back_on_its_default(spark, at_any
         look_up(rows, "code", pairs, "label", F.lit("other")).collect(),
         [("a", "found"), ("a", "found"), ("b", "other"), (None, "other")],
     )
+
+
+def test_members_are_flagged_alike_by_either_list(at_any_size, skewed, lookup):
+    flagged = flag_members(skewed, "key", lookup.select("key"), "member", skewed.select).collect()
+    assert len(flagged) == ROWS
+    assert all(row.member == (row.key is not None and row.key % 2 == 0) for row in flagged)
+
+
+def test_rows_are_not_shuffled_to_meet_many_members_if_strangers_are_few(spark, skewed):
+    members = spark.range(5, 2_000_000)
+    flagged = flag_members(skewed, "key", members, "member", skewed.select)
+    assert "hashpartitioning" not in physical_plan(flagged)
+    assert {row.key for row in flagged.where("NOT member").collect()} == {None, 0, 2, 4}
