@@ -89,12 +89,13 @@ def _hotel_summariser(
 
 def _non_negative_effects(square: np.ndarray, towards: np.ndarray) -> np.ndarray:
     """Solve the normal equations, holding at zero each effect that would come out below it."""
-    free = np.ones(len(towards))
+    free = np.ones(len(towards), bool)
     while True:
-        effects = free * np.linalg.lstsq(square * np.outer(free, free), towards, rcond=None)[0]
-        if effects.min() >= 0:
+        solved = np.linalg.lstsq(square * np.outer(free, free), towards, rcond=None)[0]
+        effects = np.where(free, solved, 0.0)
+        if not (effects < 0).any():
             return effects
-        free[effects.argmin()] = 0
+        free[effects.argmin()] = False
 
 
 def _attribute(products: np.ndarray, totals: np.ndarray) -> tuple[np.ndarray, list[int]]:

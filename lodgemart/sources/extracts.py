@@ -1,10 +1,13 @@
 """CSV extracts: one file, or one folder of files, per table, each file with a header record."""
 
+import re
 from collections.abc import Iterable
 from posixpath import basename
 from urllib.parse import unquote
 from uuid import uuid4
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
@@ -31,6 +34,8 @@ _DIALECT = {"header": True, "escape": '"', "encoding": "UTF-8"}
 # Spark always reads one text as null, by default the quoted empty one. With a text that no file
 # holds, only an unquoted empty field is null.
 _NO_NULL_TEXT = uuid4().hex
+# How a task reports a bad record, in this module's words or those of Spark's parser.
+_COMPLAINT = re.compile("(malformed record|Malformed CSV record|Unescaped quote).*")
 
 
 class MalformedExtract(ValueError):
@@ -152,7 +157,12 @@ def load_extracts(
         extract_files(spark, folder, table)
 
     def load(table: str) -> int:
-        warehouse.replace(table, read_extract(spark, folder, table), **notes)
+        try:
+            warehouse.replace(table, read_extract(spark, folder, table), **notes)
+        except (PySparkException, Py4JJavaError) as error:
+            if complaint := _COMPLAINT.search(str(error)):
+                raise MalformedExtract(f"{extract_path(folder, table)}: {complaint[0]}") from error
+            raise
         return warehouse.row_count(table)
 
     return for_each(spark, load, tables)

@@ -4,6 +4,7 @@ import pytest
 
 from lodgemart.sources.extracts import (
     SINGLE_TASK_BYTES,
+    MalformedExtract,
     load_extracts,
     read_extract,
     write_extract,
@@ -16,6 +17,13 @@ from tests.worked_example import write_extracts
 
 REPORTS = "raw_marketing_performance"
 SOUND = "1,a,b,c,d,2,3,4.5,6,7,8e2,e,f"
+MALFORMED = {
+    "long": SOUND + ",more",
+    "short": SOUND[:-2],
+    "word for number": "one" + SOUND[1:],
+    "unclosed quote": SOUND[:-1] + '"open',
+    "stray quote": SOUND[:-1] + '"a"b',
+}
 TRICKY_TEXTS = [
     *["", " ", "NULL", "null", "\\N", "#note", "﻿mark", "nul\0byte", "back\\", '\\"', '""'],
     *[",", "\n", "\r", "a\r\nb", "\n\nblank lines\n\n", '"\n"', " 🌴\t", "long " * 9000, None],
@@ -46,22 +54,19 @@ def test_windows_line_ends_and_a_missing_last_one_are_accepted(tmp_path, read):
     assert_same_rows(read("outlet_hotels"), [("two\r\nlines", "a"), ("b", ""), ("c", None)])
 
 
-@pytest.mark.parametrize(
-    "record",
-    [SOUND + ",more", SOUND[:-2], "one" + SOUND[1:], SOUND[:-1] + '"open', SOUND[:-1] + '"a"b'],
-    ids=["long", "short", "word for number", "unclosed quote", "stray quote"],
-)
+@pytest.mark.parametrize("record", MALFORMED.values(), ids=MALFORMED)
 def test_a_malformed_record_fails_the_read(tmp_path, read, record):
     (tmp_path / f"{REPORTS}.csv").write_text(f"header\n{SOUND}\n{record}\n{SOUND}\n")
     with pytest.raises(Exception, match="(?i)malformed|FAILED_READ_FILE"):
         read(REPORTS)
 
 
-def test_a_failed_load_leaves_the_earlier_table_intact(warehouse, tmp_path):
+@pytest.mark.parametrize("record", MALFORMED.values(), ids=MALFORMED)
+def test_a_failed_load_leaves_the_earlier_table_intact(warehouse, tmp_path, record):
     extracts = write_extracts(tmp_path / "extracts")
     assert load_extracts(warehouse, extracts, [REPORTS]) == {REPORTS: 3}
-    (tmp_path / "extracts" / f"{REPORTS}.csv").write_text(f"header\n{SOUND}\none{SOUND[1:]}\n")
-    with pytest.raises(Exception, match="row_id cannot be one"):
+    (tmp_path / "extracts" / f"{REPORTS}.csv").write_text(f"header\n{SOUND}\n{record}\n")
+    with pytest.raises(MalformedExtract, match=REPORTS):
         load_extracts(warehouse, extracts, [REPORTS])
     assert warehouse.row_count(REPORTS) == 3
 
