@@ -24,17 +24,21 @@ def safe_decimal(value: Column) -> Column:
     )
 
 
+def safe_double(value: Column) -> Column:
+    """:func:`safe_decimal` as a double again, but quicker where there is nothing to round."""
+    is_round = F.rint(value * 1000) / 1000 == value
+    # Adding zero turns a negative zero into the only one that decimals have.
+    rounded = F.when(is_round, value + 0.0).otherwise(value.cast(MONEY).cast("double"))
+    return F.when(F.abs(value) < 1e29, rounded)
+
+
 def _shortest_form(value: Column) -> Column:
     """The fewest digits that identify a large whole double. Java 17 prints 2e23 as 1.99...98e23."""
     high, low = (value / _WORD).cast("long"), (value % _WORD).cast("long")
     exact = F.lit(Decimal(_WORD)) * high + low
-    fifteen, sixteen, seventeen = (F.lit(f"0.{'#' * (digits - 1)}E0") for digits in (15, 16, 17))
-    pattern = (
-        F.when(F.format_string("%.14e", value).cast("double") == value, fifteen)
-        .when(F.call_function("format_number", exact, sixteen).cast("double") == value, sixteen)
-        .otherwise(seventeen)
-    )
-    return F.call_function("format_number", exact, pattern)
+    patterns = F.lit([f"0.{'#' * (digits - 1)}E0" for digits in (15, 16, 17)])
+    forms = F.transform(patterns, lambda pattern: F.call_function("format_number", exact, pattern))
+    return F.get(F.filter(forms, lambda form: form.cast("double") == value), 0)
 
 
 def strip_money(text: Column | str, currency: str) -> Column:

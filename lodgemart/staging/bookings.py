@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lodgemart.business import BOOKING_STATUSES, CANCELLED, FIXED_RATES, STAYED, UNKNOWN
 from lodgemart.functions.codes import map_codes, map_values, parse_bool
 from lodgemart.functions.dates import repair_end_date, safe_date
-from lodgemart.functions.numbers import safe_decimal
+from lodgemart.functions.numbers import safe_decimal, safe_double
 from lodgemart.functions.text import as_label, clean_email, empty_to_null, trim_ws
 from lodgemart.operators.frames import Steps, select_once, with_steps
 
@@ -102,6 +102,7 @@ def _cleaning() -> Steps:
         **{name: as_label(F.col(name)) for name in ("room_type", "channel", "booking_source")},
         **{name: safe_date(F.col(raw_name)) for name, raw_name in _RAW_DATES.items()},
         **{name: safe_decimal(F.col(raw_name)) for name, raw_name in _RAW_AMOUNTS.items()},
+        **{f"_{name}": safe_double(F.col(raw_name)) for name, raw_name in _RAW_AMOUNTS.items()},
         "customer_name": empty_to_null(F.col("customer_name")),
         "customer_email": clean_email("customer_email"),
         "booking_status": status_label(F.col("booking_status")),
@@ -109,15 +110,15 @@ def _cleaning() -> Steps:
         "is_loyalty_member": parse_bool(F.col("is_loyalty_member")),
     }
     nights, exchange_rate = F.col("nights"), fixed_rate(F.col("currency"))
-    charge = room_charge(F.col("rate_per_night"), nights, exchange_rate)
+    charge = room_charge(F.col("_rate_per_night"), nights, exchange_rate)
     repaired = {
         "check_out_date": repair_end_date(
             F.col("stated_check_out"), F.col("check_in_date"), nights
         ),
         "fixed_rate": exchange_rate,
-        "gross_revenue_idr": gross_revenue(F.col("stated_amount"), charge),
+        "gross_revenue_idr": gross_revenue(F.col("_stated_amount"), charge),
     }
-    net = {"net_revenue_idr": net_of_discount(F.col("gross_revenue_idr"), F.col("discount_pct"))}
+    net = {"net_revenue_idr": net_of_discount(F.col("gross_revenue_idr"), F.col("_discount_pct"))}
     return trimmed, typed, repaired, net
 
 

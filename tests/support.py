@@ -73,19 +73,21 @@ def write_tables(folder: Path, **tables: Iterable[Mapping]) -> str:
     return str(folder)
 
 
-def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
-    connection = duckdb.connect()
-    for name in SCHEMAS:
-        path = Path(data_dir, f"{name}.parquet")
-        source = path / "*.parquet" if path.is_dir() else path
-        connection.execute(f"CREATE VIEW {name} AS FROM '{source}'")
-    return connection
+def run_sql(sql: str, data_dir: str) -> tuple[dict[str, str], list[tuple]]:
+    """The columns with their types, and the rows, that DuckDB gives over the source tables."""
+    with duckdb.connect() as connection:
+        for name in SCHEMAS:
+            path = Path(data_dir, f"{name}.parquet")
+            source = path / "*.parquet" if path.is_dir() else path
+            connection.execute(f"CREATE VIEW {name} AS FROM '{source}'")
+        result = connection.sql(sql)
+        return dict(zip(result.columns, map(str, result.types))), result.fetchall()
 
 
 def spec_rows(name: str, data_dir: str) -> list[dict]:
     """The result of one of the library's SQL statements."""
-    result = connect(data_dir).sql(standalone_sql(name))
-    return [dict(zip(result.columns, row)) for row in result.fetchall()]
+    columns, rows = run_sql(standalone_sql(name), data_dir)
+    return [dict(zip(columns, row)) for row in rows]
 
 
 def _sort_key(row: Sequence) -> tuple:
@@ -111,11 +113,9 @@ def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence]) -
 
 def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     """The same column names, types and rows as DuckDB gives."""
-    expected = connect(data_dir).sql(sql)
-    assert [(name, DUCKDB_TYPES[kind]) for name, kind in result.dtypes] == list(
-        zip(expected.columns, map(str, expected.types))
-    )
-    assert_same_rows(result.collect(), expected.fetchall())
+    columns, rows = run_sql(sql, data_dir)
+    assert [(name, DUCKDB_TYPES[kind]) for name, kind in result.dtypes] == list(columns.items())
+    assert_same_rows(result.collect(), rows)
 
 
 def assert_matches_spec(result: DataFrame, name: str, data_dir: str) -> None:

@@ -9,7 +9,7 @@ import pytest
 from lodgemart.functions.text import WHITE_SPACE
 from lodgemart.reports import estimates
 from tests.awkward_rows import awkward_tables
-from tests.support import connect, spec_rows, write_tables
+from tests.support import run_sql, spec_rows, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -70,7 +70,7 @@ def test_quantiles_are_real_amounts_of_nearly_the_right_rank(spark, busy_data, l
 
 
 def test_heavy_customers_are_all_found_and_light_ones_are_not(spark, busy_data):
-    raw = connect(busy_data).sql("SELECT customer_id FROM raw_pos_transactions").fetchall()
+    _, raw = run_sql("SELECT customer_id FROM raw_pos_transactions", busy_data)
     counts = Counter(filter(None, ((customer or "").strip(WHITE_SPACE) for (customer,) in raw)))
     total = counts.total()
 

@@ -7,6 +7,7 @@ from lodgemart.functions.numbers import (
     money_times,
     parse_decimal,
     safe_decimal,
+    safe_double,
     safe_ratio,
     strip_money,
 )
@@ -26,6 +27,8 @@ def test_a_double_becomes_money_through_its_shortest_form(spark):
     cases = {value: to_nine_places(Decimal(repr(value))) for value in doubles}
     unreadable = dict.fromkeys([float("nan"), float("inf"), float("-inf"), None])
     assert_maps(spark, safe_decimal, cases | unreadable, "double")
+    as_doubles = {value: None if money is None else float(money) for value, money in cases.items()}
+    assert_maps(spark, safe_double, as_doubles | unreadable, "double")
 
 
 def test_money_text_is_read_strictly(spark):

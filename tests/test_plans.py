@@ -45,10 +45,19 @@ def test_records_for_other_tables_are_skipped_in_the_scan(spark, small_data):
     assert "EqualTo(target_table,raw_bookings)" in plan
 
 
-@pytest.mark.parametrize("fact", FACTS, ids=lambda fact: fact.name)
-def test_the_code_generated_for_a_fact_is_short_enough_to_compile(spark, small_data, capsys, fact):
-    rows = Star.of(spark, small_data).fact(fact)
+def longest_generated_method(rows, capsys):
     rows.collect()
     rows.explain("codegen")
-    sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
-    assert max(map(int, sizes)) <= LONGEST_COMPILED_METHOD
+    return max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)))
+
+
+@pytest.mark.parametrize("fact", FACTS, ids=lambda fact: fact.name)
+def test_the_code_for_a_fact_is_short_enough_to_compile(spark, small_data, capsys, fact):
+    rows = Star.of(spark, small_data).fact(fact)
+    assert longest_generated_method(rows, capsys) <= LONGEST_COMPILED_METHOD
+
+
+@pytest.mark.parametrize("name", ["nightly_rooms_sold", "hotel_daily_scorecard", "safe_cast_audit"])
+def test_the_code_for_a_report_is_short_enough_to_compile(spark, small_data, capsys, name):
+    rows = JOBS[name](spark, small_data)
+    assert longest_generated_method(rows, capsys) <= LONGEST_COMPILED_METHOD
