@@ -82,7 +82,7 @@ def refine(
     done = 0
     while done < len(order) and most[order[done]] >= best.to_beat:
         page = order[done : done + max(k, done // 2)]
-        best.offer(page, _exact_scores(vectors[page], query))
+        best.offer(page, _exact_scores(vectors.take(page, axis=0), query))
         done += len(page)
     return best
 
