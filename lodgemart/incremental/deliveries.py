@@ -16,6 +16,7 @@ from lodgemart.marts.design import Dimension, Fact
 from lodgemart.marts.star import Star
 from lodgemart.operators.dedupe import keep_first
 from lodgemart.operators.lookups import AUDIT_COLUMNS
+from lodgemart.operators.merge import with_keys_of
 from lodgemart.parallel import together
 from lodgemart.sources.scratch import materialize
 from lodgemart.sources.warehouse import Batch, Warehouse
@@ -45,6 +46,24 @@ def change_order() -> Column:
     return F.struct("changed_at", "change_id")
 
 
+def is_newer_than(stored_change: str) -> Column:
+    """Whether a change beats the :func:`change_order` of a stored row, or there is no such row.
+
+    A row that no change has touched has nulls in its struct, which sort before any change.
+    """
+    return F.isnull(stored_change) | (change_order() > F.col(stored_change))
+
+
+def stored_versions(stored: DataFrame, changes: DataFrame, key: str) -> DataFrame:
+    """The stored rows that some changes concern, each with the change that wrote it, if any."""
+    unchanged = {
+        name: F.lit(None).cast(changes.schema[name].dataType)
+        for name in ("changed_at", "change_id")
+        if name not in stored.columns
+    }
+    return with_keys_of(stored, changes, [key]).withColumns(unchanged)
+
+
 def latest_changes(changes: DataFrame, *keys: str) -> DataFrame:
     """The winning change of each key."""
     return keep_first(changes, keys, [F.desc("changed_at"), F.desc("change_id")])
@@ -104,15 +123,13 @@ def _upsert_backlog(
 ) -> None:
     """Consult the stored table once for all deliveries, then write only what takes effect."""
     now = F.lit(datetime.now(UTC))
-    asked = changes.select(key, "changed_at", "change_id", now.alias("created_at"))
-    stored = warehouse.read_keys(table, asked, [key]).select(
-        key, "created_at", change_order().alias("stored_change")
+    stored = stored_versions(warehouse.read(table), changes, key)
+    firsts = stored.groupBy(key).agg(
+        F.min("created_at").alias("created_at"), F.max(change_order()).alias("stored_change")
     )
-    # A row that no change has touched has nulls in its struct, which sort before any change.
-    newer = F.isnull("stored_change") | (change_order() > F.col("stored_change"))
     upserts = materialize(
-        changes.join(stored, key, "left")
-        .where(newer)
+        changes.join(firsts, key, "left")
+        .where(is_newer_than("stored_change"))
         .select(*changes.drop("turn").columns, F.coalesce("created_at", now).alias("created_at")),
         partition_by="delivered_on",
     )

@@ -27,26 +27,28 @@ from lodgemart.marts.design import (
 )
 from lodgemart.marts.facts import fact_rows
 from lodgemart.operators.lookups import AUDIT_COLUMNS, with_audit_times
-from lodgemart.operators.skew import KeySource, estimated_bytes
+from lodgemart.operators.merge import with_keys_of
+from lodgemart.operators.skew import KeySource, is_small
+from lodgemart.sources.scratch import materialize
 from lodgemart.sources.warehouse import Warehouse
 from lodgemart.staging.layer import Staging
 
-# From this size of its raw table on, a fact has enough rows per day to be stored by day.
-PARTITION_FROM_BYTES = 64 * 1024**3
-
 
 @dataclass(frozen=True)
 class Star:
     """Lazy dimensions and facts.
 
     With ``unknown_members`` every fact key has a row in its dimension, so inner joins lose nothing.
-    Facts are keyed against the dimensions in ``stored`` where there are any.
+    Facts are keyed against the dimensions in ``stored`` where there are any. With ``facts_by_day``
+    a stored fact is partitioned by its main date key, so that a filter on the date dimension lets
+    Spark skip the other days' files. That pays from some tens of MB a day.
     """
 
     staging: Staging
     unknown_members: bool = False
     calendar: Period = CALENDAR
     stored: Mapping[str, DataFrame] = field(default_factory=dict)
+    facts_by_day: bool = False
 
     @classmethod
     def of(cls, spark: SparkSession, data_dir: str) -> "Star":
@@ -58,6 +60,14 @@ class Star:
         notes = warehouse.receipt(fact.name).notes
         return replace(self, unknown_members=notes.get("unknown_members", self.unknown_members))
 
+    def narrowed_to(self, staged: DataFrame) -> "Star":
+        """This star for keying a few rows, which then need not be joined to all customers."""
+        customers, ids = self.key_pairs(CUSTOMER), staged.select(CUSTOMER.natural).distinct()
+        if is_small(customers):
+            return self
+        named = materialize(with_keys_of(customers, materialize(ids), [CUSTOMER.natural]))
+        return replace(self, stored={**self.stored, CUSTOMER.name: named})
+
     def store(
         self,
         model: Dimension | Fact,
@@ -65,22 +75,12 @@ class Star:
         built_at: datetime | None = None,
         **notes: Any,
     ) -> None:
-        """Replace a stored table in full, stamped with the build time.
-
-        A large fact is partitioned by its main date key, so that a filter on the date dimension
-        lets Spark skip the other days' files.
-        """
-        rows = self.fact(model) if isinstance(model, Fact) else self.dimension(model)
-        stamped = with_audit_times(rows, built_at)
+        """Replace a stored table in full, stamped with the build time."""
+        is_fact = isinstance(model, Fact)
+        rows = with_audit_times(self.fact(model) if is_fact else self.dimension(model), built_at)
+        partition_by = model.main_date_key if is_fact and self.facts_by_day else None
         notes |= {"unknown_members": self.unknown_members}
-        warehouse.replace(model.name, stamped, self.partition_column(model), **notes)
-
-    def partition_column(self, model: Dimension | Fact) -> str | None:
-        """The column by which a table is best stored, if any."""
-        if not isinstance(model, Fact):
-            return None
-        is_large = estimated_bytes(self.staging.read(model.raw)) >= PARTITION_FROM_BYTES
-        return model.main_date_key if is_large else None
+        warehouse.replace(model.name, rows, partition_by, **notes)
 
     def dimension(self, dimension: Dimension) -> DataFrame:
         """A dimension with all its attributes."""

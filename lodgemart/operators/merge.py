@@ -1,13 +1,33 @@
-"""Combining stored rows with changes to them."""
+"""Combining stored rows with changes to them, at a cost in shuffling that follows the changes."""
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lodgemart.operators.dedupe import keep_first
 from lodgemart.operators.frames import union_all
-from lodgemart.operators.skew import spread_join
+from lodgemart.operators.skew import is_small, spread_join
+
+# A sieve is broadcast. It has at most so many rows of 16 bytes, however many keys it stands for.
+SIEVE_WORDS = 1 << 20
+
+
+def _sift(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows whose key may occur in ``other`` and those whose key cannot, without a shuffle.
+
+    The sieve is a blocked Bloom filter, in which each key sets two bits of one word.
+    """
+    hashed = F.xxhash64(*keys)
+
+    def bit(shift: int) -> Column:
+        place = F.shiftright(hashed, shift).bitwiseAND(63).cast("int")
+        return F.call_function("shiftleft", F.lit(1).cast("long"), place)
+
+    word, bits = F.pmod(hashed, SIEVE_WORDS), bit(40).bitwiseOR(bit(50))
+    sieve = other.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    marked = rows.join(F.broadcast(sieve), word == F.col("_word"), "left")
+    passes = F.col("_bits").bitwiseAND(bits).eqNullSafe(bits)
+    return marked.where(passes).select(rows.columns), marked.where(~passes).select(rows.columns)
 
 
 def _filter_by_key(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
@@ -17,14 +37,21 @@ def _filter_by_key(rows: DataFrame, other: DataFrame, keys: Sequence[str], how:
 
 
 def with_keys_of(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows whose key occurs in ``other``, which should hold each key only a few times."""
-    return _filter_by_key(rows, other, keys, "left_semi")
+    """The rows whose key occurs in ``other``, which should hold each key only a few times.
+
+    Both sides must have keys of the same types. Even if ``other`` is too large to broadcast, hardly
+    any rows but the wanted ones are shuffled, up to some ten million keys.
+    """
+    likely = rows if is_small(other.select(*keys)) else _sift(rows, other, keys)[0]
+    return _filter_by_key(likely, other, keys, "left_semi")
 
 
-def overlay(base: DataFrame, revisions: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
-    """Let each key's last revision replace all its rows in ``base``, or be added to them."""
-    untouched = _filter_by_key(base, revisions, keys, "left_anti")
-    return untouched.unionByName(keep_first(revisions, keys, [F.desc(order)]))
+def without_keys_of(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows that :func:`with_keys_of` leaves out, with as little shuffling."""
+    if is_small(other.select(*keys)):
+        return _filter_by_key(rows, other, keys, "left_anti")
+    likely, clear = _sift(rows, other, keys)
+    return clear.unionByName(_filter_by_key(likely, other, keys, "left_anti"))
 
 
 def add_up(parts: Iterable[DataFrame], keys: Sequence[str], count: str) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lodgemart.operators.frames import local_table
 from lodgemart.parallel import for_each
-from lodgemart.plans.refresh import EXTRACTS
+from lodgemart.plans.refresh import SOURCE_TABLES
 from lodgemart.sources.warehouse import Warehouse
 from lodgemart.staging.layer import Staging
 
@@ -17,21 +17,21 @@ def create_views(spark: SparkSession, warehouse_dir: str) -> None:
     warehouse = Warehouse(spark, warehouse_dir)
     tables = warehouse.tables()
     for_each(spark, lambda table: warehouse.read(table).createOrReplaceTempView(table), tables)
-    if set(EXTRACTS) <= set(tables):
+    if set(SOURCE_TABLES) <= set(tables):
         Staging.of(spark, warehouse_dir).create_views()
 
 
 def table_listing(spark: SparkSession, warehouse_dir: str) -> DataFrame:
-    """Each published table with its version, its size and how many folders it has and once had."""
+    """Each published table with its version, its size, its current paths and its old folders."""
     warehouse = Warehouse(spark, warehouse_dir)
 
     def describe(table: str) -> tuple:
         receipt, superseded = warehouse.receipt(table), warehouse.superseded_paths(table)
         rows = warehouse.row_count(table)
-        return table, receipt.version, rows, len(receipt.folders), len(superseded)
+        return table, receipt.version, rows, len(receipt.paths), len(superseded)
 
     return local_table(
         spark,
         for_each(spark, describe, warehouse.tables()).values(),
-        "table_name string, version int, row_count bigint, folders int, superseded_folders int",
+        "table_name string, version int, row_count bigint, paths int, superseded_folders int",
     )

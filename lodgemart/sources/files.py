@@ -1,21 +1,12 @@
 """The few file operations that DataFrames lack, on whichever file system a path names."""
 
-import hashlib
-from collections.abc import Iterable
-from dataclasses import astuple, dataclass
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
-
-
-@dataclass(frozen=True)
-class FileInfo:
-    """A file with its size in bytes and the time of its last change."""
-
-    path: str
-    size: int
-    modified: int
+from pyspark.sql import functions as F
 
 
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
@@ -35,23 +26,21 @@ def full_uri(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toString()
 
 
-def data_files(spark: SparkSession, path: str) -> list[FileInfo]:
-    """The file at ``path``, or the files in that folder apart from markers and hidden ones."""
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file, not a folder, at ``path``."""
     system, location = _locate(spark, path)
-    if not system.exists(location):
-        return []
-    found = [
-        FileInfo(status.getPath().toString(), status.getLen(), status.getModificationTime())
-        for status in system.listStatus(location)
-        if status.isFile()
-    ]
-    visible = [file for file in found if not file.path.rpartition("/")[2].startswith(("_", "."))]
-    return sorted(visible, key=lambda file: file.path)
+    return system.isFile(location)
+
 
+def fingerprint(spark: SparkSession, path: str) -> str | None:
+    """A text that changes whenever a file under a path is added, removed or rewritten.
 
-def fingerprint(found: Iterable[FileInfo]) -> str:
-    """A short text that changes whenever one of some files is added, removed or rewritten."""
-    return hashlib.sha256(repr([astuple(file) for file in found]).encode()).hexdigest()
+    It is None if no file there holds anything, markers and hidden files aside.
+    """
+    if not exists(spark, path):
+        return None
+    listed = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
+    return listed.agg(F.hex(F.bit_xor(F.xxhash64("path", "length", "modificationTime")))).first()[0]
 
 
 def folder_names(spark: SparkSession, path: str) -> list[str]:
@@ -67,6 +56,12 @@ def total_bytes(spark: SparkSession, path: str) -> int:
     return system.getContentSummary(location).getLength() if system.exists(location) else 0
 
 
+def file_count(spark: SparkSession, path: str) -> int:
+    """How many files there are under ``path``, markers included."""
+    system, location = _locate(spark, path)
+    return system.getContentSummary(location).getFileCount()
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The contents of a small file."""
     system, location = _locate(spark, path)
@@ -102,3 +97,21 @@ def create_session_folder(spark: SparkSession, parent: str) -> str:
     system.mkdirs(location)
     system.deleteOnExit(location)
     return path
+
+
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller has made, with all that it holds."""
+    system, location = _locate(spark, path)
+    system.delete(location, True)
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Create a new, uniquely named folder that is removed again at the end of the block."""
+    path = f"{parent}/temporary-{uuid4().hex}"
+    system, location = _locate(spark, path)
+    system.mkdirs(location)
+    try:
+        yield path
+    finally:
+        remove_folder(spark, path)

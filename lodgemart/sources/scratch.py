@@ -1,14 +1,18 @@
 """Working space that every executor can reach and that outlives any one of them."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from pathlib import Path
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lodgemart.sources.files import create_session_folder
+from lodgemart.sources.files import create_session_folder, temporary_folder
 
 _session_folders: dict[str, str] = {}
+_temporary: ContextVar[str | None] = ContextVar("temporary", default=None)
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -21,12 +25,28 @@ def _shared_folder(spark: SparkSession) -> str:
     raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
 
 
-def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """An unused path under ``spark.checkpoint.dir``. It lasts as long as the application."""
+def session_folder(spark: SparkSession) -> str:
+    """This application's folder under ``spark.checkpoint.dir``, which is removed when it ends."""
     shared = _shared_folder(spark)
     if shared not in _session_folders:
         _session_folders[shared] = create_session_folder(spark, shared)
-    return f"{_session_folders[shared]}/{purpose}-{uuid4().hex}"
+    return _session_folders[shared]
+
+
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """An unused path in the application's folder."""
+    return f"{_temporary.get() or session_folder(spark)}/{purpose}-{uuid4().hex}"
+
+
+@contextmanager
+def temporary_scratch(spark: SparkSession) -> Iterator[None]:
+    """Remove, at the end of a block, the scratch tables that this thread has made within it."""
+    with temporary_folder(spark, session_folder(spark)) as folder:
+        outer = _temporary.set(folder)
+        try:
+            yield
+        finally:
+            _temporary.reset(outer)
 
 
 def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:

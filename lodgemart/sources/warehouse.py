@@ -2,35 +2,35 @@
 
 Spark's overwrite mode deletes a table before writing it, and its append mode doubles rows when a
 job is repeated. Here every write goes to a new folder and ends by leaving a numbered receipt that
-names the table's current folders::
+names the table's current folders and files::
 
     <root>/<table>/data-<id>/*.parquet
     <root>/<table>/receipts/<version>.json
 
-Readers follow the latest receipt, so they never see the output of a write that did not finish.
-Nothing is deleted, since a reader may still be at work on an earlier version.
+Reading a table is a plain scan of what its latest receipt names, so readers never see the output of
+a write that did not finish. Earlier versions stay, since someone may still be reading one.
 """
 
 import json
-from collections.abc import Iterable, Sequence
+import re
+import time
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
+from copy import copy
 from dataclasses import asdict, dataclass, field, replace
 from typing import Any, NamedTuple
+from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lodgemart.operators.dedupe import keep_first
-from lodgemart.operators.frames import union_all
-from lodgemart.operators.merge import overlay, with_keys_of
+from lodgemart.operators.merge import with_keys_of, without_keys_of
 from lodgemart.sources import files
 from lodgemart.sources.scratch import scratch_folder
 
-# A table's newest folders are merged once it has this many.
-MAX_FOLDERS = 24
-_REVISION = "_revision"
 _RECEIPTS = "receipts"
+_WITHIN_TABLE = re.compile(r".*/(data(?:-|=v)[0-9a-f]{32}/.*)")
 
 
 class Batch(NamedTuple):
@@ -44,19 +44,18 @@ class Batch(NamedTuple):
 class Receipt:
     """A table's state after one write.
 
-    ``folders`` are its current ones, oldest first. The last ``revisions`` of them replace earlier
-    rows with the same ``keys``. The first has a subfolder for each value of the column
-    ``partition_by``, if there is one. ``batches`` gives the last batch taken from each source.
+    ``paths`` are its current folders and files. Each folder has a subfolder for every value of the
+    column ``partition_by``, if there is one. ``batches`` gives the last batch taken from each
+    source. A receipt that names a ``commit`` counts only once that has been made.
     """
 
     version: int = 0
-    folders: list[str] = field(default_factory=list)
-    revisions: int = 0
-    keys: list[str] = field(default_factory=list)
+    paths: list[str] = field(default_factory=list)
     partition_by: str | None = None
     batches: dict[str, int] = field(default_factory=dict)
     schema: dict[str, Any] = field(default_factory=dict)
     notes: dict[str, Any] = field(default_factory=dict)
+    commit: str | None = None
 
     def holds(self, batch: Batch | None) -> bool:
         """Whether the batch has been applied."""
@@ -71,27 +70,22 @@ class Warehouse:
         self.spark = spark
         self.root = root or scratch_folder(spark, "warehouse")
         self._latest: dict[str, Receipt] = {}
+        self._commit: str | None = None
+        # By table, the folders that this object has made, and since when each is out of use.
+        self._made: dict[str, dict[str, float | None]] = {}
 
     def receipt(self, table: str) -> Receipt:
         """The receipt of the last finished write; an empty one if there has been none."""
-        latest = self._latest.get(table, Receipt())
-        # Versions have no gaps, so the last is found in a few probes instead of a long listing.
-        version, step = latest.version, 1
-        while step:
-            if files.exists(self.spark, self._receipt_path(table, version + step)):
-                version, step = version + step, step * 2
-            else:
-                step //= 2
-        if version > latest.version:
-            latest = self._latest[table] = self._load_receipt(table, version)
-        return latest
+        return next(self._receipts(table), Receipt())
 
     def history(self, table: str) -> list[Receipt]:
         """The receipt from before the table took its first batch, and every one since."""
-        receipts = [self.receipt(table)]
-        while receipts[-1].batches and receipts[-1].version > 1:
-            receipts.append(self._load_receipt(table, receipts[-1].version - 1))
-        return receipts[::-1]
+        receipts = []
+        for receipt in self._receipts(table):
+            receipts.insert(0, receipt)
+            if not receipt.batches:
+                break
+        return receipts
 
     def exists(self, table: str) -> bool:
         """Whether a write to the table has ever finished."""
@@ -102,115 +96,112 @@ class Warehouse:
         return [name for name in files.folder_names(self.spark, self.root) if self.exists(name)]
 
     def row_count(self, table: str) -> int:
-        """The table's rows. Unless it has revisions, only the files' footers are read."""
+        """The table's rows, from the files' footers alone."""
         return self.read(table).count()
 
     def read(self, table: str) -> DataFrame:
         """The table's current rows."""
-        receipt = self.receipt(table)
-        if not receipt.folders:
-            raise FileNotFoundError(f"no table {table} has been published under {self.root}")
-        plain = len(receipt.folders) - receipt.revisions
-        rows = self._scan(table, receipt.folders[:plain])
-        if receipt.revisions:
-            revised = self._scan(table, receipt.folders[plain:])
-            rows = overlay(rows, revised, receipt.keys, _REVISION)
-        return rows.drop(_REVISION)
-
-    def read_last_write(self, table: str) -> DataFrame:
-        """The rows of the last write, and of any earlier ones that have been merged with it."""
-        return self._scan(table, self.receipt(table).folders[-1:]).drop(_REVISION)
-
-    def read_keys(self, table: str, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """One current row for each key of ``wanted`` that the table has, in the same columns."""
-        schema = StructType(list(wanted.schema)).add(_REVISION, "integer")
-        found = with_keys_of(self._scan(table, self.receipt(table).folders, schema), wanted, keys)
-        return keep_first(found, keys, [F.desc(_REVISION)]).drop(_REVISION)
+        return self._scan(table, self.receipt(table))
 
     def current_paths(self, table: str) -> list[str]:
-        """Where the table's current folders lie."""
-        return self._paths(table, self.receipt(table).folders)
+        """The Parquet folders and files that make up the table, for any tool to read."""
+        return self._paths(table, self.receipt(table).paths)
 
     def superseded_paths(self, table: str) -> list[str]:
         """The folders of earlier versions and of unfinished writes, for whoever clears storage."""
         found = files.folder_names(self.spark, f"{self.root}/{table}")
-        needed = {_RECEIPTS, *self.receipt(table).folders}
+        needed = {_RECEIPTS, *map(_folder_of, self.receipt(table).paths)}
         return self._paths(table, [name for name in found if name not in needed])
 
+    def clear_own_superseded(self, table: str, after_seconds: float) -> None:
+        """Remove those of a table's folders that this object made and that are long out of use."""
+        made, now = self._made.get(table, {}), time.monotonic()
+        for folder in made.keys() - map(_folder_of, self.receipt(table).paths):
+            made[folder] = made[folder] or now
+            if now - made[folder] >= after_seconds:
+                files.remove_folder(self.spark, f"{self.root}/{table}/{folder}")
+                del made[folder]
+
     def replace(
         self, table: str, rows: DataFrame, partition_by: str | None = None, **notes: Any
     ) -> None:
         """Start the table afresh with these rows, forgetting which batches it held."""
-        fresh = Receipt(self.receipt(table).version, partition_by=partition_by, notes=notes)
-        self._write(table, rows, fresh)
+        self._write(table, rows, Receipt(partition_by=partition_by, notes=notes))
 
     def append(self, table: str, rows: DataFrame, batch: Batch | None = None, **notes: Any) -> None:
         """Add rows, unless the table already holds the batch. Earlier files are not touched."""
         before = self.receipt(table)
-        if before.revisions:
-            raise ValueError(f"{table} has been upserted into, so compact it before appending")
         self._write(table, rows, replace(before, notes=notes), batch)
 
     def rewrite(self, table: str, rows: DataFrame, batch: Batch | None = None) -> None:
         """Store what the whole table becomes after a batch, unless it already holds the batch."""
-        self._write(table, rows, replace(self.receipt(table), folders=[], revisions=0), batch)
+        self._write(table, rows, replace(self.receipt(table), paths=[]), batch)
+
+    def revise(
+        self,
+        table: str,
+        keys: DataFrame,
+        revised: Callable[[DataFrame], DataFrame],
+        batch: Batch | None = None,
+    ) -> None:
+        """Rewrite the files that hold any of ``keys``, unless the table already holds the batch.
+
+        ``revised`` gets all rows of those files and gives what is to stand in their place. Of all
+        other files only the key columns are read, and they stay as they are.
+        """
+        before = self.receipt(table)
+        located = self._scan(table, before, "_metadata.file_path")
+        hits = with_keys_of(located, keys, keys.columns).select("file_path").distinct().collect()
+        touched = {_within_table(hit.file_path) for hit in hits}
+        opened = set(map(_folder_of, touched)).intersection(before.paths)
+        inside = self._scan(table, replace(before, paths=sorted(opened))).inputFiles()
+        kept = {*before.paths, *map(_within_table, inside)} - opened - touched
+        rows = revised(self._scan(table, replace(before, paths=sorted(touched))))
+        self._write(table, rows, replace(before, paths=sorted(kept)), batch)
 
     def upsert(
         self, table: str, rows: DataFrame, keys: Sequence[str], batch: Batch | None = None
     ) -> None:
         """Let each row replace all rows of its key, unless the table already holds the batch.
 
-        Only the new rows are written, so the cost follows the size of the change, not the table.
+        The rows are read several times, so they should be stored ones.
         """
-        before = self.receipt(table)
-        revisions = before.revisions + 1 if before.folders else 0
-        revised = rows.withColumn(_REVISION, F.lit(before.version + 1))
-        self._write(table, revised, replace(before, keys=list(keys), revisions=revisions), batch)
-        self.tidy(table)
 
-    def tidy(self, table: str) -> None:
-        """Merge the newest folders of a table that has come to have many.
+        def merged(stored: DataFrame) -> DataFrame:
+            return without_keys_of(stored, rows, keys).unionByName(rows, allowMissingColumns=True)
 
-        A folder is taken only once the newer ones outweigh it, so no row is rewritten often.
-        """
-        receipt = self.receipt(table)
-        if len(receipt.folders) < MAX_FOLDERS:
-            return
-        sizes = [files.total_bytes(self.spark, path) for path in self.current_paths(table)]
-        outweighed = (place for place, size in enumerate(sizes) if 2 * size <= sum(sizes[place:]))
-        kept = next(outweighed, len(sizes) - 2)
-        merged = receipt.folders[kept:]
-        rows, onto = self._scan(table, merged), replace(receipt, folders=receipt.folders[:kept])
-        if not receipt.revisions:
-            self._write(table, rows, onto)
-        elif len(merged) <= receipt.revisions:
-            latest = keep_first(rows, receipt.keys, [F.desc(_REVISION)])
-            self._write(table, latest, replace(onto, revisions=receipt.revisions - len(merged) + 1))
+        if self.exists(table):
+            self.revise(table, rows.select(*keys), merged, batch)
         else:
-            self.compact(table)
+            self.append(table, rows, batch)
 
     def compact(self, table: str) -> None:
-        """Store the current rows as one plain Parquet folder, which any tool can read."""
+        """Store the current rows as one folder of well-sized files."""
         self.rewrite(table, self.read(table))
 
+    @contextmanager
+    def all_or_nothing(self) -> Iterator["Warehouse"]:
+        """This warehouse, for writes to several tables that others see at once, at the end."""
+        joint = copy(self)
+        joint._commit = uuid4().hex
+        yield joint
+        files.create_text(self.spark, self._commit_path(joint._commit), "")
+
     def publish(self, table: str, receipt: Receipt) -> None:
         """Make written files visible. This is the single step at which a write takes effect."""
         path = self._receipt_path(table, receipt.version)
         files.create_text(self.spark, path, json.dumps(asdict(receipt)))
         self._latest[table] = receipt
 
-    def _scan(
-        self, table: str, folders: Iterable[str], schema: StructType | None = None
-    ) -> DataFrame:
-        """The rows as they lie in some of a table's folders; columns that one lacks are null."""
-        receipt, paths = self._latest[table], self._paths(table, folders)
-        layout = schema or StructType.fromJson(receipt.schema)
-        reader = self.spark.read.schema(layout)
-        if not receipt.partition_by:
-            return reader.parquet(*paths)
-        # Spark cannot read a partitioned folder and plain ones in one scan.
-        parts = [reader.parquet(*part) for part in (paths[:1], paths[1:]) if part]
-        return union_all(parts).select(layout.names)
+    def _scan(self, table: str, receipt: Receipt, *also: str) -> DataFrame:
+        """The rows at a receipt's paths; columns that a file lacks are null."""
+        if not receipt.version:
+            raise FileNotFoundError(f"no table {table} has been published under {self.root}")
+        layout = StructType.fromJson(receipt.schema)
+        base = {"basePath": f"{self.root}/{table}"} if receipt.partition_by else {}
+        reader = self.spark.read.schema(layout).options(**base)
+        rows = reader.parquet(*self._paths(table, receipt.paths))
+        return rows.select(*layout.names, *also) if also or base else rows
 
     def _write(
         self, table: str, rows: DataFrame, onto: Receipt, batch: Batch | None = None
@@ -218,22 +209,49 @@ class Warehouse:
         if onto.holds(batch):
             return
         folder = f"data-{uuid4().hex}"
-        partition_by = None if onto.folders else onto.partition_by
-        if partition_by:
+        if onto.partition_by:
+            # Spark reads several partitioned folders in one scan only if they are partitions too.
+            folder = f"data=v{uuid4().hex}"
             # Gathers each value's rows into few files, but splits a hot value over many tasks.
-            rows = rows.hint("rebalance", partition_by)
-        rows.write.parquet(f"{self.root}/{table}/{folder}", partitionBy=partition_by)
+            rows = rows.hint("rebalance", onto.partition_by)
+        rows.write.parquet(f"{self.root}/{table}/{folder}", partitionBy=onto.partition_by)
+        earlier = StructType.fromJson(onto.schema) if onto.paths else ()
+        columns = {column.name: column for column in (*earlier, *rows.schema)}
         receipt = replace(
             onto,
-            version=onto.version + 1,
-            folders=[*onto.folders, folder],
+            version=self._last_written(table).version + 1,
+            paths=[*onto.paths, folder],
             batches=onto.batches | dict([batch] if batch else []),
-            schema=rows.schema.jsonValue(),
+            schema=StructType(list(columns.values())).jsonValue(),
+            commit=self._commit,
         )
         self.publish(table, receipt)
+        self._made.setdefault(table, {})[folder] = None
+
+    def _last_written(self, table: str) -> Receipt:
+        latest = self._latest.get(table, Receipt())
+        # Versions have no gaps, so the last is found in a few probes instead of a long listing.
+        version, step = latest.version, 1
+        while step:
+            if files.exists(self.spark, self._receipt_path(table, version + step)):
+                version, step = version + step, step * 2
+            else:
+                step //= 2
+        if version > latest.version:
+            latest = self._latest[table] = self._load_receipt(table, version)
+        return latest
+
+    def _receipts(self, table: str) -> Iterator[Receipt]:
+        """The receipts that count, latest first."""
+        last = self._last_written(table)
+        for version in range(last.version, 0, -1):
+            receipt = last if version == last.version else self._load_receipt(table, version)
+            is_own = receipt.commit in (None, self._commit)
+            if is_own or files.exists(self.spark, self._commit_path(receipt.commit)):
+                yield receipt
 
-    def _paths(self, table: str, folders: Iterable[str]) -> list[str]:
-        return [f"{self.root}/{table}/{name}" for name in folders]
+    def _paths(self, table: str, names: Iterable[str]) -> list[str]:
+        return [f"{self.root}/{table}/{name}" for name in names]
 
     def _load_receipt(self, table: str, version: int) -> Receipt:
         text = files.read_text(self.spark, self._receipt_path(table, version))
@@ -241,3 +259,14 @@ class Warehouse:
 
     def _receipt_path(self, table: str, version: int) -> str:
         return f"{self.root}/{table}/{_RECEIPTS}/{version:08d}.json"
+
+    def _commit_path(self, commit: str) -> str:
+        return f"{self.root}/commits/{commit}"
+
+
+def _within_table(file_uri: str) -> str:
+    return _WITHIN_TABLE.fullmatch(unquote(file_uri))[1]
+
+
+def _folder_of(path: str) -> str:
+    return path.partition("/")[0]

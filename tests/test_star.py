@@ -1,5 +1,6 @@
 """Staging, the star and the headline reports on rows whose outcome was worked out by hand."""
 
+from dataclasses import replace
 from datetime import UTC, date, datetime, timedelta
 
 import pytest
@@ -110,9 +111,8 @@ def test_a_rebuilt_table_is_replaced_in_full_and_stamped(spark, example_data, wa
     assert warehouse.read(CAMPAIGN.name).select(is_fresh).collect() == [(True,), (True,)]
 
 
-def test_a_large_fact_is_stored_by_day_so_that_date_filters_prune_it(star, warehouse, monkeypatch):
-    monkeypatch.setattr(star_jobs, "PARTITION_FROM_BYTES", 0)
-    star.store(BOOKINGS, warehouse)
+def test_a_fact_can_be_stored_by_day_so_that_date_filters_prune_it(star, warehouse):
+    replace(star, facts_by_day=True).store(BOOKINGS, warehouse)
     star.store(DATE, warehouse)
     stored = warehouse.read(BOOKINGS.name)
     assert stored.columns == [*BOOKINGS.columns, "created_at", "updated_at"]

@@ -1,14 +1,14 @@
-import random
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
+from lodgemart.operators import merge
 from lodgemart.operators.frames import local_table
-from lodgemart.sources import warehouse as storage
-from lodgemart.sources.scratch import materialize, scratch_folder
+from lodgemart.operators.merge import with_keys_of, without_keys_of
+from lodgemart.sources.scratch import materialize, scratch_folder, temporary_scratch
 from lodgemart.sources.warehouse import Batch, Warehouse
-from tests.support import Stopped, assert_same_rows, stopping
+from tests.support import Stopped, assert_same_rows, physical_plan, stopping
 
 
 @pytest.fixture
@@ -45,6 +45,17 @@ def test_a_reader_keeps_its_version_while_the_table_is_replaced(warehouse, rows)
     assert (earlier.collect(), stored(warehouse)) == ([("a", 1)], [("b", 2)])
 
 
+def test_only_a_writers_own_superseded_folders_are_cleared_and_not_at_once(warehouse, rows):
+    Warehouse(warehouse.spark, warehouse.root).replace("t", rows(("a", 1)))
+    of_another = warehouse.current_paths("t")
+    for value in (2, 3):
+        warehouse.replace("t", rows(("a", value)))
+    warehouse.clear_own_superseded("t", after_seconds=60)
+    assert len(warehouse.superseded_paths("t")) == 2
+    warehouse.clear_own_superseded("t", after_seconds=0)
+    assert (warehouse.superseded_paths("t"), stored(warehouse)) == (of_another, [("a", 3)])
+
+
 def test_a_version_cannot_be_published_twice(warehouse, rows):
     warehouse.replace("t", rows(("a", 1)))
     with pytest.raises(FileExistsError):
@@ -58,15 +69,15 @@ def test_a_batch_is_appended_once(warehouse, rows):
 
 
 @pytest.mark.parametrize("partition_by", [None, "value"])
-def test_an_upsert_replaces_all_rows_of_its_keys_and_no_others(warehouse, rows, partition_by):
+def test_an_upsert_replaces_all_rows_of_its_keys_and_no_others(
+    warehouse, rows, partition_by, at_any_size
+):
     warehouse.replace("t", rows(("a", 1), ("a", 2), (None, 3), ("b", None)), partition_by)
     warehouse.append("t", rows(("b", 4), ("b", 4)))
     warehouse.upsert("t", rows(("a", 5), (None, 6), ("c", 7)), ["key"])
     warehouse.upsert("t", rows(("c", None)), ["key"])
     expected = [("a", 5), (None, 6), ("b", None), ("b", 4), ("b", 4), ("c", None)]
     assert_same_rows(stored(warehouse), expected)
-    with pytest.raises(ValueError):
-        warehouse.append("t", rows())
 
     warehouse.compact("t")
     (folder,) = warehouse.current_paths("t")
@@ -74,24 +85,50 @@ def test_an_upsert_replaces_all_rows_of_its_keys_and_no_others(warehouse, rows,
     assert_same_rows(plain.collect(), expected)
 
 
-def test_many_small_writes_are_merged_without_changing_the_rows(warehouse, rows, monkeypatch):
-    monkeypatch.setattr(storage, "MAX_FOLDERS", 4)
-    rng = random.Random(0)
-    expected = {f"k{rng.random()}": number for number in range(2000)}
-    warehouse.replace("t", rows(*expected.items()))
-    (first,) = warehouse.current_paths("t")
-    for number in range(4):
-        warehouse.append("t", rows((f"new{number}", number)))
-        warehouse.tidy("t")
-        expected[f"new{number}"] = number
-    assert warehouse.current_paths("t")[0] == first
-    for number in range(8):
-        change = {rng.choice(["new0", "new1", None]): number}
-        warehouse.upsert("t", rows(*change.items()), ["key"], Batch("feed", number))
-        expected |= change
-        assert len(warehouse.current_paths("t")) < 4
-    assert_same_rows(stored(warehouse), expected.items())
-    assert warehouse.receipt("t").holds(Batch("feed", 7))
+@pytest.mark.parametrize("partition_by", [None, "value"])
+def test_an_upsert_keeps_untouched_files_and_leaves_a_plain_scan(
+    spark, tmp_path, rows, partition_by, as_if_large
+):
+    warehouse, pairs = Warehouse(spark, f"{tmp_path}/a b"), [(f"k{n}", n % 4) for n in range(40)]
+    warehouse.replace("t", rows(*pairs).repartition(4), partition_by)
+    for touched, pair in enumerate(pairs[:2]):
+        before = set(warehouse.read("t").inputFiles())
+        warehouse.upsert("t", rows((pair[0], 9)), ["key"], Batch("feed", touched))
+        assert len(before - set(warehouse.read("t").inputFiles())) == 1 < len(before)
+    warehouse.upsert("t", rows(("k0", 7)), ["key"], Batch("feed", 0))
+    assert_same_rows(stored(warehouse), [("k0", 9), ("k1", 9), *pairs[2:]])
+    plan = physical_plan(warehouse.read("t"))
+    assert "Join" not in plan and "Exchange" not in plan
+
+
+def test_joint_writes_are_seen_together_or_never(warehouse, rows):
+    warehouse.replace("t", rows(("a", 1)))
+    with pytest.raises(Stopped), warehouse.all_or_nothing() as joint:
+        joint.append("t", rows(("lost", 2)), Batch("feed"))
+        raise Stopped
+    with warehouse.all_or_nothing() as joint:
+        joint.append("t", rows(("b", 3)), Batch("feed"))
+        joint.replace("u", joint.read("t"))
+        assert (warehouse.tables(), stored(warehouse)) == (["t"], [("a", 1)])
+    assert_same_rows(stored(warehouse), [("a", 1), ("b", 3)])
+    assert_same_rows(warehouse.read("u").collect(), stored(warehouse))
+
+
+@pytest.mark.parametrize("words", [1, merge.SIEVE_WORDS])
+def test_keys_are_matched_exactly_even_through_a_full_sieve(rows, as_if_large, monkeypatch, words):
+    monkeypatch.setattr(merge, "SIEVE_WORDS", words)
+    pairs = [(None, 0), *((f"k{n}", n) for n in range(300))]
+    everything, some = rows(*pairs), rows(*pairs[:100], ("absent", 1))
+    assert_same_rows(with_keys_of(everything, some, ["key"]).collect(), pairs[:100])
+    assert_same_rows(without_keys_of(everything, some, ["key"]).collect(), pairs[100:])
+
+
+def test_temporary_scratch_tables_go_at_the_end_of_their_block(spark, rows):
+    lasting = materialize(rows(("a", 1)))
+    with temporary_scratch(spark):
+        (file,) = materialize(rows(("b", 2))).inputFiles()
+    assert not Path(file.removeprefix("file://")).exists()
+    assert lasting.collect() == [("a", 1)]
 
 
 def test_scratch_tables_go_to_the_shared_checkpoint_folder(spark, rows):
