@@ -4,7 +4,7 @@ import logging
 import time
 from collections.abc import Callable
 from datetime import UTC, datetime
-from typing import TypeVar
+from typing import Any, TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,16 +13,22 @@ from lodgemart.operators.frames import local_table
 from lodgemart.parallel import for_each
 from lodgemart.plans.build import MARTS, BuildReport, build_star
 from lodgemart.quality.checks import results_table
-from lodgemart.sources.extracts import extract_files, load_extracts
-from lodgemart.sources.files import fingerprint
+from lodgemart.sources.extracts import (
+    MalformedExtract,
+    extract_fingerprints,
+    extract_path,
+    load_extracts,
+)
+from lodgemart.sources.files import exists
 from lodgemart.sources.schemas import LOOKUP_SCHEMAS, RAW_SCHEMAS
+from lodgemart.sources.tables import read_table
 from lodgemart.sources.warehouse import Warehouse
 from lodgemart.staging.layer import STAGING_MODELS, Staging
 
 log = logging.getLogger(__name__)
 Result = TypeVar("Result")
 
-EXTRACTS = (*RAW_SCHEMAS, *LOOKUP_SCHEMAS)
+SOURCE_TABLES = (*RAW_SCHEMAS, *LOOKUP_SCHEMAS)
 MART_TABLES = tuple(model.name for model in MARTS)
 REFRESH_LOG = "refresh_log"
 TEST_RESULTS = "data_test_results"
@@ -40,23 +46,10 @@ class DataTestsFailed(RuntimeError):
 
 
 def refresh_warehouse(
-    spark: SparkSession,
-    input_dir: str,
-    output_dir: str,
-    gate: bool = True,
-    retry_delay: float = 0,
-    unknown_members: bool = False,
+    spark: SparkSession, input_dir: str, output_dir: str, gate: bool = True, **options: Any
 ) -> DataFrame:
-    """Load the extracts in ``input_dir`` and rebuild the warehouse in ``output_dir`` from them.
-
-    Loading and building are each tried once more, ``retry_delay`` seconds after a failure. If the
-    last refresh stopped part way and the extracts are still the same, its finished tables are kept.
-    With the ``gate`` on, a failing test keeps dependent tables from being published and raises
-    :class:`DataTestsFailed`. With ``unknown_members`` the dimensions get a row for the 'Unknown'
-    key, so that an unreadable date or a missing hotel fails no test. Gives one row per table with
-    its size and test counts.
-    """
-    return refresh(Warehouse(spark, output_dir), input_dir, gate, retry_delay, unknown_members)
+    """:func:`refresh` the warehouse in ``output_dir``."""
+    return refresh(Warehouse(spark, output_dir), input_dir, gate, **options)
 
 
 def refresh(
@@ -65,21 +58,39 @@ def refresh(
     gate: bool = True,
     retry_delay: float = 0,
     unknown_members: bool = False,
+    facts_by_day: bool = False,
+    lists_dir: str | None = None,
 ) -> DataFrame:
-    """:func:`refresh_warehouse` for a warehouse that is already open."""
+    """Load the four extracts in ``input_dir`` and rebuild the warehouse from them.
+
+    Each hand-kept list comes from a further extract if there is one, or else from the source tables
+    in ``lists_dir``. Failing both, the warehouse keeps the list that it has, or gets an empty one.
+
+    Loading and building are each tried once more, ``retry_delay`` seconds after a failure. If the
+    last refresh stopped part way and the extracts are still the same, its finished tables are kept.
+    With the ``gate`` on, a failing test keeps dependent tables from being published and raises
+    :class:`DataTestsFailed`. For ``unknown_members`` and ``facts_by_day`` see :class:`Star`. Gives
+    one row per table with its size and test counts.
+    """
     spark = warehouse.spark
-    notes = _begin_attempt(warehouse, input_dir, unknown_members)
+    listed = [name for name in LOOKUP_SCHEMAS if exists(spark, extract_path(input_dir, name))]
+    extracts = extract_fingerprints(spark, input_dir, [*RAW_SCHEMAS, *listed])
+    layout = {"unknown_members": unknown_members, "facts_by_day": facts_by_day}
+    request = {"extracts": extracts, "lists": lists_dir, **layout}
+    notes = _begin_attempt(warehouse, input_dir, request)
 
     def finished(tables: tuple[str, ...]) -> set[str]:
         return {table for table in tables if _run_of(warehouse, table) == notes["run"]}
 
     def load() -> dict[str, int]:
-        done = finished(EXTRACTS)
-        due = [table for table in EXTRACTS if table not in done]
-        return load_extracts(warehouse, input_dir, due, **notes)
+        due = set(SOURCE_TABLES) - finished(SOURCE_TABLES)
+        loaded = load_extracts(warehouse, input_dir, sorted(due & extracts.keys()), **notes)
+        for table in due - extracts.keys():
+            _provide_list(warehouse, table, lists_dir, notes)
+        return loaded
 
     def build() -> BuildReport:
-        star = Star(Staging.kept_in(warehouse), unknown_members)
+        star = Star(Staging.kept_in(warehouse), **layout)
         return build_star(star, warehouse, gate=gate, keep=finished(MART_TABLES), notes=notes)
 
     log.info("loaded rows: %s", _retry_once(load, retry_delay))
@@ -105,10 +116,17 @@ def _run_of(warehouse: Warehouse, table: str) -> int | None:
     return warehouse.receipt(table).notes.get("run")
 
 
-def _begin_attempt(warehouse: Warehouse, input_dir: str, unknown_members: bool) -> dict[str, int]:
+def _provide_list(warehouse: Warehouse, table: str, lists_dir: str | None, notes: dict) -> None:
+    spark = warehouse.spark
+    if lists_dir:
+        warehouse.replace(table, read_table(spark, lists_dir, table), **notes)
+    elif not warehouse.exists(table):
+        log.warning("there is no list %s, so lines keep their own values", table)
+        warehouse.replace(table, local_table(spark, [], LOOKUP_SCHEMAS[table].toDDL()), **notes)
+
+
+def _begin_attempt(warehouse: Warehouse, input_dir: str, request: dict) -> dict[str, int]:
     """Log a further attempt at an unfinished run, or the first attempt at a new one."""
-    found = (file for name in EXTRACTS for file in extract_files(warehouse.spark, input_dir, name))
-    request = {"extracts": fingerprint(found), "unknown_members": unknown_members}
     last = warehouse.receipt(REFRESH_LOG).notes
     if last.get("request") == request and _run_of(warehouse, TEST_RESULTS) != last["run"]:
         run, attempt = last["run"], last["attempt"] + 1
@@ -126,6 +144,8 @@ def _begin_attempt(warehouse: Warehouse, input_dir: str, unknown_members: bool)
 def _retry_once(stage: Callable[[], Result], delay: float) -> Result:
     try:
         return stage()
+    except MalformedExtract:
+        raise
     except Exception as error:
         log.warning("the %s stage failed and is tried again: %s", stage.__name__, error)
         time.sleep(delay)

@@ -2,20 +2,17 @@
 
 import re
 from collections.abc import Iterable
-from posixpath import basename
-from urllib.parse import unquote
-from uuid import uuid4
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StructField
 
-from lodgemart.operators.frames import union_all
+from lodgemart.operators.frames import select_once
 from lodgemart.parallel import for_each
-from lodgemart.sources.files import FileInfo, data_files
-from lodgemart.sources.large_csv import has_odd_quotes, read_lines, whole_records
+from lodgemart.sources import files
+from lodgemart.sources.csv_records import COMPLAINT, read_records, reject
 from lodgemart.sources.records import (
     field_texts,
     is_misquoted,
@@ -24,19 +21,11 @@ from lodgemart.sources.records import (
     typed_value,
 )
 from lodgemart.sources.schemas import REAL, SCHEMAS, TEXT
+from lodgemart.sources.scratch import temporary_scratch
 from lodgemart.sources.warehouse import Warehouse
 
-# A file up to this size is parsed by one task. A larger one is split, at the cost of extra passes.
-SINGLE_TASK_BYTES = 512 * 1024 * 1024
 ROWS_PER_FILE = 1_000_000
 
-_DIALECT = {"header": True, "escape": '"', "encoding": "UTF-8"}
-# Spark always reads one text as null, by default the quoted empty one. With a text that no file
-# holds, only an unquoted empty field is null.
-_NO_NULL_TEXT = uuid4().hex
-# How a task reports a bad record, in this module's words or those of Spark's parser.
-_COMPLAINT = re.compile("(malformed record|Malformed CSV record|Unescaped quote).*")
-
 
 class MalformedExtract(ValueError):
     """An extract does not follow the CSV dialect."""
@@ -47,11 +36,12 @@ def extract_path(folder: str, table: str) -> str:
     return f"{folder}/{table}.csv"
 
 
-def extract_files(spark: SparkSession, folder: str, table: str) -> list[FileInfo]:
-    """The files of a table's extract; an error if there are none."""
-    found = data_files(spark, extract_path(folder, table))
-    if not found:
-        raise FileNotFoundError(f"the extract {extract_path(folder, table)} is missing")
+def extract_fingerprints(spark: SparkSession, folder: str, tables: Iterable[str]) -> dict[str, str]:
+    """For each table a text that changes with its extract; an error if one is missing or empty."""
+    found = for_each(spark, lambda t: files.fingerprint(spark, extract_path(folder, t)), tables)
+    for table, fingerprint in found.items():
+        if fingerprint is None:
+            raise FileNotFoundError(f"the extract {extract_path(folder, table)} is missing")
     return found
 
 
@@ -66,83 +56,40 @@ def write_extract(
     }
     (
         rows.withColumns(doubles)
-        .write.options(**_DIALECT, lineSep="\n", maxRecordsPerFile=rows_per_file)
+        .write.options(header=True, escape='"', lineSep="\n", maxRecordsPerFile=rows_per_file)
         .options(ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
         .csv(extract_path(folder, table))
     )
 
 
-def read_extract(
-    spark: SparkSession, folder: str, table: str, single_task_bytes: int = SINGLE_TASK_BYTES
-) -> DataFrame:
-    """Read an extract by position into its declared schema. Any malformed record fails the job."""
-    schema = SCHEMAS[table]
-    found = extract_files(spark, folder, table)
-    small = [file.path for file in found if file.size <= single_task_bytes]
-    ordinary = _fit_for_sparks_parser(spark, small) if small else []
-    others = sorted({file.path for file in found} - set(ordinary))
-    texts = union_all(
-        read(spark, paths, schema)
-        for read, paths in ((_texts_by_file, ordinary), (_texts_by_split, others))
-        if paths
-    )
-    return texts.select(*[_typed_or_fail(column) for column in schema])
-
-
-def _typed_or_fail(column: StructField) -> Column:
-    text = F.col(column.name)
-    if column.dataType == TEXT:
-        return text
-    complaint = F.concat(F.lit(f"malformed record: {column.name} cannot be "), text)
-    checked = F.when(is_mistyped(text, column), F.raise_error(complaint))
-    return checked.otherwise(typed_value(text, column)).alias(column.name)
-
-
-def _fit_for_sparks_parser(spark: SparkSession, paths: list[str]) -> list[str]:
-    """The files that Spark's parser reads faithfully; an error if one has an unclosed quote.
+def read_extract(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    """Read an extract, subfolders included, by position into its declared schema.
 
-    It would let an unclosed quote in a last field swallow the rest of its file, and in a file with
-    Windows line ends it would alter the line breaks inside quotes.
+    Each record may end in LF or CRLF, and blank lines are skipped. Any malformed record fails the
+    job: one that is not UTF-8, has a stray quote, has a carriage return outside quotes, or has the
+    wrong number or types of fields. A header may have any fields.
     """
-    line, odd_lines = F.col("line"), F.col("odd_lines")
-    ends_in_return = F.when(F.col("block") == 0, line.endswith("\r"))
-    unfit = (
-        read_lines(spark, paths)
-        .groupBy("file")
-        .agg(
-            F.count_if(has_odd_quotes(line)).alias("odd_lines"),
-            F.first(ends_in_return, ignorenulls=True).alias("from_windows"),
-        )
-        .where((odd_lines % 2 == 1) | ((odd_lines > 0) & F.col("from_windows")))
-        .collect()
-    )
-    for row in unfit:
-        if row.odd_lines % 2:
-            raise MalformedExtract(f"malformed record: {row.file} has an unclosed quote")
-    names = {basename(unquote(row.file)) for row in unfit}
-    return [path for path in paths if basename(path) not in names]
-
-
-def _texts_by_file(spark: SparkSession, paths: list[str], schema: StructType) -> DataFrame:
-    return (
-        spark.read.schema(StructType([StructField(name, TEXT) for name in schema.names]))
-        .options(**_DIALECT, multiLine=True, nullValue=_NO_NULL_TEXT)
-        .options(mode="FAILFAST", unescapedQuoteHandling="RAISE_ERROR")
-        .csv(paths)
+    schema, record, fields = SCHEMAS[table], F.col("record"), F.col("fields")
+    is_row = (F.col("line_no") > 1) & (record != "")
+    has_bare_return = F.exists(fields, lambda field: field.contains("\r") & ~field.startswith('"'))
+    texts = (
+        F.when(~F.is_valid_utf8(record), reject("not UTF-8:", record))
+        .when(is_misquoted(record, fields), reject("stray quote in", record))
+        .when(record.contains("\r") & has_bare_return, reject("bare carriage return in", record))
+        .when(is_row & (F.size(fields) != len(schema)), reject("wrong field count in", record))
+        .when(is_row, field_texts(fields))
     )
+    records = read_records(spark, extract_path(folder, table))
+    checked = records.withColumn("fields", split_fields(record)).withColumn("texts", texts)
+    typed = [_typed_or_fail(F.get("texts", place), column) for place, column in enumerate(schema)]
+    return select_once(checked, ["texts"]).where(F.isnotnull("texts")).select(typed)
 
 
-def _texts_by_split(spark: SparkSession, paths: list[str], schema: StructType) -> DataFrame:
-    record, fields = F.col("record"), F.col("fields")
-    malformed = is_misquoted(record, fields) | (F.size(fields) != len(schema))
-    complaint = F.raise_error(F.concat(F.lit("malformed record: "), record))
-    return (
-        whole_records(read_lines(spark, paths))
-        .where((F.col("line_no") > 1) & (record != ""))
-        .withColumn("fields", split_fields(record))
-        .select(F.when(malformed, complaint).otherwise(field_texts(fields)).alias("texts"))
-        .select(*[F.get("texts", place).alias(name) for place, name in enumerate(schema.names)])
-    )
+def _typed_or_fail(text: Column, column: StructField) -> Column:
+    if column.dataType == TEXT:
+        return text.alias(column.name)
+    checked = F.when(is_mistyped(text, column), reject(f"{column.name} cannot be", text))
+    return checked.otherwise(typed_value(text, column)).alias(column.name)
 
 
 def load_extracts(
@@ -152,17 +99,16 @@ def load_extracts(
 
     Nothing is loaded if an extract is missing. A table whose load fails keeps its earlier rows.
     """
-    spark, tables = warehouse.spark, list(tables)
-    for table in tables:
-        extract_files(spark, folder, table)
+    spark = warehouse.spark
 
     def load(table: str) -> int:
         try:
-            warehouse.replace(table, read_extract(spark, folder, table), **notes)
+            with temporary_scratch(spark):
+                warehouse.replace(table, read_extract(spark, folder, table), **notes)
         except (PySparkException, Py4JJavaError) as error:
-            if complaint := _COMPLAINT.search(str(error)):
+            if complaint := re.search(f"{COMPLAINT}: .*", str(error)):
                 raise MalformedExtract(f"{extract_path(folder, table)}: {complaint[0]}") from error
             raise
         return warehouse.row_count(table)
 
-    return for_each(spark, load, tables)
+    return for_each(spark, load, extract_fingerprints(spark, folder, tables))

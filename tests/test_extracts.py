@@ -2,13 +2,7 @@
 
 import pytest
 
-from lodgemart.sources.extracts import (
-    SINGLE_TASK_BYTES,
-    MalformedExtract,
-    load_extracts,
-    read_extract,
-    write_extract,
-)
+from lodgemart.sources.extracts import MalformedExtract, load_extracts, read_extract, write_extract
 from lodgemart.sources.landing import ingest_landing_files, ingest_quarantine
 from lodgemart.sources.schemas import RAW_SCHEMAS
 from lodgemart.sources.tables import read_table
@@ -23,6 +17,10 @@ MALFORMED = {
     "word for number": "one" + SOUND[1:],
     "unclosed quote": SOUND[:-1] + '"open',
     "stray quote": SOUND[:-1] + '"a"b',
+    "paired quotes inside": SOUND[:-1] + 'ab"c"d',
+    "space after quotes": SOUND[:-3] + '"a" ,x',
+    "stray quotes on two lines": f'{SOUND}"\n{SOUND}\n{SOUND}"',
+    "bare carriage return": SOUND[:-1] + "a\rb",
 }
 TRICKY_TEXTS = [
     *["", " ", "NULL", "null", "\\N", "#note", "﻿mark", "nul\0byte", "back\\", '\\"', '""'],
@@ -30,12 +28,11 @@ TRICKY_TEXTS = [
 ]
 
 
-@pytest.fixture(params=["by file", "by split"])
-def read(request, spark, tmp_path):
-    """Reads an extract as an ordinary file, or in many splits as if it were a huge one."""
-    limit = SINGLE_TASK_BYTES if request.param == "by file" else 0
+@pytest.fixture
+def read(spark, tmp_path):
+    """Reads an extract in many splits, as if it were a huge one."""
     spark.conf.set("spark.sql.files.maxPartitionBytes", "8k")
-    yield lambda name: read_extract(spark, str(tmp_path), name, limit).collect()
+    yield lambda name: read_extract(spark, str(tmp_path), name).collect()
     spark.conf.unset("spark.sql.files.maxPartitionBytes")
 
 
@@ -54,10 +51,25 @@ def test_windows_line_ends_and_a_missing_last_one_are_accepted(tmp_path, read):
     assert_same_rows(read("outlet_hotels"), [("two\r\nlines", "a"), ("b", ""), ("c", None)])
 
 
+def test_mixed_line_ends_subfolders_and_records_of_very_many_lines_are_read(tmp_path, read):
+    note, folder = "line,\n" * 10_000, tmp_path / "outlet_hotels.csv"
+    (folder / "day=2").mkdir(parents=True)
+    (folder / "a.csv").write_bytes(b"outlet,hotel\na,x\r\n\r\nb,x\r\n")
+    (folder / "day=2" / "a.csv").write_bytes(f'outlet,hotel\r\nc,x\nd,"{note}"\r\n'.encode())
+    assert_same_rows(read("outlet_hotels"), [("a", "x"), ("b", "x"), ("c", "x"), ("d", note)])
+
+
+@pytest.mark.parametrize("content", [b"outlet,hotel\ra,x\rb,y\r", b"outlet,hotel\nCaf\xe9,x\n"])
+def test_a_file_with_other_line_ends_or_another_encoding_is_refused(tmp_path, read, content):
+    (tmp_path / "outlet_hotels.csv").write_bytes(content)
+    with pytest.raises(Exception, match="malformed record: (bare carriage return|not UTF-8)"):
+        read("outlet_hotels")
+
+
 @pytest.mark.parametrize("record", MALFORMED.values(), ids=MALFORMED)
 def test_a_malformed_record_fails_the_read(tmp_path, read, record):
     (tmp_path / f"{REPORTS}.csv").write_text(f"header\n{SOUND}\n{record}\n{SOUND}\n")
-    with pytest.raises(Exception, match="(?i)malformed|FAILED_READ_FILE"):
+    with pytest.raises(Exception, match="malformed record"):
         read(REPORTS)
 
 

@@ -11,7 +11,7 @@ from lodgemart.plans.refresh import (
     refresh_warehouse,
     table_attempts,
 )
-from lodgemart.sources.extracts import load_extracts
+from lodgemart.sources.extracts import MalformedExtract, load_extracts
 from lodgemart.sources.schemas import RAW_SCHEMAS
 from lodgemart.staging.layer import STAGED_LINES, Staging
 from tests.support import Stopped, assert_matches_spec, stopping, write_tables
@@ -87,6 +87,24 @@ def test_a_passing_fault_is_retried_and_failing_tests_are_reported(spark, tmp_pa
     assert warehouse.row_count("dim_date") == 1827
 
 
+def test_a_malformed_extract_is_not_tried_again(spark, tmp_path, warehouse, caplog):
+    extracts = write_extracts(tmp_path / "extracts", ROWS | {"raw_customers": [("too", "short")]})
+    with pytest.raises(MalformedExtract):
+        refresh_warehouse(spark, extracts, warehouse.root)
+    assert "tried again" not in caplog.text
+
+
+def test_four_extracts_are_enough_and_the_lists_are_kept(spark, tmp_path, warehouse, example_data):
+    def listed_outlets_after(run, **options):
+        extracts = write_extracts(tmp_path / run, {name: ROWS[name] for name in RAW_SCHEMAS})
+        refresh_warehouse(spark, extracts, warehouse.root, gate=False, **options)
+        return warehouse.row_count("outlet_hotels"), warehouse.row_count("dim_hotel")
+
+    assert listed_outlets_after("first") == (0, 2)
+    assert listed_outlets_after("second", lists_dir=example_data) == (2, 3)
+    assert listed_outlets_after("third") == (2, 3)
+
+
 def test_stored_lines_are_used_only_while_their_sources_are_unchanged(spark, tmp_path, warehouse):
     def reads_stored_lines():
         files = Staging.of(spark, warehouse.root).pos("hotel_name").inputFiles()
