@@ -1 +1,5 @@
-"""Structured Streaming jobs that keep warehouse tables current as rows arrive."""
+"""Structured Streaming jobs that keep warehouse tables current as rows arrive.
+
+A ``stream_*`` job catches up with its source table and ends. Given ``arriving``, any stream in the
+schema of that table, it reads that instead. The ``start_*`` functions can also keep running.
+"""

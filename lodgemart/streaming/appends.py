@@ -8,7 +8,7 @@ from lodgemart.marts.design import BOOKINGS, CUSTOMER
 from lodgemart.marts.star import Star
 from lodgemart.operators.frames import union_all
 from lodgemart.operators.lookups import AUDIT_COLUMNS, with_audit_times
-from lodgemart.parallel import for_each, together
+from lodgemart.parallel import for_each
 from lodgemart.sources.landing import QUARANTINE, is_header, judge_records, routed_rows
 from lodgemart.sources.schemas import RAW_SCHEMAS
 from lodgemart.sources.scratch import materialize
@@ -34,7 +34,6 @@ def start_landing_ingest(
         def append(table: str) -> None:
             rows = headers if table == HEADERS else routed_rows(judged, table)
             warehouse.append(table, rows, batch)
-            warehouse.tidy(table)
 
         judged.persist()
         try:
@@ -64,11 +63,14 @@ def landing_totals(warehouse: Warehouse) -> DataFrame:
 
 
 def stream_landing_ingest(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    arriving: DataFrame | None = None,
 ) -> DataFrame:
     """Stream the delivered CSV records into the raw tables, and account for every one."""
     warehouse = Warehouse(spark, warehouse_dir)
-    records = backfill_stream(warehouse, data_dir, "landing_records")
+    records = arriving or backfill_stream(spark, data_dir, "landing_records")
     start_landing_ingest(records, warehouse).awaitTermination()
     return landing_totals(warehouse)
 
@@ -79,23 +81,28 @@ def start_fact_bookings(
     """Clean arriving bookings, key them by the star's dimensions and append them to the fact."""
 
     def append(staged: DataFrame, batch: Batch) -> None:
-        facts = with_audit_times(star.keyed(staged, BOOKINGS))
+        facts = with_audit_times(star.narrowed_to(staged).keyed(staged, BOOKINGS))
         warehouse.append(BOOKINGS.name, facts, batch, unknown_members=star.unknown_members)
-        warehouse.tidy(BOOKINGS.name)
 
     return start_stream(stage_bookings(bookings), warehouse, BOOKINGS.name, append, every)
 
 
 def stream_fact_bookings(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    arriving: DataFrame | None = None,
 ) -> DataFrame:
-    """Build the booking fact by streaming the raw bookings past fixed customers and dates."""
+    """Build the booking fact by streaming the raw bookings past fixed customers and dates.
+
+    A fact that another job has built holds those bookings already, so it is refused.
+    """
     warehouse, staging = Warehouse(spark, warehouse_dir), Staging.of(spark, data_dir)
-    customers, bookings = together(
-        spark,
-        lambda: materialize(Star(staging).key_pairs(CUSTOMER)),
-        lambda: backfill_stream(warehouse, data_dir, BOOKINGS.raw),
-    )
+    stored = warehouse.receipt(BOOKINGS.name)
+    if stored.version and not stored.holds(Batch(BOOKINGS.name)):
+        raise FileExistsError(f"streaming into the built {BOOKINGS.name} would double its rows")
+    bookings = arriving or backfill_stream(spark, data_dir, BOOKINGS.raw)
+    customers = materialize(Star(staging).key_pairs(CUSTOMER))
     star = Star(staging, stored={CUSTOMER.name: customers}).continuing(BOOKINGS, warehouse)
     start_fact_bookings(bookings, warehouse, star).awaitTermination()
     return warehouse.read(BOOKINGS.name).drop(*AUDIT_COLUMNS)

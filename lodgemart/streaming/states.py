@@ -46,11 +46,14 @@ def start_booking_state(
 
 
 def stream_booking_state(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    arriving: DataFrame | None = None,
 ) -> DataFrame:
     """Stream the booking change feed, and give the current state of every booking."""
     warehouse = Warehouse(spark, warehouse_dir)
-    changes = backfill_stream(warehouse, data_dir, "booking_changes")
+    changes = arriving or backfill_stream(spark, data_dir, "booking_changes")
     start_booking_state(changes, warehouse).awaitTermination()
     return warehouse.read(BOOKING_STATE)
 
@@ -70,11 +73,14 @@ def start_best_profile(
 
 
 def stream_best_profile(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    arriving: DataFrame | None = None,
 ) -> DataFrame:
     """Stream the registered profiles, and give the best one of each customer."""
     warehouse = Warehouse(spark, warehouse_dir)
-    profiles = backfill_stream(warehouse, data_dir, "raw_customers")
+    profiles = arriving or backfill_stream(spark, data_dir, "raw_customers")
     start_best_profile(profiles, warehouse).awaitTermination()
     return warehouse.read(BEST_PROFILES)
 
@@ -98,10 +104,13 @@ def start_marketing_daily(
 
 
 def stream_marketing_daily(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    arriving: DataFrame | None = None,
 ) -> DataFrame:
     """Stream the advertising reports, and give their totals per campaign, hotel and day."""
     warehouse = Warehouse(spark, warehouse_dir)
-    reports = backfill_stream(warehouse, data_dir, "raw_marketing_performance")
+    reports = arriving or backfill_stream(spark, data_dir, "raw_marketing_performance")
     start_marketing_daily(reports, warehouse).awaitTermination()
     return warehouse.read(MARKETING_DAILY)
