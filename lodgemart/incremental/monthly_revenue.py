@@ -11,10 +11,13 @@ from lodgemart.functions.dates import date_literal, year_month
 from lodgemart.functions.numbers import MONEY
 from lodgemart.incremental.bookings import booking_changes
 from lodgemart.incremental.deliveries import (
+    change_order,
     delivered_on,
     delivery,
     effective_changes,
+    is_newer_than,
     pending_deliveries,
+    stored_versions,
 )
 from lodgemart.operators.frames import named, union_all
 from lodgemart.operators.merge import add_up
@@ -25,6 +28,7 @@ from lodgemart.sources.warehouse import Warehouse
 from lodgemart.staging.layer import Staging
 
 REPORT = "monthly_revenue"
+COUNTED = "monthly_revenue_bookings"
 # Larger amounts can only be typing errors, but they count too, and might overflow a decimal sum.
 LARGEST_SUMMED = 1e18
 _GROUP = ("hotel_name", "year_month", "outsize")
@@ -59,53 +63,65 @@ def _totals(bookings: DataFrame, *by: str) -> DataFrame:
     )
 
 
-def revenue_movements(snapshot: DataFrame, changes: DataFrame, days: Sequence[date]) -> DataFrame:
-    """What each ``turn`` of the deliveries adds to, or takes from, each hotel and month."""
-    replaced_in = F.lead("turn").over(Window.partitionBy("booking_id").orderBy("turn"))
+def _take_effect(
+    counted: DataFrame, feed: DataFrame, days: Sequence[date]
+) -> tuple[DataFrame, DataFrame]:
+    """The changes of some deliveries that take effect, and by how much each turn moves the report.
+
+    Of the ``counted`` bookings, only those that the deliveries name are looked at.
+    """
+    key = "booking_id"
+    delivered = booking_changes(feed.where(delivered_on(*days)), *_BOOKING)
+    changes = materialize(effective_changes(delivered, key, days))
+    stored = materialize(stored_versions(counted, changes, key))
+    newest = stored.groupBy(key).agg(F.max(change_order()).alias("stored_change"))
     versions = materialize(
-        effective_changes(changes, "booking_id", days).withColumn("replaced_in", replaced_in)
+        changes.join(newest, key, "left")
+        .where(is_newer_than("stored_change"))
+        .withColumn("replaced_in", F.lead("turn").over(Window.partitionBy(key).orderBy("turn")))
     )
-    first_turns = versions.groupBy("booking_id").agg(F.min("turn").alias("replaced_in"))
+    first_turns = versions.groupBy(key).agg(F.min("turn").alias("replaced_in"))
     outdated = union_all(
-        rows.select(*_BOOKING, F.col("replaced_in").alias("turn"))
+        rows.select(*_BOOKING, F.col("replaced_in").alias("turn"), F.lit(-1).alias("sign"))
         for rows in (
-            spread_join(snapshot, first_turns, ["booking_id"], "inner"),
+            spread_join(stored, first_turns, [key], "inner"),
             versions.where(F.isnotnull("replaced_in")),
         )
     )
     added = versions.select(*_BOOKING, "turn", F.lit(1).alias("sign"))
-    return _totals(added.unionByName(outdated.withColumn("sign", F.lit(-1))), "turn")
+    return versions, materialize(_totals(added.unionByName(outdated), "turn"))
 
 
 def update_monthly_revenue(warehouse: Warehouse, snapshot: DataFrame, feed: DataFrame) -> None:
     """Store the snapshot's report if there is none, then an edition for each delivery it lacks.
 
-    The feed must still hold the earlier deliveries, since they tell what a booking stood at.
+    What each booking contributes is stored beside the report, so later runs need neither the
+    snapshot nor the earlier deliveries.
     """
-    applied = [date.fromisoformat(day) for day in warehouse.receipt(REPORT).batches]
+    if not warehouse.exists(REPORT):
+        warehouse.replace(COUNTED, snapshot.select(*_BOOKING))
+        opening = _totals(warehouse.read(COUNTED).withColumn("sign", F.lit(1)))
+        warehouse.replace(REPORT, _edition(opening, 0, F.lit(None).cast("date")))
     pending = pending_deliveries(warehouse, REPORT, feed)
-
-    def open_report() -> None:
-        if not warehouse.exists(REPORT):
-            opening = _totals(snapshot.withColumn("sign", F.lit(1)))
-            warehouse.replace(REPORT, _edition(opening, 0, F.lit(None).cast("date")))
-
-    def pending_movements() -> DataFrame:
-        changes = booking_changes(feed, *_BOOKING)
-        if applied:
-            touched = changes.where(delivered_on(*pending)).select("booking_id").distinct()
-            changes = spread_join(changes, materialize(touched), ["booking_id"], "left_semi")
-        return materialize(revenue_movements(snapshot, changes, [*applied, *pending]))
-
-    if not pending:
-        open_report()
-        return
-    _, movements = together(warehouse.spark, open_report, pending_movements)
-    for turn, day in enumerate(pending, start=len(applied) + 1):
-        before = warehouse.read_last_write(REPORT).where(F.col("turn") == turn - 1)
-        parts = (before, movements.where(F.col("turn") == turn))
-        after = add_up([part.drop("turn", "delivered_on") for part in parts], _GROUP, "bookings")
-        warehouse.append(REPORT, _edition(after, turn, date_literal(day)), delivery(day))
+    if pending:
+        versions, movements = _take_effect(warehouse.read(COUNTED), feed, pending)
+        for turn, day in enumerate(pending, start=1):
+            in_turn = F.col("turn") == turn
+            _publish_edition(warehouse, day, versions.where(in_turn), movements.where(in_turn))
+
+
+def _publish_edition(warehouse: Warehouse, day: date, changes: DataFrame, moves: DataFrame) -> None:
+    last = len(warehouse.receipt(REPORT).batches)
+    parts = (warehouse.read(REPORT).where(F.col("turn") == last), moves)
+    totals = add_up([part.drop("turn", "delivered_on") for part in parts], _GROUP, "bookings")
+    edition = _edition(totals, last + 1, date_literal(day))
+    counted = changes.select(*_BOOKING, "changed_at", "change_id")
+    with warehouse.all_or_nothing() as joint:
+        together(
+            joint.spark,
+            lambda: joint.upsert(COUNTED, counted, ["booking_id"]),
+            lambda: joint.append(REPORT, edition, delivery(day)),
+        )
 
 
 def _edition(totals: DataFrame, turn: int, day: Column) -> DataFrame:

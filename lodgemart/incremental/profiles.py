@@ -1,12 +1,11 @@
 """Keeping customers current from the profile change feed, and tracking their history."""
 
-from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodgemart.business import GUEST, UNKNOWN
-from lodgemart.functions.keys import member_key
+from lodgemart.business import UNKNOWN
 from lodgemart.functions.numbers import sum_or_zero
 from lodgemart.incremental.deliveries import (
     FEED_COLUMNS,
@@ -15,13 +14,14 @@ from lodgemart.incremental.deliveries import (
     merged_rows,
     open_table,
 )
+from lodgemart.incremental.mart_changes import add_rows, facts_of, take_from_guest
 from lodgemart.marts.design import CUSTOMER, POS
 from lodgemart.marts.dimensions import best_profiles, customer_rows
 from lodgemart.marts.star import Star
 from lodgemart.operators.dedupe import keep_first
-from lodgemart.operators.lookups import with_audit_times
+from lodgemart.operators.lookups import look_up
+from lodgemart.operators.merge import with_keys_of
 from lodgemart.operators.running import as_of_join, max_before, min_after, sum_before, with_running
-from lodgemart.operators.skew import spread_join
 from lodgemart.parallel import together
 from lodgemart.sources.scratch import materialize
 from lodgemart.sources.warehouse import Warehouse
@@ -116,42 +116,15 @@ def revenue_by_tier_at_booking(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def add_late_customers(warehouse: Warehouse, feed: DataFrame) -> DataFrame:
-    """Add the feed's customers that the stored dimension lacks, each by their latest profile.
+def late_customers(staging: Staging) -> DataFrame:
+    """The feed's customers without a registered profile, each by their latest change.
 
-    Gives every customer in the feed with their key and the day ``known_since`` of first delivery.
+    ``known_since`` is the day of the first delivery that named them.
     """
-    changes = customer_changes(feed)
+    changes = customer_changes(staging.read("customer_changes"))
     first_seen = changes.groupBy("customer_id").agg(F.min("delivered_on").alias("known_since"))
-    profiles = materialize(latest_changes(changes, "customer_id").join(first_seen, "customer_id"))
-    dimension = warehouse.read(CUSTOMER.name)
-    late = profiles.join(dimension.select("customer_id"), "customer_id", "left_anti")
-    stamped = with_audit_times(late)
-    warehouse.upsert(CUSTOMER.name, stamped.select(dimension.columns), ["customer_id"])
-    return profiles.select("customer_id", "customer_key", "known_since")
-
-
-def rekey_guest_lines(warehouse: Warehouse, customers: DataFrame) -> None:
-    """Move stored lines from the guest member to the given customers, writing only those lines."""
-    fact = warehouse.read(POS.name)
-    of_guest = fact.where(F.col("customer_key") == member_key(GUEST))
-    moved = spread_join(
-        of_guest.drop("customer_key", "known_since"), customers, ["customer_id"], "inner"
-    ).withColumn("updated_at", F.lit(datetime.now(UTC)))
-    warehouse.upsert(POS.name, moved.select(fact.columns), ["raw_id"])
-
-
-def open_traceable_lines(warehouse: Warehouse, star: Star) -> None:
-    """Store the point-of-sale fact with what rekeying needs, unless the stored one has that.
-
-    It must tell whom a guest line was rung up for, ``customer_id``, and which line it is,
-    ``raw_id``. ``known_since`` stays null until a line is moved.
-    """
-    if warehouse.exists(POS.name) and "raw_id" in warehouse.read(POS.name).columns:
-        return
-    traceable = star.fact(POS, *POS.columns, "raw_id", "customer_id")
-    unmoved = traceable.withColumn("known_since", F.lit(None).cast("date"))
-    warehouse.replace(POS.name, with_audit_times(unmoved), star.partition_column(POS))
+    late = first_seen.join(staging.known_customers(), "customer_id", "left_anti")
+    return materialize(latest_changes(changes, "customer_id").join(late, "customer_id"))
 
 
 def late_customer_rekey(
@@ -159,18 +132,27 @@ def late_customer_rekey(
 ) -> DataFrame:
     """Give restaurant lines to their real customer once the missing profile has arrived.
 
-    Updates the stored dimension and fact, and gives the lines that have been moved.
+    The stored dimension and fact change in one step, and only in the rows of those customers. Gives
+    the lines that they have.
     """
-    warehouse, star = Warehouse(spark, warehouse_dir), Star.of(spark, data_dir)
-
-    def update_dimension() -> DataFrame:
-        open_table(warehouse, star, CUSTOMER)
-        return add_late_customers(warehouse, star.staging.read("customer_changes"))
-
-    customers, _ = together(spark, update_dimension, lambda: open_traceable_lines(warehouse, star))
-    rekey_guest_lines(warehouse, customers)
-    return (
-        warehouse.read(POS.name)
-        .where(F.isnotnull("known_since"))
-        .select("pos_transaction_id", "customer_id", "customer_key", "known_since", "total_amount")
+    warehouse = Warehouse(spark, warehouse_dir)
+    star = Star.of(spark, data_dir).continuing(POS, warehouse)
+
+    def find_late() -> tuple[DataFrame, DataFrame]:
+        found = late_customers(star.staging)
+        return found, facts_of(star, POS, found)
+
+    openings = [partial(open_table, warehouse, star, model) for model in (CUSTOMER, POS)]
+    (late, lines), *_ = together(spark, find_late, *openings)
+    stored = warehouse.read(CUSTOMER.name).select("customer_id")
+    new = late.join(with_keys_of(stored, late, ["customer_id"]), "customer_id", "left_anti")
+    with warehouse.all_or_nothing() as joint:
+        together(
+            spark,
+            lambda: add_rows(joint, CUSTOMER, new.drop("known_since", *FEED_COLUMNS)),
+            lambda: take_from_guest(joint, POS, lines),
+        )
+    dated = look_up(lines, "customer_id", late.select("customer_id", "known_since"), "known_since")
+    return dated.select(
+        "pos_transaction_id", "customer_id", "customer_key", "known_since", "total_amount"
     )

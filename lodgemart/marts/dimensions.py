@@ -87,8 +87,13 @@ def at_named_hotel(lines: DataFrame) -> DataFrame:
 
 def product_dimension(lines: DataFrame) -> DataFrame:
     """The items sold, each with a category and its mean price as the default."""
-    mean_price = money_per(F.sum("unit_price"), F.count("unit_price"))
-    products = lines.groupBy(F.col("item_name").alias("product_name")).agg(
+    return priced_products(lines, F.sum("unit_price"), F.count("unit_price"))
+
+
+def priced_products(sales: DataFrame, price_sum: Column, prices: Column) -> DataFrame:
+    """:func:`product_dimension` from any rows over which two aggregates give the mean price."""
+    mean_price = money_per(price_sum, prices)
+    products = sales.groupBy(F.col("item_name").alias("product_name")).agg(
         F.max("category").alias("category"), F.zeroifnull(mean_price).alias("unit_price_default")
     )
     return _keyed(products, PRODUCT, "category", "unit_price_default")

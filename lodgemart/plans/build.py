@@ -6,7 +6,7 @@ from dataclasses import dataclass, field, replace
 from datetime import UTC, datetime
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodgemart.business import UNKNOWN
@@ -107,6 +107,12 @@ def build_star(
     return report
 
 
+def control_amount(model: Dimension | Fact) -> Column:
+    """The total of a fact's main amount; null for a dimension."""
+    amount = F.col(CONTROL_AMOUNTS[model]) if model in CONTROL_AMOUNTS else F.lit(None)
+    return F.sum(amount.cast("double"))
+
+
 def star_schema_build(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
@@ -115,10 +121,8 @@ def star_schema_build(
     build_star(Star.of(spark, data_dir), warehouse, checks=())
 
     def totals(model: Dimension | Fact) -> tuple:
-        amount = F.col(CONTROL_AMOUNTS[model]) if model in CONTROL_AMOUNTS else F.lit(None)
-        figures = warehouse.read(model.name).agg(
-            F.count("*"), F.count_distinct(model.key), F.sum(amount.cast("double"))
-        )
+        keys = F.count_distinct(F.unhex(model.key))
+        figures = warehouse.read(model.name).agg(F.count("*"), keys, control_amount(model))
         return model.name, *figures.first()
 
     return local_table(

@@ -22,7 +22,7 @@ from lodgemart.sources.warehouse import Warehouse
 
 QUARANTINE = "quarantine"
 FILE_VERDICTS = "landing_files"
-_FILE = ("target_table", "file_name")
+FILE = ("target_table", "file_name")
 
 
 def is_header() -> Column:
@@ -77,7 +77,7 @@ def file_verdicts(judged: DataFrame) -> DataFrame:
     """One row per file: it is rejected if any of its records has a fault."""
     is_sound = F.col("bad_records") == 0
     return (
-        judged.groupBy(*_FILE)
+        judged.groupBy(*FILE)
         .agg(
             F.count_if(~is_header()).alias("records"),
             F.count("fault").alias("bad_records"),
@@ -104,8 +104,8 @@ def ingest_landing_files(
     judged = _judged_once(spark, data_dir)
     warehouse.replace(FILE_VERDICTS, file_verdicts(judged))
     verdicts = warehouse.read(FILE_VERDICTS)
-    rejected = verdicts.where(F.col("status") == "rejected").select(*_FILE)
-    accepted = spread_join(judged, rejected, _FILE, "left_anti")
+    rejected = verdicts.where(F.col("status") == "rejected").select(*FILE)
+    accepted = spread_join(judged, rejected, FILE, "left_anti")
     for_each(spark, lambda name: warehouse.replace(name, sound_rows(accepted, name)), RAW_SCHEMAS)
     return verdicts
 

@@ -9,7 +9,7 @@ from lodgemart.incremental.bookings import merge_fact_bookings
 from lodgemart.incremental.high_water_mark import watermark_append
 from lodgemart.incremental.profiles import late_customer_rekey
 from lodgemart.jobs import JOBS
-from lodgemart.marts.design import BOOKINGS, HOTEL
+from lodgemart.marts.design import BOOKINGS, CUSTOMER, HOTEL, POS
 from lodgemart.marts.star import Star
 from lodgemart.staging.layer import Staging
 from tests.awkward_rows import awkward_tables
@@ -24,29 +24,39 @@ def feed(*rows):
 
 
 @pytest.mark.parametrize(
-    "name",
+    ("name", "stored"),
     [
-        "merge_fact_bookings",
-        "customer_scd1_upsert",
-        "incremental_monthly_revenue",
-        "watermark_append",
+        ("merge_fact_bookings", "fact_bookings"),
+        ("customer_scd1_upsert", "dim_customer"),
+        ("incremental_monthly_revenue", "monthly_revenue"),
+        ("watermark_append", "raw_bookings"),
     ],
 )
 def test_a_stopped_job_resumes_and_a_finished_one_changes_nothing(
-    spark, awkward_data, warehouse, name
+    spark, awkward_data, warehouse, name, stored
 ):
     with stopping(lambda _, receipt: len(receipt.batches) == 2), pytest.raises(Stopped):
         JOBS[name](spark, awkward_data, warehouse.root)
-    (stored,) = warehouse.tables()
-    before = warehouse.current_paths(stored)
+    before = warehouse.history(stored)
 
     for _ in range(2):
         result = JOBS[name](spark, awkward_data, warehouse.root)
         assert warehouse.receipt(stored).version == 4
-    assert warehouse.current_paths(stored)[:2] == before
+    assert warehouse.history(stored)[:2] == before
     assert_matches_spec(result, name, awkward_data)
 
 
+def test_monthly_revenue_goes_on_without_the_snapshot_or_earlier_deliveries(
+    spark, awkward_data, tmp_path, warehouse
+):
+    rows, name = awkward_tables(seed=1), "incremental_monthly_revenue"
+    for is_last, snapshot in ((False, rows["raw_bookings"]), (True, [])):
+        changes = [r for r in rows["booking_changes"] if (r["delivered_on"].day == 18) == is_last]
+        data = write_tables(tmp_path / str(is_last), raw_bookings=snapshot, booking_changes=changes)
+        report = JOBS[name](spark, data, warehouse.root)
+    assert_matches_spec(report, name, awkward_data)
+
+
 def test_an_earlier_delivery_that_comes_last_overwrites_nothing_newer(
     spark, awkward_data, tmp_path, warehouse
 ):
@@ -98,6 +108,28 @@ def test_rekeying_stores_the_new_customer_and_moves_only_their_lines(spark, tmp_
     ]
 
 
+def test_rekeying_a_built_star_leaves_its_columns_and_other_rows_alone(spark, tmp_path, warehouse):
+    """The three lines have one trimmed id, so as guest facts they cannot be told apart."""
+    owners = {"T1": "L1", " T1": "L2", "T1 ": "stranger"}
+    lines = [{"pos_transaction_id": raw, "customer_id": owner} for raw, owner in owners.items()]
+    changes = feed({"customer_id": "L1"}, {"customer_id": "L2"})
+    rows = tables() | {"raw_pos_transactions": [*lines, *tables()["raw_pos_transactions"][2:]]}
+    data = write_tables(tmp_path / "data", **rows, customer_changes=changes)
+    for model in (CUSTOMER, POS):
+        Star.of(spark, data).store(model, warehouse)
+    built = warehouse.read(POS.name)
+    for _ in range(2):
+        late_customer_rekey(spark, data, warehouse.root)
+
+    rekeyed = warehouse.read(POS.name)
+    assert rekeyed.columns == built.columns and len(built.columns) == 13
+    assert [row.customer_key for row in built.exceptAll(rekeyed).collect()] == [md5("GUEST")] * 2
+    moved = rekeyed.exceptAll(built).select("customer_key", "created_at")
+    assert sorted(moved.collect()) == sorted(
+        (md5(late), built.first().created_at) for late in ("L1", "L2")
+    )
+
+
 def test_correcting_an_absurd_amount_leaves_no_trace_in_monthly_revenue(spark, tmp_path):
     booking = {"hotel_name": "Cove", "checkindate": "2024-05-01", "nights": 1000}
     snapshot = [
