@@ -1,12 +1,13 @@
 """Estimating the revenue that each advertising platform causes, as opposed to what it claims.
 
-A hotel's daily booked revenue is modelled as its own trend, weekday pattern and season, plus a
-response to each platform's spend. Spend keeps working for some days, and more of it works less well
-(carry-over and shape effects; Jin et al., 2017). The calendar is removed from revenue and spend
-alike, so a platform gets no credit for advertising in a season that would be busy anyway.
-
-Each hotel's series is reduced in a task to one small matrix of cross products. Spark adds these up,
-and the regression is solved from the sums.
+The daily booked revenue of a market, such as one hotel's guests, is modelled as its own trend,
+weekday pattern and season, plus a response to each platform's spend. Spend keeps working for some
+days, and more of it works less well (carry-over and shape effects; Jin et al., 2017). The calendar
+is removed from revenue and spend alike, so a platform gets no credit for advertising in a season
+that would be busy anyway.
+
+Each market's series is reduced in a task to one small matrix of cross products. Spark adds these
+up, and the regression is solved from the sums.
 """
 
 from collections.abc import Callable, Sequence
@@ -14,63 +15,61 @@ from itertools import product
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodgemart.business import CALENDAR, UNKNOWN
 from lodgemart.functions.codes import map_values
-from lodgemart.functions.numbers import sum_or_zero
-from lodgemart.functions.text import has_text
+from lodgemart.functions.numbers import safe_decimal, sum_or_zero
+from lodgemart.functions.text import as_label, empty_to_null, trim_ws
 from lodgemart.operators.frames import local_table
 from lodgemart.parallel import together
 from lodgemart.sources.scratch import materialize
+from lodgemart.sources.tables import read_table
 from lodgemart.staging.bookings import is_cancelled
 from lodgemart.staging.layer import Staging
 
 # The response shapes tried for each platform: the days in which the effect of spend halves, and the
 # spend at which it reaches half its ceiling, as a multiple of the platform's usual daily spend.
 SHAPES = tuple(product((0.5, 2.0, 5.0, 14.0), (0.5, 2.0, 8.0)))
-# The largest platforms get a response of their own. All the rest share one.
-OWN_RESPONSES = 15
-POOLED = "All other platforms"
+USUAL_SHAPE = (5.0, 2.0)
+MAX_SWEEPS = 20
 YEARLY_WAVES = 3
-# Hotels are left out a fold at a time to see how much the estimates move.
+# Markets are left out a fold at a time to see how much the estimates move.
 FOLDS = 10
 RIDGE = 1e-6
 
 _REVENUE = -1
 _RESULT = (
-    "platform string, spend double, reported_revenue double, attributed_revenue double, "
-    "standard_error double, half_life_days double, half_saturation double"
+    "platform string, modelled_spend double, other_spend double, reported_revenue double, "
+    "attributed_revenue double, standard_error double, half_life_days double, "
+    "half_saturation double"
 )
 
 
-def _calendar_basis(days: np.ndarray) -> np.ndarray:
-    years = (days - days.mean()) / 365.25
-    angles = 2 * np.pi * np.outer(years, np.arange(1, YEARLY_WAVES + 1))
-    return np.column_stack([np.eye(7)[days % 7], years, np.sin(angles), np.cos(angles)])
-
-
-def _hotel_summariser(
-    days: range, spend_shares: Sequence[float]
-) -> Callable[[pd.DataFrame], pd.DataFrame]:
-    """A function from one hotel's daily rows to the cross products of its responses and revenue.
+def _market_summariser(spend_shares: Sequence[float]) -> Callable[[pd.DataFrame], pd.DataFrame]:
+    """A function from one market's daily rows to the cross products of its responses and revenue.
 
-    The responses' totals come as a last row. ``spend_shares`` is each platform's spend per unit of
-    revenue over the whole group. The function is a closure, so executors need not import anything
-    from this library.
+    It gives the cells of the upper triangle that are not zero, and the responses' totals as a last
+    row. ``spend_shares`` is each platform's spend per unit of revenue over all markets. The
+    function is a closure, so executors need not import anything from this library.
     """
-    basis, shares = _calendar_basis(np.array(days)), np.array(spend_shares)
+    shares = np.array(spend_shares)
     half_life, half_saturation = np.array(SHAPES).T
     kept = 0.5 ** (1 / half_life)
 
+    def calendar_basis(days: np.ndarray) -> np.ndarray:
+        years = (days - days.mean()) / 365.25
+        angles = 2 * np.pi * np.outer(years, np.arange(1, YEARLY_WAVES + 1))
+        return np.column_stack([np.eye(7)[days % 7], years, np.sin(angles), np.cos(angles)])
+
     def summarise(rows: pd.DataFrame) -> pd.DataFrame:
+        first, last, fold = (rows[name].iloc[0] for name in ("first_day", "last_day", "fold"))
+        # Spend from before the first modelled day still carries over into it.
+        days = np.arange(min(first, rows["day"].min()), last + 1)
         series = np.zeros((len(days), len(shares) + 1))
-        series[rows["day"] - days.start, rows["series"]] = rows["amount"]
-        revenue = series[:, _REVENUE]
-        level = revenue.mean()
-        if level <= 0:
-            return pd.DataFrame({"fold": [], "cell": [], "amount": []})
+        series[rows["day"] - days[0], rows["series"]] = rows["amount"]
+        level = series[days >= first, _REVENUE].mean()
 
         carried = np.zeros((len(shares), len(SHAPES)))
         responses = np.empty((len(days), carried.size))
@@ -78,29 +77,33 @@ def _hotel_summariser(
             carried = kept * carried + (1 - kept) * spent[:, None]
             responses[day] = (level * carried / (carried + half_saturation)).ravel()
 
-        columns = np.column_stack([responses, revenue])
+        columns = np.column_stack([responses, series[:, _REVENUE]])[days >= first]
+        basis = calendar_basis(days[days >= first])
         residuals = columns - basis @ np.linalg.lstsq(basis, columns, rcond=None)[0]
-        # Revenue is a sum of bookings, so its variance grows with the hotel's level.
-        sums = np.vstack([residuals.T @ residuals / level, columns.sum(axis=0)]).ravel()
-        return pd.DataFrame({"fold": rows["fold"][0], "cell": range(sums.size), "amount": sums})
+        # Revenue is a sum of bookings, so its variance grows with the market's level.
+        sums = np.vstack([np.triu(residuals.T @ residuals) / level, columns.sum(axis=0)]).ravel()
+        cells = np.flatnonzero(sums)
+        return pd.DataFrame({"fold": fold, "cell": cells, "amount": sums[cells]})
 
     return summarise
 
 
 def _non_negative_effects(square: np.ndarray, towards: np.ndarray) -> np.ndarray:
     """Solve the normal equations, holding at zero each effect that would come out below it."""
-    free = np.ones(len(towards), bool)
+    free = np.diag(square) > 0
     while True:
-        solved = np.linalg.lstsq(square * np.outer(free, free), towards, rcond=None)[0]
-        effects = np.where(free, solved, 0.0)
+        effects = np.zeros(len(towards))
+        effects[free] = np.linalg.solve(square[free][:, free], towards[free])
         if not (effects < 0).any():
             return effects
         free[effects.argmin()] = False
 
 
-def _attribute(products: np.ndarray, totals: np.ndarray) -> tuple[np.ndarray, list[int]]:
-    """Choose each platform's best shape in turn, and give the revenue explained and the shapes."""
-    platforms = len(totals) // len(SHAPES)
+def _attribute(
+    products: np.ndarray, totals: np.ndarray, shapes: list[int]
+) -> tuple[np.ndarray, list[int]]:
+    """Improve each platform's shape in turn until none moves. Gives the revenues and the shapes."""
+    platforms = len(shapes)
 
     def fit(shapes: list[int]) -> tuple[float, np.ndarray]:
         chosen = np.arange(platforms) * len(SHAPES) + shapes
@@ -108,23 +111,28 @@ def _attribute(products: np.ndarray, totals: np.ndarray) -> tuple[np.ndarray, li
         effects = _non_negative_effects(square + RIDGE * np.diag(np.diag(square)), towards)
         return effects @ towards, effects * totals[chosen]
 
-    shapes = [len(SHAPES) // 2] * platforms
-    for platform in [*range(platforms)] * 2:
-        trials = [[*shapes[:platform], s, *shapes[platform + 1 :]] for s in range(len(SHAPES))]
-        shapes = max(trials, key=lambda trial: fit(trial)[0])
+    for _ in range(MAX_SWEEPS):
+        before = shapes
+        for platform in range(platforms):
+            trials = [[*shapes[:platform], s, *shapes[platform + 1 :]] for s in range(len(SHAPES))]
+            shapes = max([shapes, *trials], key=lambda trial: fit(trial)[0])
+        if shapes == before:
+            break
     return fit(shapes)[1], shapes
 
 
-def _estimates(folds: Sequence[np.ndarray]) -> list[tuple]:
+def _estimates(folds: np.ndarray) -> list[tuple]:
     """Each platform's attributed revenue, the jackknife's standard error for that, and its shape.
 
-    A fit that leaves a fold out is still applied to the spend of all hotels.
+    A fit that leaves a fold out is still applied to the spend of all markets.
     """
-    products, totals = sum(folds)[:-1], sum(folds)[-1]
-    attributed, shapes = _attribute(products, totals)
+    products, totals = folds[:, :-1], folds[:, -1].sum(axis=0)
+    usual = [SHAPES.index(USUAL_SHAPE)] * (len(totals) // len(SHAPES))
+    attributed, shapes = _attribute(products.sum(axis=0), totals, usual)
     errors = [None] * len(shapes)
     if len(folds) > 1:
-        refits = np.array([_attribute(products - fold[:-1], totals)[0] for fold in folds])
+        others = (np.delete(products, fold, axis=0).sum(axis=0) for fold in range(len(folds)))
+        refits = np.array([_attribute(rest, totals, shapes)[0] for rest in others])
         errors = np.sqrt((len(folds) - 1) * refits.var(axis=0)).tolist()
     return [
         (revenue, error, *SHAPES[shape])
@@ -132,76 +140,112 @@ def _estimates(folds: Sequence[np.ndarray]) -> list[tuple]:
     ]
 
 
-def _fold_sums(revenue: DataFrame, spend: DataFrame, totals: Sequence[float]) -> list[np.ndarray]:
-    """The hotels' sums added up by fold, over the days that both bookings and advertising cover."""
-    first, last, booked = revenue.agg(F.min("day"), F.max("day"), F.sum("amount")).first()
-    if not totals or not booked or booked < 0:
-        return []
-    first_advert, last_advert = spend.agg(F.min("day"), F.max("day")).first()
-    days = range(max(first, first_advert), min(last, last_advert) + 1)
-    shares = [max(total, 1.0) / booked for total in totals]
+def _fold_sums(series: DataFrame, spend_shares: Sequence[float]) -> np.ndarray:
+    """The markets' cross products and totals, added up by fold."""
     cells = (
-        revenue.withColumn("series", F.lit(_REVENUE))
-        .unionByName(spend)
-        .where(F.col("day").between(days.start, days.stop - 1))
-        .withColumn("fold", F.pmod(F.hash("hotel"), F.lit(FOLDS)))
-        .groupBy("hotel")
-        .applyInPandas(_hotel_summariser(days, shares), "fold int, cell int, amount double")
+        series.where(F.col("day") <= F.col("last_day"))
+        .withColumn("fold", F.pmod(F.hash("market"), F.lit(FOLDS)))
+        .groupBy("market")
+        .applyInPandas(_market_summariser(spend_shares), "fold int, cell int, amount double")
         .groupBy("fold", "cell")
-        .agg(F.sum("amount").alias("amount"))
+        .agg(F.sum("amount"))
         .toArrow()
-        .sort_by([("fold", "ascending"), ("cell", "ascending")])
     )
-    width = len(totals) * len(SHAPES) + 1
-    return list(cells["amount"].to_numpy().reshape(-1, width + 1, width))
+    fold, cell, amount = (column.to_numpy() for column in cells.columns)
+    width = len(spend_shares) * len(SHAPES) + 1
+    sums = np.zeros((FOLDS, width + 1, width))
+    sums[fold, cell // width, cell % width] = amount
+    sums[:, :-1] += np.triu(sums[:, :-1], 1).swapaxes(1, 2)
+    return sums[np.unique(fold)]
+
+
+def _is_modelled() -> Column:
+    return F.col("day").between(F.col("first_day"), F.col("last_day")).eqNullSafe(True)
+
+
+def _modelled_periods(revenue: DataFrame, adverts: DataFrame) -> DataFrame:
+    """Each market's days that both its bookings and the advertising cover, if it earned in them."""
+    first, last = adverts.agg(F.min("day"), F.max("day")).first()
+    periods = revenue.groupBy("market").agg(
+        F.greatest(F.min("day"), F.lit(first)).alias("first_day"),
+        F.least(F.max("day"), F.lit(last)).alias("last_day"),
+        F.sum(F.when(F.col("day").between(first, last), F.col("amount"))).alias("booked"),
+    )
+    return materialize(periods.where(F.isnotnull("market") & (F.col("booked") > 0)))
 
 
 def attribute_revenue(revenue: DataFrame, adverts: DataFrame) -> DataFrame:
-    """Fit the model to an ``amount`` of revenue, and of spend per platform, by hotel and day.
+    """Fit the model to an ``amount`` of revenue, and of spend per platform, by market and day.
 
-    Advertising is taken never to lose revenue. An estimate within about two standard errors of
-    zero is no evidence of any effect.
+    Every platform gets an estimate of its own, and its return is taken on the ``modelled_spend``:
+    that of the days which its market's bookings cover. The rest is shown as ``other_spend``, and a
+    platform with nothing else has no estimate. Advertising is taken never to lose revenue. An
+    estimate within about two standard errors of zero is no evidence of any effect.
     """
-    by_spend = adverts.groupBy("platform").agg(F.sum("amount").alias("spend"))
-    largest = by_spend.orderBy(F.desc("spend"), "platform").take(OWN_RESPONSES)
-    names = [*(row.platform for row in largest), POOLED]
-    own = map_values(F.col("platform"), {name: number for number, name in enumerate(names)})
-    adverts = adverts.withColumn("series", F.coalesce(own, F.lit(len(largest))))
-    totals = sorted(adverts.groupBy("series").agg(F.sum("amount"), F.sum("claimed")).collect())
-    spend = adverts.groupBy("hotel", "day", "series").agg(F.sum("amount").alias("amount"))
-
-    folds = _fold_sums(revenue, spend, [spent for _, spent, _ in totals])
-    estimates = _estimates(folds) if folds else [(None,) * 4] * len(totals)
-    rows = [
-        (names[series], spent, claimed, *estimate)
-        for (series, spent, claimed), estimate in zip(totals, estimates)
-    ]
+    periods, amount = _modelled_periods(revenue, adverts), F.col("amount")
+    totals = sorted(
+        adverts.join(periods, "market", "left")
+        .groupBy("platform")
+        .agg(
+            sum_or_zero(F.when(_is_modelled(), amount)).alias("modelled"),
+            sum_or_zero(F.when(~_is_modelled(), amount)),
+            F.sum("claimed"),
+        )
+        .collect()
+    )
+    spent, estimates = {row.platform: row.modelled for row in totals if row.modelled > 0}, {}
+    if spent:
+        number = map_values(F.col("platform"), {name: n for n, name in enumerate(spent)})
+        spend = adverts.select("market", "day", amount, number.alias("series")).dropna()
+        series = spend.unionByName(revenue.withColumn("series", F.lit(_REVENUE)))
+        booked = periods.agg(F.sum("booked")).first()[0]
+        folds = _fold_sums(series.join(periods, "market"), [own / booked for own in spent.values()])
+        estimates = dict(zip(spent, _estimates(folds)))
+    rows = [(*row, *estimates.get(row.platform, (None,) * 4)) for row in totals]
     return local_table(revenue.sparkSession, rows, _RESULT).withColumn(
-        "incremental_roas", F.try_divide("attributed_revenue", "spend")
+        "incremental_roas", F.try_divide("attributed_revenue", "modelled_spend")
     )
 
 
-def _daily(rows: DataFrame, day: str, *by: str, **amounts: str) -> DataFrame:
-    return materialize(
-        rows.where(has_text("hotel_name") & CALENDAR.covers(day))
-        .groupBy(F.upper("hotel_name").alias("hotel"), F.unix_date(day).alias("day"), *by)
-        .agg(*[sum_or_zero(of).cast("double").alias(name) for name, of in amounts.items()])
-    )
+def _daily(rows: DataFrame, market: Column, day: str, *by: Column, **amounts: Column) -> DataFrame:
+    day_number = F.when(CALENDAR.covers(day), F.unix_date(day))
+    sums = [sum_or_zero(amount).cast("double").alias(name) for name, amount in amounts.items()]
+    groups = rows.groupBy(market.alias("market"), day_number.alias("day"), *by)
+    return materialize(groups.agg(*sums))
+
+
+def _platform(label: Column) -> Column:
+    return F.coalesce(label, F.lit(UNKNOWN)).alias("platform")
 
 
 def marketing_mix_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per platform, the booked revenue that its spend explains, beside what it reports itself."""
-    staging = Staging.of(spark, data_dir)
+    staging, hotel = Staging.of(spark, data_dir), F.upper(empty_to_null(F.col("hotel_name")))
+    earned = F.col("net_revenue_idr")
     bookings = staging.bookings(
         "hotel_name", "booking_created_at", "booking_status", "net_revenue_idr"
-    ).where(~is_cancelled() & (F.col("net_revenue_idr") > 0))
+    ).where(~is_cancelled() & (earned > 0))
     reports = staging.marketing(
         "hotel_name", "campaign_date", "platform", "spend_idr", "revenue_generated_idr"
-    ).fillna(UNKNOWN, ["platform"])
-    advertised = {"amount": "spend_idr", "claimed": "revenue_generated_idr"}
+    )
+    advertised = {"amount": F.col("spend_idr"), "claimed": F.col("revenue_generated_idr")}
     revenue, adverts = together(
         spark,
-        lambda: _daily(bookings, "booking_created_at", amount="net_revenue_idr"),
-        lambda: _daily(reports, "campaign_date", "platform", **advertised),
+        lambda: _daily(bookings, hotel, "booking_created_at", amount=earned),
+        lambda: _daily(reports, hotel, "campaign_date", _platform(F.col("platform")), **advertised),
     )
     return attribute_revenue(revenue, adverts)
+
+
+def source_market_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per platform, the revenue that its spend explains in the areas that guests book from."""
+    bookings = read_table(spark, data_dir, "market_bookings")
+    spend = read_table(spark, data_dir, "market_ad_spend")
+    market, platform = F.col("market_id"), _platform(as_label(trim_ws("platform")))
+    earned, spent = (safe_decimal(F.col(name)) for name in ("net_revenue_idr", "spend_idr"))
+    revenue, adverts = together(
+        spark,
+        lambda: _daily(bookings, market, "booked_on", amount=earned),
+        lambda: _daily(spend, market, "spend_date", platform, amount=spent, claimed=F.lit(0)),
+    )
+    return attribute_revenue(revenue, adverts).drop("reported_revenue")

@@ -104,4 +104,10 @@ SCHEMAS = {
         record_id=WHOLE, target_table=TEXT, file_name=TEXT, record_no=WHOLE, record_text=TEXT
     ),
     "fx_rates": _layout(rate_date=DAY, currency=TEXT, idr_rate=REAL, published_at=MOMENT),
+    "market_ad_spend": _layout(
+        spend_line_id=WHOLE, market_id=WHOLE, spend_date=DAY, platform=TEXT, spend_idr=REAL
+    ),
+    "market_bookings": _layout(
+        booking_line_id=WHOLE, market_id=WHOLE, booked_on=DAY, net_revenue_idr=REAL
+    ),
 }

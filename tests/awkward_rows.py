@@ -114,6 +114,17 @@ POOLS = {
         "ad_creative_id": ["A1", *BLANKS],
         "target_audience": LABELS,
     },
+    "market_ad_spend": {
+        "market_id": [1, 1, 2, 3],
+        "spend_date": [*map(date.fromisoformat, DAYS), date(1999, 1, 1)],
+        "platform": LABELS,
+        "spend_idr": DOUBLES,
+    },
+    "market_bookings": {
+        "market_id": [1, 1, 2, 4],
+        "booked_on": [*map(date.fromisoformat, DAYS), date(2099, 1, 1)],
+        "net_revenue_idr": DOUBLES,
+    },
 }
 ROWS = dict(zip(RAW_SCHEMAS, (500, 200, 1200, 250)))
 MOMENTS = [datetime(2024, 2, 26) + timedelta(hours=h) for h in (0, 0, 6, 5.999, 24, 47, 72, 100)]
@@ -205,4 +216,6 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
             {"item_name": "Coffee", "category": "Beverage"},
             {"item_name": "Taco", "category": "Food"},
         ],
+        "market_ad_spend": [_draw(rng, "market_ad_spend") for _ in range(200)],
+        "market_bookings": [_draw(rng, "market_bookings") for _ in range(60)],
     }

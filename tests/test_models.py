@@ -9,7 +9,7 @@ import pytest
 
 from lodgemart.learning.arrivals import arrivals_forecast
 from lodgemart.learning.cancellations import cancellation_model
-from lodgemart.learning.marketing_mix import marketing_mix_attribution
+from lodgemart.learning.marketing_mix import marketing_mix_attribution, source_market_attribution
 from lodgemart.learning.recommendations import HELD_OUT_FROM, product_recommendations
 from lodgemart.learning.segments import BEHAVIOUR, guest_segments, k_means_segments
 from tests.awkward_rows import DAYS, awkward_tables
@@ -181,6 +181,58 @@ def test_attribution_credits_the_platform_that_works_not_the_one_that_follows_th
     assert 0 <= found["Banner"].attributed_revenue < 0.1 * caused
 
 
-def test_attribution_stays_finite_on_awkward_rows(spark, awkward_data):
-    found = marketing_mix_attribution(spark, awkward_data).collect()
+def planted_markets(platforms, days=400):
+    """Daily spend and revenue of six markets, in which platform n's ceiling is 300 + 30 n."""
+    rng, spend, revenue = np.random.default_rng(1), [], []
+    ceilings, caused = 300 + 30 * np.arange(platforms), np.zeros(platforms)
+    for market in range(6):
+        remembered = np.zeros(platforms)
+        for day in (date(2023, 1, 1) + timedelta(offset) for offset in range(days)):
+            spent = rng.exponential(100, platforms)
+            remembered = 0.7 * remembered + 0.3 * spent
+            caused += (effects := ceilings * remembered / (remembered + 200))
+            spend += [(market, day, f"P{n:02}", amount) for n, amount in enumerate(spent)]
+            revenue.append((market, day, 1000 + effects.sum() + rng.normal(0, 5)))
+    return spend, revenue, caused
+
+
+def test_each_of_twenty_platforms_gets_its_own_estimate(spark, tmp_path):
+    spend, revenue, caused = planted_markets(platforms=20)
+    spend_columns = ("market_id", "spend_date", "platform", "spend_idr")
+    revenue_columns = ("market_id", "booked_on", "net_revenue_idr")
+    data = write_tables(
+        tmp_path,
+        market_ad_spend=[dict(zip(spend_columns, row)) for row in spend],
+        market_bookings=[dict(zip(revenue_columns, row)) for row in revenue],
+    )
+    found = sorted(source_market_attribution(spark, data).collect())
+    assert [row.attributed_revenue for row in found] == pytest.approx(caused, rel=0.05)
+
+
+def test_the_return_holds_when_bookings_cover_only_part_of_the_advertising(spark, tmp_path):
+    spend, revenue, caused = planted_markets(platforms=1)
+    total, halfway = sum(row[-1] for row in spend), date(2023, 7, 20)
+    data = write_tables(
+        tmp_path,
+        raw_marketing_performance=[
+            {"hotel": f"H{hotel}", "report_date": str(day), "platform": name, "spend_idr": amount}
+            for hotel, day, name, amount in [*spend, (0, halfway, "Unbooked", 5.0)]
+        ],
+        raw_bookings=[
+            {"hotel_name": f"H{hotel}", "created_at": str(day), "totalrevenue_idr": amount}
+            for hotel, day, amount in revenue
+            if hotel == 1 or (hotel > 1 and day >= halfway)
+        ],
+    )
+    found, unbooked = sorted(marketing_mix_attribution(spark, data).collect())
+    assert found.incremental_roas == pytest.approx(caused[0] / total, rel=0.05)
+    assert found.modelled_spend == pytest.approx(total / 2, rel=0.1)
+    assert found.modelled_spend + found.other_spend == pytest.approx(total)
+    assert (unbooked.modelled_spend, unbooked.other_spend) == (0, 5)
+    assert unbooked.incremental_roas is None
+
+
+@pytest.mark.parametrize("attribution", [marketing_mix_attribution, source_market_attribution])
+def test_attribution_stays_finite_on_awkward_rows(spark, awkward_data, attribution):
+    found = attribution(spark, awkward_data).collect()
     assert found and all(0 <= row.attributed_revenue < math.inf for row in found)
