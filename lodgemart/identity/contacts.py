@@ -46,7 +46,11 @@ def personal_contacts(contacts: DataFrame) -> DataFrame:
 
 def customer_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the ids that a chain of shared contacts connects, under the least id of each group."""
-    staging = Staging.of(spark, data_dir)
+    return identity_clusters(Staging.of(spark, data_dir))
+
+
+def identity_clusters(staging: Staging) -> DataFrame:
+    """Each ``customer_id`` with the ``cluster_id`` and ``cluster_size`` of its group."""
     profiles = staging.customers("customer_id", "email", "is_email_valid", "phone")
     shared = personal_contacts(profile_contacts(profiles.where(has_text("customer_id"))))
     links = shared.select(F.col("ids")[0], F.explode(F.slice("ids", 2, MAX_IDS_PER_CONTACT)))

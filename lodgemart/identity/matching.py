@@ -2,8 +2,9 @@
 
 Candidate pairs share a personal contact, or a city and nearly a name. Each field of a pair agrees,
 differs or is missing. The model weighs how often a field agrees for one person against how often it
-agrees by chance, and learns both rates by expectation maximisation. Spark reduces the pairs to
-counts of agreement patterns, of which there are at most a few hundred, and the fit runs on those.
+agrees by chance. For a name, city or nationality that chance is the frequency of the value, so a
+common name proves little. The other rates are learnt by expectation maximisation. Spark reduces the
+pairs to counts of patterns, whose number has a fixed bound, and the fit runs on those.
 """
 
 import math
@@ -16,11 +17,12 @@ from pyspark.sql import functions as F
 
 from lodgemart.functions.text import is_valid_email
 from lodgemart.identity.contacts import personal_contacts, profile_contacts
-from lodgemart.identity.names import comparable_profiles, namesakes
+from lodgemart.identity.names import comparable_profiles, similar_pairs
 from lodgemart.operators.components import connected_components
 from lodgemart.operators.frames import union_all
 from lodgemart.operators.lookups import look_up
 from lodgemart.operators.skew import spread_join
+from lodgemart.parallel import together
 from lodgemart.sources.scratch import materialize
 from lodgemart.staging.layer import Staging
 
@@ -29,6 +31,8 @@ CONTACT_FIELDS = ("email", "phone")
 FIELDS = (*PROFILE_FIELDS, *CONTACT_FIELDS)
 # Each of two registrations may have its own typing error.
 NAME_EDITS = 2
+# A value seen only a few times is rarer than its count says (Ney, Essen and Kneser, 1994).
+COUNT_DISCOUNT = 0.75
 MERGE_PROBABILITY = 0.9
 EM_STEPS = 50
 
@@ -42,8 +46,8 @@ class MatchModel:
     if_different: Mapping[str, float]
 
     def probability(self) -> Column:
-        """How likely a pair is one person, from its ``same_<field>`` columns."""
-        odds = F.lit(self.prior)
+        """How likely a pair is one person, from its ``same_<field>`` columns and ``rarity``."""
+        odds = self.prior + F.col("rarity")
         for field in FIELDS:
             same = F.col(f"same_{field}")
             weight = F.when(same, self.if_same[field]).when(~same, self.if_different[field])
@@ -53,21 +57,26 @@ class MatchModel:
 
 def fit_match_model(patterns: Sequence[Row], agreeing: Mapping[str, float], ids: int) -> MatchModel:
     """Fit to the candidates' pattern counts and to how many of all pairs agree in each field."""
-    count = np.array([row["count"] for row in patterns], float)
+    count, rarity = (np.array([row[n] for row in patterns], float) for n in ("count", "rarity"))
     cells = np.array([[row[f"same_{f}"] for f in FIELDS] for row in patterns], float)
     same, different = (cells.reshape(-1, len(FIELDS)) == value for value in (1, 0))
     all_pairs = max(ids * (ids - 1) / 2, 1)
     all_agreeing = np.maximum([agreeing.get(field, 0) for field in FIELDS], count @ same)
+    is_in_rarity = np.isin(FIELDS, PROFILE_FIELDS)
 
     matches = count * (same.sum(axis=1) > different.sum(axis=1))
     for _ in range(EM_STEPS):
         others = all_pairs - matches.sum()
         for_one_person = (matches @ same + 1) / (matches @ (same | different) + 2)
-        by_chance = np.minimum((all_agreeing - matches @ same + 1) / (others + 2), for_one_person)
+        coincidences = all_agreeing - matches @ same + 1
+        by_chance = np.minimum(coincidences / (others + 2), for_one_person)
         prior = math.log((matches.sum() + 1) / (others + 1))
-        if_same = np.log(for_one_person / by_chance)
+        # A pair's rarity takes every agreement for a coincidence, which only this share are.
+        share = coincidences / (all_agreeing + 1)
+        if_same = np.log(for_one_person / np.where(is_in_rarity, share, by_chance))
         if_different = np.log((1 - for_one_person) / (1 - by_chance))
-        matches = count / (1 + np.exp(-(prior + same @ if_same + different @ if_different)))
+        odds = prior + rarity + same @ if_same + different @ if_different
+        matches = count / (1 + np.exp(-odds))
     return MatchModel(
         prior, dict(zip(FIELDS, if_same.tolist())), dict(zip(FIELDS, if_different.tolist()))
     )
@@ -83,67 +92,85 @@ def _contact_holders(staging: Staging, profiles: DataFrame) -> DataFrame:
     )
     contacts = materialize(profile_contacts(registered).union(typed).distinct())
     known = profiles.select("customer_id")
-    return personal_contacts(spread_join(contacts, known, ["customer_id"], "left_semi"))
+    of_known = spread_join(contacts, known, ["customer_id"], "left_semi")
+    return materialize(personal_contacts(of_known))
 
 
-def _candidates(profiles: DataFrame, holders: DataFrame) -> DataFrame:
-    """Pairs ``a`` < ``b`` with the kinds of contact they share.
+def _value_counts(profiles: DataFrame) -> DataFrame:
+    cells = profiles.unpivot([], list(PROFILE_FIELDS), "field", "value")
+    return materialize(cells.dropna().groupBy("field", "value").count())
 
-    Namesakes are paired with their group's leader rather than with each other, which connects the
-    same customers by far fewer pairs.
-    """
-    by_contact = holders.withColumn("a", F.explode("ids")).withColumn("b", F.explode("ids"))
-    members, near = namesakes(profiles)
-    return (
-        union_all([by_contact, members.toDF("a", "b"), near], fill_missing=True)
-        .where(F.col("a") < F.col("b"))
-        .groupBy("a", "b")
-        .agg(F.collect_set("kind").alias("shared"))
+
+def _records(profiles: DataFrame, holders: DataFrame, counts: DataFrame) -> DataFrame:
+    """All that is compared of each id. A contact stands as a hash of the ids that hold it."""
+    contacts = holders.select(F.explode("ids").alias("customer_id"), "kind", "ids")
+    contact = F.xxhash64("ids")
+    held = contacts.groupBy("customer_id").agg(
+        *[
+            F.sort_array(F.collect_set(F.when(F.col("kind") == kind, contact))).alias(kind)
+            for kind in CONTACT_FIELDS
+        ]
     )
+    records = profiles
+    for field in PROFILE_FIELDS:
+        own = counts.where(F.col("field") == field).select("value", "count")
+        records = look_up(records, field, own, f"{field}_count", keys_like=profiles.select)
+    return materialize(records.join(held, "customer_id", "left"))
 
 
-def _compare(candidates: DataFrame, profiles: DataFrame, holders: DataFrame) -> DataFrame:
-    kinds = holders.select(F.explode("ids").alias("customer_id"), "kind")
-    held = kinds.groupBy("customer_id").agg(
-        *[F.bool_or(F.col("kind") == kind).alias(kind) for kind in CONTACT_FIELDS]
-    )
-    records = materialize(
-        profiles.join(held, "customer_id", "left").select(
-            "customer_id", F.struct(*FIELDS).alias("record")
-        )
-    )
-    pairs = candidates
+def _candidates(records: DataFrame, holders: DataFrame) -> DataFrame:
+    """The pairs ``a`` < ``b`` that share a contact, or a city and nearly a name.
+
+    Ids that are alike in every field score alike against anyone. So they are paired with the least
+    of them, which stands for them all among the namesakes, and no kind of pair goes unscored.
+    """
+    named = records.dropna(subset=["name", "city"]).withColumn("alike", F.struct(*FIELDS))
+    leaders = materialize(named.groupBy("alike").agg(F.min("customer_id").alias("a")))
+    twins = spread_join(named, leaders, ["alike"], "inner").select("a", "customer_id")
+    namesakes = similar_pairs(leaders.select(F.col("a").alias("customer_id"), "alike.*"))
+    by_contact = holders.withColumn("a", F.explode("ids")).select("a", F.explode("ids"))
+    pairs = union_all(p.toDF("a", "b") for p in (twins, namesakes.drop("distance"), by_contact))
+    return materialize(pairs.where(F.col("a") < F.col("b")).distinct())
+
+
+def _compare(candidates: DataFrame, records: DataFrame, filled: Mapping[str, int]) -> DataFrame:
+    """Which fields agree, and the ``rarity`` of the shared profile values as a log of odds."""
+    pairs, by_id = candidates, records.select("customer_id", F.struct("*"))
     for end in ("a", "b"):
-        pairs = look_up(pairs, end, records, f"of_{end}", keys_like=candidates.select)
-    of_a, of_b = F.col("of_a"), F.col("of_b")
+        pairs = look_up(pairs, end, by_id, f"of_{end}", keys_like=candidates.select)
+    a, b = F.col("of_a"), F.col("of_b")
+
+    def shares(kind: str) -> Column:
+        both_have = (F.size(a[kind]) > 0) & (F.size(b[kind]) > 0)
+        return F.when(both_have, F.arrays_overlap(a[kind], b[kind]))
+
     agreements = {
-        "name": F.levenshtein(of_a["name"], of_b["name"], NAME_EDITS) >= 0,
-        "city": of_a["city"] == of_b["city"],
-        "nationality": of_a["nationality"] == of_b["nationality"],
-        **{
-            kind: F.when(of_a[kind] & of_b[kind], F.array_contains("shared", kind))
-            for kind in CONTACT_FIELDS
-        },
+        "name": F.levenshtein(a["name"], b["name"], NAME_EDITS) >= 0,
+        "city": a["city"] == b["city"],
+        "nationality": a["nationality"] == b["nationality"],
+        **{kind: shares(kind) for kind in CONTACT_FIELDS},
     }
+
+    def rarity(field: str) -> Column:
+        count = f"{field}_count"
+        others = a[count] - 1 + F.when(a[field] != b[field], b[count]).otherwise(0)
+        chance = (others - COUNT_DISCOUNT) / filled.get(field, 1)
+        return F.when(agreements[field], -F.log(chance)).otherwise(0)
+
     return pairs.select(
         F.col("a").alias("customer_a"),
         F.col("b").alias("customer_b"),
         *[agrees.alias(f"same_{field}") for field, agrees in agreements.items()],
+        F.round(sum(map(rarity, PROFILE_FIELDS)), 1).alias("rarity"),
     )
 
 
-def _agreeing_pairs(profiles: DataFrame, holders: DataFrame) -> dict[str, float]:
-    """How many of all pairs of customers agree in each field, from the sizes of equal groups."""
-    sizes = (
-        profiles.unpivot([], list(PROFILE_FIELDS), "field", "value")
-        .dropna()
-        .groupBy("field", "value")
-        .count()
-        .select("field", "count")
-        .union(holders.select("kind", F.size("ids")))
-    )
+def _field_totals(counts: DataFrame, holders: DataFrame) -> list[Row]:
+    """Per ``field``, how often it is ``filled`` in and how many of all pairs are ``agreeing``."""
+    sizes = counts.select("field", "count").union(holders.select("kind", F.size("ids")))
     size = F.col("count").cast("double")
-    return dict(sizes.groupBy("field").agg(F.sum(size * (size - 1) / 2)).collect())
+    totals = F.sum("count").alias("filled"), F.sum(size * (size - 1) / 2).alias("agreeing")
+    return sizes.groupBy("field").agg(*totals).collect()
 
 
 def customer_match_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -154,10 +181,14 @@ def customer_match_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     staging = Staging.of(spark, data_dir)
     profiles = comparable_profiles(staging)
-    holders = materialize(_contact_holders(staging, profiles))
-    pairs = materialize(_compare(materialize(_candidates(profiles, holders)), profiles, holders))
-    patterns = pairs.groupBy([f"same_{field}" for field in FIELDS]).count().collect()
-    model = fit_match_model(patterns, _agreeing_pairs(profiles, holders), profiles.count())
+    holders, counts = together(
+        spark, lambda: _contact_holders(staging, profiles), lambda: _value_counts(profiles)
+    )
+    records, totals = _records(profiles, holders, counts), _field_totals(counts, holders)
+    filled, agreeing = ({row.field: row[name] for row in totals} for name in ("filled", "agreeing"))
+    pairs = materialize(_compare(_candidates(records, holders), records, filled))
+    patterns = pairs.groupBy("rarity", *(f"same_{field}" for field in FIELDS)).count().collect()
+    model = fit_match_model(patterns, agreeing, profiles.count())
 
     scored = pairs.withColumn("match_probability", model.probability())
     is_likely = F.col("match_probability") >= MERGE_PROBABILITY

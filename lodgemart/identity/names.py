@@ -40,13 +40,18 @@ def namesakes(profiles: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def similar_customer_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every two customers of one city whose names differ by at most one code point."""
-    members, near = namesakes(comparable_profiles(Staging.of(spark, data_dir)))
+    return similar_pairs(comparable_profiles(Staging.of(spark, data_dir)))
+
+
+def similar_pairs(profiles: DataFrame) -> DataFrame:
+    """``customer_a`` < ``customer_b`` of one city, with the ``distance`` 0 or 1 of their names."""
+    members, near = namesakes(profiles)
     leader = F.col("leader")
     same = members.where(leader != F.col("customer_id")).select(leader, leader).distinct()
     groups = near.withColumn("distance", F.lit(1)).union(same.withColumn("distance", F.lit(0)))
     halves = spread_join(members.toDF("a", "one"), materialize(groups), ["a"], "inner")
     # A large group's members are dealt out over the tasks before each is paired with the others.
-    dealt = materialize(halves.repartition(shuffle_partitions(spark), "one"))
+    dealt = materialize(halves.repartition(shuffle_partitions(halves.sparkSession), "one"))
     return (
         spread_join(dealt, members.toDF("b", "other"), ["b"], "inner")
         .where((F.col("distance") == 1) | (F.col("one") < F.col("other")))

@@ -6,10 +6,11 @@ from itertools import combinations
 
 import pytest
 
+from lodgemart.identity.consolidation import consolidate_customers
 from lodgemart.identity.matching import customer_match_model
 from lodgemart.operators import near_texts
 from lodgemart.operators.components import connected_components
-from tests.support import assert_same_rows, table, write_tables
+from tests.support import assert_same_rows, md5, table, write_tables
 
 
 def differ_by_one_edit(left, right):
@@ -90,3 +91,64 @@ def test_the_match_model_merges_planted_duplicates_and_nobody_else(spark, tmp_pa
     assert {(pair.merge_into, pair.customer_b) for pair in pairs if pair.merge_into} == {
         (first["customer_id"], second["customer_id"]) for first, second in zip(people, again)
     }
+
+
+def test_common_names_and_unrelated_namesakes_neither_hide_nor_capture_a_merge(spark, tmp_path):
+    rng = random.Random(4)
+    common = ["".join(rng.choices(string.ascii_lowercase, k=10)) for _ in range(5)]
+
+    def person(number):
+        is_common, has_contacts = number % 2, rng.random() < 0.7
+        rare = "".join(rng.choices(string.ascii_lowercase, k=12))
+        return {
+            "customer_id": f"C{number:05d}",
+            "full_name": rng.choice(common) if is_common else rare,
+            "email": f"guest{number}@mail.test" if has_contacts else None,
+            "phone": f"+999 {number:07d}" if has_contacts else None,
+            "city": f"Town {rng.randrange(25)}",
+            "nationality": rng.choice(["AA", "BB", "CC", "DD"]),
+        }
+
+    people = [person(number) for number in range(1500)]
+    again = [first | {"customer_id": f"D{n:05d}"} for n, first in enumerate(people[:250])]
+    twin = {"full_name": "Quill Farrow", "city": "Town 1", "nationality": "AA"}
+    namesakes = [twin | {"customer_id": name} for name in ("T2", "T3")]
+    namesakes.append(twin | {"customer_id": "T1", "nationality": "BB"})
+    data = write_tables(tmp_path, raw_customers=[*people, *again, *namesakes])
+
+    pairs = customer_match_model(spark, data).collect()
+    merges = {(pair.merge_into, pair.customer_b) for pair in pairs if pair.merge_into}
+    planted = {(one["customer_id"], other["customer_id"]) for one, other in zip(people, again)}
+    assert {merge for merge in merges if merge[1].startswith("T")} == {("T2", "T3")}
+    assert len(merges & planted) >= 0.98 * len(merges)
+    # A common name without any contact is too little to go on, which is so for 15 in 100.
+    assert len(merges & planted) >= 0.8 * len(planted)
+
+
+def test_a_persons_facts_move_to_the_id_with_the_best_profile(spark, tmp_path, warehouse):
+    data = write_tables(
+        tmp_path,
+        raw_customers=[
+            {"customer_id": "C1", "email": "ana@mail.test"},
+            {"customer_id": "C2", "email": "ana@mail.test", "phone": "555 0100"},
+            {"customer_id": "C3", "phone": "5550100", "city": "Kuta", "loyalty_tier": "gold"},
+            {"customer_id": "C4"},
+        ],
+        raw_bookings=[{"customer_id": f"C{n}", "totalrevenue_idr": 5.0} for n in (1, 1, 2, 9)],
+        raw_pos_transactions=[{"customer_id": "C3", "total_amount": "7"}],
+    )
+    stored = []
+    for _ in range(2):
+        assert sorted(consolidate_customers(spark, data, warehouse.root).collect()) == [
+            ("C2", md5("C2"), None, "ana@mail.test", "Bronze", 3, 3, 1, 15, 7),
+            ("C4", md5("C4"), None, None, "Bronze", 1, 0, 0, 0, 0),
+        ]
+        stored.append(warehouse.read("fact_bookings").collect())
+    assert_same_rows(*stored)
+    assert_same_rows(
+        [(row.customer_key, row.updated_at > row.created_at) for row in stored[0]],
+        [(md5("C2"), True), (md5("C2"), True), (md5("C2"), False), (md5("GUEST"), False)],
+    )
+    survivors = dict(warehouse.read("customer_survivors").collect())
+    assert survivors == {"C1": "C2", "C2": "C2", "C3": "C2", "C4": "C4"}
+    assert warehouse.row_count("dim_customer") == 3
