@@ -7,7 +7,7 @@ import math
 from dataclasses import dataclass
 
 from pyspark.ml.fpm import FPGrowth
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodgemart.functions.text import has_text
@@ -16,7 +16,7 @@ from lodgemart.sources.scratch import materialize
 from lodgemart.staging.layer import Staging
 
 BASKET = ("customer_id", "outlet_name", "transaction_date")
-# A basket is held in slices of this many items, so that a house account's cannot swamp a task.
+# A basket is cut into slices of about so many items, so that a house account's swamps no task.
 SLICE_ITEMS = 64
 MIN_PAIR_BASKETS = 2
 MIN_SET_BASKETS = 3
@@ -26,14 +26,16 @@ FREQUENT_ONE_IN = 500
 
 @dataclass(frozen=True)
 class Baskets:
-    """``count`` stored baskets, of which some are wide if they take more than one slice.
+    """``count`` baskets, stored as ``contents`` with one row for each basket and ``item``."""
 
-    ``slices`` holds each one's sorted ``items`` in slices numbered from 0 to ``last_slice``.
-    """
-
-    slices: DataFrame
+    contents: DataFrame
     count: int
-    some_are_wide: bool
+
+    def of_common_items(self, needed: int) -> tuple[DataFrame, DataFrame]:
+        """The items that are in enough ``baskets``, and the contents with those items only."""
+        counts = self.contents.groupBy("item").agg(F.count("*").alias("baskets"))
+        items = materialize(counts.where(F.col("baskets") >= needed))
+        return items, spread_join(self.contents, items, ["item"], "left_semi")
 
 
 def purchases(staging: Staging, *also: str) -> DataFrame:
@@ -46,96 +48,63 @@ def purchases(staging: Staging, *also: str) -> DataFrame:
 
 def fill_baskets(bought: DataFrame) -> Baskets:
     """Gather purchases into baskets. A basket's repeats of an item are dropped before they meet."""
-    basket = Window.partitionBy(*BASKET).orderBy("item_name")
-    whole = basket.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    places = {"slice": F.row_number().over(basket), "last_slice": F.count("*").over(whole)}
-    slices = materialize(
-        bought.where(has_text("outlet_name"))
-        .select(*BASKET, "item_name")
-        .distinct()
-        .withColumns({name: F.floor((place - 1) / SLICE_ITEMS) for name, place in places.items()})
-        .groupBy(*BASKET, *places)
-        .agg(F.sort_array(F.collect_list("item_name")).alias("items"))
-    )
-    count, last_slice = slices.agg(F.count_if(F.col("slice") == 0), F.max("last_slice")).first()
-    return Baskets(slices, count, some_are_wide=bool(last_slice))
+    named = bought.where(has_text("outlet_name")).select(*BASKET, F.col("item_name").alias("item"))
+    contents = materialize(named.distinct())
+    return Baskets(contents, contents.select(*BASKET).distinct().count())
+
 
+def item_pairs(contents: DataFrame) -> DataFrame:
+    """Each two items of a basket, as ``item_a`` < ``item_b``.
 
-def _tiles_across_slices(slices: DataFrame) -> DataFrame:
-    """Every two slices of a wide basket, dealt out over all tasks."""
-    wide = slices.where(F.col("last_slice") > 0)
-    earlier = wide.where(F.col("slice") < F.col("last_slice")).select(
-        *BASKET,
-        F.col("items").alias("left"),
-        F.explode(F.sequence(F.col("slice") + 1, "last_slice")).alias("slice"),
+    A basket's items are dealt into slices by their hashes, and pairs are formed tile by tile. A
+    tile is two slices, so its work is bounded however wide the basket is.
+    """
+    widths = contents.groupBy(*BASKET).agg(F.ceil(F.count("*") / SLICE_ITEMS).alias("slices"))
+    slices, own, other = F.coalesce("slices", F.lit(1)), F.col("own"), F.col("other")
+    tiles = (
+        spread_join(contents, materialize(widths.where("slices > 1")), BASKET)
+        .withColumn("own", F.pmod(F.xxhash64("item"), slices))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), slices - 1)))
+        .groupBy(*BASKET, F.least(own, other).alias("i"), F.greatest(own, other).alias("j"))
+        .agg(
+            F.collect_list(F.when(own <= other, F.col("item"))).alias("left"),
+            F.collect_list(F.when(own >= other, F.col("item"))).alias("right"),
+        )
     )
     return (
-        earlier.repartition(shuffle_partitions(slices.sparkSession), *BASKET, "slice")
-        .join(wide.hint("merge"), [*BASKET, "slice"])
-        .select("left", F.col("items").alias("right"))
+        tiles.withColumn("a", F.explode("left"))
+        .withColumn("b", F.explode("right"))
+        .where("i < j OR a < b")
+        .select(F.least("a", "b").alias("item_a"), F.greatest("a", "b").alias("item_b"))
     )
 
 
 def pair_lifts(baskets: Baskets) -> DataFrame:
     """The item pairs that share at least two baskets, with how much more often than by chance.
 
-    Pairs are counted tile by tile. A tile is two slices, so its work has a fixed bound. A pair in
-    two baskets is also in one other than the widest. So the widest, which would make the most
-    pairs, makes none: it is credited afterwards to those pairs whose items it holds.
+    An item in fewer baskets than that can be in no such pair, so it goes before any is formed.
     """
-    basket, is_widest = F.struct("last_slice", *BASKET), F.lit(False)
-    if baskets.some_are_wide:
-        is_widest = basket == baskets.slices.agg(F.max(basket)).scalar()
-    marked = baskets.slices.withColumn("is_widest", is_widest)
-    items = materialize(
-        marked.select(F.explode("items").alias("item"), "is_widest")
-        .groupBy("item")
-        .agg(F.count("*").alias("baskets"), F.bool_or("is_widest").alias("in_widest"))
-        .where(F.col("baskets") >= MIN_PAIR_BASKETS)
-    )
-
-    others = marked.where(~F.col("is_widest"))
-    tiles = others.select(F.col("items").alias("left"), F.col("items").alias("right"))
-    if baskets.some_are_wide:
-        tiles = tiles.unionByName(_tiles_across_slices(others))
-    pairs = (
-        tiles.select(F.explode("left").alias("item_a"), "right")
-        .select("item_a", F.explode("right").alias("item_b"))
-        .where(F.col("item_a") < F.col("item_b"))
-        .groupBy("item_a", "item_b")
-        .count()
-    )
+    items, contents = baskets.of_common_items(MIN_PAIR_BASKETS)
+    pairs = item_pairs(contents).groupBy("item_a", "item_b").agg(F.count("*").alias("baskets"))
+    pairs = pairs.where(F.col("baskets") >= MIN_PAIR_BASKETS)
     for side in "ab":
-        of_side = items.toDF(*[f"{name}_{side}" for name in items.columns])
-        pairs = pairs.join(of_side, f"item_{side}")
-    shared = F.col("count") + (F.col("in_widest_a") & F.col("in_widest_b")).cast("long")
-    lift = shared / F.col("baskets_a") * baskets.count / F.col("baskets_b")
-    return pairs.where(shared >= MIN_PAIR_BASKETS).select(
-        "item_a", "item_b", shared.alias("baskets"), "baskets_a", "baskets_b", lift.alias("lift")
-    )
-
-
-def _wide_baskets_of_frequent_items(slices: DataFrame, needed: int) -> DataFrame:
-    """Each wide basket put together again from its frequent items only, of which there are few."""
-    listed = slices.withColumn("item", F.explode("items"))
-    frequent = materialize(listed.groupBy("item").count().where(F.col("count") >= needed))
-    return (
-        spread_join(listed.where(F.col("last_slice") > 0), frequent, ["item"])
-        .groupBy(*BASKET)
-        .agg(F.collect_list(F.when(F.isnotnull("count"), F.col("item"))).alias("items"))
-        .select("items")
-    )
+        pairs = pairs.join(items.toDF(f"item_{side}", f"baskets_{side}"), f"item_{side}")
+    lift = F.col("baskets") / F.col("baskets_a") * baskets.count / F.col("baskets_b")
+    return pairs.select("item_a", "item_b", "baskets", "baskets_a", "baskets_b", lift.alias("lift"))
 
 
 def frequent_sets(baskets: Baskets) -> DataFrame:
-    """Every item set, of any size, that enough baskets contain, found by parallel FP-growth."""
+    """Every item set, of any size, that enough baskets contain, found by parallel FP-growth.
+
+    Only the frequent items of a basket are brought together, and few items can be that frequent.
+    """
     needed = max(MIN_SET_BASKETS, math.ceil(baskets.count / FREQUENT_ONE_IN))
-    whole = baskets.slices.where(F.col("last_slice") == 0).select("items")
-    if baskets.some_are_wide:
-        whole = whole.union(_wide_baskets_of_frequent_items(baskets.slices, needed))
+    _, contents = baskets.of_common_items(needed)
+    whole = contents.groupBy(*BASKET).agg(F.collect_list("item").alias("items"))
+    whole = materialize(whole.select("items"))
     miner = FPGrowth(
         # It rounds support times baskets up, so half a basket less gives exactly the count.
-        minSupport=min(1.0, (needed - 0.5) / max(baskets.count, 1)),
+        minSupport=min(1.0, (needed - 0.5) / max(whole.count(), 1)),
         numPartitions=shuffle_partitions(whole.sparkSession),
     )
     return (

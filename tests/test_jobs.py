@@ -6,7 +6,7 @@ from lodgemart.jobs import JOBS
 from lodgemart.reports import baskets
 from lodgemart.sql_specs import spec_files
 from tests.awkward_rows import awkward_tables
-from tests.support import assert_matches_spec, large_table_plans, try_all, write_tables
+from tests.support import assert_matches_spec, large_table_plans, table, try_all, write_tables
 
 SPECIFIED = [name for name in JOBS if name in spec_files()]
 
@@ -62,8 +62,10 @@ def test_job_accepts_empty_tables(on_empty, name):
         "safe_cast_audit": 11,
         "gated_build": 12,
         "unknown_member_star": 12,
+        "incremental_star_refresh": 32,
         "data_test_suite": 47,
         "raw_column_profile": 51,
+        "publish_catalog": 88,
     }
     assert on_empty[name].result() == rows_without_input.get(name, 0)
 
@@ -86,3 +88,16 @@ def test_the_fallback_key_joins_where_a_member_is_really_called_unknown(spark, t
 def test_baskets_of_many_slices_give_the_same_sets(spark, awkward_data, monkeypatch, name):
     monkeypatch.setattr(baskets, "SLICE_ITEMS", 2)
     assert_matches_spec(JOBS[name](spark, awkward_data), name, awkward_data)
+
+
+def test_one_off_items_of_wide_baskets_are_never_paired(spark):
+    bought = [
+        (customer, "Bar", "day", item)
+        for customer in "abc"
+        for item in ("rice", "tea", *(f"{customer}{n}" for n in range(3000)))
+    ]
+    layout = "customer_id string, outlet_name string, transaction_date string, item_name string"
+    filled = baskets.fill_baskets(table(spark, layout, bought))
+    _, contents = filled.of_common_items(baskets.MIN_PAIR_BASKETS)
+    assert baskets.item_pairs(contents).collect() == [("rice", "tea")] * 3
+    assert baskets.pair_lifts(filled).collect() == [("rice", "tea", 3, 3, 3, 1)]
