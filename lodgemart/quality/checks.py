@@ -56,7 +56,7 @@ def relationship(model: str, column: str, parent: str, parent_column: str) -> Ch
 def run_checks(
     spark: SparkSession, checks: Iterable[Check], read: ModelReader
 ) -> list[CheckResult]:
-    """Run all checks, whichever of them fail. Those of one model share one scan and one shuffle."""
+    """Run all checks, whichever of them fail. Those of one model share scans and shuffles."""
 
     def run(group: Sequence[Check]) -> list[CheckResult]:
         values, failures = _judged_values(group, read)
@@ -67,7 +67,7 @@ def run_checks(
             for check, count in zip(group, counts)
         ]
 
-    return [result for ran in for_each(spark, run, _by_model(checks)).values() for result in ran]
+    return [result for ran in for_each(spark, run, _by_pass(checks)).values() for result in ran]
 
 
 def results_table(spark: SparkSession, results: Iterable[CheckResult]) -> DataFrame:
@@ -93,13 +93,18 @@ def failing_values(spark: SparkSession, checks: Iterable[Check], read: ModelRead
             .select("model", "column_name", "test", "value", "row_count")
         )
 
-    return union_all(for_each(spark, failing, _by_model(checks)).values())
+    return union_all(for_each(spark, failing, _by_pass(checks)).values())
 
 
-def _by_model(checks: Iterable[Check]) -> list[tuple[Check, ...]]:
-    groups: dict[str, list[Check]] = {}
+def _by_pass(checks: Iterable[Check]) -> list[tuple[Check, ...]]:
+    """Group each model's checks, apart from those of a unique column.
+
+    Its values do not repeat, and so would crowd the others out of each task's partial counts.
+    """
+    checks, groups = list(checks), {}
     for check in checks:
-        groups.setdefault(check.model, []).append(check)
+        is_unique = unique(check.model, check.column) in checks
+        groups.setdefault((check.model, is_unique and check.column), []).append(check)
     return [tuple(group) for group in groups.values()]
 
 

@@ -17,6 +17,8 @@ from lodgemart.marts.dimensions import hotel_dimension
 from lodgemart.marts.star import Star
 from lodgemart.operators.merge import add_up
 from lodgemart.operators.skew import spread_join
+from lodgemart.parallel import together
+from lodgemart.sources.scratch import materialize
 from lodgemart.staging.bookings import has_stayed
 
 # The keys that the booking and point-of-sale facts share.
@@ -143,7 +145,13 @@ def fb_spend_per_booking(spark: SparkSession, data_dir: str) -> DataFrame:
     """The published figure of food and drink spend per completed booking."""
     star = Star.of(spark, data_dir)
     bookings = star.fact(BOOKINGS, "booking_id", *PATRON, "booking_status")
-    return paired_spend(bookings, _patron_totals(star))
+    # The join probes its left side for hot keys, which should not mean keying the bookings twice.
+    stays, totals = together(
+        spark,
+        lambda: materialize(bookings.where(has_stayed())),
+        lambda: materialize(_patron_totals(star)),
+    )
+    return paired_spend(stays, totals)
 
 
 def fb_spend_by_hotel(spark: SparkSession, data_dir: str) -> DataFrame:
