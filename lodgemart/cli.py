@@ -1,4 +1,4 @@
-"""The command line: ``python -m lodgemart refresh | run | jobs | sql | tables | compact``."""
+"""The command line, ``python -m lodgemart``."""
 
 import argparse
 import inspect
@@ -9,6 +9,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from lodgemart.jobs import JOB_GROUPS, JOBS
+from lodgemart.plans.catalog import SCHEMA, publish_marts
 from lodgemart.plans.refresh import DataTestsFailed, refresh_warehouse
 from lodgemart.plans.views import create_views, table_listing
 from lodgemart.session import build_session, size_shuffles
@@ -41,6 +42,8 @@ def _refresh(given: argparse.Namespace) -> None:
         gate=given.gate,
         retry_delay=given.retry_delay,
         unknown_members=given.unknown_members,
+        facts_by_day=given.facts_by_day,
+        lists_dir=given.lists,
     )
     _deliver(summary)
 
@@ -65,6 +68,10 @@ def _sql(given: argparse.Namespace) -> None:
     _deliver(spark.sql(given.statement), given.output)
 
 
+def _publish(given: argparse.Namespace) -> None:
+    publish_marts(Warehouse(_session_for(given.warehouse), given.warehouse), given.schema)
+
+
 def _list_tables(given: argparse.Namespace) -> None:
     _deliver(table_listing(_session_for(given.warehouse), given.warehouse))
 
@@ -100,6 +107,8 @@ def _parser() -> argparse.ArgumentParser:
         action="store_true",
         help="give every dimension a row for the facts whose value is missing",
     )
+    refresh.add_argument("--facts-by-day", action="store_true", help="partition the facts by day")
+    refresh.add_argument("--lists", help="folder of source tables with the two hand-kept lists")
     refresh.add_argument(
         "--retry-delay", type=float, default=120, help="seconds before a failed stage is retried"
     )
@@ -117,6 +126,10 @@ def _parser() -> argparse.ArgumentParser:
     sql.add_argument("statement")
     sql.add_argument("--output", help=output_help)
 
+    publish = command("publish", _publish, "name the stored marts in Spark's catalog")
+    publish.add_argument("warehouse", help=warehouse_help)
+    publish.add_argument("--schema", default=SCHEMA, help="where they go; by default %(default)s")
+
     tables = command("tables", _list_tables, "list the warehouse's tables")
     tables.add_argument("warehouse", help=warehouse_help)
 
@@ -133,7 +146,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     given = _parser().parse_args(argv)
     try:
         given.action(given)
-    except (DataTestsFailed, FileNotFoundError, MalformedExtract) as failure:
+    except (DataTestsFailed, FileExistsError, FileNotFoundError, MalformedExtract) as failure:
         print(f"lodgemart: {failure}", file=sys.stderr)
         return 1
     return 0

@@ -3,11 +3,11 @@
 Jobs that store tables also take ``warehouse_dir``; without it they store to scratch space.
 """
 
-from lodgemart.identity import contacts, matching, names
-from lodgemart.incremental import bookings, high_water_mark, monthly_revenue, profiles
+from lodgemart.identity import consolidation, contacts, matching, names
+from lodgemart.incremental import bookings, high_water_mark, monthly_revenue, profiles, star_refresh
 from lodgemart.learning import arrivals, cancellations, marketing_mix, recommendations, segments
 from lodgemart.marts import star
-from lodgemart.plans import build
+from lodgemart.plans import build, catalog
 from lodgemart.quality import cleaning_audits, feed_audits, key_audits, profile, row_audits, suite
 from lodgemart.reports import (
     baskets,
@@ -47,6 +47,7 @@ JOB_GROUPS = {
         build.star_schema_build,
         build.gated_build,
         build.unknown_member_star,
+        catalog.publish_catalog,
     ),
     "Data tests and audits": (
         suite.data_test_suite,
@@ -81,6 +82,7 @@ JOB_GROUPS = {
         profiles.customer_scd2_history,
         profiles.revenue_by_tier_at_booking,
         profiles.late_customer_rekey,
+        star_refresh.incremental_star_refresh,
     ),
     "Streams": (
         appends.stream_landing_ingest,
@@ -124,6 +126,7 @@ JOB_GROUPS = {
         contacts.customer_identity_clusters,
         names.similar_customer_names,
         matching.customer_match_model,
+        consolidation.consolidate_customers,
     ),
     "Models": (
         arrivals.arrivals_forecast,
@@ -131,6 +134,7 @@ JOB_GROUPS = {
         segments.guest_segments,
         recommendations.product_recommendations,
         marketing_mix.marketing_mix_attribution,
+        marketing_mix.source_market_attribution,
     ),
 }
 JOBS = {job.__name__: job for jobs in JOB_GROUPS.values() for job in jobs}

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodgemart.business import GUEST
+from lodgemart.marts.descriptions import described
 from lodgemart.operators.lookups import flag_members
 from lodgemart.operators.skew import KeySource
 from lodgemart.parallel import for_each, once
@@ -105,10 +106,13 @@ class Staging:
         return STAGING_MODELS[name](self, *columns)
 
     def create_views(self) -> None:
-        """Offer the four models to SQL as temporary views."""
-        for_each(
-            self.spark, lambda name: self.model(name).createOrReplaceTempView(name), STAGING_MODELS
-        )
+        """Offer the four models to SQL as temporary views, with their columns' descriptions."""
+
+        def offer(name: str) -> None:
+            rows = self.model(name)
+            rows.to(described(rows.schema)).createOrReplaceTempView(name)
+
+        for_each(self.spark, offer, STAGING_MODELS)
 
     def known_customers(self) -> DataFrame:
         """The distinct ids of the people who have a profile."""

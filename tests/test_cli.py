@@ -27,6 +27,8 @@ def test_a_refreshed_warehouse_answers_sql_and_feeds_the_jobs(spark, tmp_path, w
     for command, shown in (
         (["run", "top_products", warehouse.root], "Nasi Goreng"),
         (["tables", warehouse.root], "data_test_results"),
+        (["publish", warehouse.root, "--schema", "marts"], ""),
+        (["sql", warehouse.root, "DESCRIBE marts.dim_hotel"], "in which the hotel lies"),
         (["compact", warehouse.root, "dim_hotel"], "dim_hotel/data-"),
     ):
         capsys.readouterr()
