@@ -79,8 +79,8 @@ def find_personal_data(docs: DataFrame, threshold: float = 0.5) -> DataFrame:
     # The number of patterns has a fixed bound of some thousands, whatever the size of the corpus.
     patterns = materialize(counts.repartition(1)).coalesce(1)
     assumed = list(ASSUMED_RELIABILITY.values())
-    reliabilities = weak_supervision.estimate_reliabilities(patterns, len(KINDS), assumed)
-    weights = weak_supervision.train_classifier(patterns, reliabilities, len(TRAITS))
+    reliabilities = weak_supervision.estimate_reliabilities(patterns, assumed)
+    weights = weak_supervision.train_classifier(patterns, reliabilities)
 
     def is_reported(candidate: Column) -> Column:
         votes = candidate["votes"]

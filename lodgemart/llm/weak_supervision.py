@@ -3,7 +3,7 @@
 A candidate has a ``kind`` (a number), ``votes`` (1 for, -1 against or 0 from each labeler) and
 ``traits`` (booleans). Candidates alike in all three are one pattern with a ``count``. However large
 the corpus, there are at most kinds x 3^labelers x 2^traits patterns, and they are all that the fits
-need. Each iteration is one Spark aggregation over them.
+need.
 """
 
 from collections.abc import Sequence
@@ -12,6 +12,9 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lodgemart.llm.spans import let
+from lodgemart.sources.scratch import materialize
+
 # A labeler's assumed reliability counts as much as so many observed votes.
 PRIOR_VOTES = 10
 # Labelers are taken to beat chance, which keeps the two classes from swapping.
@@ -21,8 +24,9 @@ UNVOTED_LABEL = 0.05
 # The weight of training copies with one vote hidden, from which traits learn to stand in for votes.
 HIDDEN_VOTE_WEIGHT = 0.1
 RIDGE = 0.01
-TOLERANCE = 1e-3
-MAX_ITERATIONS = 30
+EM_STEPS = 500
+MAX_NEWTON_STEPS = 30
+NEWTON_TOLERANCE = 0.01
 
 
 def _total(numbers: Column) -> Column:
@@ -41,35 +45,42 @@ def _votes_cast(votes: Column | str) -> Column:
     return F.size(F.array_remove(votes, 0))
 
 
-def posterior(reliabilities: np.ndarray) -> Column:
-    """How likely a pattern is to be true, if labelers err independently and odds start even."""
-    weights = _constants(np.log(reliabilities / (1 - reliabilities)))
-    first = F.col("kind") * reliabilities.shape[1]
-    return _sigmoid(_total(F.transform("votes", lambda vote, i: vote * weights[first + i])))
+def posterior(votes: Column | str, reliabilities: Column) -> Column:
+    """How likely a candidate is to be true, if labelers err independently and odds start even."""
+    weighed = F.zip_with(votes, reliabilities, lambda vote, r: vote * F.log(r / (1 - r)))
+    return _sigmoid(_total(weighed))
 
 
-def estimate_reliabilities(patterns: DataFrame, kinds: int, assumed: Sequence[float]) -> np.ndarray:
-    """How often each labeler is right about each kind, by expectation-maximisation.
+def estimate_reliabilities(patterns: DataFrame, assumed: Sequence[float]) -> DataFrame:
+    """For each ``kind`` how often each labeler is right, as ``reliabilities``.
 
-    A lone vote is as likely at any reliability, so only patterns with several votes are evidence.
+    Expectation-maximisation runs as one expression over a kind's few combinations of votes. A lone
+    vote is as likely at any reliability, so only candidates with several votes are evidence.
     """
-    evidence = patterns.where(_votes_cast("votes") > 1)
-    prior = np.tile(np.array(assumed, float), (kinds, 1))
-    is_right = F.when(F.col("vote") > 0, F.col("truth")).otherwise(1 - F.col("truth"))
-    tallies = [F.sum(is_right * F.col("count")), F.sum("count")]
-    current = prior
-    for _ in range(MAX_ITERATIONS):
-        truth = posterior(current).alias("truth")
-        votes = evidence.select("kind", "count", truth, F.posexplode("votes").alias("i", "vote"))
-        expected = votes.where("vote != 0").groupBy("kind", "i").agg(*tallies)
-        right, cast = prior * PRIOR_VOTES, np.full_like(prior, PRIOR_VOTES)
-        for kind, i, hits, count in expected.collect():
-            right[kind, i] += hits
-            cast[kind, i] += count
-        previous, current = current, np.clip(right / cast, *RELIABILITY_RANGE)
-        if np.abs(current - previous).max() < TOLERANCE:
-            break
-    return current
+    least, most = map(F.lit, RELIABILITY_RANGE)
+
+    def maximise(truths: Column, prior: Column, labeler: Column) -> Column:
+        def right(tally: Column, truth: Column) -> Column:
+            vote = tally["votes"][labeler]
+            return tally["count"] * F.when(vote > 0, truth).when(vote < 0, 1 - truth).otherwise(0)
+
+        cast = F.transform("tallies", lambda tally: tally["count"] * F.abs(tally["votes"][labeler]))
+        hits = prior * PRIOR_VOTES + _total(F.zip_with("tallies", truths, right))
+        return F.least(F.greatest(hits / (PRIOR_VOTES + _total(cast)), least), most)
+
+    def step(current: Column, _: Column) -> Column:
+        expected = F.transform("tallies", lambda tally: posterior(tally["votes"], current))
+        return let(expected, lambda true: F.transform(priors, lambda p, i: maximise(true, p, i)))
+
+    priors, steps = F.lit(list(assumed)), F.sequence(F.lit(1), F.lit(EM_STEPS))
+    evidence = F.when(_votes_cast("votes") > 1, F.struct("votes", "count"))
+    return (
+        patterns.groupBy("kind", "votes")
+        .agg(F.sum("count").alias("count"))
+        .groupBy("kind")
+        .agg(F.sort_array(F.collect_list(evidence)).alias("tallies"))
+        .select("kind", F.aggregate(steps, priors, step).alias("reliabilities"))
+    )
 
 
 def _features(kind: Column, votes: Column, traits: Column) -> Column:
@@ -95,26 +106,31 @@ def probability(candidate: Column, weights: np.ndarray) -> Column:
     return _predict(_features(candidate["kind"], candidate["votes"], candidate["traits"]), weights)
 
 
-def _examples(patterns: DataFrame, reliabilities: np.ndarray) -> DataFrame:
+def _examples(patterns: DataFrame, reliabilities: DataFrame) -> DataFrame:
     cast, hidden = _votes_cast("votes"), F.col("hidden")
-    copies = patterns.select(
-        "*", F.explode(F.sequence(F.lit(-1), F.size("votes") - 1)).alias("hidden")
-    ).where((hidden < 0) | ((cast > 1) & (F.get("votes", hidden) != 0)))
+    copies = (
+        patterns.join(reliabilities, "kind")
+        .withColumn("hidden", F.explode(F.sequence(F.lit(-1), F.size("votes") - 1)))
+        .where((hidden < 0) | ((cast > 1) & (F.get("votes", hidden) != 0)))
+    )
+    label = F.when(cast > 0, posterior("votes", F.col("reliabilities"))).otherwise(UNVOTED_LABEL)
     shown = F.transform("votes", lambda vote, i: F.when(i == hidden, 0).otherwise(vote))
     return copies.select(
         _features(F.col("kind"), shown, F.col("traits")).alias("features"),
-        F.when(cast > 0, posterior(reliabilities)).otherwise(UNVOTED_LABEL).alias("label"),
+        label.alias("label"),
         (F.col("count") * F.when(hidden < 0, 1.0).otherwise(HIDDEN_VOTE_WEIGHT)).alias("weight"),
     )
 
 
-def train_classifier(patterns: DataFrame, reliabilities: np.ndarray, traits: int) -> np.ndarray:
-    """The weights of a logistic regression on the posterior labels, by Newton's method."""
-    kinds, labelers = reliabilities.shape
-    weights = np.zeros(kinds * (1 + 2 * labelers + traits))
-    examples = _examples(patterns, reliabilities)
+def train_classifier(patterns: DataFrame, reliabilities: DataFrame) -> np.ndarray:
+    """The weights of a logistic regression on the posterior labels, by Newton's method.
+
+    Each step is one Spark aggregation, which gives the gradient and the Hessian.
+    """
+    examples = materialize(_examples(patterns, reliabilities)).coalesce(1)
+    weights = np.zeros(1 + (examples.agg(F.max(F.array_max("features"))).first()[0] or 0))
     fit, weight = F.col("fit"), F.col("weight")
-    for _ in range(MAX_ITERATIONS):
+    for _ in range(MAX_NEWTON_STEPS):
         sums = (
             examples.withColumn("fit", _predict(F.col("features"), weights))
             .withColumn("i", F.explode("features"))
@@ -128,6 +144,6 @@ def train_classifier(patterns: DataFrame, reliabilities: np.ndarray, traits: int
             hessian[i, j] += curvature
         step = np.linalg.solve(hessian, gradient)
         weights = weights - step
-        if np.abs(step).max() < 10 * TOLERANCE:
+        if np.abs(step).max() < NEWTON_TOLERANCE:
             break
     return weights

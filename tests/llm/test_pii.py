@@ -19,14 +19,15 @@ def digits(value):
     return [int(c) for c in value if c.isdigit()]
 
 
-def passes_luhn(number):
+def passes_luhn(value):
+    number = digits(value)
     return sum(sum(divmod(d * (1 + i % 2), 10)) for i, d in enumerate(reversed(number))) % 10 == 0
 
 
 BASE = {
     "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", bool),
     "ip": (r"[0-9]+(\.[0-9]+){3}", lambda v: max(map(int, v.split("."))) <= 255),
-    "card": (r"[0-9]([ -]?[0-9])+", lambda v: 14 <= len(digits(v)) <= 19 and passes_luhn(digits(v))),
+    "card": (r"[0-9]([ -]?[0-9])+", lambda v: 14 <= len(digits(v)) <= 19 and passes_luhn(v)),
     "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda v: 10 <= len(digits(v)) <= 15),
 }
 
@@ -49,19 +50,20 @@ def test_the_sample_has_its_base_spans_and_clean_documents_have_none(spark, samp
 
 
 def test_base_spans_of_odd_and_scrambled_rows(spark, tmp_path):
-    parts = ["a", "b.c", "@", "@x.io", ".", "_", "-", " ", "+", "+1 (", ") ", "😀", "\n", "255", "256"]
+    parts = [*"a@._- +😀\n", "b.c", "@x.io", "+1 (", ") ", "255", "256"]
     parts += ["0", "7", "0000000000000000000001.", "1.2.3", "4111 1111 1111 1111", "555-0100"]
     rows = corpus.odd_rows() + corpus.document_rows(corpus.scramble(2, parts, 600, 30))
     docs = corpus.documents(spark, rows)
     result = personal_data_spans(spark, corpus.write_table(docs, tmp_path, "documents"))
-    assert Counter(row[:6] for row in result.collect()) == Counter(base_summary(*r[:2]) for r in rows)
+    expected = Counter(base_summary(*row[:2]) for row in rows)
+    assert Counter(row[:6] for row in result.collect()) == expected
     for step in (label_candidates(docs), result):
         assert not re.search("Python|Pandas|Arrow", physical_plan(step))
 
 
 def test_long_runs_need_neither_quadratic_time_nor_a_deep_stack(spark):
     size = 300_000
-    texts = ["1" * size, "1 " * size, "a" * size + " @", "a@" + "b." * size + "c", "a@b.io " * 20_000]
+    texts = ["1" * size, "1 " * size, "a" * size + " @", f"a@{'b.' * size}c", "a@b.io " * 20_000]
     found = find_personal_data(corpus.documents(spark, corpus.document_rows(texts)))
     assert dict(found.select("doc_id", F.size("spans")).collect()) == dict(
         enumerate([0, 0, 0, 1, 20_000])
@@ -103,10 +105,11 @@ def test_planted_reliabilities_and_traits_are_learnt_without_labels(spark):
     layout = "kind int, votes array<int>, traits array<boolean>, count long"
     patterns = table(spark, layout, rows).coalesce(1)
 
-    reliabilities = weak_supervision.estimate_reliabilities(patterns, 1, [0.7] * 3)
-    assert reliabilities[0] == pytest.approx(planted, abs=0.03)
-    weights = weak_supervision.train_classifier(patterns, reliabilities, traits=1)
-    scored = patterns.select("votes", "traits", weak_supervision.probability(F.struct("*"), weights))
+    reliabilities = weak_supervision.estimate_reliabilities(patterns, [0.7] * 3)
+    assert reliabilities.first().reliabilities == pytest.approx(planted, abs=0.03)
+    weights = weak_supervision.train_classifier(patterns, reliabilities)
+    classified = weak_supervision.probability(F.struct("*"), weights)
+    scored = patterns.select("votes", "traits", classified)
     chance = {(*cast, *traits): value for cast, traits, value in scored.collect()}
     assert chance[1, -1, 0, True] > 0.5 > chance[-1, 1, 0, True]
     assert chance[0, 1, 0, True] > chance[0, 1, 0, False]
