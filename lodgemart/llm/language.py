@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 
 from lodgemart.llm.ftrl import Ftrl, fit_temperature, fit_weights, log_softmax
 from lodgemart.llm.ngrams import FEATURES, has_letter, ngram_counts, tf_idf
-from lodgemart.llm.tasks import Batches, by_text_size, map_batches, ship_package
+from lodgemart.llm.tasks import Batches, by_text_size, map_batches
 from lodgemart.operators.dedupe import keep_top
+from lodgemart.shipping import ship_package
 from lodgemart.sources.scratch import materialize
 
 UNDETERMINED = "und"
@@ -24,6 +25,7 @@ MAX_LANGUAGES = 256
 SHARD_DOCS = 2500
 CALIBRATION_EVERY = 5
 _BATCH_BYTES = 4 << 20
+_LETTER = r"\p{L}"
 
 
 @dataclass(frozen=True)
@@ -95,7 +97,7 @@ def train_language_model(
     Without any such row the model knows no language, and calls every text undetermined.
     """
     labelled = docs.select("text", "lang").where(F.isnotnull("lang"))
-    labelled = labelled.where(F.col("text").rlike(r"\p{L}"))
+    labelled = labelled.where(F.col("text").rlike(_LETTER))
     tallies = labelled.groupBy("lang").agg(
         F.count("*").alias("docs"), F.approx_count_distinct("text").alias("texts")
     )
@@ -138,6 +140,11 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.4) -> DataFrame:
-    """The rows, unchanged, whose language is determined with at least that probability."""
+    """The rows, unchanged, whose language is determined with at least that probability.
+
+    A model that knows no language has no grounds to reject any text but those without a letter.
+    """
+    if not model.languages:
+        return docs.where(F.col("text").rlike(_LETTER))
     found = _prediction(docs.sparkSession, model)
     return docs.where((found["lang_pred"] != UNDETERMINED) & (found["score"] >= min_score))

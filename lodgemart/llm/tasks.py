@@ -1,11 +1,7 @@
-"""What Python tasks need: this package, Arrow columns as arrays, and files in shared storage."""
+"""What Python tasks need: Arrow columns as arrays, and files in shared storage."""
 
-import io
-import zipfile
 from collections.abc import Callable, Iterator
 from itertools import pairwise
-from pathlib import Path
-from threading import Lock
 from urllib.parse import quote
 from uuid import uuid4
 
@@ -15,32 +11,11 @@ import pyarrow.fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
+from lodgemart.shipping import ship_package
 from lodgemart.sources import files
-from lodgemart.sources.scratch import scratch_folder
 
 Batches = Iterator[pa.RecordBatch]
 
-_PACKAGE = Path(__file__).parents[1]
-_shipped_to: set[str] = set()
-_shipping = Lock()
-
-
-def ship_package(spark: SparkSession) -> None:
-    """Make this library importable on the executors, whether or not it is installed there."""
-    context = spark.sparkContext
-    with _shipping:
-        # A package that is not a folder came as an archive, which Spark distributes by itself.
-        if context.applicationId in _shipped_to or not _PACKAGE.is_dir():
-            return
-        content = io.BytesIO()
-        with zipfile.ZipFile(content, "w") as archive:
-            for module in _PACKAGE.rglob("*.py"):
-                archive.writestr(str(module.relative_to(_PACKAGE.parent)), module.read_bytes())
-        path = f"{scratch_folder(spark, 'code')}/{_PACKAGE.name}-{uuid4().hex}.zip"
-        files.create_file(spark, path, content.getvalue())
-        context.addPyFile(files.full_uri(spark, path))
-        _shipped_to.add(context.applicationId)
-
 
 def map_batches(rows: DataFrame, work: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """``mapInArrow`` for work that uses this library."""

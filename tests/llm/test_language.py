@@ -16,7 +16,8 @@ LANGUAGES = sorted(corpus.SYLLABLES)
 
 
 def labelled_rows(numbers, words=30):
-    return [(n, corpus.prose(n, words, LANGUAGES[n % 4]), LANGUAGES[n % 4], "s", 0) for n in numbers]
+    labels = {n: LANGUAGES[n % 4] for n in numbers}
+    return [(n, corpus.prose(n, words, lang), lang, "site", 0) for n, lang in labels.items()]
 
 
 def is_held_out(doc_id):
@@ -29,7 +30,7 @@ def model(spark):
 
 
 def test_held_out_documents_of_the_sample_are_identified(spark, sample_data):
-    truth = {row["doc_id"]: row["lang"] for row in corpus.stored(sample_data, "documents").to_pylist()}
+    truth = {r["doc_id"]: r["lang"] for r in corpus.stored(sample_data, "documents").to_pylist()}
     rows = document_languages(spark, sample_data).collect()
     assert {row.doc_id: row.held_out for row in rows} == {n: is_held_out(n) for n in truth}
     assert np.mean([row.lang_pred == truth[row.doc_id] for row in rows if row.held_out]) > 0.95
@@ -39,7 +40,8 @@ def test_held_out_documents_of_the_sample_are_identified(spark, sample_data):
 def test_held_out_labels_are_never_learnt(spark, tmp_path):
     rows = [(*r[:2], "xx" if is_held_out(r[0]) else r[2], *r[3:]) for r in labelled_rows(range(40))]
     data_dir = corpus.write_table(corpus.documents(spark, rows), tmp_path, "documents")
-    assert all(r.lang_pred == LANGUAGES[r.doc_id % 4] for r in document_languages(spark, data_dir).collect())
+    found = document_languages(spark, data_dir).collect()
+    assert all(row.lang_pred == LANGUAGES[row.doc_id % 4] for row in found)
 
 
 def test_odd_rows_each_get_a_defined_result(spark):
@@ -47,7 +49,7 @@ def test_odd_rows_each_get_a_defined_result(spark):
     docs = corpus.documents(spark, rows)
     found = identify_languages(docs, train_language_model(docs)).collect()
     assert Counter(row.doc_id for row in found) == Counter(row[0] for row in rows)
-    assert {tuple(row) for row in found if row.lang_pred == "und"} == {(n, "und", 0) for n in range(5)}
+    assert {row for row in found if row.lang_pred == "und"} == {(n, "und", 0) for n in range(5)}
 
 
 def test_only_texts_without_a_known_language_are_rejected(spark, model):
@@ -90,7 +92,8 @@ def test_a_long_text_is_counted_whole(monkeypatch):
 
 
 @pytest.mark.parametrize("rows", [[], [(1, "no label", None, None, None)]])
-def test_without_labels_every_text_is_undetermined(spark, rows):
+def test_without_labels_every_text_is_undetermined_but_not_rejected(spark, rows):
     docs = corpus.documents(spark, rows)
-    found = identify_languages(docs, train_language_model(docs)).collect()
-    assert [tuple(row) for row in found] == [(row[0], "und", 0) for row in rows]
+    ignorant = train_language_model(docs)
+    assert identify_languages(docs, ignorant).collect() == [(row[0], "und", 0) for row in rows]
+    assert keep_identified(docs, ignorant).count() == len(rows)

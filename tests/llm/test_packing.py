@@ -54,7 +54,7 @@ def test_any_pool_is_covered_once_by_full_windows(seed):
     lengths = [rng.randint(shortest, 16) for _ in range(rng.randint(1, 80))]
     pieces = plan(lengths, tiers=(2, 4, 16))
     covered = [(p.chunk, p.skipped + n) for p in pieces.itertuples() for n in range(p.length)]
-    assert sorted(covered) == [(chunk, n) for chunk, size in enumerate(lengths) for n in range(size)]
+    assert sorted(covered) == [(at, n) for at, size in enumerate(lengths) for n in range(size)]
     windows = pieces.groupby("sequence").agg({"length": "sum", "tier": "max"})
     assert (windows.length <= windows.tier).all() and (windows.length < windows.tier).sum() <= 1
     assert (pieces.length > 0).all()

@@ -48,7 +48,9 @@ def assert_matches_library(model):
 @pytest.mark.parametrize(("squeezes", "prefixes"), [(False, True), (True, True), (True, False)])
 def test_ids_and_byte_spans_are_the_librarys(model_path, rule, squeezes, prefixes):
     assert_matches_library(
-        with_normaliser(model_path, rule, remove_extra_whitespaces=squeezes, add_dummy_prefix=prefixes)
+        with_normaliser(
+            model_path, rule, remove_extra_whitespaces=squeezes, add_dummy_prefix=prefixes
+        )
     )
 
 

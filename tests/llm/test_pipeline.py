@@ -46,7 +46,8 @@ def test_odd_rows_pass_through_every_stage(spark, tmp_path):
     rows = corpus.odd_rows()
     data_dir = corpus.write_table(corpus.documents(spark, rows), tmp_path, "documents")
     packed = corpus_pipeline.run(spark, data_dir).where("start = 0").select("doc_id").collect()
-    assert Counter(row.doc_id for row in packed) == Counter({row[0] for row in rows} - {0, 1, 2, 3, 4})
+    with_letters = {row[0] for row in rows} - {0, 1, 2, 3, 4}
+    assert Counter(row.doc_id for row in packed) == Counter(with_letters)
 
 
 def test_no_rows_give_no_rows(spark, tmp_path):

@@ -91,7 +91,8 @@ def test_integer_scores_are_exact_beyond_double_precision_and_never_wrap(spark):
     vectors = [[2**30, 1], [2**30, 1], [2**30, 2], [2**40, 0], [-(2**40), 0]]
     rows = embeddings(spark, enumerate(vectors), "long")
     found = exact_top_k(rows.where("vec_id = 0"), rows, k=9).orderBy("rank").collect()
-    assert [row[2:] for row in found] == [(3, 2**63 - 1), (2, 2**60 + 2), (1, 2**60 + 1), (4, -(2**63))]
+    expected = [(3, 2**63 - 1), (2, 2**60 + 2), (1, 2**60 + 1), (4, -(2**63))]
+    assert [row[2:] for row in found] == expected
 
 
 def test_odd_vectors_take_part_only_where_they_can(spark, tmp_path):
@@ -147,7 +148,8 @@ def test_the_stopping_test_spares_most_of_a_clustered_block():
 
 def test_chi_square_quantiles_match_the_published_table():
     published = {(0.95, 1): 3.841, (0.95, 6): 12.592, (0.99, 7): 18.475, (0.9, 12): 18.549}
-    assert {case: chi_square_quantile(*case) for case in published} == pytest.approx(published, 1e-3)
+    found = {case: chi_square_quantile(*case) for case in published}
+    assert found == pytest.approx(published, 1e-3)
 
 
 @pytest.mark.parametrize("search", [exact_top_k, approximate_top_k])

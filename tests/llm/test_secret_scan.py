@@ -33,13 +33,16 @@ def held(spark, *holdings):
 
 def verdicts(docs, **options):
     scan = scan_secrets(docs, **options).collect()
-    return {r.doc_id: [(f.kind, f.repositories, f.owners, f.verdict) for f in r.findings] for r in scan}
+    return {
+        row.doc_id: [(f.kind, f.repositories, f.owners, f.verdict) for f in row.findings]
+        for row in scan
+    }
 
 
 def test_base_spans_of_the_sample_match_plain_patterns(spark, sample_data):
     expected = [base_summary(*doc) for doc in corpus.stored_texts(sample_data).items()]
     assert sorted(row[:5] for row in secret_spans(spark, sample_data).collect()) == sorted(expected)
-    assert all(any(row[kind] for row in expected) for kind in (1, 2, 3))
+    assert any(any(row[1:4]) for row in expected)
 
 
 def test_base_spans_of_odd_and_scrambled_rows(spark, tmp_path):
@@ -47,8 +50,10 @@ def test_base_spans_of_odd_and_scrambled_rows(spark, tmp_path):
     parts += ["AKIA", "ABCD1234Z", "0123abcd", "abcdef", "\n", "x.y"]
     texts = [*corpus.scramble(1, parts, 400, 40), "é token=0123456789abcdef " * 20_000, "f" * 10**6]
     rows = corpus.odd_rows() + corpus.document_rows(texts)
-    result = secret_spans(spark, corpus.write_table(corpus.documents(spark, rows), tmp_path, "documents"))
-    assert Counter(row[:5] for row in result.collect()) == Counter(base_summary(*r[:2]) for r in rows)
+    docs, expected = corpus.documents(spark, rows), [base_summary(*row[:2]) for row in rows]
+    result = secret_spans(spark, corpus.write_table(docs, tmp_path, "documents"))
+    assert Counter(row[:5] for row in result.collect()) == Counter(expected)
+    assert all(any(row[kind] for row in expected) for kind in (1, 2, 3))
     assert not re.search("Python|Pandas|Arrow", physical_plan(result))
 
 

@@ -34,7 +34,7 @@ def test_the_sample_matches_brute_force(spark, sample_data):
     prints = np.uint64([plain_fingerprint(text) for text in texts.values()])
     components = least_reachable(prints, list(texts))
     expected = zip(texts, (f"{bits:016x}" for bits in prints), components)
-    assert sorted(map(tuple, near_duplicate_groups(spark, sample_data).collect())) == sorted(expected)
+    assert sorted(near_duplicate_groups(spark, sample_data).collect()) == sorted(expected)
     assert len(set(components)) < len(set(prints)) < len(texts)
 
 

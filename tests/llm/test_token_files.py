@@ -26,7 +26,8 @@ def library_ids(definition, texts):
 
 
 def ended_ids(texts):
-    encoded = library_ids(Path(tokenizer_file(BYTE_BPE)).read_text(), [text or "" for text in texts])
+    definition = Path(tokenizer_file(BYTE_BPE)).read_text()
+    encoded = library_ids(definition, [text or "" for text in texts])
     return [np.array([*ids, 2], "<u4").tobytes() for ids in encoded]
 
 
@@ -38,13 +39,15 @@ def encoder_ids(encoder, texts):
 @pytest.mark.parametrize("name", [BYTE_BPE, "word_bpe_49k.json"])
 def test_remembered_words_give_the_librarys_ids(name, monkeypatch):
     monkeypatch.setattr("lodgemart.llm.word_cache.CACHE_BYTES", 100_000)
-    parts = [*sorted(set("".join(corpus.ODD_TEXTS[1:]))), "'s", "'ll", " ", " ", "\n", "<|endoftext|>"]
+    characters = sorted(set("".join(corpus.ODD_TEXTS[1:])))
+    parts = [*characters, "'s", "'ll", " ", " ", "\n", "<|endoftext|>"]
     alphabets = " ".join(f"a{chr(c)}b {chr(c)}.\n{chr(c)}" for c in range(0x3100))
     texts = [*corpus.ODD_TEXTS[1:], alphabets, *corpus.scramble(3, parts, 3000, 20)]
     definition = Path(tokenizer_file(name)).read_text()
     encoder = TextEncoder(definition)
     assert encoder.cuts_words
-    assert encoder_ids(encoder, texts) == library_ids(definition, texts) == encoder_ids(encoder, texts)
+    for _ in range(2):
+        assert encoder_ids(encoder, texts) == library_ids(definition, texts)
     assert encoder_ids(encoder, ["", ""]) == [[], []]
 
 

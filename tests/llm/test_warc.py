@@ -16,7 +16,7 @@ from tests.support import table
 
 
 def record(block, claimed=None):
-    header = b"WARC/1.0\r\nWARC-Type: resource\r\nNote: folded\r\n line\r\nContent-Length: %d\r\n\r\n"
+    header = b"WARC/1.0\r\nWARC-Type: resource\r\nNote: two\r\n lines\r\nContent-Length: %d\r\n\r\n"
     return header % (claimed or len(block)) + block + b"\r\n\r\n"
 
 
@@ -26,7 +26,8 @@ def pages(spark, rows):
 
 def expected_rows(rows):
     payloads = [(page_id, (html or "").encode()) for page_id, _, html in rows]
-    firsts = {payload: n for n, payload in sorted((p for p in payloads if p[0] is not None), reverse=True)}
+    identified = sorted(page for page in payloads if page[0] is not None)
+    firsts = {payload: page_id for page_id, payload in reversed(identified)}
     for page_id, payload in payloads:
         digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
         is_first = page_id in (None, firsts.get(payload))
@@ -86,7 +87,7 @@ def test_archives_inside_payloads_are_not_taken_for_records(spark, tmp_path, spl
     assert [bytes(row.payload) for row in found.collect()] == payloads * 2
 
 
-@pytest.mark.parametrize("content", [(record(b"x") * 3)[:-9], record(b"x") + b"junk" + record(b"y")])
+@pytest.mark.parametrize("content", [(record(b"x") * 3)[:-9], record(b"x") + b"?" + record(b"y")])
 def test_a_damaged_file_fails_rather_than_lose_records(spark, tmp_path, content):
     (tmp_path / "damaged.warc").write_bytes(content)
     with pytest.raises(PythonException, match="no whole record at byte"):
@@ -94,4 +95,5 @@ def test_a_damaged_file_fails_rather_than_lose_records(spark, tmp_path, content)
 
 
 def test_no_rows_give_no_rows(spark, tmp_path):
-    assert archived_pages(spark, corpus.write_table(pages(spark, []), tmp_path, "pages")).collect() == []
+    data_dir = corpus.write_table(pages(spark, []), tmp_path, "pages")
+    assert archived_pages(spark, data_dir).collect() == []
