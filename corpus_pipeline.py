@@ -18,8 +18,8 @@ from lodgemart.sources.scratch import materialize
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages of the labelled documents, and drop texts that are in none of them.
 
-    Null texts and those without a letter go. A document needs no label of its own to stay, but if
-    none has one, no language is known and all go.
+    Null texts and those without a letter go. A document needs no label of its own to stay. If
+    none has one, no language is known and all texts with a letter stay.
     """
     return keep_identified(docs, train_language_model(docs.where(~is_held_out())))
 
