@@ -10,15 +10,16 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lodgemart.llm.tasks import ship_package
 from lodgemart.operators.dedupe import keep_top
+from lodgemart.session import MAX_SHUFFLE_PARTITIONS
+from lodgemart.shipping import ship_package
 
 # The number of components on either side of a tile.
 BLOCK_VALUES = 1 << 20
-MAX_TASKS = 100_000
 
 
 @dataclass(frozen=True)
@@ -107,13 +108,13 @@ class Tiling:
 
     def _deal(self, rows: DataFrame, own: str, other: str) -> DataFrame:
         counts = {"group": self.groups, "block": self.blocks}
-        dealt = rows.select(
+        return rows.select(
             "*",
+            F.lit(own == "group").alias("is_query"),
             F.xxhash64("vector").alias("vector_hash"),
             F.pmod(F.xxhash64("vec_id"), counts[own]).cast("int").alias(own),
             F.explode(F.sequence(F.lit(0), F.lit(counts[other] - 1))).alias(other),
         )
-        return dealt.repartition(min(2 * self.groups * self.blocks, MAX_TASKS), "group", "block")
 
     def search(self, queries: DataFrame, vectors: DataFrame, tile: TileSearch, k: int) -> DataFrame:
         """Each query's best ``k`` over all tiles: ``query_id``, ``rank``, ``vec_id``, ``score``."""
@@ -121,7 +122,8 @@ class Tiling:
             raise ValueError("k must be at least 1")
         ship_package(vectors.sparkSession)
 
-        def search_tile(asked: pa.Table, held: pa.Table) -> pa.Table:
+        def search_tile(rows: pa.Table) -> pa.Table:
+            asked, held = rows.filter(rows["is_query"]), rows.filter(pc.invert(rows["is_query"]))
             if not asked.num_rows or not held.num_rows:
                 return pa.table({})
             group, block = Block.of(asked, self.dimensions), Block.of(held, self.dimensions)
@@ -134,9 +136,15 @@ class Tiling:
                 }
             )
 
-        asked = self._deal(queries, "group", "block")
-        held = self._deal(vectors, "block", "group")
-        tiles = asked.groupBy("group", "block").cogroup(held.groupBy("group", "block"))
+        tasks = min(self.groups * self.blocks, MAX_SHUFFLE_PARTITIONS)
+        task = (F.col("group").cast("long") * self.blocks + F.col("block")) % tasks
+        tiles = (
+            self._deal(queries, "group", "block")
+            .unionByName(self._deal(vectors, "block", "group"), allowMissingColumns=True)
+            .withColumn("task", task.cast("int"))
+            .repartitionById(tasks, "task")
+            .groupBy("task", "group", "block")
+        )
         score_type = vectors.schema["vector"].dataType.elementType.simpleString()
         found = tiles.applyInArrow(search_tile, f"query_id long, vec_id long, score {score_type}")
         best = keep_top(found, ["query_id"], [F.desc("score"), "vec_id"], k, "rank")
