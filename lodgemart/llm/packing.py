@@ -24,6 +24,7 @@ from lodgemart.llm import tasks
 from lodgemart.llm.tasks import Batches
 from lodgemart.llm.tokens import encode_documents, share_tokenizer, whole_texts
 from lodgemart.llm.word_cache import ID_TYPE
+from lodgemart.session import MAX_SHUFFLE_PARTITIONS
 
 # Sequences and steps are numbered within their pool, whose number stands above these bits.
 POOL_SHIFT = 32
@@ -184,5 +185,9 @@ def pack_documents(
         )
 
     chunks = _chunks(texts, tokenizer_path, end_id, max(tiers))
-    pooled = chunks.withColumn("pool", F.pmod(F.xxhash64("doc_id", "start", "ids"), pools))
-    return pooled.groupBy("pool").applyInArrow(pack, PIECES)
+    return (
+        chunks.withColumn("pool", F.pmod(F.xxhash64("doc_id", "start", "ids"), pools).cast("int"))
+        .repartitionById(min(pools, MAX_SHUFFLE_PARTITIONS), "pool")
+        .groupBy("pool")
+        .applyInArrow(pack, PIECES)
+    )
