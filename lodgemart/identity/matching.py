@@ -61,14 +61,17 @@ def fit_match_model(patterns: Sequence[Row], agreeing: Mapping[str, float], ids:
     cells = np.array([[row[f"same_{f}"] for f in FIELDS] for row in patterns], float)
     same, different = (cells.reshape(-1, len(FIELDS)) == value for value in (1, 0))
     all_pairs = max(ids * (ids - 1) / 2, 1)
-    all_agreeing = np.maximum([agreeing.get(field, 0) for field in FIELDS], count @ same)
+    # Over all pairs only equal names are counted, so only those may be set against that count.
+    equal = same.copy()
+    equal[:, FIELDS.index("name")] = [bool(row.same_spelling) for row in patterns]
+    all_agreeing = np.maximum([agreeing.get(field, 0) for field in FIELDS], count @ equal)
     is_in_rarity = np.isin(FIELDS, PROFILE_FIELDS)
 
     matches = count * (same.sum(axis=1) > different.sum(axis=1))
     for _ in range(EM_STEPS):
         others = all_pairs - matches.sum()
         for_one_person = (matches @ same + 1) / (matches @ (same | different) + 2)
-        coincidences = all_agreeing - matches @ same + 1
+        coincidences = all_agreeing - matches @ equal + 1
         by_chance = np.minimum(coincidences / (others + 2), for_one_person)
         prior = math.log((matches.sum() + 1) / (others + 1))
         # A pair's rarity takes every agreement for a coincidence, which only this share are.
@@ -146,6 +149,7 @@ def _compare(candidates: DataFrame, records: DataFrame, filled: Mapping[str, int
 
     agreements = {
         "name": F.levenshtein(a["name"], b["name"], NAME_EDITS) >= 0,
+        "spelling": a["name"] == b["name"],
         "city": a["city"] == b["city"],
         "nationality": a["nationality"] == b["nationality"],
         **{kind: shares(kind) for kind in CONTACT_FIELDS},
@@ -187,7 +191,7 @@ def customer_match_model(spark: SparkSession, data_dir: str) -> DataFrame:
     records, totals = _records(profiles, holders, counts), _field_totals(counts, holders)
     filled, agreeing = ({row.field: row[name] for row in totals} for name in ("filled", "agreeing"))
     pairs = materialize(_compare(_candidates(records, holders), records, filled))
-    patterns = pairs.groupBy("rarity", *(f"same_{field}" for field in FIELDS)).count().collect()
+    patterns = pairs.groupBy(pairs.drop("customer_a", "customer_b").columns).count().collect()
     model = fit_match_model(patterns, agreeing, profiles.count())
 
     scored = pairs.withColumn("match_probability", model.probability())
