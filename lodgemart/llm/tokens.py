@@ -30,7 +30,7 @@ _UNSURE, _SPACE, _NEWLINE, _OTHER, _SIGN, _LETTER = range(6)
 # Latin, Greek and Cyrillic lie below this code point.
 _ALPHABETS_END = 0x500
 # Every sequence of three of these is tried out before cutting is trusted.
-_PROBES = ["the", "Ré", "s", "ß", "Σ", "İ", "語", "́", "12", ".", "'", " ", "\n", "\t", "\xa0"]
+_PROBES = ["the", "Ré", "s", "ß", "Σ", "İ", "語", "\u0301", "12", ".", "'", " ", "\n", "\t", "\xa0"]
 
 
 class TextEncoder:

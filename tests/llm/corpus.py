@@ -28,7 +28,7 @@ ODD_TEXTS = [
     "Two  words",
     "tab\tand\n\nbreaks \n it's\r\nthey'll  ",
     "É ß İstanbul ΟΔΟΣ é ﬁ Ⅻ ① ｆｕｌｌ",
-    "日本語のテキスト 😀👩‍👩‍👧 \U00020000",
+    "日本語のテキスト 😀👩\u200d👩\u200d👧 \U00020000",
     "nul\x00 and\xa0no-break em\x85next ▁mark",
     "a  <|endoftext|> b<|startoftext|>\n<s> </s> <unk> <0x41>",
 ]

@@ -34,7 +34,7 @@ def with_normaliser(model_path, rule, **settings):
 
 
 def assert_matches_library(model):
-    parts = [*sorted(set("".join(corpus.ODD_TEXTS[1:]))), " ", " ", "the", "㍿", "ｶﾞ", "¨", "​"]
+    parts = [*sorted(set("".join(corpus.ODD_TEXTS[1:]))), " ", " ", "the", "㍿", "ｶﾞ", "¨", "\u200b"]
     texts = [*corpus.ODD_TEXTS[1:], corpus.prose(0, 500), *corpus.scramble(4, parts, 2000, 10)]
     serialised = model.SerializeToString()
     library = SentencePieceProcessor(model_proto=serialised)
