@@ -11,8 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lodgemart.llm.tasks import Batches, map_batches
-from lodgemart.shipping import ship_package
+from lodgemart.llm.tasks import Batches, map_batches, prepare_tasks
 
 TEMPERATURES = np.geomspace(1 / 16, 16, 161)
 
@@ -73,7 +72,7 @@ def _epoch(examples: DataFrame, state: np.ndarray, ftrl: Ftrl, seed: int) -> pa.
 
 def fit_weights(examples: DataFrame, shards: int, shape: tuple[int, int], ftrl: Ftrl) -> np.ndarray:
     """Weights by feature and class. Examples also need a ``shard`` and a ``key`` to order them."""
-    ship_package(examples.sparkSession)
+    prepare_tasks(examples.sparkSession)
     state = np.zeros((2, *shape), np.float32)
     for epoch in range(ftrl.epochs):
         summed = _epoch(examples, state, ftrl, seed=epoch)

@@ -14,9 +14,8 @@ from pyspark.sql import functions as F
 
 from lodgemart.llm.ftrl import Ftrl, fit_temperature, fit_weights, log_softmax
 from lodgemart.llm.ngrams import FEATURES, has_letter, ngram_counts, tf_idf
-from lodgemart.llm.tasks import Batches, by_text_size, map_batches
+from lodgemart.llm.tasks import Batches, by_text_size, map_batches, prepare_tasks
 from lodgemart.operators.dedupe import keep_top
-from lodgemart.shipping import ship_package
 from lodgemart.sources.scratch import materialize
 
 UNDETERMINED = "und"
@@ -118,7 +117,7 @@ def train_language_model(
 
 
 def _prediction(spark: SparkSession, model: LanguageModel) -> Column:
-    ship_package(spark)
+    prepare_tasks(spark)
     shared = spark.sparkContext.broadcast(model)
     layout = pa.struct({"lang_pred": pa.string(), "score": pa.float64()})
 

@@ -22,7 +22,6 @@ from lodgemart.llm.char_map import WORD_MARK, Normaliser, starts_character
 from lodgemart.llm.tasks import Batches
 from lodgemart.llm.tokens import whole_texts
 from lodgemart.llm.word_cache import WordCache
-from lodgemart.shipping import ship_package
 
 BATCH_BYTES = 2 << 20
 
@@ -92,7 +91,7 @@ def _decode(rows: pa.Array, model: Broadcast) -> pa.Array:
 
 
 def _share_model(spark: SparkSession, path: str) -> Broadcast:
-    ship_package(spark)
+    tasks.prepare_tasks(spark)
     return spark.sparkContext.broadcast(Path(path).read_bytes())
 
 

@@ -16,10 +16,24 @@ from lodgemart.sources import files
 
 Batches = Iterator[pa.RecordBatch]
 
+ARROW_BATCH_BYTES = 8 << 20
+_BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def prepare_tasks(spark: SparkSession) -> None:
+    """Ship this library, and keep Arrow batches small unless the session has its own limit.
+
+    Both the JVM and Python hold a batch several times over, outside the heap, and by Spark's
+    default a batch of documents is tens of MB.
+    """
+    ship_package(spark)
+    if spark.conf.get(_BATCH_LIMIT, None) is None:
+        spark.conf.set(_BATCH_LIMIT, ARROW_BATCH_BYTES)
+
 
 def map_batches(rows: DataFrame, work: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """``mapInArrow`` for work that uses this library."""
-    ship_package(rows.sparkSession)
+    prepare_tasks(rows.sparkSession)
     return rows.mapInArrow(work, schema)
 
 

@@ -14,9 +14,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lodgemart.llm.tasks import prepare_tasks
 from lodgemart.operators.dedupe import keep_top
 from lodgemart.session import MAX_SHUFFLE_PARTITIONS
-from lodgemart.shipping import ship_package
 
 # The number of components on either side of a tile.
 BLOCK_VALUES = 1 << 20
@@ -120,7 +120,7 @@ class Tiling:
         """Each query's best ``k`` over all tiles: ``query_id``, ``rank``, ``vec_id``, ``score``."""
         if k < 1:
             raise ValueError("k must be at least 1")
-        ship_package(vectors.sparkSession)
+        prepare_tasks(vectors.sparkSession)
 
         def search_tile(rows: pa.Table) -> pa.Table:
             asked, held = rows.filter(rows["is_query"]), rows.filter(pc.invert(rows["is_query"]))
