@@ -9,7 +9,7 @@ import pyarrow as pa
 from lodgemart.llm.tasks import binary_column, flat_bytes
 
 ID_TYPE = np.dtype("<u4")
-CACHE_BYTES = 96 << 20
+CACHE_BYTES = 48 << 20
 # What Python spends on a dictionary entry with two bytes objects, besides their contents.
 _ENTRY_BYTES = 130
 
