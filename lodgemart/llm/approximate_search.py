@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from lodgemart.llm.kd_tree import KdTree
 from lodgemart.llm.vector_blocks import Best, Block, Tiling, usable_vectors
+from lodgemart.llm.vector_files import VectorFile
 
 # The first shell holds so many times k points.
 _FIRST_SHELL = 8
@@ -51,11 +52,21 @@ class ProjectedIndex:
         filler = np.sqrt(1 - (lengths / self._longest) ** 2)
         self._tree = KdTree(np.column_stack([vectors / self._longest, filler]) @ projection)
 
-    def search(self, query: np.ndarray, is_allowed: np.ndarray, k: int, critical: float) -> Best:
-        """Verify neighbours until projected over kth squared distance passes ``critical``."""
+    def search(
+        self,
+        query: np.ndarray,
+        is_allowed: np.ndarray,
+        k: int,
+        critical: float,
+        floor: float = -math.inf,
+    ) -> Best:
+        """Verify neighbours until projected over kth squared distance passes ``critical``.
+
+        ``floor`` is the kth score that the query has reached in other blocks.
+        """
         length = math.hypot(*query)
         projected = query / length @ self._projection[:-1]
-        best = Best(k, self._vectors.dtype)
+        best = Best(k, self._vectors.dtype, floor)
         for shell, radius in self._tree.neighbours(projected, _FIRST_SHELL * k):
             places = shell.compress(is_allowed.take(shell))
             best.offer(places, np.einsum("ij,j->i", self._vectors.take(places, axis=0), query))
@@ -91,10 +102,9 @@ def approximate_top_k(
     projection = np.random.default_rng(seed).standard_normal((tiling.dimensions + 1, projections))
     critical = chi_square_quantile(confidence, projections)
 
-    def search(group: Block, block: Block) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        index = ProjectedIndex(block.vectors, projection)
-        for query_id, query in zip(group.ids, group.vectors):
-            best = index.search(query, block.ids != query_id, k, critical)
-            yield best.places, best.scores
+    def search(group: Block, block: VectorFile, floors: list[float]) -> Iterator[Best]:
+        index = ProjectedIndex(block.all_vectors(), projection)
+        for query_id, query, floor in zip(group.ids, group.vectors, floors):
+            yield index.search(query, block.ids != query_id, k, critical, floor)
 
-    return tiling.search(asked, vectors, search, k)
+    return tiling.search(asked, tiling.store(vectors), search, k)

@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from lodgemart.llm.tasks import Batches, binary_column, flat_bytes, map_batches
-from lodgemart.llm.vector_blocks import Best, Block, Tiling, as_matrix, usable_vectors
+from lodgemart.llm.vector_blocks import Best, Block, Tiling, usable_vectors
+from lodgemart.llm.vector_files import VectorFile
 
 # So many bounds are worked out at once.
 _SCAN_BOUNDS = 1 << 20
@@ -74,16 +74,22 @@ def _exact_scores(vectors: np.ndarray, query: np.ndarray) -> np.ndarray:
 
 
 def refine(
-    query: np.ndarray, vectors: np.ndarray, places: np.ndarray, most: np.ndarray, k: int
+    query: np.ndarray,
+    vectors: VectorFile | np.ndarray,
+    places: np.ndarray,
+    most: np.ndarray,
+    k: int,
+    floor: float = -np.inf,
 ) -> Best:
     """Read the vectors at some places, by the ``most`` they can score, until ``k`` are certain."""
-    best = Best(k, vectors.dtype)
+    best = Best(k, vectors.dtype, floor)
     order = places[np.argsort(-most[places])]
     done = 0
     while done < len(order) and most[order[done]] >= best.to_beat:
         page = order[done : done + max(k, done // 2)]
-        best.offer(page, _exact_scores(vectors.take(page, axis=0), query))
         done += len(page)
+        page = page[most[page] >= best.to_beat]
+        best.offer(page, _exact_scores(vectors.take(page, axis=0), query))
     return best
 
 
@@ -104,21 +110,14 @@ def exact_top_k(queries: DataFrame, rows: DataFrame, k: int, bits: int = 6) -> D
     tiling = Tiling.of(asked, vectors)
     marks = cell_marks(vectors, tiling.dimensions, bits)
 
-    def with_cells(batches: Batches) -> Batches:
-        for batch in filter(len, batches):
-            packed = approximate(as_matrix(batch["vector"], tiling.dimensions), marks)
-            offsets = np.arange(len(packed) + 1) * packed.shape[1]
-            yield batch.append_column("cells", binary_column(packed.ravel(), offsets))
-
-    def search(group: Block, block: Block) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        cells = flat_bytes(block.rows["cells"].combine_chunks())[0].reshape(len(block.ids), -1)
-        bounds = score_bounds(group.vectors, cells, marks)
-        for query_id, query, (least, most) in zip(group.ids, group.vectors, bounds):
-            is_other = block.ids != query_id
-            assured = np.partition(least[is_other], -k)[-k] if is_other.sum() >= k else -np.inf
-            contenders = np.flatnonzero(is_other & (most >= assured))
-            best = refine(query, block.vectors, contenders, most, k)
-            yield best.places, best.scores
-
-    layout = f"vec_id long, vector array<{component_type}>, cells binary"
-    return tiling.search(asked, map_batches(vectors, with_cells, layout), search, k)
+    def search(group: Block, block: VectorFile, floors: list[float]) -> Iterator[Best]:
+        bounds = score_bounds(group.vectors, block.approximations, marks)
+        for query_id, query, floor, (least, most) in zip(group.ids, group.vectors, floors, bounds):
+            contenders = np.flatnonzero((most >= floor) & (block.ids != query_id))
+            if len(contenders) > k:
+                assured = np.partition(least[contenders], -k)[-k]
+                contenders = contenders[most[contenders] >= assured]
+            yield refine(query, block, contenders, most, k, floor)
+
+    stored = tiling.store(vectors, lambda block: approximate(block, marks))
+    return tiling.search(asked, stored, search, k)

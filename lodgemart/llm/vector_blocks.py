@@ -1,7 +1,12 @@
 """Searching a set of queries against all vectors, one bounded tile at a time.
 
 Vectors are dealt into blocks and queries into groups by a hash of their ids, so equal vectors make
-no tile larger. Neither side is broadcast. A tile gives only its best few matches for each query.
+no tile larger. Each vector is shuffled once, into its block, which is stored as a file in shared
+storage. Neither side is broadcast.
+
+A tile is a group of queries and a stripe of blocks. Its task opens the blocks one after the other,
+and in each looks only for what can match a query's kth score so far. It gives only the best few
+matches for each query.
 """
 
 import math
@@ -13,20 +18,26 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import FloatType, LongType
 
-from lodgemart.llm.tasks import prepare_tasks
+from lodgemart.llm.tasks import create_part, open_file, prepare_tasks
+from lodgemart.llm.vector_files import VectorFile, write_vectors
 from lodgemart.operators.dedupe import keep_top
 from lodgemart.session import MAX_SHUFFLE_PARTITIONS
+from lodgemart.sources.files import full_uri
+from lodgemart.sources.scratch import materialize, scratch_folder
 
-# The number of components on either side of a tile.
+# The number of components in a block, and at most in a group. It bounds the memory of a task.
 BLOCK_VALUES = 1 << 20
+# These bound the time of a task, and so the work that is lost with an executor.
+GROUP_QUERIES = 1024
+STRIPE_BLOCKS = 256
 
 
 @dataclass(frozen=True)
 class Block:
     """Rows in order of their distinct ``ids``, with their ``vectors`` as a matrix."""
 
-    rows: pa.Table
     ids: np.ndarray
     vectors: np.ndarray
 
@@ -35,18 +46,18 @@ class Block:
         """Keep one row for each id, and fill short vectors up with zeros."""
         rows = rows.sort_by([("vec_id", "ascending"), ("vector_hash", "ascending")])
         ids, firsts = np.unique(rows["vec_id"].to_numpy(), return_index=True)
-        rows = rows.take(firsts)
-        return cls(rows, ids, as_matrix(rows["vector"].combine_chunks(), dimensions))
+        return cls(ids, _as_matrix(rows["vector"].take(firsts).combine_chunks(), dimensions))
 
 
-# Gives, for each query of the first block, the places and scores of its best rows in the second.
-TileSearch = Callable[[Block, Block], Iterator[tuple[np.ndarray, np.ndarray]]]
+# Gives the best rows of a stored block for each query of a group, down to that query's floor.
+BlockSearch = Callable[[Block, VectorFile, list[float]], Iterator["Best"]]
+# Gives a row of small numbers for each of some vectors.
+Approximation = Callable[[np.ndarray], np.ndarray]
 
 
-def as_matrix(vectors: pa.Array, dimensions: int) -> np.ndarray:
-    """Vectors as rows, the short ones filled up with zeros."""
+def _as_matrix(vectors: pa.Array, dimensions: int) -> np.ndarray:
     values = vectors.flatten().to_numpy()
-    matrix = np.zeros((len(vectors), dimensions), values.dtype)
+    matrix = np.zeros((len(vectors), dimensions), f"{values.dtype.kind}8")
     matrix[np.arange(dimensions) < vectors.value_lengths().to_numpy()[:, None]] = values
     return matrix
 
@@ -57,7 +68,12 @@ def is_finite(vector: Column | str) -> Column:
 
 
 def usable_vectors(rows: DataFrame, component_type: str) -> DataFrame:
-    """The ``vec_id`` and, as ``vector``, the ``embedding`` of rows that have both, all finite."""
+    """The ``vec_id`` and, as ``vector``, the ``embedding`` of rows that have both, all finite.
+
+    Single-precision components stay so, which halves their shuffle. Tasks widen them.
+    """
+    if rows.schema["embedding"].dataType.elementType == FloatType():
+        component_type = "float"
     return rows.where(F.isnotnull("vec_id") & is_finite("embedding")).select(
         F.col("vec_id").cast("long"),
         F.col("embedding").cast(f"array<{component_type}>").alias("vector"),
@@ -65,16 +81,16 @@ def usable_vectors(rows: DataFrame, component_type: str) -> DataFrame:
 
 
 class Best:
-    """The ``k`` highest scores so far, ties going to the earlier place."""
+    """The ``k`` highest scores so far that reach a floor, ties going to the earlier place."""
 
-    def __init__(self, k: int, score_type: np.dtype) -> None:
-        self._k = k
+    def __init__(self, k: int, score_type: np.dtype, floor: float = -math.inf) -> None:
+        self._k, self._floor = k, floor
         self.places, self.scores = np.zeros(0, np.int64), np.zeros(0, score_type)
 
     @property
     def to_beat(self) -> float:
-        """The kth score, or minus infinity while there are fewer."""
-        return self.scores[-1] if len(self.scores) == self._k else -math.inf
+        """The kth score, or the floor while there are fewer."""
+        return self.scores[-1] if len(self.scores) == self._k else self._floor
 
     def offer(self, places: np.ndarray, scores: np.ndarray) -> None:
         """Take in some more scored rows."""
@@ -82,70 +98,108 @@ class Best:
         if may_enter.any():
             places = np.concatenate([self.places, places[may_enter]])
             scores = np.concatenate([self.scores, scores[may_enter]])
-            order = np.lexsort((-places, scores))[::-1][: self._k]
+            order = np.lexsort((~places, scores))[::-1][: self._k]
             self.places, self.scores = places[order], scores[order]
 
 
+def _dealt(rows: DataFrame, name: str, count: int) -> DataFrame:
+    own = F.pmod(F.xxhash64("vec_id"), count)
+    return rows.withColumns({name: own, "vector_hash": F.xxhash64("vector")})
+
+
+def _every(count: int) -> Column:
+    return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(count - 1)))
+
+
+def _each_in_a_task(
+    rows: DataFrame, number: str, count: int, work: Callable[[pa.Table], pa.Table], schema: str
+) -> DataFrame:
+    """Work on the rows of each of ``count`` numbers. Hashing would give some tasks several."""
+    prepare_tasks(rows.sparkSession)
+    tasks = min(count, MAX_SHUFFLE_PARTITIONS)
+    return (
+        rows.withColumn("task", (F.col(number) % tasks).cast("int"))
+        .repartitionById(tasks, "task")
+        .groupBy("task", number)
+        .applyInArrow(work, schema)
+    )
+
+
 @dataclass(frozen=True)
 class Tiling:
-    """Into how many ``groups`` the queries and ``blocks`` the vectors are dealt."""
+    """Into how many ``groups`` the queries go, and ``blocks`` and ``stripes`` the vectors."""
 
     dimensions: int
     groups: int
     blocks: int
+    stripes: int
 
     @classmethod
     def of(cls, queries: DataFrame, vectors: DataFrame) -> "Tiling":
-        """Tiles as large as allowed, which copies rows least, but one for every core."""
+        """Tiles as large as allowed, which copies queries least, but one for every core."""
         (asked, asked_size), (held, held_size) = (
             side.agg(F.count("*"), F.max(F.size("vector"))).first() for side in (queries, vectors)
         )
         dimensions = max(asked_size or 1, held_size or 1)
         blocks = 1 + held * dimensions // BLOCK_VALUES
+        stripes = math.ceil(blocks / STRIPE_BLOCKS)
         cores = vectors.sparkSession.sparkContext.defaultParallelism
-        groups = max(1 + asked * dimensions // BLOCK_VALUES, min(math.ceil(cores / blocks), asked))
-        return cls(dimensions, groups, blocks)
-
-    def _deal(self, rows: DataFrame, own: str, other: str) -> DataFrame:
-        counts = {"group": self.groups, "block": self.blocks}
-        return rows.select(
-            "*",
-            F.lit(own == "group").alias("is_query"),
-            F.xxhash64("vector").alias("vector_hash"),
-            F.pmod(F.xxhash64("vec_id"), counts[own]).cast("int").alias(own),
-            F.explode(F.sequence(F.lit(0), F.lit(counts[other] - 1))).alias(other),
-        )
-
-    def search(self, queries: DataFrame, vectors: DataFrame, tile: TileSearch, k: int) -> DataFrame:
-        """Each query's best ``k`` over all tiles: ``query_id``, ``rank``, ``vec_id``, ``score``."""
+        needed = 1 + max(asked * dimensions // BLOCK_VALUES, asked // GROUP_QUERIES)
+        return cls(dimensions, max(needed, min(math.ceil(cores / stripes), asked)), blocks, stripes)
+
+    def store(self, vectors: DataFrame, approximate: Approximation | None = None) -> DataFrame:
+        """Write the blocks to scratch space, and give the ``file`` and ``stripe`` of each.
+
+        Every attempt at a task writes a file of its own, and only finished ones are listed.
+        """
+        spark = vectors.sparkSession
+        folder = full_uri(spark, scratch_folder(spark, "vectors"))
+
+        def write_block(rows: pa.Table) -> pa.Table:
+            block, number = Block.of(rows, self.dimensions), rows["block"][0].as_py()
+            approximations = approximate(block.vectors) if approximate else block.vectors[:, :0]
+            name, stream = create_part(folder, number, ".vectors")
+            with stream:
+                write_vectors(stream, block.ids, approximations, block.vectors)
+            return pa.table({"file": [f"{folder}/{name}"], "stripe": [number % self.stripes]})
+
+        dealt, layout = _dealt(vectors, "block", self.blocks), "file string, stripe long"
+        return materialize(_each_in_a_task(dealt, "block", self.blocks, write_block, layout))
+
+    def search(self, queries: DataFrame, stored: DataFrame, find: BlockSearch, k: int) -> DataFrame:
+        """Each query's best ``k`` of all blocks: ``query_id``, ``rank``, ``vec_id``, ``score``."""
         if k < 1:
             raise ValueError("k must be at least 1")
-        prepare_tasks(vectors.sparkSession)
 
         def search_tile(rows: pa.Table) -> pa.Table:
-            asked, held = rows.filter(rows["is_query"]), rows.filter(pc.invert(rows["is_query"]))
-            if not asked.num_rows or not held.num_rows:
+            asked, paths = rows.filter(pc.is_null(rows["file"])), rows["file"].drop_null()
+            if not asked.num_rows or not len(paths):
                 return pa.table({})
-            group, block = Block.of(asked, self.dimensions), Block.of(held, self.dimensions)
-            places, scores = zip(*tile(group, block))
+            group = Block.of(asked, self.dimensions)
+            leaders = [Best(k, group.vectors.dtype) for _ in group.ids]
+            # In a fixed order, so that a task that is run again finds the same rows.
+            for path in sorted(paths.to_pylist()):
+                with open_file(path) as file:
+                    block = VectorFile(file, group.vectors.dtype)
+                    floors = [leading.to_beat for leading in leaders]
+                    for leading, best in zip(leaders, find(group, block, floors)):
+                        leading.offer(block.ids[best.places], best.scores)
             return pa.table(
                 {
-                    "query_id": np.repeat(group.ids, list(map(len, places))),
-                    "vec_id": block.ids[np.concatenate(places)],
-                    "score": np.concatenate(scores),
+                    "query_id": np.repeat(group.ids, [len(best.places) for best in leaders]),
+                    "vec_id": np.concatenate([best.places for best in leaders]),
+                    "score": np.concatenate([best.scores for best in leaders]),
                 }
             )
 
-        tasks = min(self.groups * self.blocks, MAX_SHUFFLE_PARTITIONS)
-        task = (F.col("group").cast("long") * self.blocks + F.col("block")) % tasks
         tiles = (
-            self._deal(queries, "group", "block")
-            .unionByName(self._deal(vectors, "block", "group"), allowMissingColumns=True)
-            .withColumn("task", task.cast("int"))
-            .repartitionById(tasks, "task")
-            .groupBy("task", "group", "block")
+            _dealt(queries, "group", self.groups)
+            .withColumn("stripe", _every(self.stripes))
+            .unionByName(stored.withColumn("group", _every(self.groups)), allowMissingColumns=True)
+            .withColumn("tile", F.col("stripe") * self.groups + F.col("group"))
         )
-        score_type = vectors.schema["vector"].dataType.elementType.simpleString()
-        found = tiles.applyInArrow(search_tile, f"query_id long, vec_id long, score {score_type}")
+        is_whole = queries.schema["vector"].dataType.elementType == LongType()
+        layout = f"query_id long, vec_id long, score {'long' if is_whole else 'double'}"
+        found = _each_in_a_task(tiles, "tile", self.groups * self.stripes, search_tile, layout)
         best = keep_top(found, ["query_id"], [F.desc("score"), "vec_id"], k, "rank")
         return best.select("query_id", "rank", "vec_id", "score")

@@ -2,12 +2,14 @@ import math
 
 import duckdb
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from lodgemart.llm import exact_search, queries, vector_blocks
 from lodgemart.llm.approximate_search import ProjectedIndex, approximate_top_k, chi_square_quantile
 from lodgemart.llm.exact_search import exact_top_k
 from lodgemart.llm.kd_tree import KdTree
+from lodgemart.llm.vector_files import PAGE_BYTES, VectorFile, write_vectors
 from tests.llm import corpus
 from tests.support import physical_plan, table
 
@@ -74,6 +76,60 @@ def test_exact_search_over_many_tiles_with_ties_and_a_hot_vector(spark, monkeypa
     assert sorted(map(tuple, found)) == list(brute_force(vectors, every=2, k=5))
 
 
+def test_ties_go_to_the_smaller_id_across_blocks_and_stripes(spark, monkeypatch):
+    monkeypatch.setattr(vector_blocks, "BLOCK_VALUES", 200)
+    monkeypatch.setattr(vector_blocks, "STRIPE_BLOCKS", 3)
+    monkeypatch.setattr(vector_blocks, "GROUP_QUERIES", 30)
+    vectors = np.random.default_rng(4).integers(-1, 2, (300, 5))
+    rows = embeddings(spark, enumerate(vectors.tolist()), "int")
+    found = exact_top_k(rows.where("vec_id % 3 = 0"), rows, k=7).collect()
+    assert sorted(map(tuple, found)) == list(brute_force(vectors, every=3, k=7))
+
+
+class CountedFile(pa.BufferReader):
+    """A file that counts the bytes that are fetched by offset."""
+
+    fetched = 0
+
+    def read_at(self, size, offset):
+        self.fetched += size
+        return super().read_at(size, offset)
+
+
+def block_file(vectors):
+    stream = pa.BufferOutputStream()
+    write_vectors(stream, np.arange(len(vectors)), vectors[:, :0], vectors)
+    return CountedFile(stream.getvalue())
+
+
+@pytest.mark.parametrize(
+    ("unit", "stored_bytes"), [(1, 1), (300, 2), (2**40 + 1, 8), (0.25, 4), (0.1, 8), (1e300, 8)]
+)
+@pytest.mark.parametrize("dimensions", [1, 33])
+def test_stored_vectors_come_back_exactly_from_the_shortest_type(unit, stored_bytes, dimensions):
+    vectors = np.random.default_rng(5).integers(-100, 100, (9000, dimensions)) * unit
+    file, places = block_file(vectors), np.array([8999, 0, 4500, 0])
+    block = VectorFile(file, vectors.dtype)
+    assert np.array_equal(block.take(places), vectors[places])
+    assert np.array_equal(block.take(np.arange(9000)), vectors)
+    assert file.fetched == vectors.size * stored_bytes
+    assert np.array_equal(VectorFile(block_file(vectors), vectors.dtype).all_vectors(), vectors)
+
+
+def test_a_floor_from_other_blocks_leaves_pages_unread():
+    vectors = np.random.default_rng(6).standard_normal((20_000, 32))
+    marks, query = np.quantile(vectors, np.linspace(0, 1, 257), axis=0).T, vectors[0]
+    cells = exact_search.approximate(vectors, marks)
+    ((_, most),) = exact_search.score_bounds(query[None], cells, marks)
+    file, everywhere = block_file(vectors), np.arange(20_000)
+    block = VectorFile(file, vectors.dtype)
+    assert not len(exact_search.refine(query, block, everywhere, most, 5, most.max() + 1).places)
+    assert file.fetched == 0
+    best = exact_search.refine(query, block, everywhere, most, 5, 0.99 * query @ query)
+    assert best.places.tolist() == [0]
+    assert file.fetched <= 3 * PAGE_BYTES < vectors.nbytes / 20
+
+
 def test_bounds_hold_and_leave_few_exact_vectors_to_read():
     vectors = np.random.default_rng(0).standard_normal((5000, 32))
     marks = np.quantile(vectors, np.linspace(0, 1, 65), axis=0).T
