@@ -1,6 +1,6 @@
 """Combining stored rows with changes to them, at a cost in shuffling that follows the changes."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,9 +25,24 @@ def _sift(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> tuple[DataF
 
     word, bits = F.pmod(hashed, SIEVE_WORDS), bit(40).bitwiseOR(bit(50))
     sieve = other.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
-    marked = rows.join(F.broadcast(sieve), word == F.col("_word"), "left")
-    passes = F.col("_bits").bitwiseAND(bits).eqNullSafe(bits)
-    return marked.where(passes).select(rows.columns), marked.where(~passes).select(rows.columns)
+    at_word = word == F.col("sieve._word")
+    marked = rows.alias("sifted").join(F.broadcast(sieve.alias("sieve")), at_word, "left")
+    passes = F.col("sieve._bits").bitwiseAND(bits).eqNullSafe(bits)
+    return marked.where(passes).select("sifted.*"), marked.where(~passes).select("sifted.*")
+
+
+def amend(
+    rows: DataFrame, other: DataFrame, keys: Sequence[str], join: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """``join(rows)``, for a join that changes or drops only rows whose key occurs in ``other``.
+
+    Where ``other`` is too large to broadcast, the rows are scanned twice and nearly all those with
+    other keys go past the join and its shuffle, up to some ten million keys.
+    """
+    if is_small(other):
+        return join(rows)
+    likely, clear = _sift(rows, other, keys)
+    return clear.unionByName(join(likely))
 
 
 def _filter_by_key(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
@@ -48,10 +63,8 @@ def with_keys_of(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> Data
 
 def without_keys_of(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows that :func:`with_keys_of` leaves out, with as little shuffling."""
-    if is_small(other.select(*keys)):
-        return _filter_by_key(rows, other, keys, "left_anti")
-    likely, clear = _sift(rows, other, keys)
-    return clear.unionByName(_filter_by_key(likely, other, keys, "left_anti"))
+    listed = other.select(*keys)
+    return amend(rows, listed, keys, lambda some: _filter_by_key(some, listed, keys, "left_anti"))
 
 
 def add_up(parts: Iterable[DataFrame], keys: Sequence[str], count: str) -> DataFrame:

@@ -169,3 +169,20 @@ def try_all(check: Callable[[str], None], names: Iterable[str]) -> dict[str, Fut
 
 def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def shuffled_bytes(rows: DataFrame) -> int:
+    """Compute the rows, and tell how much their plan shuffles, before compression."""
+
+    def total(node) -> int:
+        kind = node.getClass().getSimpleName()
+        if kind == "AdaptiveSparkPlanExec":
+            return total(node.executedPlan())
+        if kind.endswith("QueryStageExec"):
+            return total(node.plan())
+        own = node.metrics().apply("dataSize").value() if kind == "ShuffleExchangeExec" else 0
+        children = node.children()
+        return own + sum(total(children.apply(place)) for place in range(children.size()))
+
+    rows.collect()
+    return total(rows._jdf.queryExecution().executedPlan())

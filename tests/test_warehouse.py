@@ -8,7 +8,7 @@ from lodgemart.operators.frames import local_table
 from lodgemart.operators.merge import with_keys_of, without_keys_of
 from lodgemart.sources.scratch import materialize, scratch_folder, temporary_scratch
 from lodgemart.sources.warehouse import Batch, Warehouse
-from tests.support import Stopped, assert_same_rows, physical_plan, stopping
+from tests.support import Stopped, assert_same_rows, physical_plan, shuffled_bytes, stopping
 
 
 @pytest.fixture
@@ -123,6 +123,14 @@ def test_keys_are_matched_exactly_even_through_a_full_sieve(rows, as_if_large, m
     assert_same_rows(without_keys_of(everything, some, ["key"]).collect(), pairs[100:])
 
 
+@pytest.mark.parametrize(("choose", "chosen"), [(with_keys_of, 10), (without_keys_of, 990)])
+def test_rows_with_other_keys_are_not_shuffled(spark, as_if_large, choose, chosen):
+    wide = spark.range(1000).selectExpr("id", "repeat(string(id), 100) AS _word", "id AS `a.b`")
+    result = choose(wide, spark.range(10), ["id"])
+    assert 0 < shuffled_bytes(result) < 10_000
+    assert (result.columns, result.count()) == (wide.columns, chosen)
+
+
 def test_temporary_scratch_tables_go_at_the_end_of_their_block(spark, rows):
     lasting = materialize(rows(("a", 1)))
     with temporary_scratch(spark):
