@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lodgemart.llm.spans import find_matches, let, redact
-from lodgemart.operators.skew import shuffle_partitions
+from lodgemart.operators.merge import amend
+from lodgemart.operators.skew import shuffle_partitions, spread_join
 from lodgemart.sources.scratch import materialize
 
 EXAMPLE, PLACEHOLDER, LIVE = "example", "placeholder", "live"
@@ -162,16 +163,24 @@ def redact_secrets(docs: DataFrame, scan: DataFrame, marker: str = "[SECRET]") -
     """All rows and columns of ``docs``, with a marker in place of each live secret of their scan.
 
     Examples and placeholders stay. ``n_chars``, if there is such a column, follows a changed text.
+    A text without a live secret is as a rule not shuffled.
     """
     live = scan.select("doc_id", "text_hash", with_verdict("findings", LIVE).alias("spans"))
-    live = materialize(live.where(F.size("spans") > 0).distinct()).alias("live")
-    text, spans = F.col("docs.text"), F.col("live.spans")
-    same_id = F.col("docs.doc_id").eqNullSafe(F.col("live.doc_id"))
-    same_text = F.xxhash64(text) == F.col("live.text_hash")
+    live = materialize(live.where(F.size("spans") > 0).distinct())
+    text, spans = F.col("row.text"), F.col("spans")
+
+    def with_spans(some: DataFrame) -> DataFrame:
+        # Within a struct null equals null, so a row without an id finds its spans too.
+        key = F.struct("doc_id", F.xxhash64(text).alias("text_hash"))
+        by_key = live.select(F.struct("doc_id", "text_hash").alias("key"), spans)
+        return spread_join(some.drop("spans").withColumn("key", key), by_key, ["key"]).drop("key")
+
+    no_spans = F.lit(None).cast(live.schema["spans"].dataType)
+    rows = docs.select("doc_id", F.struct("*").alias("row"), no_spans.alias("spans"))
     redacted = redact(text, spans, marker)
     changed = {
         "text": redacted,
-        "n_chars": F.when(spans.isNull(), F.col("docs.n_chars")).otherwise(F.length(redacted)),
+        "n_chars": F.when(spans.isNull(), F.col("row.n_chars")).otherwise(F.length(redacted)),
     }
-    columns = [changed.get(name, F.col(f"docs.`{name}`")).alias(name) for name in docs.columns]
-    return docs.alias("docs").join(live, same_id & same_text, "left").select(columns)
+    columns = [changed.get(name, F.col("row")[name]).alias(name) for name in docs.columns]
+    return amend(rows, live, ["doc_id"], with_spans).select(columns)

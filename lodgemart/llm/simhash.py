@@ -24,6 +24,7 @@ from lodgemart.llm.tasks import Batches, map_batches
 from lodgemart.operators.components import connected_components
 from lodgemart.operators.dedupe import keep_first
 from lodgemart.operators.lookups import look_up
+from lodgemart.operators.merge import with_keys_of, without_keys_of
 from lodgemart.operators.skew import spread_join
 from lodgemart.sources.scratch import materialize
 
@@ -210,12 +211,15 @@ def group_near_duplicates(
 def keep_one_per_group(docs: DataFrame, groups: DataFrame) -> DataFrame:
     """The rows, unchanged, that lead a group of :func:`group_near_duplicates`.
 
-    Of rows that share an id, null included, the one with the least text stays.
+    Of rows that share an id, null included, the one with the least text stays. The choice is made
+    on ids alone, so a text that stays is as a rule not shuffled.
     """
-    leads = F.col("doc_id").eqNullSafe(F.col("component_id"))
-    leaders = groups.where(leads).select(F.struct("doc_id").alias("leader")).distinct()
-    # Within a struct null equals null, and the join and the window can share one shuffle.
-    own_id = F.struct(F.col("doc_id").cast("long").alias("doc_id"))
-    rows = docs.select(own_id.alias("leader"), F.struct("*").alias("row"))
-    kept = rows.join(leaders, "leader", "left_semi")
-    return keep_first(kept, ["leader"], ["row.text"]).select("row.*")
+    leads = F.bool_or(F.col("doc_id").eqNullSafe(F.col("component_id")))
+    by_id = groups.groupBy("doc_id").agg(leads.alias("leads"), F.count("*").alias("uses"))
+    in_doubt = materialize(by_id.where("uses > 1 OR NOT leads").drop("uses"))
+    rows = docs.select(F.col("doc_id").cast("long"), F.struct("*").alias("row"))
+    kept, shared = without_keys_of(rows, in_doubt, ["doc_id"]), in_doubt.where("leads")
+    if not shared.isEmpty():
+        rivals = with_keys_of(rows, shared, ["doc_id"])
+        kept = kept.unionByName(keep_first(rivals, ["doc_id"], ["row.text"]))
+    return kept.select("row.*")

@@ -36,7 +36,7 @@ ODD_TEXTS = [
 CLASHING_NAMES = """
     a b block bucket candidates cell cells component_id count findings fingerprint first_id found
     group ids key kind label leader length offset owner payload place pool query_id rank repository
-    row salt score sha1 shard size spans start text_hash vector _found _place _salt
+    row salt score sha1 shard size spans start text_hash vector _bits _found _place _salt _word
 """.split()
 
 

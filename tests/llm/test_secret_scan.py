@@ -6,8 +6,9 @@ from collections import Counter
 
 from lodgemart.llm.queries import secret_spans
 from lodgemart.llm.secret_scan import redact_secrets, scan_secrets
+from lodgemart.sources.scratch import materialize
 from tests.llm import corpus
-from tests.support import physical_plan
+from tests.support import physical_plan, shuffled_bytes
 
 ASSIGN = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
 OWN_KEY = "AKIA" + "Q7ZP3MW9XK2TR5VB"
@@ -114,6 +115,16 @@ def test_redaction_replaces_live_secrets_and_nothing_else(spark, at_any_size):
     )
 
 
+def test_redaction_shuffles_only_the_texts_that_it_changes(spark, as_if_large):
+    texts = [corpus.prose(n, 500) for n in range(100)]
+    rows = [*corpus.document_rows(texts), (None, f"key {OWN_KEY}", None, None, None)]
+    docs = materialize(corpus.documents(spark, rows)).withColumnRenamed("a", "dotted.name")
+    redacted = redact_secrets(docs, scan_secrets(docs))
+    assert 0 < shuffled_bytes(redacted) < sum(map(len, texts)) / 10
+    assert redacted.dtypes == docs.dtypes
+    assert Counter(row.text for row in redacted.collect()) == Counter([*texts, "key [SECRET]"])
+
+
 def test_no_rows_give_no_rows(spark):
     docs = corpus.documents(spark, [])
     assert redact_secrets(docs, scan_secrets(docs)).collect() == []

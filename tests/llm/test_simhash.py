@@ -8,8 +8,9 @@ import xxhash
 
 from lodgemart.llm import simhash
 from lodgemart.llm.queries import near_duplicate_groups
+from lodgemart.sources.scratch import materialize
 from tests.llm import corpus
-from tests.support import table
+from tests.support import shuffled_bytes, table
 
 
 def plain_fingerprint(text):
@@ -38,7 +39,7 @@ def test_the_sample_matches_brute_force(spark, sample_data):
     assert len(set(components)) < len(set(prints)) < len(texts)
 
 
-def test_odd_rows_each_get_their_fingerprint_and_one_of_each_group_stays(spark):
+def test_odd_rows_each_get_their_fingerprint_and_one_of_each_group_stays(spark, at_any_size):
     rows = [*corpus.odd_rows(), (99, "TWO\twords", None, None, None)]
     docs = corpus.documents(spark, rows)
     groups = simhash.group_near_duplicates(docs)
@@ -83,6 +84,16 @@ def test_crowded_buckets_lose_no_link(spark, monkeypatch, at_any_size):
     assert [found.get(bits, bits) for bits in prints] == least_reachable(prints, prints)
 
 
+def test_texts_that_stay_are_not_shuffled(spark, as_if_large):
+    texts = [corpus.prose(n, 500) for n in range(200)]
+    docs = materialize(corpus.documents(spark, corpus.document_rows(texts)))
+    components = [(n, n if n % 50 else 0) for n in range(200)]
+    groups = table(spark, "doc_id long, component_id long", components)
+    kept = simhash.keep_one_per_group(docs, groups)
+    assert 0 < shuffled_bytes(kept) < sum(map(len, texts)) / 10
+    assert {row.doc_id for row in kept.collect()} == set(range(200)) - {50, 100, 150}
+
+
 def test_no_rows_give_no_rows(spark):
     docs = corpus.documents(spark, [])
     assert simhash.keep_one_per_group(docs, simhash.group_near_duplicates(docs)).collect() == []
