@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from lodgemart.llm import tasks
 from lodgemart.llm.tasks import Batches
 from lodgemart.llm.warc_records import build_record
+from lodgemart.operators.merge import amend
 from lodgemart.operators.skew import spread_join
 from lodgemart.sources.files import full_uri
 from lodgemart.sources.scratch import materialize
@@ -59,7 +60,10 @@ def write_warc(
         payload.alias("payload"),
     )
     revisits = _revisits(pages.where(F.col("size") >= min_revisit_bytes))
-    responses = pages.join(revisits, ["page_id", "sha1"], "left_anti")
+    revisiting = revisits.select("page_id", "sha1")
+
+    def responses_of(some: DataFrame) -> DataFrame:
+        return spread_join(some, revisiting, revisiting.columns, "left_anti")
 
     def records_of(batches: Batches) -> Iterator[bytes]:
         for batch in batches:
@@ -79,6 +83,7 @@ def write_warc(
                         break
             yield pa.record_batch({"file": [name], "length": [length]})
 
+    responses = amend(pages, revisiting, ["page_id"], responses_of)
     rows = responses.unionByName(revisits, allowMissingColumns=True)
     tasks.write_parts(rows, folder, write, MANIFEST)
 
