@@ -2,8 +2,8 @@
 
 Short documents gain nothing from a long context but would pay for its attention, so there are
 several window sizes, called tiers. Documents are tokenised, cut to the longest window and dealt by
-hash into pools of bounded size. That is the only shuffle. Each pool then, from its longest tier
-down:
+hash into pools of bounded size. That is the only shuffle, and ids cross it in as few bytes as the
+vocabulary allows. Each pool then, from its longest tier down:
 
 1. takes the chunks that no shorter tier can hold, and packs them by best fit, longest first;
 2. fills the gaps with chunks of the shorter tiers, cutting one only where none fits whole;
@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from lodgemart.llm import tasks
 from lodgemart.llm.tasks import Batches
-from lodgemart.llm.tokens import encode_documents, share_tokenizer, whole_texts
+from lodgemart.llm.tokens import encode_documents, narrowest_id_type, share_tokenizer, whole_texts
 from lodgemart.llm.word_cache import ID_TYPE
 from lodgemart.session import MAX_SHUFFLE_PARTITIONS
 
@@ -113,7 +113,9 @@ def plan_pool(
             sequence += 1
 
 
-def _chunks(texts: DataFrame, tokenizer_path: str, end_id: int, longest: int) -> DataFrame:
+def _chunks(
+    texts: DataFrame, tokenizer_path: str, end_id: int, longest: int, id_type: np.dtype
+) -> DataFrame:
     tokenizer = share_tokenizer(texts.sparkSession, tokenizer_path)
 
     def cut(batches: Batches) -> Batches:
@@ -122,12 +124,13 @@ def _chunks(texts: DataFrame, tokenizer_path: str, end_id: int, longest: int) ->
             counts = -(-totals // longest)
             docs = np.repeat(np.arange(len(totals)), counts)
             starts = tasks.spans_to_indices(np.zeros_like(counts), counts) * longest
+            bounds = np.append(offsets[docs] + starts, len(ids))
             yield pa.record_batch(
                 {
                     "doc_id": doc_ids.take(docs),
                     "doc_tokens": totals[docs],
                     "start": starts,
-                    "ids": tasks.binary_column(ids, np.append(offsets[docs] + starts, len(ids))),
+                    "ids": tasks.binary_column(ids.astype(id_type), bounds),
                 }
             )
 
@@ -160,15 +163,17 @@ def pack_documents(
     # Counting each row as some bytes bounds the pools of a corpus of empty texts too.
     corpus_bytes = texts.agg(F.sum(F.octet_length("text").cast("long") + 128)).first()[0] or 0
     pools = 1 + corpus_bytes // pool_bytes
+    id_type = narrowest_id_type(tokenizer_path, end_id)
 
     def pack(pool: pa.Table) -> pa.Table:
         first_id = pool["pool"][0].as_py() << POOL_SHIFT
         pool = pool.sort_by([(name, "ascending") for name in pool.column_names])
         data, bounds = tasks.flat_bytes(pool["ids"].combine_chunks())
-        ids, bounds = data.view(ID_TYPE), bounds // ID_TYPE.itemsize
+        ids, bounds = data.view(id_type), bounds // id_type.itemsize
         plan = list(plan_pool(np.diff(bounds).tolist(), tiers, ranks, rank_tokens))
         length, chunk, skipped, sequence, offset, tier, step, rank = np.array(plan).T
         stretches = [ids[at : at + count] for at, count in zip(bounds[chunk] + skipped, length)]
+        packed = np.concatenate(stretches, dtype=ID_TYPE)
         return pa.table(
             {
                 "doc_id": pool["doc_id"].take(chunk),
@@ -180,11 +185,11 @@ def pack_documents(
                 "tier": tier,
                 "step": first_id + step,
                 "rank": rank,
-                "ids": tasks.binary_column(np.concatenate(stretches), tasks.offsets_of(length)),
+                "ids": tasks.binary_column(packed, tasks.offsets_of(length)),
             }
         )
 
-    chunks = _chunks(texts, tokenizer_path, end_id, max(tiers))
+    chunks = _chunks(texts, tokenizer_path, end_id, max(tiers), id_type)
     return (
         chunks.withColumn("pool", F.pmod(F.xxhash64("doc_id", "start", "ids"), pools).cast("int"))
         .repartitionById(min(pools, MAX_SHUFFLE_PARTITIONS), "pool")

@@ -136,6 +136,12 @@ def share_tokenizer(spark: SparkSession, path: str) -> Broadcast:
     return spark.sparkContext.broadcast(Path(path).read_text(encoding="utf-8"))
 
 
+def narrowest_id_type(path: str, end_id: int) -> np.dtype:
+    """The shortest unsigned type that holds every id of a tokenizer, and ``end_id``."""
+    largest = max([end_id, *Tokenizer.from_file(path).get_vocab().values()])
+    return np.min_scalar_type(largest).newbyteorder("<")
+
+
 def whole_texts(docs: DataFrame) -> DataFrame:
     """Just ``doc_id`` and ``text``, with null texts made empty."""
     return docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))

@@ -11,6 +11,7 @@ from tokenizers import Tokenizer
 from lodgemart.llm.packing import POOL_SHIFT, pack_documents, plan_pool
 from lodgemart.llm.queries import packed_sequences, tokenizer_file
 from tests.llm import corpus
+from tests.support import shuffled_bytes
 
 WORD_BPE = "word_bpe_49k.json"
 
@@ -105,5 +106,18 @@ def test_odd_rows_are_packed_alike_however_they_are_partitioned(spark):
     assert_gapless_and_full(pieces)
 
 
+@pytest.mark.parametrize("end_id", [2**16 - 1, 2**16, 2**32 - 1])
+def test_an_end_id_beyond_the_vocabulary_comes_through_whole(spark, end_id):
+    docs = corpus.documents(spark, corpus.document_rows(["two words"]))
+    (piece,) = pack_documents(docs, tokenizer_file(WORD_BPE), end_id).collect()
+    (expected,) = library_ids(["two words"])
+    assert np.frombuffer(piece.ids, "<u4").tolist() == [*expected[:-1], end_id]
+
+
+def test_ids_of_a_small_vocabulary_are_shuffled_in_under_three_bytes_each(spark, sample_data):
+    pieces = packed_sequences(spark, sample_data)
+    assert shuffled_bytes(pieces) < 3 * sum(piece.length for piece in pieces.collect())
+
+
 def test_no_rows_give_no_rows(spark):
     assert pack_documents(corpus.documents(spark, []), tokenizer_file(WORD_BPE), 1).collect() == []
