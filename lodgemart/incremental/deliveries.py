@@ -133,10 +133,10 @@ def _upsert_backlog(
         .select(*changes.drop("turn").columns, F.coalesce("created_at", now).alias("created_at")),
         partition_by="delivered_on",
     )
+    upsert = warehouse.start_backlog(table, upserts.select(key))
     for day in days:
         rows = upserts.where(delivered_on(day)).drop("delivered_on")
-        stamped = rows.withColumn("updated_at", F.lit(datetime.now(UTC)))
-        warehouse.upsert(table, stamped, [key], delivery(day))
+        upsert(rows.withColumn("updated_at", F.lit(datetime.now(UTC))), delivery(day))
 
 
 def merged_rows(warehouse: Warehouse, table: str) -> DataFrame:

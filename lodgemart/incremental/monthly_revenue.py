@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -103,25 +104,26 @@ def update_monthly_revenue(warehouse: Warehouse, snapshot: DataFrame, feed: Data
         opening = _totals(warehouse.read(COUNTED).withColumn("sign", F.lit(1)))
         warehouse.replace(REPORT, _edition(opening, 0, F.lit(None).cast("date")))
     pending = pending_deliveries(warehouse, REPORT, feed)
-    if pending:
-        versions, movements = _take_effect(warehouse.read(COUNTED), feed, pending)
-        for turn, day in enumerate(pending, start=1):
-            in_turn = F.col("turn") == turn
-            _publish_edition(warehouse, day, versions.where(in_turn), movements.where(in_turn))
-
-
-def _publish_edition(warehouse: Warehouse, day: date, changes: DataFrame, moves: DataFrame) -> None:
+    if not pending:
+        return
+    versions, movements = _take_effect(warehouse.read(COUNTED), feed, pending)
+    recount = warehouse.start_backlog(COUNTED, versions.select("booking_id"))
+    for turn, day in enumerate(pending, start=1):
+        in_turn = F.col("turn") == turn
+        counted = versions.where(in_turn).select(*_BOOKING, "changed_at", "change_id")
+        with warehouse.all_or_nothing() as joint:
+            together(
+                joint.spark,
+                partial(recount, counted, within=joint),
+                partial(_add_edition, joint, day, movements.where(in_turn)),
+            )
+
+
+def _add_edition(warehouse: Warehouse, day: date, moves: DataFrame) -> None:
     last = len(warehouse.receipt(REPORT).batches)
     parts = (warehouse.read(REPORT).where(F.col("turn") == last), moves)
     totals = add_up([part.drop("turn", "delivered_on") for part in parts], _GROUP, "bookings")
-    edition = _edition(totals, last + 1, date_literal(day))
-    counted = changes.select(*_BOOKING, "changed_at", "change_id")
-    with warehouse.all_or_nothing() as joint:
-        together(
-            joint.spark,
-            lambda: joint.upsert(COUNTED, counted, ["booking_id"]),
-            lambda: joint.append(REPORT, edition, delivery(day)),
-        )
+    warehouse.append(REPORT, _edition(totals, last + 1, date_literal(day)), delivery(day))
 
 
 def _edition(totals: DataFrame, turn: int, day: Column) -> DataFrame:

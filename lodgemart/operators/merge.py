@@ -67,6 +67,11 @@ def without_keys_of(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> D
     return amend(rows, listed, keys, lambda some: _filter_by_key(some, listed, keys, "left_anti"))
 
 
+def upserted(stored: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``stored`` once each of ``rows`` has replaced all rows of its key. New columns are added."""
+    return without_keys_of(stored, rows, keys).unionByName(rows, allowMissingColumns=True)
+
+
 def add_up(parts: Iterable[DataFrame], keys: Sequence[str], count: str) -> DataFrame:
     """Sum totals and signed changes to them, column by column. Emptied groups disappear."""
     rows = union_all(parts)

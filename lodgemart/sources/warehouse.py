@@ -25,7 +25,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from lodgemart.operators.merge import with_keys_of, without_keys_of
+from lodgemart.operators.merge import upserted, with_keys_of, without_keys_of
 from lodgemart.sources import files
 from lodgemart.sources.scratch import scratch_folder
 
@@ -150,14 +150,8 @@ class Warehouse:
         other files only the key columns are read, and they stay as they are.
         """
         before = self.receipt(table)
-        located = self._scan(table, before, "_metadata.file_path")
-        hits = with_keys_of(located, keys, keys.columns).select("file_path").distinct().collect()
-        touched = {_within_table(hit.file_path) for hit in hits}
-        opened = set(map(_folder_of, touched)).intersection(before.paths)
-        inside = self._scan(table, replace(before, paths=sorted(opened))).inputFiles()
-        kept = {*before.paths, *map(_within_table, inside)} - opened - touched
-        rows = revised(self._scan(table, replace(before, paths=sorted(touched))))
-        self._write(table, rows, replace(before, paths=sorted(kept)), batch)
+        touched, kept = self._divide(table, before, keys)
+        self._write(table, revised(self._scan(table, touched)), kept, batch)
 
     def upsert(
         self, table: str, rows: DataFrame, keys: Sequence[str], batch: Batch | None = None
@@ -166,15 +160,36 @@ class Warehouse:
 
         The rows are read several times, so they should be stored ones.
         """
-
-        def merged(stored: DataFrame) -> DataFrame:
-            return without_keys_of(stored, rows, keys).unionByName(rows, allowMissingColumns=True)
-
         if self.exists(table):
-            self.revise(table, rows.select(*keys), merged, batch)
+            self.revise(table, rows.select(*keys), lambda held: upserted(held, rows, keys), batch)
         else:
             self.append(table, rows, batch)
 
+    def start_backlog(self, table: str, keys: DataFrame) -> Callable[..., None]:
+        """An ``upsert(rows, batch, within)`` for a run of batches into an existing table.
+
+        ``keys`` must hold the keys of all the batches, and nothing else may write to the table in
+        between. Rows that merely share a file with those keys are copied once, so each batch reads
+        and writes only rows that the backlog concerns. Each is published by itself, or as a part of
+        :meth:`all_or_nothing` if that block's warehouse is given as ``within``.
+        """
+        touched, kept = self._divide(table, self.receipt(table), keys)
+        stored, settled = self._scan(table, touched), kept.paths
+        if touched.paths:
+            others = without_keys_of(stored, keys, keys.columns)
+            settled = [*settled, self._store(table, others, kept.partition_by)]
+        concerned = with_keys_of(stored, keys, keys.columns)
+
+        def upsert(rows: DataFrame, batch: Batch | None = None, within: Warehouse = self) -> None:
+            nonlocal concerned
+            onto = replace(within.receipt(table), paths=settled)
+            if not onto.holds(batch):
+                within._write(table, upserted(concerned, rows, keys.columns), onto, batch)
+                after = within.receipt(table)
+                concerned = self._scan(table, replace(after, paths=after.paths[-1:]))
+
+        return upsert
+
     def compact(self, table: str) -> None:
         """Store the current rows as one folder of well-sized files."""
         self.rewrite(table, self.read(table))
@@ -203,18 +218,34 @@ class Warehouse:
         rows = reader.parquet(*self._paths(table, receipt.paths))
         return rows.select(*layout.names, *also) if also or base else rows
 
+    def _divide(self, table: str, whole: Receipt, keys: DataFrame) -> tuple[Receipt, Receipt]:
+        """The part of a table whose files hold any of ``keys``, and the rest."""
+        located = self._scan(table, whole, "_metadata.file_path")
+        hits = with_keys_of(located, keys, keys.columns).select("file_path").distinct().collect()
+        touched = {_within_table(hit.file_path) for hit in hits}
+        opened = set(map(_folder_of, touched)).intersection(whole.paths)
+        inside = self._scan(table, replace(whole, paths=sorted(opened))).inputFiles()
+        kept = {*whole.paths, *map(_within_table, inside)} - opened - touched
+        return replace(whole, paths=sorted(touched)), replace(whole, paths=sorted(kept))
+
+    def _store(self, table: str, rows: DataFrame, partition_by: str | None) -> str:
+        """Write rows to a new folder, which nobody sees until a receipt names it."""
+        folder = f"data-{uuid4().hex}"
+        if partition_by:
+            # Spark reads several partitioned folders in one scan only if they are partitions too.
+            folder = f"data=v{uuid4().hex}"
+            # Gathers each value's rows into few files, but splits a hot value over many tasks.
+            rows = rows.hint("rebalance", partition_by)
+        rows.write.parquet(f"{self.root}/{table}/{folder}", partitionBy=partition_by)
+        self._made.setdefault(table, {})[folder] = None
+        return folder
+
     def _write(
         self, table: str, rows: DataFrame, onto: Receipt, batch: Batch | None = None
     ) -> None:
         if onto.holds(batch):
             return
-        folder = f"data-{uuid4().hex}"
-        if onto.partition_by:
-            # Spark reads several partitioned folders in one scan only if they are partitions too.
-            folder = f"data=v{uuid4().hex}"
-            # Gathers each value's rows into few files, but splits a hot value over many tasks.
-            rows = rows.hint("rebalance", onto.partition_by)
-        rows.write.parquet(f"{self.root}/{table}/{folder}", partitionBy=onto.partition_by)
+        folder = self._store(table, rows, onto.partition_by)
         earlier = StructType.fromJson(onto.schema) if onto.paths else ()
         columns = {column.name: column for column in (*earlier, *rows.schema)}
         receipt = replace(
@@ -226,7 +257,6 @@ class Warehouse:
             commit=self._commit,
         )
         self.publish(table, receipt)
-        self._made.setdefault(table, {})[folder] = None
 
     def _last_written(self, table: str) -> Receipt:
         latest = self._latest.get(table, Receipt())

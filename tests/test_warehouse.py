@@ -1,3 +1,4 @@
+from itertools import chain
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -101,6 +102,32 @@ def test_an_upsert_keeps_untouched_files_and_leaves_a_plain_scan(
     assert "Join" not in plan and "Exchange" not in plan
 
 
+@pytest.mark.parametrize("partition_by", [None, "value"])
+def test_a_backlog_copies_the_rows_that_it_leaves_alone_only_once(
+    spark, at_any_size, warehouse, rows, partition_by
+):
+    pairs = [(None, 0), ("k0", 1), *((f"k{n}", n % 2) for n in range(100))]
+    backlog = [[("k0", 7), ("new", 7)], [("k1", 8), (None, 8)], [], [("new", 9)]]
+    warehouse.replace("t", rows(*pairs), partition_by)
+    upsert = warehouse.start_backlog("t", rows(*chain(*backlog)).select("key"))
+    for number in (0, 1, 2, 3, 0):
+        upsert(rows(*backlog[number]), Batch("feed", number))
+
+    changed = [("k0", 7), ("k1", 8), (None, 8), ("new", 9)]
+    assert_same_rows(stored(warehouse), [*changed, *pairs[4:]])
+    assert warehouse.receipt("t").version == 1 + len(backlog)
+    every_version = spark.read.parquet(f"{warehouse.root}/t/data*", recursiveFileLookup=True)
+    assert every_version.count() <= 2 * len(pairs) + len(backlog) * len(changed)
+
+
+def test_a_backlog_of_new_keys_keeps_every_file(warehouse, rows):
+    warehouse.replace("t", rows(("a", 1)))
+    before, new = set(warehouse.read("t").inputFiles()), rows(("b", 2))
+    warehouse.start_backlog("t", new.select("key"))(new)
+    assert before < set(warehouse.read("t").inputFiles())
+    assert_same_rows(stored(warehouse), [("a", 1), ("b", 2)])
+
+
 def test_joint_writes_are_seen_together_or_never(warehouse, rows):
     warehouse.replace("t", rows(("a", 1)))
     with pytest.raises(Stopped), warehouse.all_or_nothing() as joint:
