@@ -16,6 +16,7 @@ from lodgemart.operators.merge import with_keys_of, without_keys_of
 from lodgemart.operators.running import sum_before, with_running
 from lodgemart.sources.scratch import materialize
 from lodgemart.sources.warehouse import Warehouse
+from lodgemart.staging.bookings import bookings_of, stage_bookings
 from lodgemart.staging.pos import stage_pos
 
 
@@ -79,11 +80,10 @@ def facts_of(star: Star, fact: Fact, customers: DataFrame) -> DataFrame:
         theirs = with_keys_of(owners, customers, by_customer)
         ids = materialize(theirs.select(F.col("raw_id").alias(POS.natural)).distinct())
         rivals = materialize(with_keys_of(staging.read(POS.raw), ids, [POS.natural]))
-        staged = stage_pos(rivals, staging.read)
+        own = with_keys_of(stage_pos(rivals, staging.read), customers, by_customer)
     else:
-        staged = staging.model(fact.staging)
-    own = materialize(with_keys_of(staged, customers, by_customer))
-    keyed = star.keyed(own, fact, *_apart_from_customer(fact), *by_customer)
+        own = stage_bookings(bookings_of(staging.read(fact.raw), customers))
+    keyed = star.keyed(materialize(own), fact, *_apart_from_customer(fact), *by_customer)
     own_key = surrogate_key(F.col(CUSTOMER.natural))
     return materialize(keyed.withColumn(CUSTOMER.key, own_key).select(*fact.columns, *by_customer))
 

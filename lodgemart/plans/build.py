@@ -92,7 +92,8 @@ def build_star(
     star.staging.create_views()
     if gate:
         test(STAGING_MODELS)
-    star = replace(star, staging=star.staging.sharing_pos())
+    if any(POS.staging in model.inputs for model in MARTS if model.name not in keep):
+        star = replace(star, staging=star.staging.sharing_pos())
 
     for layer in (DIMENSIONS, FACTS):
         blocked = report.failed | report.skipped

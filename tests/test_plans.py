@@ -8,7 +8,7 @@ from lodgemart.jobs import JOBS
 from lodgemart.marts.design import FACTS
 from lodgemart.marts.star import Star
 from lodgemart.staging.layer import STAGING_MODELS, Staging
-from tests.support import physical_plan
+from tests.support import assert_matches_spec, physical_plan, shuffled_bytes, write_tables
 
 # The JVM only interprets a method with more bytes of code than this.
 LONGEST_COMPILED_METHOD = 8000
@@ -40,6 +40,16 @@ def test_deduplication_carries_only_the_columns_that_can_change_the_result(spark
     assert columns_read(lines) == {"pos_transaction_id", "transaction_date", "outlet_name"}
 
 
+def test_lines_that_were_sent_only_once_are_not_shuffled(spark, tmp_path, as_if_large):
+    ids = [*map(str, range(500)), "7", " 7", None, None]
+    lines = [{"pos_transaction_id": id_, "staff_id": f"{n:04}" * 250} for n, id_ in enumerate(ids)]
+    data = write_tables(tmp_path, raw_pos_transactions=lines)
+    staging = Staging.of(spark, data)
+    assert shuffled_bytes(staging.pos("staff_id")) < 50_000
+    assert staging.pos("pos_transaction_id").count() == 502
+    assert_matches_spec(staging.pos(), "stg_pos_transactions", data)
+
+
 def test_records_for_other_tables_are_skipped_in_the_scan(spark, small_data):
     plan = physical_plan(JOBS["ingest_booking_records"](spark, small_data))
     assert "EqualTo(target_table,raw_bookings)" in plan

@@ -5,9 +5,12 @@ from collections import Counter
 import pytest
 
 from lodgemart.incremental.star_refresh import DELIVERY_ORDER, incremental_star_refresh
-from lodgemart.plans.build import CONTROL_AMOUNTS
+from lodgemart.marts.star import Star
+from lodgemart.plans.build import CONTROL_AMOUNTS, build_star
 from lodgemart.plans.refresh import MART_TABLES, TEST_RESULTS
+from lodgemart.quality.checks import unique
 from lodgemart.sources.schemas import RAW_SCHEMAS
+from lodgemart.staging import layer
 from tests.awkward_rows import awkward_tables, csv_field
 from tests.support import Stopped, assert_matches_spec, spec_rows, stopping, write_tables
 
@@ -73,3 +76,16 @@ def test_each_delivery_leaves_the_marts_of_a_full_build(spark, tmp_path, warehou
     lost = sum(figures[number, "fact_pos_transactions"][2] for number in (2, 4))
     assert 0 < stopped.exceptAll(warehouse.read("fact_pos_transactions")).count() <= lost
     assert figures[2, "dim_hotel"][2] == 1 and figures[4, "fact_bookings"][2] > 0
+
+
+def test_testing_a_finished_star_stores_no_copy_of_the_lines(
+    spark, tmp_path, warehouse, monkeypatch
+):
+    lines = [{"pos_transaction_id": raw_id} for raw_id in ("a", "a", " a", "b")]
+    star, copies = Star.of(spark, write_tables(tmp_path / "raw", raw_pos_transactions=lines)), []
+    for name in MART_TABLES:
+        warehouse.replace(name, spark.range(1, numPartitions=1))
+    monkeypatch.setattr(layer, "materialize", lambda rows: copies.append(rows) or rows)
+    checks = [unique("stg_pos_transactions", "pos_transaction_id")]
+    (result,) = build_star(star, warehouse, checks, gate=False, keep=MART_TABLES).results
+    assert (result.failures, result.row_count, len(copies)) == (1, 3, 0)
