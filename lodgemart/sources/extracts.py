@@ -25,6 +25,7 @@ from lodgemart.sources.scratch import temporary_scratch
 from lodgemart.sources.warehouse import Warehouse
 
 ROWS_PER_FILE = 1_000_000
+_GZIP = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
 
 
 class MalformedExtract(ValueError):
@@ -46,9 +47,12 @@ def extract_fingerprints(spark: SparkSession, folder: str, tables: Iterable[str]
 
 
 def write_extract(
-    rows: DataFrame, folder: str, table: str, rows_per_file: int = ROWS_PER_FILE
+    rows: DataFrame, folder: str, table: str, rows_per_file: int = ROWS_PER_FILE, gzip: bool = False
 ) -> None:
-    """Export rows so that :func:`read_extract` gives them back exactly."""
+    """Export rows so that :func:`read_extract` gives them back exactly.
+
+    With ``gzip`` the files take far less room, but each has to be read by a single task.
+    """
     doubles = {
         column.name: F.replace(F.col(column.name).cast(TEXT), F.lit("Infinity"), F.lit("Inf"))
         for column in rows.schema
@@ -58,6 +62,7 @@ def write_extract(
         rows.withColumns(doubles)
         .write.options(header=True, escape='"', lineSep="\n", maxRecordsPerFile=rows_per_file)
         .options(ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+        .options(**(_GZIP if gzip else {}))
         .csv(extract_path(folder, table))
     )
 

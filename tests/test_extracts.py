@@ -46,6 +46,14 @@ def test_an_export_is_read_back_exactly(spark, awkward_data, tmp_path, read):
     assert_same_rows(read("raw_bookings"), rows.collect())
 
 
+def test_a_compressed_export_is_read_back_exactly(spark, tmp_path, read):
+    tricky = [{"bookingid": text, "channel": text, "created_at": text} for text in TRICKY_TEXTS]
+    rows = read_table(spark, write_tables(tmp_path / "rows", raw_bookings=tricky), "raw_bookings")
+    write_extract(rows, str(tmp_path), "raw_bookings", rows_per_file=8, gzip=True)
+    assert len(list(tmp_path.glob("raw_bookings.csv/*.csv.gz"))) == 3
+    assert_same_rows(read("raw_bookings"), rows.collect())
+
+
 def test_windows_line_ends_and_a_missing_last_one_are_accepted(tmp_path, read):
     (tmp_path / "outlet_hotels.csv").write_bytes(b'outlet,hotel\r\n"two\r\nlines",a\r\nb,""\r\nc,')
     assert_same_rows(read("outlet_hotels"), [("two\r\nlines", "a"), ("b", ""), ("c", None)])

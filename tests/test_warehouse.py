@@ -57,6 +57,12 @@ def test_only_a_writers_own_superseded_folders_are_cleared_and_not_at_once(wareh
     assert (warehouse.superseded_paths("t"), stored(warehouse)) == (of_another, [("a", 3)])
 
 
+def test_a_hex_key_is_stored_in_little_more_than_its_sixteen_bytes(spark, warehouse):
+    warehouse.replace("t", spark.range(20_000, numPartitions=1).selectExpr("md5(string(id)) key"))
+    (file,) = Path(warehouse.root).rglob("*.parquet")
+    assert file.stat().st_size < 20 * 20_000
+
+
 def test_a_version_cannot_be_published_twice(warehouse, rows):
     warehouse.replace("t", rows(("a", 1)))
     with pytest.raises(FileExistsError):
