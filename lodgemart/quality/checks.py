@@ -12,6 +12,7 @@ from lodgemart.operators.frames import local_table, named, rows_of, union_all
 from lodgemart.parallel import for_each
 
 UNIQUE, NOT_NULL, RELATIONSHIPS = "unique", "not_null", "relationships"
+_HEX_KEY = r"^[0-9a-f]{32}\z"
 
 # Takes a model's name and the names of columns, and gives its rows with at least those columns.
 ModelReader = Callable[..., DataFrame]
@@ -108,11 +109,22 @@ def _by_pass(checks: Iterable[Check]) -> list[tuple[Check, ...]]:
     return [tuple(group) for group in groups.values()]
 
 
+def _pack_keys(cells: DataFrame) -> DataFrame:
+    """Move each ``value`` that is a hex key into the binary column ``key``."""
+    keyed = cells.withColumn("key", F.when(F.col("value").rlike(_HEX_KEY), F.unhex("value")))
+    return keyed.withColumn("value", F.when(F.isnull("key"), F.col("value")))
+
+
+def _unpack_keys(cells: DataFrame) -> DataFrame:
+    return cells.withColumn("value", F.coalesce("value", F.lower(F.hex("key")))).drop("key")
+
+
 def _judged_values(checks: Sequence[Check], read: ModelReader) -> tuple[DataFrame, list[Column]]:
     """One model's ``row_count`` per ``column_name`` and ``value``, and each check's failures there.
 
     A parent's keys are grouped together with the values that point to them, which replaces a join.
-    Tasks count their own rows first, so a hot value crosses the shuffle once per task.
+    Tasks count their own rows first, so a hot value crosses the shuffle once per task. A unique
+    column crosses it whole, so its hex keys travel as the bytes that they spell.
     """
 
     def cell(tested: str, column: str, parent_bit: int) -> dict[str, Column]:
@@ -127,11 +139,13 @@ def _judged_values(checks: Sequence[Check], read: ModelReader) -> tuple[DataFram
         for check, bit in bits.items()
     ]
     parents, rows, filled = F.col("parents"), F.col("row_count"), F.isnotnull("value")
-    values = (
-        union_all([own, *keys])
-        .groupBy("column_name", "value")
-        .agg(F.count_if(parents == 0).alias("row_count"), F.bit_or(parents).alias("parents"))
-    )
+    cells = union_all([own, *keys])
+    counts = F.count_if(parents == 0).alias("row_count"), F.bit_or(parents).alias("parents")
+    if any(check.test == UNIQUE for check in checks):
+        packed = _pack_keys(cells).groupBy("key", "value").agg(*counts)
+        values = _unpack_keys(packed).withColumn("column_name", F.lit(columns[0]))
+    else:
+        values = cells.groupBy("column_name", "value").agg(*counts)
 
     def failures(check: Check) -> Column:
         tested = F.col("column_name") == check.column

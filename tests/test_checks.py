@@ -4,7 +4,7 @@ import pytest
 
 from lodgemart.quality.checks import failing_values, not_null, relationship, run_checks, unique
 from lodgemart.quality.suite import DATA_TESTS
-from tests.support import assert_same_rows, table
+from tests.support import assert_same_rows, md5, shuffled_bytes, table
 
 CHECKS = [
     unique("orders", "id"),
@@ -56,6 +56,23 @@ def test_failing_values_are_listed_with_their_rows(spark, read):
     )
 
 
+def test_unique_keys_are_shuffled_in_half_the_bytes_of_their_text(spark):
+    def shuffled(value):
+        rows = spark.range(1000).selectExpr(f"{value} AS key")
+        return shuffled_bytes(failing_values(spark, [unique("t", "key")], lambda *_: rows))
+
+    assert shuffled("md5(string(id))") <= shuffled("lpad(id, 32, 'x')") - 16 * 1000
+
+
+def test_texts_that_resemble_a_key_are_told_apart_from_it(spark):
+    key = "0" + md5("a")[1:]
+    texts = [key, key, key.upper(), key[1:], f"{key}\n", "", None, None]
+    rows = table(spark, "key string", [(text,) for text in texts])
+    found = failing_values(spark, [unique("t", "key"), not_null("t", "key")], lambda *_: rows)
+    expected = [("t", "key", "unique", key, 2), ("t", "key", "not_null", None, 2)]
+    assert_same_rows(found.collect(), expected)
+
+
 def test_the_declared_suite():
     kinds = Counter(check.test for check in set(DATA_TESTS))
     assert kinds == {"unique": 11, "not_null": 24, "relationships": 12}
