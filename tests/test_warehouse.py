@@ -164,6 +164,15 @@ def test_rows_with_other_keys_are_not_shuffled(spark, as_if_large, choose, chose
     assert (result.columns, result.count()) == (wide.columns, chosen)
 
 
+def test_a_sieve_has_far_fewer_rows_than_it_has_keys(spark, as_if_large, monkeypatch):
+    sizes, broadcast = [], merge.F.broadcast
+    monkeypatch.setattr(
+        merge.F, "broadcast", lambda rows: sizes.append(rows.count()) or broadcast(rows)
+    )
+    assert with_keys_of(spark.range(300_000), spark.range(120_000), ["id"]).count() == 120_000
+    assert 0 < max(sizes) <= 20_000
+
+
 def test_temporary_scratch_tables_go_at_the_end_of_their_block(spark, rows):
     lasting = materialize(rows(("a", 1)))
     with temporary_scratch(spark):
