@@ -27,19 +27,34 @@ def reject(reason: str, evidence: Column | str) -> Column:
     return F.raise_error(F.concat(F.lit(f"{COMPLAINT}: {reason} "), shown))
 
 
-def _numbered_lines(spark: SparkSession, path: str) -> DataFrame:
+def _divided_lines(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
+    """The lines whose place in their file matters, and those that are a record by themselves.
+
+    The former are all lines of a file with a multi-line record, and any that may be a header.
+    """
     line = F.col("value")
     quotes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))
-    # Ids run without gaps within a block. They are stored so that every reader sees the same ones.
-    stored = materialize(
-        spark.read.text(path, lineSep="\n", recursiveFileLookup=True).select(
-            F.col("_metadata.file_path").alias("file"),
-            F.col("_metadata.file_block_start").alias("block"),
-            F.monotonically_increasing_id().alias("id"),
-            (quotes % 2 == 1).alias("odd"),
-            line.alias("line"),
-        )
+    lines = spark.read.text(path, lineSep="\n", recursiveFileLookup=True).select(
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("block"),
+        (quotes % 2 == 1).alias("odd"),
+        line.alias("line"),
+    )
+    files = materialize(
+        lines.withColumn("place", F.when(F.col("block") == 0, F.monotonically_increasing_id()))
+        .groupBy("file")
+        .agg(F.bool_or("odd").alias("has_odd"), F.min_by(F.xxhash64("line"), "place").alias("head"))
     )
+    marked = lines.join(F.broadcast(files), "file")
+    needs_place = F.col("has_odd") | F.xxhash64("line").eqNullSafe(F.col("head"))
+    placed, plain = marked.where(needs_place), marked.where(~needs_place)
+    return placed.select(lines.columns), plain.select("line")
+
+
+def _numbered_lines(lines: DataFrame) -> DataFrame:
+    # Ids run without gaps within a block. They are stored so that every reader sees the same ones.
+    with_ids = lines.withColumn("id", F.monotonically_increasing_id())
+    stored = materialize(with_ids, compression="zstd")
     blocks = stored.groupBy("file", "block").agg(
         F.min("id").alias("first_id"), F.count("*").alias("lines")
     )
@@ -89,10 +104,16 @@ def _bare(line: Column) -> Column:
 
 
 def read_records(spark: SparkSession, path: str) -> DataFrame:
-    """Each ``record`` under a path, without its LF or CRLF, with its first ``line_no``."""
-    numbered = _numbered_lines(spark, path)
+    """Each ``record`` under a path, without its LF or CRLF, and whether it ``is_header``."""
+    placed, plain = _divided_lines(spark, path)
+    numbered = _numbered_lines(placed)
     continued = materialize(_lines_of_long_records(numbered))
     lines = numbered.drop("odd")
     long_records = _stitched(with_keys_of(lines, continued, _LINE).join(continued, _LINE))
-    records = without_keys_of(lines, continued, _LINE).union(long_records)
-    return records.select("line_no", _bare(F.col("line")).alias("record"))
+    records = (
+        without_keys_of(lines, continued, _LINE)
+        .union(long_records)
+        .select("line", (F.col("line_no") == 1).alias("is_header"))
+        .union(plain.withColumn("is_header", F.lit(False)))
+    )
+    return records.select("is_header", _bare(F.col("line")).alias("record"))

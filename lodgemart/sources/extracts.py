@@ -14,7 +14,7 @@ from lodgemart.parallel import for_each
 from lodgemart.sources import files
 from lodgemart.sources.csv_records import COMPLAINT, read_records, reject
 from lodgemart.sources.records import (
-    field_texts,
+    field_text,
     is_misquoted,
     is_mistyped,
     split_fields,
@@ -75,19 +75,21 @@ def read_extract(spark: SparkSession, folder: str, table: str) -> DataFrame:
     wrong number or types of fields. A header may have any fields.
     """
     schema, record, fields = SCHEMAS[table], F.col("record"), F.col("fields")
-    is_row = (F.col("line_no") > 1) & (record != "")
+    is_row = ~F.col("is_header") & (record != "")
     has_bare_return = F.exists(fields, lambda field: field.contains("\r") & ~field.startswith('"'))
-    texts = (
+    sound = (
         F.when(~F.is_valid_utf8(record), reject("not UTF-8:", record))
         .when(is_misquoted(record, fields), reject("stray quote in", record))
         .when(record.contains("\r") & has_bare_return, reject("bare carriage return in", record))
         .when(is_row & (F.size(fields) != len(schema)), reject("wrong field count in", record))
-        .when(is_row, field_texts(fields))
+        .when(is_row, fields)
     )
     records = read_records(spark, extract_path(folder, table))
-    checked = records.withColumn("fields", split_fields(record)).withColumn("texts", texts)
-    typed = [_typed_or_fail(F.get("texts", place), column) for place, column in enumerate(schema)]
-    return select_once(checked, ["texts"]).where(F.isnotnull("texts")).select(typed)
+    checked = records.withColumn("fields", split_fields(record)).withColumn("sound", sound)
+    rows = select_once(checked, ["sound"]).where(F.isnotnull("sound"))
+    texts = {name: field_text(F.get("sound", place)) for place, name in enumerate(schema.names)}
+    typed = [_typed_or_fail(F.col(column.name), column) for column in schema]
+    return rows.withColumns(texts).select(typed)
 
 
 def _typed_or_fail(text: Column, column: StructField) -> Column:

@@ -21,7 +21,8 @@ NUMBER_SHAPES = {
 
 def split_fields(record: Column) -> Column:
     """A record's fields as they are written, quotes included."""
-    return F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({FIELD})"), 1)
+    matched = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({FIELD})"), 1)
+    return F.when(record.contains('"'), matched).otherwise(F.split(record, ","))
 
 
 def is_misquoted(record: Column, fields: Column) -> Column:
@@ -29,15 +30,16 @@ def is_misquoted(record: Column, fields: Column) -> Column:
     return F.array_join(fields, ",") != record
 
 
-def field_texts(fields: Column) -> Column:
-    """What the fields say, without their quoting. Only an unquoted empty field is null."""
+def field_text(field: Column) -> Column:
+    """What a field says, without its quoting. Only an unquoted empty field is null."""
+    inner = F.substr(field, F.lit(2), F.length(field) - 2)
+    unquoted = F.replace(inner, F.lit('""'), F.lit('"'))
+    return F.when(field.startswith('"'), unquoted).when(field != "", field)
 
-    def unquote(field: Column) -> Column:
-        inner = F.substr(field, F.lit(2), F.length(field) - 2)
-        unquoted = F.replace(inner, F.lit('""'), F.lit('"'))
-        return F.when(field.startswith('"'), unquoted).when(field != "", field)
 
-    return F.transform(fields, unquote)
+def field_texts(fields: Column) -> Column:
+    """The :func:`field_text` of each field."""
+    return F.transform(fields, field_text)
 
 
 def typed_value(text: Column, column: StructField) -> Column:

@@ -2,9 +2,11 @@
 
 import pytest
 
+from lodgemart.sources import csv_records
 from lodgemart.sources.extracts import MalformedExtract, load_extracts, read_extract, write_extract
 from lodgemart.sources.landing import ingest_landing_files, ingest_quarantine
 from lodgemart.sources.schemas import RAW_SCHEMAS
+from lodgemart.sources.scratch import materialize
 from lodgemart.sources.tables import read_table
 from tests.support import assert_same_rows, spec_rows, write_tables
 from tests.worked_example import write_extracts
@@ -67,6 +69,23 @@ def test_mixed_line_ends_subfolders_and_records_of_very_many_lines_are_read(tmp_
     assert_same_rows(read("outlet_hotels"), [("a", "x"), ("b", "x"), ("c", "x"), ("d", note)])
 
 
+def test_a_file_without_multi_line_records_is_not_copied(tmp_path, read, monkeypatch):
+    def counted(rows, **options):
+        stored = materialize(rows, **options)
+        sizes.append(stored.count())
+        return stored
+
+    sizes, folder = [], tmp_path / "outlet_hotels.csv"
+    monkeypatch.setattr(csv_records, "materialize", counted)
+    # Rows that read like the header are rows all the same.
+    rows = [(f"bar {n}", "x") if n % 1000 else ("outlet", "hotel") for n in range(3000)]
+    folder.mkdir()
+    (folder / "a.csv").write_text("\n".join(["outlet,hotel", *map(",".join, rows)]))
+    (folder / "b.csv").write_text('outlet,hotel\n"two\nlines",y\n')
+    assert_same_rows(read("outlet_hotels"), [*rows, ("two\nlines", "y")])
+    assert max(sizes) <= 7
+
+
 @pytest.mark.parametrize("content", [b"outlet,hotel\ra,x\rb,y\r", b"outlet,hotel\nCaf\xe9,x\n"])
 def test_a_file_with_other_line_ends_or_another_encoding_is_refused(tmp_path, read, content):
     (tmp_path / "outlet_hotels.csv").write_bytes(content)
